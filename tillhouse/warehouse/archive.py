@@ -1,0 +1,79 @@
+"""The warehouse as it follows from the archived bronze loads, without storing anything."""
+
+from datetime import date, timedelta
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import wall_time
+from tillhouse.periods import LAST_DAY
+from tillhouse.sources.inputs import read_input
+from tillhouse.sources.rates import rates_on
+from tillhouse.warehouse.fact import fact_lines
+from tillhouse.warehouse.master_data import CUSTOMERS, PRODUCTS
+from tillhouse.warehouse.orders import silver_lines
+
+
+class Archive:
+    """Lazy frames over the input tables in ``data_dir``, priced at the rates of ``rates_day``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, rates_day: date = LAST_DAY):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.rates_day = rates_day
+
+    @cached_property
+    def order_loads(self) -> DataFrame:
+        return read_input(self.spark, self.data_dir, "order_loads")
+
+    @cached_property
+    def customer_loads(self) -> DataFrame:
+        return read_input(self.spark, self.data_dir, "customer_loads")
+
+    @cached_property
+    def product_loads(self) -> DataFrame:
+        return read_input(self.spark, self.data_dir, "product_loads")
+
+    @cached_property
+    def rate_documents(self) -> DataFrame:
+        return read_input(self.spark, self.data_dir, "rate_documents")
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        return rates_on(self.rate_documents, self.rates_day)
+
+    @cached_property
+    def silver_orders(self) -> DataFrame:
+        return silver_lines(self.order_loads)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return fact_lines(self.silver_orders, self.rates)
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return CUSTOMERS.dimension(CUSTOMERS.history(self.customer_loads))
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return PRODUCTS.dimension(PRODUCTS.history(self.product_loads))
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """The current version of each customer."""
+        return CUSTOMERS.current(self.customer_loads)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """The current version of each product."""
+        return PRODUCTS.current(self.product_loads)
+
+
+def split_recent(loads: DataFrame, within: timedelta = timedelta(0)) -> tuple[DataFrame, DataFrame]:
+    """The earlier loads, and the newest one together with those made ``within`` a time before it."""
+    newest = loads.agg(F.max("_ingested_at")).first()[0]
+    if newest is None:
+        return loads, loads
+    recent = F.col("_ingested_at") >= wall_time(newest - within)
+    return loads.where(~recent), loads.where(recent)
