@@ -1,6 +1,6 @@
 """Submitting independent Spark jobs side by side, so that small ones don't leave a cluster idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,7 +12,7 @@ T = TypeVar("T")
 MAX_PARALLEL_JOBS = 8
 
 
-def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run all jobs to their end, then return their results or raise the first one's error."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

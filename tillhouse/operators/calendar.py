@@ -1,8 +1,8 @@
-"""Gap-free daily series."""
+"""Gap-free daily series, and trailing windows over them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
@@ -16,3 +16,20 @@ def fill_calendar(daily: DataFrame, day: str, groups: Sequence[str] = ()) -> Dat
     if groups:
         span = daily.select(*groups).distinct().withColumn("_days", span.scalar())
     return look_up(span.select(*groups, F.explode("_days").alias(day)), daily, [*groups, day])
+
+
+def over_trailing_days(daily: DataFrame, day: str, max_age: int, *figures: Column) -> DataFrame:
+    """For every day of the range, aggregate its own row and those of ``max_age`` days before.
+
+    The ``figures`` can tell these rows apart by the column ``age``, which is 0 for the day itself.
+    Each row is sent to the days that need it, so that no task has to hold the whole series.
+    """
+    age = F.col("age")
+    return (
+        fill_calendar(daily, day)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max_age))))
+        .groupBy(F.date_add(day, age).alias(day))
+        .agg(F.bool_or(age == 0).alias("_in_range"), *figures)
+        .where("_in_range")
+        .drop("_in_range")
+    )

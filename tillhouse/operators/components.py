@@ -33,7 +33,7 @@ def connected_groups(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
-    sizes = edges.groupBy(F.col("low").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    sizes = edges.groupBy("low").agg(F.count("*") + 1).toDF("group_id", "group_size")
     labelled = (
         nodes.join(edges.withColumnRenamed("high", node), node, "left")
         .withColumn("group_id", F.coalesce("low", node))
@@ -45,7 +45,9 @@ def connected_groups(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
 def _only_stars(edges: DataFrame) -> bool:
     """Whether each node that points to a lower one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("points"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("points"), F.count("*").alias("edges")
+    )
     return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
 
 

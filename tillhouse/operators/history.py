@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_time
+from tillhouse.operators.joins import broadcast_if_small, look_up
+from tillhouse.storage.scratch import materialize
 
 
 def build_history(
@@ -92,10 +94,11 @@ def history_differences(
 
 
 def _with_next(sightings: DataFrame, extract_times: DataFrame) -> DataFrame:
-    # The window and the broadcast hold one row per extract.
+    """Add ``next_at``, the time of the following extract."""
+    # The window holds one row per extract.
     following = F.lead("seen_at").over(Window.orderBy("seen_at"))
     steps = extract_times.select("seen_at").distinct().withColumn("next_at", following)
-    return sightings.join(F.broadcast(steps), "seen_at")
+    return look_up(sightings, broadcast_if_small(materialize(steps, "extracts")), ["seen_at"])
 
 
 def _states(sightings: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -122,18 +125,17 @@ def _changes(states: DataFrame, key: str) -> DataFrame:
 
 def _versions(states: DataFrame, key: str) -> DataFrame:
     by_time = Window.partitionBy(key).orderBy("seen_at")
-    end_reason = F.when(F.isnotnull("successor"), "changed").when(F.isnotnull("valid_to"), "removed")
+    closed, succeeded = F.isnotnull("valid_to"), F.isnotnull("successor")
     return (
         _changes(states, key)
-        .withColumns(
-            {"valid_to": F.lead("seen_at").over(by_time), "successor": F.lead("state").over(by_time)}
-        )
+        .withColumn("valid_to", F.lead("seen_at").over(by_time))
+        .withColumn("successor", F.lead("state").over(by_time))
         .where(F.isnotnull("state"))
         .select(
             key,
             "state.*",
             F.col("seen_at").alias("valid_from"),
             "valid_to",
-            end_reason.alias("end_reason"),
+            F.when(succeeded, "changed").when(closed, "removed").alias("end_reason"),
         )
     )

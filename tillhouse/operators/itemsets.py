@@ -27,8 +27,8 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, tile_items: int = TILE_
     narrow = look_up(entries, widths, ["basket"]).where(F.isnull("width"))
     wide = materialize(look_up(entries, widths, ["basket"], "inner"), "wide-entries")
 
-    widest_first = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("width"), "basket"))
-    held = wide.withColumn("rank", widest_first).where(F.col("rank") < min_baskets)
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("width"), "basket"))
+    held = wide.withColumn("rank", rank).where(F.col("rank") < min_baskets)
     proposing = wide.join(held, ["basket", "item"], "left_anti")
     proposed = _pairs_in_rows(narrow).union(_pairs_by_tiles(proposing, tile_items))
     candidates = proposed.groupBy("item_a", "item_b").agg(F.count("*").alias("seen"))
@@ -44,10 +44,10 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
     common = entries.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     entries = materialize(look_up(entries, common, ["item"], "inner"), "common-entries")
     pairs = materialize(frequent_pairs(entries, min_baskets), "pairs")
-    partners = pairs.groupBy(F.col("item_a").alias("last")).agg(F.collect_list("item_b").alias("partners"))
+    partners = pairs.groupBy("item_a").agg(F.collect_list("item_b")).toDF("last", "partners")
     paired = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item")).distinct()
 
-    level = pairs.select(F.array("item_a").alias("prefix"), F.col("item_b").alias("item"), "baskets")
+    level = pairs.select(F.array("item_a"), "item_b", "baskets").toDF("prefix", "item", "baskets")
     holders = (
         look_up(entries, paired, ["item"], "inner")
         .groupBy("basket")
@@ -68,7 +68,7 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
         )
         level = materialize(
             look_up(_grow_prefix(holders), partners, ["last"], "inner")
-            .select("prefix", F.explode(F.array_intersect("rest", "partners")).alias("item"), "weight")
+            .withColumn("item", F.explode(F.array_intersect("rest", "partners")))
             .groupBy("prefix", "item")
             .agg(F.sum("weight").alias("baskets"))
             .where(F.col("baskets") >= min_baskets),
@@ -122,7 +122,8 @@ def _complete_counts(
     """Add the baskets that were held back for one item of a pair and contain the other."""
 
     def probes(baskets: Column, item: str) -> Column:
-        return F.transform(baskets, lambda one: F.struct(one.alias("basket"), F.col(item).alias("item")))
+        other = F.col(item).alias("item")
+        return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), other))
 
     held_baskets = held.groupBy("item").agg(F.collect_list("basket"))
     candidates = look_up(candidates, held_baskets.toDF("item_a", "held_a"), ["item_a"])

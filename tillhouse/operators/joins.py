@@ -1,9 +1,9 @@
 """Lookups from a large, skewed table into one that may be too large to broadcast.
 
-Neither side is hinted: Spark broadcasts the lookup side if its size allows, and otherwise
-shuffles both and splits the partitions of hot keys. It can split them only if both sides come
-straight out of a shuffle, which a lookup side that is already grouped by the key would skip.
-Null-safe equality hashes differently from a plain key, and so keeps that shuffle in the plan.
+Spark broadcasts the lookup side if its size allows, and otherwise shuffles both sides and splits
+the partitions of hot keys. It can split them only if both sides come straight out of a shuffle,
+which a lookup side that is already grouped by the key would skip. Null-safe equality hashes
+differently from a plain key, and so keeps that shuffle in the plan.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.storage.files import total_bytes
+
+MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_BROADCAST_FILES = 256
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Ask for a broadcast if the files behind ``lookup`` are small; otherwise it is shuffled.
+
+    This is for lookups on few distinct keys, such as currencies or days, which shuffle badly.
+    """
+    files = lookup.inputFiles()
+    few = 0 < len(files) <= MAX_BROADCAST_FILES
+    small = few and total_bytes(lookup.sparkSession, files) <= max_bytes
+    return F.broadcast(lookup) if small else lookup
+
 
 def look_up(
     rows: DataFrame,

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import Table
 
 
-def days_of(rows: DataFrame, column: str) -> list[date | None]:
+def days_of(rows: DataFrame, day: Column | str) -> list[date | None]:
     """The distinct values of a date column, which the calendar keeps few."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+    return [row[0] for row in rows.select(day).distinct().collect()]
 
 
 def merge_within_days(
@@ -37,6 +37,32 @@ def merge_within_days(
     table.replace_partitions(winners.drop("_stored"))
 
 
+def merge_by_appending(
+    table: Table, batch: DataFrame, key: str, ranked_by: Sequence[str], days: Sequence[date]
+) -> None:
+    """Merge a small batch into large days, where rows with one key are nearly always equal.
+
+    Of the rows with one key, the greatest by the columns ``ranked_by`` stays. Only those columns
+    of the batch's ``days`` are read, and new keys are appended. A day is rewritten only in the
+    rare case that the batch outranks one of its rows. The batch is read twice, so cache it.
+    """
+    (day,) = table.partition_by
+    prefer = [F.desc_nulls_last(name) for name in ranked_by]
+    winners = first_per_key(batch, [key], prefer)
+    if not table.exists() or not table.folders(days):
+        table.append(winners)
+        return
+
+    rank = F.struct(*ranked_by)
+    stored = table.read(days).select(key, day, rank.alias("_stored"))
+    with cached(stored.join(winners.select(key, rank.alias("_new")), key)) as known:
+        outranked = days_of(known.where(F.col("_new") > F.col("_stored")), day)
+        rewritten = F.col(day).isin(outranked)
+        if outranked:
+            merge_within_days(table, winners.where(rewritten), [key], prefer, outranked)
+        table.append(winners.where(~rewritten).join(known, key, "left_anti").select(batch.columns))
+
+
 def append_unseen(
     table: Table, batch: DataFrame, keys: Sequence[str], days: Sequence[date] | None = None
 ) -> None:
@@ -46,24 +72,37 @@ def append_unseen(
     table.append(batch)
 
 
+def stored_with_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows, of any day, that share their key with a row of the batch.
+
+    Ids tend to rise with time, so the range of the batch's first key column is pushed into the
+    scan, where Parquet's statistics skip the files of old days.
+    """
+    least, greatest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
+    in_range = table.read().where(F.col(keys[0]).between(least, greatest))
+    return in_range.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def with_stored_rivals(
     table: Table, batch: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, list[date]]:
-    """The batch plus all stored rows of the days it affects, and those days.
+    """A cached batch plus all stored rows of the days it affects, and those days.
 
     A key may move from one day to another, so besides the batch's own days these are the days
-    that hold its keys now. Finding them scans only the table's key columns.
+    that hold its keys now.
     """
     (day,) = table.partition_by
     if not table.exists():
         return batch, []
-    batch = materialize(batch, "upsert")
-    held = table.read().join(batch, list(keys), "left_semi")
-    days = days_of(held.select(day).union(batch.select(day)), day)
+    days = days_of(stored_with_keys(table, batch, keys).select(day).union(batch.select(day)), day)
     return batch.unionByName(table.read(days)), days
 
 
 def upsert(table: Table, batch: DataFrame, keys: Sequence[str], prefer: Sequence[Column]) -> None:
     """Keep each key's first row by ``prefer`` among stored and new rows, whatever its day."""
-    rivals, days = with_stored_rivals(table, batch, keys)
-    table.replace_partitions(first_per_key(rivals, keys, prefer), clear=days)
+    if not table.exists():
+        table.replace(first_per_key(batch, keys, prefer))
+        return
+    with cached(batch):
+        rivals, days = with_stored_rivals(table, batch, keys)
+        table.replace_partitions(first_per_key(rivals, keys, prefer), clear=days)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import broadcast_if_small, look_up
 from tillhouse.storage.scratch import materialize
 
 
@@ -56,16 +56,15 @@ def with_running(
     ]
     continues = F.count("*").over(earlier_slices) > 0
     # At most one group continues into each slice, so this has fewer rows than there are slices.
-    carried = totals.select(*part, F.when(continues, F.struct(*so_far)).alias("_carried")).where(
-        F.isnotnull("_carried")
-    )
+    carried = totals.select(*part, F.when(continues, F.struct(*so_far)).alias("_carried"))
+    carried = broadcast_if_small(materialize(carried.where(F.isnotnull("_carried")), "carried"))
     results = {
         name: running.combine(
             F.col("_carried")[name], running.aggregate(running.value).over(earlier_rows)
         )
         for name, running in columns.items()
     }
-    return look_up(sliced, F.broadcast(carried), part).withColumns(results).drop("_slice", "_carried")
+    return look_up(sliced, carried, part).withColumns(results).drop("_slice", "_carried")
 
 
 def with_previous(

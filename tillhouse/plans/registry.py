@@ -1,28 +1,36 @@
 """Loading whatever a registry lists, so that a new source needs an entry and no code."""
 
+import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import in_parallel
-from tillhouse.sources.inputs import Landing, MissingSource
-from tillhouse.sources.order_feed import OrderFeed
+from tillhouse.sources.inputs import MissingSource
+from tillhouse.sources.landing import Landing
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.table import Table
 from tillhouse.warehouse import bronze
+from tillhouse.warehouse.master_data import CUSTOMERS, PRODUCTS
 
 log = logging.getLogger(__name__)
 
 
+class UnknownFileType(ValueError):
+    """A registry entry names a type for which there is no reader."""
+
+
 class Source(NamedTuple):
-    """A registry entry: the file to load, how to read it, and its bronze table."""
+    """A registry entry: its bronze table, whether it is 'csv' or 'json', and the file to load."""
 
     target_table: str
     file_type: str
-    file_name: str
+    file_name: str | None
 
 
 class Outcome(NamedTuple):
@@ -34,33 +42,72 @@ class Outcome(NamedTuple):
     row_count: int | None = None
 
 
-def registered_sources(registry: DataFrame) -> list[Source]:
+# What the models need. The orders have no file name, which stands for the usual order source.
+CORE_SOURCES = (
+    Source("bronze_customers", "csv", CUSTOMERS.file_name),
+    Source("bronze_products", "csv", PRODUCTS.file_name),
+    Source("bronze_orders", "json", None),
+)
+
+
+def sources_from_table(registry: DataFrame) -> list[Source]:
     """The entries of a registry table, which is configuration: one row per bronze table."""
     return [Source(*row) for row in registry.select(*Source._fields).collect()]
 
 
-def load_sources(lake: Lake, landing: Landing, sources: Iterable[Source], day: date) -> list[Outcome]:
-    """Load each source for ``day``. An entry that fails writes nothing and stops no other."""
-    feed = OrderFeed(landing.order_pages, [day])
-    return in_parallel(
-        lake.spark, [partial(_load, lake, landing, feed, source, day) for source in sources]
-    )
+def sources_from_json(text: str) -> list[Source]:
+    """The entries of a JSON list, or of the lists in a JSON object.
+
+    Files are looked for in the landing folder, so only the last part of a path counts.
+    """
+    document = json.loads(text)
+    lists = document.values() if isinstance(document, dict) else [document]
+    return [
+        Source(entry["target_table"], entry["file_type"], PurePosixPath(entry["file_name"]).name)
+        for entries in lists
+        for entry in entries
+    ]
+
 
+class SourceLoader:
+    """Loads sources into bronze for any of some ``days``. A paged source is opened only once."""
 
-def _load(lake: Lake, landing: Landing, feed: OrderFeed, source: Source, day: date) -> Outcome:
-    outcome = partial(Outcome, source.target_table, source.file_type)
-    try:
+    def __init__(self, lake: Lake, landing: Landing, days: Sequence[date]):
+        self._lake = lake
+        self._landing = landing
+        self._feed = cache(partial(landing.order_feed, days))
+
+    def load(self, source: Source, day: date, columns: Sequence[str] | None = None) -> Table:
+        """Load one source and return its table. A CSV source keeps ``columns``, or else all."""
+        lake = self._lake
         if source.file_type == "csv":
             target = lake.table("bronze", source.target_table)
-            bronze.load_csv(lake, target, landing.csv_files, source.file_name, day)
+            extract = self._landing.extract(source.file_name, day, columns)
+            bronze.load_extract(lake, target, extract, source.file_name, day)
         elif source.file_type == "json":
             target = lake.table("bronze", source.target_table, "order_date")
-            bronze.load_orders(lake, target, feed, day, source.file_name)
+            bronze.load_orders(lake, target, self._feed(source.file_name), day)
         else:
+            raise UnknownFileType(f"{source.target_table} has the type {source.file_type!r}")
+        return target
+
+
+def load_sources(
+    lake: Lake, landing: Landing, sources: Iterable[Source], day: date
+) -> list[Outcome]:
+    """Load each source for ``day``. An entry that fails writes nothing and stops no other."""
+    loader = SourceLoader(lake, landing, [day])
+
+    def attempt(source: Source) -> Outcome:
+        outcome = partial(Outcome, source.target_table, source.file_type)
+        try:
+            return outcome("loaded", loader.load(source, day).read().count())
+        except UnknownFileType:
             return outcome("unknown_type")
-    except MissingSource:
-        return outcome("missing")
-    except Exception:
-        log.exception("%s could not be loaded", source.target_table)
-        return outcome("failed")
-    return outcome("loaded", target.read().count())
+        except MissingSource:
+            return outcome("missing")
+        except Exception:
+            log.exception("%s could not be loaded", source.target_table)
+            return outcome("failed")
+
+    return in_parallel(lake.spark, *[partial(attempt, source) for source in sources])

@@ -1,44 +1,21 @@
-"""CSV extracts that arrive in pieces, each a row holding its whole text with its own header.
+"""CSV extracts that arrive in pieces, each a table row holding its whole text and its own header.
 
 Spark's CSV reader applies one column order to all its input and reads files, not rows. Pieces
 may order their columns differently, so they are split with two patterns and matched by name.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.columns import MAX_COLUMNS, free_names
+from tillhouse.sources.extracts import FIELD_PATTERN, Extract, raw_fields, unless_null_marker
 from tillhouse.sources.inputs import MissingSource
 
-# The field values that mean "no value".
-NULL_MARKERS = (
-    "",
-    "NA",
-    "N/A",
-    "n/a",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "<NA>",
-    "#NA",
-    "#N/A",
-    "#N/A N/A",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
-
-# All repetition is possessive, so that long fields neither backtrack nor overflow the stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A record starts anywhere but on a byte-order mark, on a line break or at the end of the text.
+_RECORD_PATTERN = rf"(?!\A﻿|\r?\n|\z){FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
 
 
 def newest_delivery(csv_files: DataFrame, file_name: str, day: date) -> DataFrame:
@@ -50,66 +27,63 @@ def newest_delivery(csv_files: DataFrame, file_name: str, day: date) -> DataFram
     return pieces.where(F.col("delivered_on") == delivered_on)
 
 
+def read_pieces(pieces: DataFrame, columns: Sequence[str] | None = None) -> Extract:
+    """The records of the pieces, with the given ``columns`` or all that any header names."""
+    names = _header_columns(pieces) if columns is None else {name: name for name in columns}
+    return Extract(_fitting_rows(pieces, names), _overlong_records(pieces))
+
+
 def header_names(body: Column | str) -> Column:
-    """The fields of a piece's first record."""
-    return F.transform(_raw_fields(F.nullif(F.regexp_extract(body, _RECORD, 0), F.lit(""))), _unquote)
+    """The fields of a piece's first record; null if it has none."""
+    header = F.nullif(F.regexp_extract(body, _RECORD_PATTERN, 0), F.lit(""))
+    return F.transform(raw_fields(header), _unquote)
 
 
-def header_columns(pieces: DataFrame) -> dict[str, str]:
+def _header_columns(pieces: DataFrame) -> dict[str, str]:
     """Every header name of the pieces, in header order, with the column name to store it under."""
     names = pieces.select(F.posexplode(header_names("body")).alias("position", "name"))
     ordered = names.groupBy("name").agg(F.min("position").alias("first")).orderBy("first", "name")
+    # One name more than a table can hold is enough for ``free_names`` to refuse the source.
     found = [row.name for row in ordered.take(MAX_COLUMNS + 1)]
     return dict(zip(found, free_names(found), strict=True))
 
 
-def read_rows(pieces: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row of text per record that fits its header; ``columns`` maps header to column names.
-
-    Absent columns, absent fields and null markers give null. Nothing is trimmed.
-    """
+def _fitting_rows(pieces: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     header = F.col("header")
     positions = F.array(*[F.array_position(header, name).cast("int") - 1 for name in columns])
     # Pieces differ widely in size, so their records are spread evenly before they are split.
     records = _records(pieces, positions.alias("positions")).drop("piece_id").hint("rebalance")
-    fitting = _with_fields(records).where(F.size("fields") <= F.col("width"))
-    values = [_unquote(F.get("fields", F.col("positions")[index])) for index in range(len(columns))]
-    return fitting.select(
-        [
-            F.when(~value.isin(*NULL_MARKERS), value).alias(name)
-            for value, name in zip(values, columns.values(), strict=True)
-        ]
-    )
+    values = [
+        unless_null_marker(_unquote(F.get("fields", F.col("positions")[index]))).alias(name)
+        for index, name in enumerate(columns.values())
+    ]
+    return _with_fields(records).where(F.size("fields") <= F.col("width")).select(values)
 
 
-def overlong_records(pieces: DataFrame) -> DataFrame:
-    """The text of the records that have more fields than their header."""
+def _overlong_records(pieces: DataFrame) -> DataFrame:
     enough_commas = F.regexp_count("record", F.lit(",")) >= F.col("width")
     return (
         _with_fields(_records(pieces).where(enough_commas))
         .where(F.size("fields") > F.col("width"))
-        .select("piece_id", "record_number", "record")
+        .select(F.col("piece_id").cast("string").alias("piece"), "record")
     )
 
 
 def _records(pieces: DataFrame, *per_piece: Column) -> DataFrame:
-    records = F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0))
+    """One row per ``record`` after the header, with the header's ``width`` in fields."""
+    records = F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD_PATTERN), 0))
     return (
         pieces.withColumn("header", header_names("body"))
         .select("piece_id", "body", F.size("header").alias("width"), *per_piece)
         .select("*", records.alias("record_number", "record"))
         .where(F.col("record_number") > 0)
-        .drop("body")
+        .drop("body", "record_number")
     )
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
     # Exploding a single element keeps a later filter from repeating the split.
-    return records.withColumn("fields", F.explode(F.array(_raw_fields(F.col("record")))))
-
-
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return records.withColumn("fields", F.explode(F.array(raw_fields(F.col("record")))))
 
 
 def _unquote(field: Column) -> Column:

@@ -1,7 +1,5 @@
 """The raw input tables and their declared schemas."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 _AUDIT = "_batch_id string, _ingested_at timestamp_ntz, _source_name string"
@@ -29,20 +27,3 @@ class MissingSource(LookupError):
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-@dataclass(frozen=True)
-class Landing:
-    """The deliveries that a daily run loads, each in the schema of its input table."""
-
-    csv_files: DataFrame
-    order_pages: DataFrame
-    rate_documents: DataFrame
-
-    @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "Landing":
-        return cls(
-            read_input(spark, data_dir, "csv_files"),
-            read_input(spark, data_dir, "order_pages"),
-            read_input(spark, data_dir, "rate_documents"),
-        )

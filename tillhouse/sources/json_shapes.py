@@ -112,7 +112,8 @@ def _holds_strings(value: Column, shape: DataType) -> Column:
     if isinstance(shape, StructType):
         return reduce(and_, [_holds_strings(value[field.name], field.dataType) for field in shape])
     if isinstance(shape, ArrayType):
-        return value.isNull() | F.forall(value, lambda entry: _holds_strings(entry, shape.elementType))
+        entries_do = F.forall(value, lambda entry: _holds_strings(entry, shape.elementType))
+        return value.isNull() | entries_do
     if shape == StringType():
         return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
     return F.lit(True)

@@ -1,25 +1,36 @@
 """The few file operations that DataFrames don't offer, on the session's Hadoop file systems."""
 
 import json
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A write option. No folder is read before its job has returned, so markers would only cost time.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class ConcurrentWrite(RuntimeError):
     """Another process changed a journal between this one's read and its write."""
 
 
+def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
+    """The size of some files, named by URI as ``DataFrame.inputFiles`` does."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)) for file in files]
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of this relative path exists."""
         return self._fs.exists(self._child(name))
 
     def find(self, pattern: str) -> list[str]:
@@ -29,6 +40,7 @@ class Folder:
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

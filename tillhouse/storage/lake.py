@@ -39,6 +39,7 @@ class Lake:
         return Table(self.spark, f"{self.root}/{layer}/{folder}", partition_by)
 
     def bronze_tables(self) -> list[Table]:
+        """The four tables that every daily run loads."""
         return [
             self.bronze_customers,
             self.bronze_products,
@@ -59,6 +60,18 @@ class Lake:
             self.fact: "order_id",
         }
 
+    def written_tables(self) -> list[Table]:
+        """Those of the bronze and modelled tables that exist."""
+        tables = (*self.bronze_tables(), *self.modelled_tables())
+        return [table for table in tables if table.exists()]
+
+    def create_views(self) -> None:
+        """Let SQL read the tables as they are now, by name alone or in the global view schema."""
+        for table in self.written_tables():
+            rows = table.read()
+            rows.createOrReplaceTempView(table.name)
+            rows.createOrReplaceGlobalTempView(table.name)
+
     def quarantine(self, name: str) -> "RunRecords":
         """The rows that were kept out of the table ``name``."""
         return RunRecords(self.table("quarantine", name, "run"))
@@ -75,6 +88,7 @@ class RunRecords:
         self.table = table
 
     def record(self, run: str, rows: DataFrame) -> None:
+        """Store ``rows`` as all that the run has to report."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", run):
             raise ValueError(f"a run is named with letters, digits, '_', '.' and '-', not {run!r}")
         labelled = rows.withColumn("run", F.lit(run))

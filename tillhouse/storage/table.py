@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.storage.files import Folder, Journal
+from tillhouse.storage.files import NO_SUCCESS_MARKER, Folder, Journal
 
 Partition = date | str | None
 
@@ -34,7 +34,11 @@ class MissingTable(LookupError):
 
 
 class Table:
-    """A table at ``path``. Partitions are named by the value of the first partition column."""
+    """A table at ``path``. Partitions are named by the value of the first partition column.
+
+    Writes to a partitioned table first shuffle the rows into well-sized files. Callers whose rows
+    are few, or already laid out by partition, turn that off with ``rebalance=False``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -43,6 +47,7 @@ class Table:
         self.partition_by = tuple(partition_by)
 
     def exists(self) -> bool:
+        """Whether any write has been completed, even one without rows."""
         return self._pointer.latest()[0] > 0
 
     @property
@@ -138,12 +143,12 @@ class Table:
         write = f"{_WRITE}=w{uuid4().hex}"
         target = f"{self.path}/{write}"
         if not self.partition_by:
-            rows.write.parquet(target)
+            rows.write.options(**NO_SUCCESS_MARKER).parquet(target)
             return {"": [write]}
         if rebalance:
             # A small partition gets one file, and a large one is split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(target)
+        rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*self.partition_by).parquet(target)
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         return {folder: [write] for folder in Folder(self.spark, target).find(pattern)}
 

@@ -1,6 +1,5 @@
 """Bronze loads: deliveries stored as they came, stamped with where and when they came from."""
 
-from collections.abc import Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import in_parallel
 from tillhouse.functions.dates import leading_day, load_time, wall_time
-from tillhouse.sources import csv_pieces, evolving_feed, rates
-from tillhouse.sources.inputs import MissingSource
+from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.sources import rates
+from tillhouse.sources.evolving_feed import EvolvingFeed, discover_fields, flatten_extras
+from tillhouse.sources.extracts import Extract
 from tillhouse.sources.order_feed import OrderFeed
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import scratch_path
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
 RATE_SOURCE = "exchange-rates"
@@ -29,63 +30,41 @@ def with_audit(rows: DataFrame, source_name: Column) -> DataFrame:
     )
 
 
-def load_csv(
-    lake: Lake,
-    target: Table,
-    csv_files: DataFrame,
-    file_name: str,
-    day: date,
-    columns: Sequence[str] | None = None,
-) -> None:
-    """Replace ``target`` with a file's newest delivery: its ``columns``, or all that it has."""
-    pieces = csv_pieces.newest_delivery(csv_files, file_name, day)
-    names = csv_pieces.header_columns(pieces) if columns is None else {name: name for name in columns}
-    rows = with_audit(csv_pieces.read_rows(pieces, names), F.lit(file_name))
-    overlong = csv_pieces.overlong_records(pieces)
+def load_extract(lake: Lake, target: Table, extract: Extract, file_name: str, day: date) -> None:
+    """Replace ``target`` with the rows of a full extract, and quarantine its overlong records."""
     in_parallel(
         lake.spark,
-        [
-            lambda: target.replace(rows),
-            lambda: lake.quarantine(target.name).record(str(day), overlong),
-        ],
+        lambda: target.replace(with_audit(extract.rows, F.lit(file_name))),
+        lambda: lake.quarantine(target.name).record(str(day), extract.overlong),
     )
 
 
-def load_orders(
-    lake: Lake, target: Table, feed: OrderFeed, day: date, file_name: str | None = None
-) -> None:
-    """Replace one day of ``target`` with the feed's lines, or those of one of its files.
+def load_orders(lake: Lake, target: Table, feed: OrderFeed, day: date) -> None:
+    """Replace one day of ``target`` with the feed's lines.
 
     A day without orders changes nothing. Broken feeds are skipped and recorded.
     """
-    wanted = F.lit(True) if file_name is None else F.col("file_name") == file_name
-    if feed.pages.where(wanted).isEmpty():
-        raise MissingSource(f"no page of {file_name or 'the order feed'} has been fetched")
-    lines = with_audit(feed.lines(day).where(wanted), F.col("file_name")).drop("file_name")
+    lines = with_audit(feed.lines(day), F.col("file_name")).drop("file_name")
     in_parallel(
         lake.spark,
-        [
-            lambda: target.replace_partitions(lines),
-            lambda: lake.quarantine(target.name).record(str(day), feed.broken_feeds),
-        ],
+        lambda: target.replace_partitions(lines),
+        lambda: lake.quarantine(target.name).record(str(day), feed.broken_feeds),
     )
 
 
-def load_evolving_orders(lake: Lake, target: Table, feed: OrderFeed) -> None:
-    """Load each of the feed's days with all its fields, adding columns to ``target`` as needed.
+def load_evolving_orders(lake: Lake, target: Table, feed: EvolvingFeed, day: date) -> None:
+    """Like ``load_orders``, but add a column to ``target`` for each field that is new.
 
     Days stored before a column appeared read as null there, without being rewritten.
     """
-    if feed.pages.isEmpty():
-        raise MissingSource("no page of the order feed has been fetched")
-    staged = Table(lake.spark, scratch_path(lake.spark, "feed-lines"), ["order_date"])
-    staged.replace(evolving_feed.lines_with_extras(feed))
-    for day in feed.days:
-        lines = staged.read([day])
-        fields = evolving_feed.discover_fields(lines, known=target.notes.get("fields", {}))
-        rows = with_audit(evolving_feed.flatten_extras(lines, fields), F.col("file_name"))
-        target.replace_partitions(rows.drop("file_name"), notes={"fields": fields})
-        lake.quarantine(target.name).record(str(day), feed.broken_feeds)
+    lines = feed.lines(day)
+    fields = discover_fields(lines, known=target.notes.get("fields", {}))
+    rows = with_audit(flatten_extras(lines, fields), F.col("file_name")).drop("file_name")
+    in_parallel(
+        lake.spark,
+        lambda: target.replace_partitions(rows, notes={"fields": fields}),
+        lambda: lake.quarantine(target.name).record(str(day), feed.broken_feeds),
+    )
 
 
 def load_rates(lake: Lake, rate_documents: DataFrame, day: date) -> None:
@@ -107,21 +86,29 @@ def with_order_date(order_loads: DataFrame) -> DataFrame:
     return order_loads.select(leading_day("order_ts").alias("order_date"), "*")
 
 
-def latest_deliveries(order_loads: DataFrame) -> DataFrame:
-    """Of each order day, the rows of its newest load: what applying the loads in order leaves."""
-    dated = with_order_date(order_loads)
-    newest = dated.groupBy("order_date").agg(F.max("_ingested_at").alias("_ingested_at"))
-    # With one row per calendar day this can be broadcast, and the loads need no shuffle.
-    return dated.join(F.broadcast(newest), newest.columns, "left_semi").select(dated.columns)
+def newest_loads(order_loads: DataFrame) -> DataFrame:
+    """Per ``order_date``, the ``_ingested_at`` of its last load and whether it was ``reloaded``."""
+    first, last = F.min("_ingested_at"), F.max("_ingested_at")
+    days = with_order_date(order_loads).groupBy("order_date")
+    newest = days.agg(last.alias("_ingested_at"), (last > first).alias("reloaded"))
+    return materialize(newest, "newest-loads").where(F.isnotnull("order_date"))
+
+
+def rows_of_loads(order_loads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows, with ``order_date``, of the days and loads that are listed in ``chosen``."""
+    dated, load = with_order_date(order_loads), ["order_date", "_ingested_at"]
+    return dated.join(broadcast_if_small(chosen), load, "left_semi").select(dated.columns)
 
 
 def replace_order_days(lake: Lake, order_loads: DataFrame, run: str) -> None:
-    """Apply stamped loads to bronze orders. Each replaces the days it holds and no others."""
+    """Apply stamped loads to bronze orders. Each replaces the days it holds and no others.
+
+    That leaves each day with its newest load, so only those are written.
+    """
+    newest = rows_of_loads(order_loads, newest_loads(order_loads))
     undated = order_loads.where(leading_day("order_ts").isNull())
     in_parallel(
         lake.spark,
-        [
-            lambda: lake.bronze_orders.replace_partitions(latest_deliveries(order_loads)),
-            lambda: lake.quarantine("undated_orders").record(run, undated),
-        ],
+        lambda: lake.bronze_orders.replace_partitions(newest),
+        lambda: lake.quarantine("undated_orders").record(run, undated),
     )

@@ -1,4 +1,4 @@
-"""The order-item fact: silver lines priced in the reporting currency, and its data tests."""
+"""The order-item fact: silver lines priced in the reporting currency."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import load_time
 from tillhouse.functions.money import RATE, REPORTING_CURRENCY, to_reporting_currency
-from tillhouse.operators.checks import AcceptedValues, NotNull, Relationship, Tables, Unique, run_checks
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import broadcast_if_small, look_up
 from tillhouse.operators.merge import merge_within_days
 from tillhouse.sources.rates import all_rates, fetch_day
 from tillhouse.storage.lake import Lake
@@ -30,33 +29,23 @@ COLUMNS = (
     "unit_price_azn",
 )
 
-# The order statuses that the shops are expected to send, in their spelling.
-ACCEPTED_STATUSES = ("CREATED", "PAID", "SHIPPED", "DELIVERED", "CANCELLED", "REFUNDED", "RETRYED")
 
-CHECKS = (
-    Unique("fact", KEY),
-    NotNull("fact", KEY),
-    NotNull("fact", "order_id"),
-    NotNull("fact", "customer_id"),
-    Relationship("fact", "customer_id", "dim_customer", "customer_id"),
-    AcceptedValues("fact", "order_status", ACCEPTED_STATUSES),
-)
-
-TEST_RESULTS = "fact_tests"
+def with_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the ``rate_to_azn`` of each row's ``currency_code`` from one document's rates."""
+    by_code = broadcast_if_small(rates.select("currency_code", "rate_to_azn"))
+    return look_up(rows, by_code, ["currency_code"])
 
 
-def convert(rows: DataFrame, rates: DataFrame, price: str, currency: str, result: str) -> DataFrame:
+def convert(rows: DataFrame, rates: DataFrame, price: str, result: str) -> DataFrame:
     """Add the column ``result``: ``price`` in the reporting currency, at one document's rates."""
-    # All of these rows come out of a single fetched document, whatever the size of the fact.
-    by_code = F.broadcast(rates.select(F.col("currency_code").alias(currency), "rate_to_azn"))
-    converted = to_reporting_currency(F.col(price), F.col(currency), F.col("rate_to_azn"))
-    return rows.join(by_code, currency, "left").select(*rows.columns, converted.alias(result))
+    converted = to_reporting_currency(F.col(price), F.col("currency_code"), F.col("rate_to_azn"))
+    return with_rate(rows, rates).withColumn(result, converted).drop("rate_to_azn")
 
 
 def fact_lines(silver: DataFrame, rates: DataFrame, *keep: str) -> DataFrame:
     """One fact row per silver line. A line without a rate stays, with a null price."""
     lines = silver.withColumnRenamed("unit_price", "original_unit_price")
-    priced = convert(lines, rates, "original_unit_price", "currency_code", "unit_price_azn")
+    priced = convert(lines, rates, "original_unit_price", "unit_price_azn")
     return priced.select(*COLUMNS, *keep)
 
 
@@ -71,18 +60,6 @@ def merge_into_fact(
         lake.fact.replace(batch)
 
 
-def checked_tables(fact: DataFrame, dim_customer: DataFrame) -> Tables:
-    """The tables under the names by which ``CHECKS`` know them."""
-    return {"fact": fact, "dim_customer": dim_customer}
-
-
-def check_fact(lake: Lake, fact: DataFrame, dim_customer: DataFrame, run: str) -> bool:
-    """Run every declared test, store the outcomes under ``run`` and say whether all passed."""
-    results = lake.audit(TEST_RESULTS)
-    results.record(run, run_checks(CHECKS, checked_tables(fact, dim_customer)))
-    return results.read(run).where(~F.col("passed")).isEmpty()
-
-
 def daily_rates(rate_documents: DataFrame) -> DataFrame:
     """A rate per currency and day, carried over days on which no usable document gave one."""
     quotes = (
@@ -112,9 +89,10 @@ def with_daily_rate(lines: DataFrame, calendar: DataFrame, price: str, result: s
     last_day = calendar.agg(F.max("rate_date")).first()[0]
     dated = lines.withColumn("rate_date", F.least("order_date", F.lit(last_day)))
     currency, rate = F.col("currency_code"), F.col("rate_to_azn")
+    rate_or_one = F.when(currency == REPORTING_CURRENCY, 1).otherwise(rate).cast(RATE)
     return (
-        look_up(dated, calendar, ["currency_code", "rate_date"])
-        .withColumn("rate_to_azn", F.when(currency == REPORTING_CURRENCY, 1).otherwise(rate).cast(RATE))
+        look_up(dated, broadcast_if_small(calendar), ["currency_code", "rate_date"])
+        .withColumn("rate_to_azn", rate_or_one)
         .withColumn(result, to_reporting_currency(F.col(price), currency, rate))
         .drop("rate_date")
     )

@@ -38,6 +38,8 @@ OPEN_END = datetime(9999, 12, 31)
 
 
 class EntityTables(NamedTuple):
+    """An entity's table in each layer."""
+
     bronze: Table
     silver: Table
     history: Table
@@ -67,7 +69,7 @@ class Entity(ABC):
 
     @abstractmethod
     def preference(self) -> list[Column]:
-        """The order in which an id's cleaned rows compete. It leaves no tie between unequal rows."""
+        """The order in which an id's cleaned rows compete. Only equal rows may tie."""
 
     def is_acceptable(self) -> Column:
         """Whether a winning row may be published."""
@@ -119,7 +121,8 @@ class Entity(ABC):
         unreadable = bronze.where(self.is_unreadable())
         in_parallel(
             lake.spark,
-            [lambda: target.replace(rows), lambda: lake.quarantine(target.name).record(run, unreadable)],
+            lambda: target.replace(rows),
+            lambda: lake.quarantine(target.name).record(run, unreadable),
         )
 
     def store_history(self, target: Table, loads: DataFrame, close_missing: bool = False) -> None:
@@ -145,7 +148,7 @@ class Entity(ABC):
         target.replace(history, _applied_through(until))
 
     def snapshot_silver(self, lake: Lake, at: datetime) -> None:
-        """Take one history step from the stored silver table, unless later ones have been taken."""
+        """Take one history step from the stored silver table, unless there are later steps."""
         tables = self.tables(lake)
         if _is_past(tables.history, at):
             log.warning("%s is past %s and stays as it is", tables.history.name, at)
@@ -195,6 +198,12 @@ class Customers(Entity):
             *map(F.desc_nulls_last, ("bronze_ingested_at", *self.tracked)),
         ]
 
+    def current(self, loads: DataFrame) -> DataFrame:
+        # Every winner is acceptable, so one ranking finds the winner of each id's last load.
+        newest_first = [F.desc("bronze_ingested_at"), *self.preference()]
+        last = first_per_key(self.clean(loads), [self.key], newest_first)
+        return last.select(self.key, *self.tracked)
+
 
 class Products(Entity):
     """The newest row that isn't marked as a copy wins, and it needs a positive price."""

@@ -27,6 +27,10 @@ NATURAL_KEY = ("order_id", "product_id")
 # The text columns that go into the key, in order; quantity and unit price follow them.
 KEY_TEXTS = ("order_id", "customer_id", "order_ts", "status", "currency", "product_id")
 
+# Lines with one key can differ only by a null against an empty status, or by where a "-" inside
+# their texts falls. The greatest by these columns wins, however the loads are grouped.
+RANKED_BY = ("order_status", "order_id", "product_id")
+
 MAX_QUANTITY = 2**31 - 1
 PRICE_LIMIT = 1e16
 
@@ -57,12 +61,14 @@ def content_key() -> Column:
 
 
 def preference() -> list[Column]:
-    """The order among lines with one key.
+    """The order among cleaned lines with one key."""
+    return [F.desc_nulls_last(name) for name in RANKED_BY]
 
-    They can differ only by a null against an empty status, or by where a ``-`` inside the ids
-    falls. Settling both makes the result independent of how loads are grouped.
-    """
-    return [*map(F.desc_nulls_last, ("order_status", "order_id", "product_id"))]
+
+def is_contested() -> Column:
+    """Whether a bronze line's key could also be that of a line with other values."""
+    free_texts = F.concat_ws("", *[name for name in KEY_TEXTS if name != "order_ts"])
+    return F.isnull("status") | (F.trim("status") == "") | free_texts.contains("-")
 
 
 def clean_lines(bronze: DataFrame, *keep: Column) -> DataFrame:
@@ -92,6 +98,16 @@ def silver_lines(bronze: DataFrame) -> DataFrame:
     return first_per_key(clean_lines(bronze), [KEY, "order_date"], preference())
 
 
+def lines_with_repeats(bronze: DataFrame) -> DataFrame:
+    """The rows of ``silver_lines``, each at least once.
+
+    Only lines that may lose their key to a different line are hashed and shuffled, so a report
+    that repeats can't affect saves the largest shuffle of all.
+    """
+    contested = silver_lines(bronze.where(is_contested()))
+    return clean_lines(bronze.where(~is_contested())).union(contested)
+
+
 def rejected_lines(bronze: DataFrame) -> DataFrame:
     """The lines that aren't valid, unchanged, with the first ``reason`` that applies."""
     failed = [F.when(~met.eqNullSafe(True), reason) for reason, met in requirements().items()]
@@ -106,10 +122,8 @@ def merge_into_silver(
     batch = clean_lines(bronze, load_time().alias("_ingested_silver"))
     in_parallel(
         lake.spark,
-        [
-            lambda: merge_within_days(target, batch, [KEY], preference(), days),
-            lambda: lake.quarantine(target.name).record(run, rejected_lines(bronze)),
-        ],
+        lambda: merge_within_days(target, batch, [KEY], preference(), days),
+        lambda: lake.quarantine(target.name).record(run, rejected_lines(bronze)),
     )
 
 

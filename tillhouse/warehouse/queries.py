@@ -1,6 +1,7 @@
 """Each warehouse table as a ready-made job: built in a scratch lake, returned as stored."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from tillhouse.functions.dates import leading_day
 from tillhouse.operators.history import change_records, history_differences
 from tillhouse.operators.joins import look_up_as_of
 from tillhouse.periods import FIRST_DAY, LAST_DAY, LOAD_DAYS
+from tillhouse.sources.evolving_feed import EvolvingFeed
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.order_feed import OrderFeed
+from tillhouse.sources.landing import TableLanding
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
-from tillhouse.warehouse import bronze, fact, orders
-from tillhouse.warehouse.archive import Archive, split_recent
+from tillhouse.warehouse import bronze, fact, orders, quality
 from tillhouse.warehouse.master_data import CUSTOMERS, PRODUCTS, Entity, load_times
+from tillhouse.warehouse.star import Archive, open_star, split_recent
 
 # Order loads are applied in two steps: the bulk of the archive, then its last week.
 _LAST_WEEK = timedelta(days=7)
@@ -36,7 +37,7 @@ def ingest_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze orders: the item rows of all complete feeds, loaded one day at a time."""
     lake = Lake.scratch(spark)
-    feed = OrderFeed(read_input(spark, data_dir, "order_pages"), LOAD_DAYS)
+    feed = TableLanding(spark, data_dir).order_feed(LOAD_DAYS)
     for day in feed.days:
         bronze.load_orders(lake, lake.bronze_orders, feed, day)
     return lake.bronze_orders.read().drop(*_LOAD_STAMPS, "order_date")
@@ -46,8 +47,9 @@ def ingest_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze orders with a text column for each undeclared field that the feed has sent."""
     lake = Lake.scratch(spark)
     target = lake.table("bronze", "bronze_orders_wide", "order_date")
-    feed = OrderFeed(read_input(spark, data_dir, "order_pages"), LOAD_DAYS)
-    bronze.load_evolving_orders(lake, target, feed)
+    feed = EvolvingFeed(read_input(spark, data_dir, "order_pages"), LOAD_DAYS)
+    for day in feed.days:
+        bronze.load_evolving_orders(lake, target, feed, day)
     return target.read().drop(*_LOAD_STAMPS)
 
 
@@ -106,7 +108,8 @@ def snapshot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_close_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product history in which a product that leaves the catalogue is closed."""
-    return _stored_history(PRODUCTS, read_input(spark, data_dir, "product_loads"), close_missing=True)
+    loads = read_input(spark, data_dir, "product_loads")
+    return _stored_history(PRODUCTS, loads, close_missing=True)
 
 
 def snapshot_late_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,19 +167,20 @@ def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each declared data test of the fact."""
-    lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
-    # No test looks at a price, so the silver lines hold everything that is needed.
-    tested = archive.silver_orders.select(sorted({check.column for check in fact.CHECKS}))
-    fact.check_fact(lake, materialize(tested, "tested-fact"), archive.dim_customer, run="archive")
-    return lake.audit(fact.TEST_RESULTS).read("archive")
+    return _fact_test_records(spark, data_dir, quality.TEST_RESULTS)
+
+
+def fact_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that make the fact's data tests fail, each with its number of rows."""
+    return _fact_test_records(spark, data_dir, quality.TEST_FAILURES)
 
 
 def fact_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with the customer and product versions valid when it was ordered."""
-    archive = Archive(spark, data_dir)
-    lines = archive.silver_orders
-    lines = look_up_as_of(lines, archive.dim_product, "product_id", "order_ts", ["product_sk"])
-    lines = look_up_as_of(lines, archive.dim_customer, "customer_id", "order_ts", ["customer_sk"])
+    star = open_star(spark, data_dir)
+    lines = star.silver_orders
+    lines = look_up_as_of(lines, star.dim_product, "product_id", "order_ts", ["product_sk"])
+    lines = look_up_as_of(lines, star.dim_customer, "customer_id", "order_ts", ["customer_sk"])
     return lines.select(orders.KEY, "order_ts", "customer_sk", "product_sk")
 
 
@@ -186,7 +190,7 @@ def rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_at_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line converted at its own day's rate, so that the time of the run doesn't matter."""
+    """Each order line converted at its own day's rate, whenever the job happens to run."""
     archive = Archive(spark, data_dir)
     lines = archive.silver_orders.select(
         orders.KEY,
@@ -199,14 +203,24 @@ def fact_at_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.with_daily_rate(lines, calendar, "original_unit_price", "unit_price_azn")
 
 
-def _bronze_extract(spark: SparkSession, data_dir: str, entity: Entity, days: list) -> DataFrame:
-    lake = Lake.scratch(spark)
-    target, csv_files = entity.tables(lake).bronze, read_input(spark, data_dir, "csv_files")
+def _bronze_extract(
+    spark: SparkSession, data_dir: str, entity: Entity, days: Sequence[date]
+) -> DataFrame:
+    lake, landing = Lake.scratch(spark), TableLanding(spark, data_dir)
+    target = entity.tables(lake).bronze
     for day in days:
-        bronze.load_csv(lake, target, csv_files, entity.file_name, day, entity.source_columns)
+        extract = landing.extract(entity.file_name, day, entity.source_columns)
+        bronze.load_extract(lake, target, extract, entity.file_name, day)
     return target.read().drop(*_LOAD_STAMPS)
 
 
+def _fact_test_records(spark: SparkSession, data_dir: str, audit_table: str) -> DataFrame:
+    lake, star = Lake.scratch(spark), open_star(spark, data_dir)
+    # Every id of the dimension has a current version, and those are cheaper to derive.
+    quality.check_fact(lake, star.fact, star.customers, run="archive")
+    return lake.audit(audit_table).read("archive").drop("table_name")
+
+
 def _silver_entity(entity: Entity, loads: DataFrame) -> DataFrame:
     lake = Lake.scratch(loads.sparkSession)
     entity.store_silver(lake, loads, run="archive")
