@@ -1,6 +1,7 @@
 """What the sources really send: fields, values and the topic's delivery."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,13 @@ from tillhouse.operators.joins import look_up
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.sources import topic
 from tillhouse.sources.csv_pieces import header_names
-from tillhouse.sources.order_feed import parse_pages
+from tillhouse.sources.order_feed import is_due
+from tillhouse.sources.page_chains import PageChains, parse_pages
 from tillhouse.storage.scratch import materialize
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, blanks, padding and spellings of every text column but the audit ones; one scan each."""
+    """Nulls, blanks, padding and spellings of all text columns but the audit ones, in one scan."""
     value, rows = F.col("value"), F.col("rows")
     trimmed = F.trim(value)
 
@@ -46,7 +48,8 @@ def field_presence(csv_files: DataFrame, order_pages: DataFrame) -> DataFrame:
     headers = csv_files.select(
         "file_name", F.lit("header").alias("field_level"), header_names("body").alias("fields")
     )
-    objects = parse_pages(order_pages).where(F.isnotnull("page")).select("file_name", _json_objects())
+    readable = parse_pages(order_pages).where(F.isnotnull("page"))
+    objects = readable.select("file_name", _json_objects())
     # Objects come in few layouts, so they are counted before their fields are spread out.
     layouts = materialize(headers.union(objects).groupBy(*level, "fields").count(), "layouts")
     present = (
@@ -57,6 +60,29 @@ def field_presence(csv_files: DataFrame, order_pages: DataFrame) -> DataFrame:
     return look_up(present, layouts.groupBy(level).agg(F.sum("count").alias("object_count")), level)
 
 
+def orders_not_loaded(order_pages: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each order of a readable page that loading ``days`` leaves out, with the first ``reason``."""
+
+    def judged(order: Column) -> Column:
+        outside = ~is_due(order["order_ts"], days).eqNullSafe(True)
+        reason = F.when(outside, "outside_days").when(order["items"].isNull(), "no_items")
+        return F.struct(order["order_id"], order["order_ts"], reason.alias("order_reason"))
+
+    chains = PageChains(order_pages, F.transform("data", judged).alias("orders"))
+    return (
+        chains.pages.join(chains.skipped_pages(), "page_id", "left")
+        .select("page_id", "page_reason", F.posexplode("orders").alias("index", "order"))
+        .select(
+            "page_id",
+            (F.col("index") + 1).alias("order_pos"),
+            "order.order_id",
+            "order.order_ts",
+            F.coalesce("page_reason", "order.order_reason").alias("reason"),
+        )
+        .where(F.isnotnull("reason"))
+    )
+
+
 def topic_delivery(messages: DataFrame, late_minutes: int = 10) -> DataFrame:
     """Redeliveries, deletions, unreadable messages, offset gaps and late messages per partition.
 
@@ -104,13 +130,11 @@ def _text_values(name: str, table: DataFrame) -> DataFrame:
 def _json_objects() -> Column:
     """Generates ``field_level`` and ``fields`` for each order and item in a page's body."""
     orders = F.from_json("body", "data array<map<string,string>>")["data"]
-    lists = F.from_json("body", "data array<struct<items array<map<string,string>>>>")["data"]["items"]
+    lists = F.from_json("body", "data array<struct<items array<map<string,string>>>>")["data"]
 
     def described(objects: Column, level: str) -> Column:
-        return F.transform(
-            objects,
-            lambda one: F.struct(F.lit(level).alias("field_level"), F.map_keys(one).alias("fields")),
-        )
+        name = F.lit(level).alias("field_level")
+        return F.transform(objects, lambda one: F.struct(name, F.map_keys(one).alias("fields")))
 
-    items = F.flatten(F.array_compact(lists))
+    items = F.flatten(F.array_compact(lists["items"]))
     return F.inline(F.concat(described(orders, "order"), described(items, "item")))

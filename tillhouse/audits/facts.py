@@ -1,11 +1,13 @@
 """What is doubtful in the fact, and how much of it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import REPORTING_CURRENCY, line_amount, sum_amounts
-from tillhouse.operators.calendar import fill_calendar
-from tillhouse.warehouse.fact import ACCEPTED_STATUSES
+from tillhouse.operators.calendar import over_trailing_days
+from tillhouse.warehouse.fact import with_rate
+from tillhouse.warehouse.orders import KEY
+from tillhouse.warehouse.quality import ACCEPTED_STATUSES
 
 
 def repeated_pairs(lines: DataFrame) -> DataFrame:
@@ -34,25 +36,34 @@ def orphan_keys(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
         fact.select("order_date", line_amount().alias("amount"), *ids)
         .unpivot(["order_date", "amount"], None, *key)
         .groupBy(key)
-        .agg(F.count("*").alias("line_count"), *_date_range(), sum_amounts("amount").alias("revenue_azn"))
+        .agg(
+            F.count("*").alias("line_count"),
+            *_date_range(),
+            sum_amounts("amount").alias("revenue_azn"),
+        )
         .join(known.toDF(*key), key, "left_anti")
     )
 
 
 def unaccepted_values(lines: DataFrame, rates: DataFrame) -> DataFrame:
-    """The statuses that aren't accepted and the currencies without a positive rate."""
+    """The statuses that aren't accepted and the currencies without a positive rate.
+
+    Only the lines that have such a value are shuffled, and they may come more than once.
+    """
     status, currency = F.col("order_status"), F.col("currency_code")
-    has_rate = (currency == REPORTING_CURRENCY) | (F.zeroifnull("rate_to_azn") > 0)
+    bad_status = ~status.isin(*ACCEPTED_STATUSES)
+    bad_currency = (currency != REPORTING_CURRENCY) & (F.zeroifnull("rate_to_azn") <= 0)
+    line = [KEY, "order_id", "order_date"]
     return (
-        # The rates are those of a single document.
-        lines.join(F.broadcast(rates), "currency_code", "left")
+        with_rate(lines, rates)
+        .where(bad_status | bad_currency)
         .select(
-            "order_id",
-            "order_date",
-            F.when(~status.isin(*ACCEPTED_STATUSES), status).alias("order_status"),
-            F.when(~has_rate, currency).alias("currency_code"),
+            *line,
+            F.when(bad_status, status).alias("order_status"),
+            F.when(bad_currency, currency).alias("currency_code"),
         )
-        .unpivot(["order_id", "order_date"], None, "column_name", "bad_value")
+        .distinct()
+        .unpivot(line, None, "column_name", "bad_value")
         .where(F.isnotnull("bad_value"))
         .groupBy("column_name", "bad_value")
         .agg(
@@ -65,24 +76,25 @@ def unaccepted_values(lines: DataFrame, rates: DataFrame) -> DataFrame:
 
 def volume_alerts(lines: DataFrame, days: int = 14) -> DataFrame:
     """Each day as 'missing', 'low', 'high' or 'ok' against the median of the ``days`` before it."""
-    daily = lines.groupBy("order_date").agg(F.count_distinct("order_id").alias("order_count"))
-    # The window holds one row per calendar day.
-    recent = Window.orderBy("order_date").rowsBetween(-days, -1)
+    daily = lines.groupBy("order_date").agg(F.count_distinct("order_id").alias("orders"))
+    orders, age = F.zeroifnull("orders"), F.col("age")
+    compared = over_trailing_days(
+        daily,
+        "order_date",
+        days,
+        F.max(F.when(age == 0, orders)).alias("order_count"),
+        F.when(F.max(age) == days, F.median(F.when(age > 0, orders))).alias("typical_count"),
+    )
     count, typical = F.col("order_count"), F.col("typical_count")
-    alert = (
+    return compared.withColumn(
+        "alert",
         F.when(count == 0, "missing")
         .when(count * 2 < typical, "low")
         .when(count > typical * 2, "high")
-        .otherwise("ok")
-    )
-    median = F.when(F.count("*").over(recent) == days, F.percentile(count, 0.5).over(recent))
-    return (
-        fill_calendar(daily, "order_date")
-        .fillna({"order_count": 0})
-        .withColumn("typical_count", median)
-        .withColumn("alert", alert)
+        .otherwise("ok"),
     )
 
 
 def _date_range() -> list[Column]:
-    return [F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")]
+    day = F.col("order_date")
+    return [F.min(day).alias("first_order_date"), F.max(day).alias("last_order_date")]

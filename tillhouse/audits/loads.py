@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import line_amount, or_zero, percent
 from tillhouse.operators.joins import look_up
 from tillhouse.warehouse.master_data import Entity
-from tillhouse.warehouse.orders import KEY, content_key, is_valid, loaded_lines
+from tillhouse.warehouse.orders import FINGERPRINT, fingerprint, is_valid, loaded_lines
 
 
 def merge_log(order_loads: DataFrame) -> DataFrame:
@@ -15,13 +15,16 @@ def merge_log(order_loads: DataFrame) -> DataFrame:
     No merge is replayed: a key is inserted by its first load and replaced by every later one.
     """
     load = ["loaded_at", "order_date"]
-    keys = loaded_lines(order_loads).select(KEY, *load).distinct()
-    is_first = F.col("loaded_at") == F.min("loaded_at").over(Window.partitionBy(KEY))
+    keys = loaded_lines(order_loads, *fingerprint()).select(*FINGERPRINT, *load).distinct()
+    is_first = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy("loaded_at")) == 1
     stored = F.sum("inserted").over(Window.partitionBy("order_date").orderBy("loaded_at"))
     return (
         keys.withColumn("is_first", is_first)
         .groupBy(load)
-        .agg(F.count_if("is_first").alias("inserted"), F.count_if(~F.col("is_first")).alias("replaced"))
+        .agg(
+            F.count_if("is_first").alias("inserted"),
+            F.count_if(~F.col("is_first")).alias("replaced"),
+        )
         .withColumn("retained", stored - F.col("inserted") - F.col("replaced"))
         .withColumn("rows_after", F.col("inserted") + F.col("replaced") + F.col("retained"))
     )
@@ -62,15 +65,16 @@ def reconcile(order_loads: DataFrame, fact: DataFrame) -> DataFrame:
 
     Bronze and fact are counted independently, so the three add up only if nothing was lost.
     """
-    key = F.when(is_valid(), content_key())
+    day, valid, copies = F.substring("order_ts", 1, 10), F.col("valid"), F.col("count")
     bronze = (
-        order_loads.groupBy(F.substring("order_ts", 1, 10).alias("order_day"), key.alias(KEY))
+        order_loads.select(day.alias("order_day"), is_valid().alias("valid"), *fingerprint())
+        .groupBy("order_day", "valid", *FINGERPRINT)
         .count()
         .groupBy("order_day")
         .agg(
-            F.sum("count").alias("bronze_rows"),
-            F.sum(F.when(F.isnull(KEY), F.col("count")).otherwise(0)).alias("rejected_rows"),
-            F.sum(F.when(F.isnull(KEY), 0).otherwise(F.col("count") - 1)).alias("repeated_rows"),
+            F.sum(copies).alias("bronze_rows"),
+            F.sum(F.when(valid, 0).otherwise(copies)).alias("rejected_rows"),
+            F.sum(F.when(valid, copies - 1).otherwise(0)).alias("repeated_rows"),
         )
     )
     gold = fact.groupBy(F.col("order_date").cast("string").alias("order_day")).agg(

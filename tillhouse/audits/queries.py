@@ -5,30 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.audits import deliveries, facts, loads
 from tillhouse.periods import LOAD_DAYS
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.order_feed import OrderFeed
+from tillhouse.sources.page_chains import PageChains
 from tillhouse.storage.lake import Lake
-from tillhouse.warehouse.archive import Archive
+from tillhouse.warehouse.star import Archive, open_star
 from tillhouse.warehouse.master_data import CUSTOMERS, PRODUCTS
 from tillhouse.warehouse.orders import rejected_lines
 
 
 def page_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fetched pages the links from page 1 reach, and in what order."""
-    return _feed(spark, data_dir).page_roles()
+    return PageChains(read_input(spark, data_dir, "order_pages")).roles()
 
 
 def feed_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's page chain is complete, and where it breaks if not."""
-    return _feed(spark, data_dir).audit()
+    return PageChains(read_input(spark, data_dir, "order_pages")).audit()
 
 
 def feed_orders_not_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the feed delivered but no daily load picks up, with the cause."""
-    return _feed(spark, data_dir).orders_not_loaded()
+    return deliveries.orders_not_loaded(read_input(spark, data_dir, "order_pages"), LOAD_DAYS)
 
 
 def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the CSV and JSON sources send and how often, to spot new and vanishing ones."""
+    """How often the CSV and JSON sources send each field, to spot new and vanishing ones."""
     return deliveries.field_presence(
         read_input(spark, data_dir, "csv_files"), read_input(spark, data_dir, "order_pages")
     )
@@ -61,8 +61,8 @@ def silver_merge_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer and product row of every extract: kept, or dropped for which reason."""
     archive = Archive(spark, data_dir)
-    customers = loads.row_outcomes(CUSTOMERS, archive.customer_loads)
-    return customers.union(loads.row_outcomes(PRODUCTS, archive.product_loads))
+    customers = loads.row_outcomes(CUSTOMERS, archive.loads(CUSTOMERS))
+    return customers.union(loads.row_outcomes(PRODUCTS, archive.loads(PRODUCTS)))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,25 +78,21 @@ def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and product pairs that the fact holds more than once."""
-    return facts.repeated_pairs(Archive(spark, data_dir).silver_orders)
+    return facts.repeated_pairs(open_star(spark, data_dir).silver_orders)
 
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids that order lines use but the dimensions lack."""
-    archive = Archive(spark, data_dir)
-    return facts.orphan_keys(archive.fact, archive.customers, archive.products)
+    star = open_star(spark, data_dir)
+    return facts.orphan_keys(star.fact, star.customers, star.products)
 
 
 def unaccepted_fact_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown statuses and currencies without a usable rate, with how many lines each touches."""
-    archive = Archive(spark, data_dir)
-    return facts.unaccepted_values(archive.silver_orders, archive.rates)
+    star = open_star(spark, data_dir)
+    return facts.unaccepted_values(star.lines_with_repeats, star.rates)
 
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose order volume is missing or unusual, as candidates for a reload."""
-    return facts.volume_alerts(Archive(spark, data_dir).silver_orders)
-
-
-def _feed(spark: SparkSession, data_dir: str) -> OrderFeed:
-    return OrderFeed(read_input(spark, data_dir, "order_pages"), LOAD_DAYS)
+    return facts.volume_alerts(open_star(spark, data_dir).lines_with_repeats)

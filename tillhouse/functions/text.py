@@ -36,6 +36,11 @@ def plain_decimal(number: Column) -> Column:
     )
 
 
+def key_text(*parts: Column) -> Column:
+    """The parts joined by ``-``. A null part is empty but keeps its place."""
+    return F.concat_ws("-", *[F.coalesce(part.cast("string"), F.lit("")) for part in parts])
+
+
 def surrogate_key(*parts: Column) -> Column:
-    """Hex MD5 of the parts joined by ``-``. A null part is empty but keeps its place."""
-    return F.md5(F.concat_ws("-", *[F.coalesce(part.cast("string"), F.lit("")) for part in parts]))
+    """The hex MD5 of the parts' ``key_text``."""
+    return F.md5(key_text(*parts))

@@ -17,18 +17,19 @@ MAX_DAILY_GROWTH = 0.01
 
 
 def forecast_units(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each ``category``'s forecast for the days from ``cutoff``, beside its sales and a flat baseline.
+    """Each ``category``'s forecast for the days from ``cutoff``, beside its sales and a baseline.
 
     A forecast is the category's recent level times a trend and a weekday factor. Those two are
     learned from all categories together, since small ones are too noisy to show them. Medians keep
     bulk orders and lost loads from distorting it. Rows from ``cutoff`` on are only reported.
     """
     day, units = F.col("order_date"), F.zeroifnull("units")
-    sold = materialize(lines.groupBy("category", day).agg(F.sum("quantity").alias("units")), "units")
+    sold = materialize(lines.groupBy("category", day).agg(F.sum("quantity").alias("units")), "sold")
     history = sold.where(day < cutoff)
     shape = _fit_shape(history, cutoff)
 
-    span = F.sequence(F.lit(cutoff - timedelta(LEVEL_DAYS)), F.lit(cutoff + timedelta(horizon_days - 1)))
+    first, last = cutoff - timedelta(LEVEL_DAYS), cutoff + timedelta(horizon_days - 1)
+    span = F.sequence(F.lit(first), F.lit(last))
     grid = history.select("category").distinct().withColumn("order_date", F.explode(span))
     series = look_up(grid, sold, ["category", "order_date"])
     in_baseline = day >= cutoff - timedelta(BASELINE_DAYS)

@@ -4,8 +4,6 @@ No two names are ever compared. Each record yields keys, ids that share a key ar
 key's least id, and connected components follow such links through any number of renames.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from tillhouse.warehouse.master_data import CUSTOMERS
 # Accented and Cyrillic letters, and how they are written on a plain Latin keyboard.
 ACCENTED, UNACCENTED = "àáâäçèéêëəğìíîïıñòóôöşùúûü", "aaaaceeeeegiiiiinoooosuuuu"
 CYRILLIC, LATIN = "абвгдеёзийклмнопрстуфыэ", "abvgdeeziyklmnoprstufye"
-DIGRAPHS = {"ж": "zh", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ю": "yu", "я": "ya"}
+DIGRAPHS = dict(zip("жхцчшщюя", ("zh", "kh", "ts", "ch", "sh", "shch", "yu", "ya"), strict=True))
 
 # Titles, generations and company forms, which don't tell two buyers apart.
 NOISE_WORDS = ["mr", "mrs", "ms", "dr", "jr", "sr", "ii", "iii", "llc", "ltd", "supply", "trading"]
@@ -50,13 +48,15 @@ def master_records(customer_loads: DataFrame) -> DataFrame:
         .withColumn("word", F.explode("words"))
         .select("customer_id", "signup_date_ts", F.explode(_typo_keys()).alias("key"))
     )
-    edges = edges_by_shared_key(materialize(keyed, "name-keys"), "customer_id", ["signup_date_ts", "key"])
+    keyed = materialize(keyed, "name-keys")
+    edges = edges_by_shared_key(keyed, "customer_id", ["signup_date_ts", "key"])
     ids = records.groupBy("customer_id").agg(F.min("first_loaded").alias("first_loaded"))
     grouped = connected_groups(ids, "customer_id", edges).where(F.col("group_size") > 1)
     members = materialize(grouped.join(CUSTOMERS.current(customer_loads), "customer_id"), "members")
 
     def of_oldest(column: str) -> Column:
-        return F.min_by(column, F.when(F.col(column) != "", F.struct("first_loaded", "customer_id")))
+        seniority = F.struct("first_loaded", "customer_id")
+        return F.min_by(column, F.when(F.col(column) != "", seniority))
 
     masters = members.groupBy("group_id").agg(
         *[
@@ -70,9 +70,11 @@ def master_records(customer_loads: DataFrame) -> DataFrame:
 
 def name_words(lower_name: Column) -> Column:
     """The distinct words of a lower-cased name in plain letters, without noise words."""
-    spelled = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), DIGRAPHS.items(), lower_name)
-    plain = F.translate(spelled, ACCENTED + CYRILLIC, UNACCENTED + LATIN)
-    words = F.regexp_extract_all(F.regexp_replace(plain, r"[\p{M}'’ъь]", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
+    plain = F.regexp_replace(lower_name, r"[\p{M}'’ъь]", "")
+    plain = F.translate(plain, ACCENTED + CYRILLIC, UNACCENTED + LATIN)
+    for letter, spelling in DIGRAPHS.items():
+        plain = F.replace(plain, F.lit(letter), F.lit(spelling))
+    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.array_except(words, F.lit(NOISE_WORDS))
 
 
@@ -89,7 +91,8 @@ def _linkable(records: DataFrame) -> DataFrame:
 
 def _digest(words: Column) -> Column:
     """A hash of a set of words, from which one word can be taken out and another put in."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda so_far, word: so_far.bitwiseXOR(F.xxhash64(word)))
+    empty = F.lit(0).cast("long")
+    return F.aggregate(words, empty, lambda so_far, word: so_far.bitwiseXOR(F.xxhash64(word)))
 
 
 def _typo_keys() -> Column:
@@ -101,4 +104,5 @@ def _typo_keys() -> Column:
     others = F.col("digest").bitwiseXOR(F.xxhash64(word))
     end = F.length(word) + 1
     positions = F.sequence(F.when(word.rlike(TYPO_WORD), 1).otherwise(end), end)
-    return F.transform(positions, lambda at: others.bitwiseXOR(F.xxhash64(F.overlay(word, F.lit(""), at, 1))))
+    variants = F.transform(positions, lambda at: F.overlay(word, F.lit(""), at, 1))
+    return F.transform(variants, lambda variant: others.bitwiseXOR(F.xxhash64(variant)))

@@ -6,7 +6,13 @@ predictions with their labels shows how far to trust the proposals.
 
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    CountVectorizer,
+    IndexToString,
+    RegexTokenizer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +36,8 @@ def predict_segments(customers: DataFrame, lines: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(family="multinomial", regParam=0.001, maxIter=30, tol=1e-4),
     ]
-    return _predict(rows.fillna(0.0, features), "customer_id", "customer_segment", "predicted_segment", stages)
+    rows = rows.fillna(0.0, features)
+    return _predict(rows, "customer_id", "customer_segment", "predicted_segment", stages)
 
 
 def predict_categories(products: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.learning import customer_value, demand, identity, missing_labels, recommendations
 from tillhouse.reports.customers import customer_activity
-from tillhouse.reports.revenue import with_category
 from tillhouse.sources.inputs import read_input
-from tillhouse.warehouse.archive import Archive
+from tillhouse.warehouse.labels import with_category
+from tillhouse.warehouse.star import open_star
 
 HELD_OUT_MONTH = date(2025, 12, 1)
 HELD_OUT_FORTNIGHT = date(2025, 12, 18)
@@ -27,33 +27,34 @@ def fuzzy_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of customers with similar recency, frequency and spend."""
-    return customer_value.value_clusters(customer_activity(Archive(spark, data_dir).fact))
+    return customer_value.value_clusters(customer_activity(open_star(spark, data_dir).fact))
 
 
 def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each customer was to buy again in the held-out month, and whether they did."""
-    return customer_value.repeat_purchase(Archive(spark, data_dir).silver_orders, HELD_OUT_MONTH, 31)
+    lines = open_star(spark, data_dir).lines_with_repeats
+    return customer_value.repeat_purchase(lines, HELD_OUT_MONTH, horizon_days=31)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units forecast per category for each day of the held-out fortnight, beside those sold."""
-    archive = Archive(spark, data_dir)
-    lines = with_category(archive.silver_orders, archive.products)
-    return demand.forecast_units(lines, HELD_OUT_FORTNIGHT, 14)
+    star = open_star(spark, data_dir)
+    lines = with_category(star.silver_orders, star.products)
+    return demand.forecast_units(lines, HELD_OUT_FORTNIGHT, horizon_days=14)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each customer, learned from all orders before the held-out month."""
-    lines = Archive(spark, data_dir).silver_orders
+    lines = open_star(spark, data_dir).lines_with_repeats
     return recommendations.recommend(lines.where(F.col("order_date") < HELD_OUT_MONTH))
 
 
 def missing_segment_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed segment for every customer, learned from how labelled customers order."""
-    archive = Archive(spark, data_dir)
-    return missing_labels.predict_segments(archive.customers, archive.silver_orders)
+    star = open_star(spark, data_dir)
+    return missing_labels.predict_segments(star.customers, star.silver_orders)
 
 
 def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed category for every product, learned from the names of labelled products."""
-    return missing_labels.predict_categories(Archive(spark, data_dir).products)
+    return missing_labels.predict_categories(open_star(spark, data_dir).products)

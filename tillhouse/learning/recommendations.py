@@ -5,6 +5,7 @@ sorts customers into a fixed number of taste groups, each group ranks the catalo
 customer reads down their group's ranking until enough products are new to them.
 """
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -23,6 +24,9 @@ TASTE_FEATURES = 2000
 # Every group is blended with this many average customers, which steadies small groups.
 PRIOR_CUSTOMERS = 10
 
+# Rankings are joined in blocks of this many places, so a heavy buyer's many blocks spread out.
+BLOCK_PLACES = 32
+
 SEED = 1
 
 
@@ -35,14 +39,23 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     buyers = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "buyers")
     members = materialize(_taste_groups(bought, buyers), "taste-groups")
 
-    # Whatever a customer has bought, this many of the group's favourites hold enough new ones.
-    places = members.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("owned") + count - 1)))
-    new = (
-        look_up(places, _group_rankings(bought, buyers, members), ["group", "place"], "inner")
+    blocks = (
+        _group_rankings(bought, buyers, members)
+        .groupBy("group", F.floor(F.col("place") / BLOCK_PLACES).alias("block"))
+        .agg(F.collect_list(F.struct("place", "product_id", "score")).alias("products"))
+    )
+    # Whatever a customer has bought, the group's favourites up to here hold enough new ones.
+    last_place = F.col("owned") + count - 1
+    needed = F.sequence(F.lit(0), F.floor(last_place / BLOCK_PLACES))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    return (
+        look_up(members.withColumn("block", F.explode(needed)), blocks, ["group", "block"], "inner")
+        .select("customer_id", "owned", F.inline("products"))
+        .where(F.col("place") <= last_place)
         .join(bought, ["customer_id", "product_id"], "left_anti")
-        .withColumn("product_rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("place")))
+        .select("customer_id", rank.alias("product_rank"), "product_id", "score")
+        .where(F.col("product_rank") <= count)
     )
-    return new.where(F.col("product_rank") <= count).select("customer_id", "product_rank", "product_id", "score")
 
 
 def _taste_groups(bought: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -59,17 +72,21 @@ def _taste_groups(bought: DataFrame, buyers: DataFrame) -> DataFrame:
         .sortWithinPartitions("customer_id"),
         "tastes",
     )
-    known = customers.where(F.size("telling") > 0)
-    unknown = customers.where(F.size("telling") == 0).select("customer_id", "owned", F.lit(0).alias("group"))
+    has_taste = F.size("telling") > 0
+    unknown = customers.where(~has_taste).select("customer_id", "owned", F.lit(0).alias("group"))
     if not features:
         return unknown
 
     vocabulary = [row.product_id for row in features]
     rarity = Vectors.dense([(row.buyers + PRIOR_CUSTOMERS) ** -0.25 for row in features])
-    known = CountVectorizerModel.from_vocabulary(vocabulary, "telling", "counts").transform(known)
-    known = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(known)
-    model = KMeans(k=TASTE_GROUPS, distanceMeasure="cosine", maxIter=10, seed=SEED).fit(known)
-    return unknown.union(model.transform(known).select("customer_id", "owned", F.col("prediction") + 1))
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "telling", "counts"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features"),
+        KMeans(k=TASTE_GROUPS, distanceMeasure="cosine", maxIter=10, seed=SEED),
+    ]
+    known = customers.where(has_taste)
+    grouped = Pipeline(stages=stages).fit(known).transform(known)
+    return unknown.union(grouped.select("customer_id", "owned", F.col("prediction") + 1))
 
 
 def _group_rankings(bought: DataFrame, buyers: DataFrame, members: DataFrame) -> DataFrame:
@@ -77,10 +94,12 @@ def _group_rankings(bought: DataFrame, buyers: DataFrame, members: DataFrame) ->
     sizes = dict(members.groupBy("group").count().collect())
     size = F.lit([sizes.get(group, 0) for group in range(TASTE_GROUPS + 1)])[F.col("group")]
     prior = F.col("buyers") * (PRIOR_CUSTOMERS / max(sum(sizes.values()), 1))
+    score = (F.zeroifnull("count") + prior) / (size + PRIOR_CUSTOMERS)
     fans = look_up(bought, members, ["customer_id"], "inner").groupBy("group", "product_id").count()
     scores = (
         buyers.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS))))
         .join(fans, ["group", "product_id"], "left")
-        .select("group", "product_id", ((F.zeroifnull("count") + prior) / (size + PRIOR_CUSTOMERS)).alias("score"))
+        .select("group", "product_id", score.alias("score"))
     )
-    return with_running(scores, ["group"], [F.desc("score"), "product_id"], place=sum_before(F.lit(1)))
+    best_first = [F.desc("score"), "product_id"]
+    return with_running(scores, ["group"], best_first, place=sum_before(F.lit(1)))

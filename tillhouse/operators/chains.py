@@ -6,16 +6,17 @@ the 2n-th successors. Ordinary chains take these steps on arrays inside one row.
 for a row take them as joins.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import MAX_ROWS_PER_GROUP, by_group_size
 from tillhouse.storage.scratch import materialize
 
-MAX_NODES_IN_ROW = 100_000
-
 
 def follow_chains(
-    links: DataFrame, start: int, max_nodes_in_row: int = MAX_NODES_IN_ROW
+    links: DataFrame, start: int, max_nodes_in_row: int = MAX_ROWS_PER_GROUP
 ) -> DataFrame:
     """The rows of ``links`` that are reached from node ``start`` of their chain.
 
@@ -23,14 +24,8 @@ def follow_chains(
     columns. A walk ends where ``next`` is null, unknown or already visited. The result adds
     ``hop``, counting from 1, and ``next_exists``, which on the last node indicates a cycle.
     """
-    sizes = links.groupBy("chain").count()
-    long_chains = sizes.where(F.col("count") > max_nodes_in_row).select("chain")
-    if long_chains.isEmpty():
-        return _walk_in_rows(links, start)
-    long_chains = materialize(long_chains, "long-chains")
-    ordinary = links.join(long_chains, "chain", "left_anti")
-    long = materialize(links.join(long_chains, "chain", "left_semi"), "long-links")
-    return _walk_in_rows(ordinary, start).unionByName(_walk_by_joins(long, start))
+    in_rows, by_joins = partial(_walk_in_rows, start=start), partial(_walk_by_joins, start=start)
+    return by_group_size(links, ["chain"], in_rows, by_joins, max_nodes_in_row)
 
 
 def _walk_in_rows(links: DataFrame, start: int) -> DataFrame:
@@ -68,6 +63,7 @@ def _walk_in_rows(links: DataFrame, start: int) -> DataFrame:
 
 
 def _walk_by_joins(links: DataFrame, start: int) -> DataFrame:
+    links = materialize(links, "long-chains")
     node = ["chain", "node"]
     targets = links.select("chain", F.col("node").alias("next"))
     jumps = links.join(targets, ["chain", "next"], "left_semi").select(*node, "next")

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_time
-from tillhouse.operators.joins import broadcast_if_small, look_up
-from tillhouse.storage.scratch import materialize
 
 
 def build_history(
@@ -95,10 +93,10 @@ def history_differences(
 
 def _with_next(sightings: DataFrame, extract_times: DataFrame) -> DataFrame:
     """Add ``next_at``, the time of the following extract."""
-    # The window holds one row per extract.
-    following = F.lead("seen_at").over(Window.orderBy("seen_at"))
-    steps = extract_times.select("seen_at").distinct().withColumn("next_at", following)
-    return look_up(sightings, broadcast_if_small(materialize(steps, "extracts")), ["seen_at"])
+    # The array holds one time per extract.
+    times = extract_times.agg(F.sort_array(F.collect_set("seen_at"))).scalar()
+    position = F.array_position(times, F.col("seen_at")).cast("int")
+    return sightings.withColumn("next_at", F.get(times, position))
 
 
 def _states(sightings: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

@@ -10,12 +10,24 @@ from tillhouse.operators.dedup import first_per_key
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import Table
 
+# Up to this size, rewriting stored days is cheaper than searching them and adding a file.
+MAX_REWRITE_BYTES = 16 * 2**20
+
 
 def days_of(rows: DataFrame, day: Column | str) -> list[date | None]:
     """The distinct values of a date column, which the calendar keeps few."""
     return [row[0] for row in rows.select(day).distinct().collect()]
 
 
+def delete_insert(
+    table: Table, batch: DataFrame, key: str, days: Sequence[date], rebalance: bool = True
+) -> None:
+    """Put a batch of distinct keys into its ``days``, in the place of stored rows of those keys."""
+    if table.folders(days):
+        batch = batch.unionByName(table.read(days).join(batch, key, "left_anti"))
+    table.replace_partitions(batch, rebalance=rebalance)
+
+
 def merge_within_days(
     table: Table,
     batch: DataFrame,
@@ -34,32 +46,29 @@ def merge_within_days(
         stored = table.read(days_of(batch, day) if days is None else days)
         rivals = rivals.unionByName(stored.withColumn("_stored", F.lit(True)))
     winners = first_per_key(rivals, [*keys, day], [*prefer, F.asc("_stored")])
-    table.replace_partitions(winners.drop("_stored"))
+    # The shuffle by key already spreads a single day evenly over its files.
+    table.replace_partitions(winners.drop("_stored"), rebalance=days is None or len(days) > 1)
 
 
-def merge_by_appending(
-    table: Table, batch: DataFrame, key: str, ranked_by: Sequence[str], days: Sequence[date]
+def merge_small_batch(
+    table: Table, batch: DataFrame, key: str, rank: Column, days: Sequence[date]
 ) -> None:
-    """Merge a small batch into large days, where rows with one key are nearly always equal.
+    """Merge a cached batch into days that may be far larger than it, keeping the greatest ``rank``.
 
-    Of the rows with one key, the greatest by the columns ``ranked_by`` stays. Only those columns
-    of the batch's ``days`` are read, and new keys are appended. A day is rewritten only in the
-    rare case that the batch outranks one of its rows. The batch is read twice, so cache it.
+    Of large days only the key and rank are read, and new keys are appended. Such a day is
+    rewritten only in the rare case that the batch outranks one of its rows.
     """
-    (day,) = table.partition_by
-    prefer = [F.desc_nulls_last(name) for name in ranked_by]
-    winners = first_per_key(batch, [key], prefer)
-    if not table.exists() or not table.folders(days):
-        table.append(winners)
+    if table.size(days) <= MAX_REWRITE_BYTES:
+        merge_within_days(table, batch, [key], [rank.desc()], days)
         return
-
-    rank = F.struct(*ranked_by)
-    stored = table.read(days).select(key, day, rank.alias("_stored"))
-    with cached(stored.join(winners.select(key, rank.alias("_new")), key)) as known:
-        outranked = days_of(known.where(F.col("_new") > F.col("_stored")), day)
+    (day,) = table.partition_by
+    winners = first_per_key(batch, [key], [rank.desc()])
+    offers = batch.groupBy(key).agg(F.max(rank).alias("_offered"))
+    with cached(table.read(days).select(key, day, rank.alias("_held")).join(offers, key)) as known:
+        outranked = days_of(known.where(F.col("_offered") > F.col("_held")), day)
         rewritten = F.col(day).isin(outranked)
         if outranked:
-            merge_within_days(table, winners.where(rewritten), [key], prefer, outranked)
+            merge_within_days(table, winners.where(rewritten), [key], [rank.desc()], outranked)
         table.append(winners.where(~rewritten).join(known, key, "left_anti").select(batch.columns))
 
 
@@ -67,8 +76,10 @@ def append_unseen(
     table: Table, batch: DataFrame, keys: Sequence[str], days: Sequence[date] | None = None
 ) -> None:
     """Append the rows whose key isn't stored yet. If given, only the batch's ``days`` are read."""
-    if table.exists():
-        batch = batch.join(table.read(days), list(keys), "left_anti").select(batch.columns)
+    if table.folders(days):
+        # Looking for the batch's keys first lets Spark scan the stored rows without moving them.
+        seen = table.read(days).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+        batch = batch.join(seen, list(keys), "left_anti").select(batch.columns)
     table.append(batch)
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import broadcast_if_small, look_up
 from tillhouse.operators.merge import days_of
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
@@ -30,7 +30,7 @@ def file_sizes(table: Table) -> DataFrame:
     (day,) = table.partition_by
     if not table.folders():
         return table.read().select(day, F.lit(0).cast("long").alias("bytes"))
-    files = table.spark.read.format("binaryFile").option("basePath", table.path).load(table.folders())
+    files = table.spark.read.load(table.folders(), "binaryFile", basePath=table.path)
     return files.select(F.col(day).cast("date"), F.col("length").alias("bytes"))
 
 
@@ -43,28 +43,32 @@ def compact(
     """
     (day,) = table.partition_by
     size = F.col("bytes")
-    days = file_sizes(table).groupBy(day).agg(
-        F.count("*").alias("present"),
-        F.greatest(F.floor(F.sum(size) / (max_bytes / 2)), F.lit(1)).alias("files"),
-        F.bool_and(size.between(min_bytes, max_bytes)).alias("well_sized"),
+    due = (
+        file_sizes(table)
+        .groupBy(day)
+        .agg(
+            F.count("*").alias("present"),
+            F.greatest(F.floor(F.sum(size) / (max_bytes / 2)), F.lit(1)).alias("files"),
+            F.bool_and(size.between(min_bytes, max_bytes)).alias("well_sized"),
+        )
+        .where(~F.col("well_sized") & (F.col("present") != F.col("files")))
     )
-    due = days.where(~F.col("well_sized") & (F.col("present") != F.col("files")))
     plan = materialize(due.select(day, "files"), "file-plan")
-    rewritten = days_of(plan, day)
-    if rewritten:
-        table.replace_partitions(_one_task_per_file(table.read(rewritten), plan, day), rebalance=False)
-    return rewritten
+    days = days_of(plan, day)
+    if days:
+        table.replace_partitions(_one_task_per_file(table.read(days), plan, day), rebalance=False)
+    return days
 
 
 def _one_task_per_file(rows: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     """Spread each key's rows evenly over as many tasks of its own as ``plan.files`` says."""
     total = plan.agg(F.sum("files")).first()[0] or 1
-    # The window and the broadcast hold one row per day or load.
+    # The window holds one row per day or load.
     last_task = F.sum("files").over(Window.orderBy(key)) - 1
     tasks = plan.select(key, F.col("files").alias("_files"), last_task.alias("_last_task"))
     task = F.col("_last_task") - F.pmod("_place", "_files")
     return (
-        look_up(rows.withColumn("_place", _stable_place()), F.broadcast(tasks), [key])
+        look_up(rows.withColumn("_place", _stable_place()), broadcast_if_small(tasks), [key])
         .repartitionById(total, task.cast("int"))
         .select(rows.columns)
     )

@@ -1,123 +1,45 @@
-"""What readers get to see: tested days of the fact, a revenue summary and a wide export."""
+"""Write, test, then publish: readers only ever see days of the fact that have passed."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import in_parallel
-from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import AMOUNT, line_amount, or_zero
-from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.merge import days_of
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
-from tillhouse.warehouse import orders
-from tillhouse.warehouse.fact import ACCEPTED_STATUSES, COLUMNS, fact_lines
-from tillhouse.warehouse.master_data import CUSTOMERS
+from tillhouse.warehouse.quality import ACCEPTED_STATUSES
 
 MAX_FAILING_PERCENT = 10
 
-EXPORT_FOLDERS = ("order_month", "country")
-
 
-def publish_passing_days(
-    staged_fact: DataFrame,
-    dim_customer: DataFrame,
-    published: Table,
-    held: Table,
-    max_failing_percent: int = MAX_FAILING_PERCENT,
-) -> DataFrame:
-    """Test each day, then write it whole to one of two tables. Returns the verdict per day.
-
-    A row fails if its customer is unknown or its status isn't accepted. The fact is read more than
-    once, so it should be stored. A day that was in the other table before leaves it.
-    """
+def judge_days(fact: DataFrame, dim_customer: DataFrame, max_failing_percent: int) -> DataFrame:
+    """Each day's lines, those with an unknown customer or status, and whether it is published."""
     known = dim_customer.select("customer_id", F.lit(True).alias("known")).distinct()
     fails = F.isnull("known") | ~F.col("order_status").isin(*ACCEPTED_STATUSES)
     passes = F.col("failing_count") * 100 <= F.col("line_count") * max_failing_percent
-    verdicts = materialize(
-        look_up(staged_fact, known, ["customer_id"])
+    return (
+        look_up(fact, known, ["customer_id"])
         .groupBy("order_date")
         .agg(F.count("*").alias("line_count"), F.count_if(fails).alias("failing_count"))
-        .withColumn("published", passes),
-        "verdicts",
+        .withColumn("published", passes)
     )
-    good = days_of(verdicts.where(F.col("published")), "order_date")
-    bad = days_of(verdicts.where(~F.col("published")), "order_date")
-    is_held = F.col("order_date").isin(bad)
-    in_parallel(
-        staged_fact.sparkSession,
-        lambda: published.replace_partitions(staged_fact.where(~is_held), clear=bad),
-        lambda: held.replace_partitions(staged_fact.where(is_held), clear=good),
-    )
-    return verdicts
-
-
-def fact_arrivals(order_loads: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each fact line's order, month and amount, with the month in which it was first loaded."""
-    first_loaded = [F.asc("loaded_at"), *orders.preference()]
-    lines = first_per_key(orders.loaded_lines(order_loads), [orders.KEY], first_loaded)
-    return fact_lines(lines, rates, "loaded_at").select(
-        month_of("order_date").alias("order_month"),
-        month_of("loaded_at").alias("arrival_month"),
-        "order_id",
-        line_amount().alias("amount"),
-    )
-
 
-def refresh_revenue_summary(summary: Table, arrivals: Table, refresh_month: date) -> DataFrame:
-    """Bring the order months that gained lines in ``refresh_month`` up to date; return their rows.
 
-    Both tables are partitioned by ``order_month``, so other months are neither aggregated nor
-    rewritten. A refresh older than the last one is ignored.
-    """
-    arriving = F.col("arrival_month") == refresh_month
-    touched = days_of(arrivals.read().where(arriving), "order_month")
-    if str(refresh_month) >= summary.notes.get("refreshed", ""):
-        rows = (
-            arrivals.read(touched)
-            .where(F.col("arrival_month") <= refresh_month)
-            .groupBy(F.lit(refresh_month).alias("refresh_month"), "order_month")
-            .agg(
-                or_zero(F.sum("amount")).alias("total_revenue_azn"),
-                F.count_distinct("order_id").alias("total_orders"),
-                or_zero(F.sum(F.when(arriving, F.col("amount")))).alias("added_revenue_azn"),
-            )
-        )
-        summary.replace_partitions(rows, notes={"refreshed": str(refresh_month)}, rebalance=False)
-    return summary.read(touched)
-
-
-def export_wide(target: Table, fact: DataFrame, customers: DataFrame, products: DataFrame) -> None:
-    """Replace ``target``, partitioned by ``EXPORT_FOLDERS``, with the fact and its current labels."""
-    lines = look_up(fact, products.select("product_id", "product_name", "category"), ["product_id"])
-    lines = look_up(lines, customers.select("customer_id", *CUSTOMERS.tracked), ["customer_id"])
-    target.replace(
-        lines.select(
-            *COLUMNS,
-            month_of("order_date").alias("order_month"),
-            *CUSTOMERS.tracked,
-            "product_name",
-            "category",
-            line_amount().cast(AMOUNT).alias("line_amount_azn"),
-            country_folder(F.col("country_code")).alias("country"),
-        )
-    )
-
-
-def read_export(target: Table, month: date, country_code: str | None) -> DataFrame:
-    """One month and country of an export, read from their folder alone."""
-    code = F.lit(country_code).cast("string")
-    in_folder = F.col("country") == country_folder(code)
-    return target.read([month]).where(in_folder & F.col("country_code").eqNullSafe(code)).drop("country")
-
-
-def country_folder(code: Column) -> Column:
-    """A plain code as it is, null as 'unknown' and anything else as 'other'.
+def publish_passing_days(
+    fact: DataFrame,
+    dim_customer: DataFrame,
+    published: Table,
+    held: Table,
+    max_failing_percent: int = MAX_FAILING_PERCENT,
+) -> DataFrame:
+    """Put each day of ``fact`` whole into one of two tables, and return the ``judge_days`` rows.
 
-    Folder names can't tell null from empty text, and free text would make a folder per typo.
-    The true code therefore stays in the files.
+    The very files that were tested are published, without being copied. A day that was in the
+    other table before leaves it.
     """
-    return F.when(code.isNull(), "unknown").when(code.rlike(r"\A[A-Z]{2,3}\z"), code).otherwise("other")
+    staged = published.stage(fact)
+    outcomes = materialize(judge_days(staged.read(), dim_customer, max_failing_percent), "days")
+    passed = dict(outcomes.select("order_date", "published").collect())
+    good, bad = [day for day in passed if passed[day]], [day for day in passed if not passed[day]]
+    held.replace_partitions(staged.only(bad).read(), clear=good, rebalance=False)
+    published.publish(staged.only(good), clear=bad)
+    return outcomes

@@ -1,68 +1,65 @@
 """Each job of several stages as a ready-made run on a scratch lake."""
 
-from datetime import datetime, time, timedelta
+from datetime import datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import load_time, wall_time
+from tillhouse.concurrency import in_parallel
+from tillhouse.functions.dates import wall_time
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.merge import days_of
-from tillhouse.periods import FIRST_DAY, LAST_DAY
-from tillhouse.plans import compaction, daily, publishing, registry
+from tillhouse.periods import FIRST_DAY, LAST_DAY, LOAD_DAYS
+from tillhouse.plans import compaction, daily, export, registry, summaries
+from tillhouse.plans.publishing import publish_passing_days
 from tillhouse.plans.purge import purge_withdrawn
 from tillhouse.plans.rebuild import rebuild
-from tillhouse.reports.revenue import revenue_by_month, with_current_labels
-from tillhouse.sources.inputs import Landing, read_input
+from tillhouse.reports.revenue import revenue_by_month
+from tillhouse.sources.inputs import read_input
+from tillhouse.sources.landing import open_landing
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
-from tillhouse.warehouse import fact
-from tillhouse.warehouse.archive import Archive
-from tillhouse.warehouse.bronze import latest_deliveries
+from tillhouse.warehouse import bronze, fact, orders
+from tillhouse.warehouse.labels import with_current_labels
+from tillhouse.warehouse.master_data import ENTITIES
+from tillhouse.warehouse.star import Archive, StoredStar, open_star
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after one day has gone through every layer of an empty lake."""
     lake = Lake.scratch(spark)
-    daily.run_day(lake, Landing.from_tables(spark, data_dir), FIRST_DAY)
+    daily.run_day(lake, open_landing(spark, data_dir), FIRST_DAY)
     return lake.fact.read().select(*fact.COLUMNS)
 
 
 def backfill_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after catching up five days in order."""
     lake = Lake.scratch(spark)
-    daily.backfill(lake, Landing.from_tables(spark, data_dir), FIRST_DAY, LAST_DAY)
+    daily.backfill(lake, open_landing(spark, data_dir), FIRST_DAY, LAST_DAY)
     return lake.fact.read().select(*fact.COLUMNS)
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's size after a backfill that stops between the third day's histories and resumes."""
-    lake, landing = Lake.scratch(spark), Landing.from_tables(spark, data_dir)
-    stop = (FIRST_DAY + timedelta(days=2), "snap_customers")
-    daily.backfill(lake, landing, FIRST_DAY, LAST_DAY, stop_after=stop)
+    """Each table's size after a backfill has stopped between a day's histories, and resumed."""
+    lake, landing = Lake.scratch(spark), open_landing(spark, data_dir)
+    daily.backfill(lake, landing, FIRST_DAY, LAST_DAY, stop_after=(LOAD_DAYS[2], "snap_customers"))
     reopened = Lake(spark, lake.root)
     daily.backfill(reopened, landing, FIRST_DAY, LAST_DAY)
-    sizes = [
-        table.read().select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table in (*reopened.bronze_tables(), *reopened.modelled_tables())
-    ]
-    return reduce(DataFrame.union, sizes)
+    return reopened.row_counts()
 
 
 def rerun_past_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of five days after the second has been run again at the last day's rates."""
-    lake, landing = Lake.scratch(spark), Landing.from_tables(spark, data_dir)
-    daily.load_order_days(lake, landing, FIRST_DAY, LAST_DAY)
-    past_day = FIRST_DAY + timedelta(days=1)
-    daily.load_order_days(lake, landing, past_day, past_day, rates_day=LAST_DAY)
+    lake, landing = Lake.scratch(spark), open_landing(spark, data_dir)
+    daily.load_order_days(lake, landing, LOAD_DAYS)
+    daily.load_order_days(lake, landing, [LOAD_DAYS[1]], rates_day=LAST_DAY)
     return lake.fact.read().select(*fact.COLUMNS)
 
 
 def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's rows and distinct ids after a full refresh from the archive."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
-    rebuild(lake, archive.order_loads, archive.customer_loads, archive.product_loads, archive.rates)
+    rebuild(lake, archive.order_loads, *map(archive.loads, ENTITIES), archive.rates)
     sizes = [
         table.read().select(
             F.lit(table.name).alias("table_name"),
@@ -78,50 +75,47 @@ def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue after one day has been added to a warehouse that already holds months."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
     earlier = F.col("_ingested_at") < wall_time(datetime.combine(FIRST_DAY, time.min))
-    extracts = archive.customer_loads.where(earlier), archive.product_loads.where(earlier)
+    extracts = [archive.loads(entity).where(earlier) for entity in ENTITIES]
     rebuild(lake, archive.order_loads, *extracts, archive.rates)
-    daily.run_day(lake, Landing.from_tables(spark, data_dir), FIRST_DAY)
-    customers = lake.dim_customer.read().where("is_current")
-    products = lake.dim_product.read().where("is_current")
-    return revenue_by_month(with_current_labels(lake.fact.read(), customers, products))
+    daily.run_day(lake, open_landing(spark, data_dir), FIRST_DAY)
+    star = StoredStar(lake)
+    return revenue_by_month(with_current_labels(star.fact, star.customers, star.products))
 
 
 def ingest_registered_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each registry entry when all were loaded into bronze."""
-    sources = registry.registered_sources(read_input(spark, data_dir, "source_registry"))
-    landing = Landing.from_tables(spark, data_dir)
-    outcomes = registry.load_sources(Lake.scratch(spark), landing, sources, LAST_DAY)
-    return spark.createDataFrame(
-        outcomes, "target_table string, file_type string, outcome string, row_count bigint"
-    )
+    sources = registry.sources_from_table(read_input(spark, data_dir, "source_registry"))
+    landing = open_landing(spark, data_dir)
+    return registry.load_sources(Lake.scratch(spark), landing, sources, LAST_DAY)
 
 
 def purge_withdrawn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver lines deleted because their day's latest reload no longer holds them."""
-    lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
-    lake.silver_orders.replace(archive.silver_orders.withColumn("_ingested_silver", load_time()))
-    return purge_withdrawn(lake, latest_deliveries(archive.order_loads)).drop("_ingested_silver")
+    lake, loads = Lake.scratch(spark), read_input(spark, data_dir, "order_loads")
+    newest, _ = in_parallel(
+        spark, lambda: bronze.newest_loads(loads), lambda: orders.replace_silver(lake, loads)
+    )
+    reloads = bronze.rows_of_loads(loads, newest.where("reloaded"))
+    return purge_withdrawn(lake, reloads).drop("_ingested_silver")
 
 
 def publish_tested_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact day's failing rows, whether it was published, and how many rows readers find."""
-    lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
-    published = lake.table("gold", "published_order_items", "order_date")
-    held = lake.table("quarantine", "held_order_items", "order_date")
-    staged = materialize(archive.fact, "staged-fact")
-    verdicts = publishing.publish_passing_days(staged, archive.customers, published, held)
-    found = published.read().groupBy("order_date").agg(F.count("*").alias("published_rows"))
-    return verdicts.join(found, "order_date", "left").fillna({"published_rows": 0})
+    lake, star = Lake.scratch(spark), open_star(spark, data_dir)
+    outcomes = publish_passing_days(star.fact, star.customers, lake.published_fact, lake.held_fact)
+    found = lake.published_fact.read().groupBy("order_date").count()
+    found = found.withColumnRenamed("count", "published_rows")
+    return outcomes.join(found, "order_date", "left").fillna({"published_rows": 0})
 
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly refresh wrote to the revenue summary, showing how late loads restate it."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
     arrivals = lake.table("gold", "fact_arrivals", "order_month", "arrival_month")
-    arrivals.replace(publishing.fact_arrivals(archive.order_loads, archive.rates))
+    arrivals.replace(summaries.fact_arrivals(archive.order_loads, archive.rates))
     summary = lake.table("gold", "monthly_revenue_summary", "order_month")
     months = sorted(days_of(arrivals.read(), "arrival_month")) or [FIRST_DAY]
-    refreshed = [publishing.refresh_revenue_summary(summary, arrivals, month) for month in months]
+    refreshed = [summaries.refresh_revenue_summary(summary, arrivals, month) for month in months]
     return reduce(DataFrame.union, refreshed)
 
 
@@ -135,17 +129,23 @@ def compact_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     compaction.append_loads(table, read_input(spark, data_dir, "order_loads"))
     before = file_counts("files_before")
     compaction.compact(table)
-    content = table.read().groupBy("order_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("_ingested_at").alias("load_count"),
-        F.count_distinct("order_id").alias("order_count"),
+    after = file_counts("files_after")
+    content = (
+        table.read()
+        .groupBy("order_date", "_ingested_at", "order_id")
+        .count()
+        .groupBy("order_date")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count_distinct("_ingested_at").alias("load_count"),
+            F.count_distinct("order_id").alias("order_count"),
+        )
     )
-    return look_up(look_up(content, before, ["order_date"]), file_counts("files_after"), ["order_date"])
+    return look_up(look_up(content, before, ["order_date"]), after, ["order_date"])
 
 
 def export_wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with its current labels, as read back from an export by month and country."""
-    archive = Archive(spark, data_dir)
-    target = Lake.scratch(spark).table("export", "wide_orders", *publishing.EXPORT_FOLDERS)
-    publishing.export_wide(target, archive.fact, archive.customers, archive.products)
-    return target.read().drop("country")
+    lake = Lake.scratch(spark)
+    export.export_wide(lake, open_star(spark, data_dir))
+    return export.wide_orders(lake).read().drop("country")

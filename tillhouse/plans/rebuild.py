@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import in_parallel
-from tillhouse.functions.dates import load_time
 from tillhouse.plans.run_log import RunLog
 from tillhouse.storage.lake import Lake
-from tillhouse.warehouse import fact, orders
+from tillhouse.warehouse import bronze, fact, orders, quality
 from tillhouse.warehouse.master_data import CUSTOMERS, PRODUCTS, Entity
 
 RUN = "rebuild"
@@ -30,20 +29,19 @@ def rebuild(
             lake.spark,
             partial(_rebuild_orders, lake, order_loads, rates),
             partial(lake.quarantine(lake.silver_orders.name).record, RUN, rejected),
+            partial(bronze.store_rates, lake, rates),
             partial(CUSTOMERS.store_silver, lake, customer_loads, RUN),
             partial(PRODUCTS.store_silver, lake, product_loads, RUN),
             partial(_rebuild_dimension, lake, CUSTOMERS, customer_loads),
             partial(_rebuild_dimension, lake, PRODUCTS, product_loads),
         )
-        return fact.check_fact(lake, lake.fact.read(), lake.dim_customer.read(), RUN)
+        return quality.check_lake(lake, RUN)
 
 
 def _rebuild_orders(lake: Lake, order_loads: DataFrame, rates: DataFrame) -> None:
-    silver = orders.silver_lines(order_loads)
-    lake.silver_orders.replace(silver.withColumn("_ingested_silver", load_time()))
-    priced = fact.fact_lines(lake.silver_orders.read(), rates)
+    orders.replace_silver(lake, order_loads)
     # Silver's files are already one day each and well sized, so the fact needs no shuffle.
-    lake.fact.replace(priced.withColumn("_ingested_gold", load_time()), rebalance=False)
+    lake.fact.replace(fact.stamped_fact(lake.silver_orders.read(), rates), rebalance=False)
 
 
 def _rebuild_dimension(lake: Lake, entity: Entity, loads: DataFrame) -> None:

@@ -33,15 +33,6 @@ class Source(NamedTuple):
     file_name: str | None
 
 
-class Outcome(NamedTuple):
-    """How an entry fared: 'loaded', 'missing', 'unknown_type' or, on any other error, 'failed'."""
-
-    target_table: str
-    file_type: str
-    outcome: str
-    row_count: int | None = None
-
-
 # What the models need. The orders have no file name, which stands for the usual order source.
 CORE_SOURCES = (
     Source("bronze_customers", "csv", CUSTOMERS.file_name),
@@ -92,22 +83,26 @@ class SourceLoader:
         return target
 
 
-def load_sources(
-    lake: Lake, landing: Landing, sources: Iterable[Source], day: date
-) -> list[Outcome]:
-    """Load each source for ``day``. An entry that fails writes nothing and stops no other."""
+def load_sources(lake: Lake, landing: Landing, sources: Iterable[Source], day: date) -> DataFrame:
+    """Load each source for ``day``. An entry that fails writes nothing and stops no other.
+
+    Returns each entry's ``row_count`` and ``outcome``: 'loaded', 'missing', 'unknown_type' or, on
+    any other error, 'failed'.
+    """
     loader = SourceLoader(lake, landing, [day])
 
-    def attempt(source: Source) -> Outcome:
-        outcome = partial(Outcome, source.target_table, source.file_type)
+    def attempt(source: Source) -> tuple[str, str, str, int | None]:
+        entry = (source.target_table, source.file_type)
         try:
-            return outcome("loaded", loader.load(source, day).read().count())
+            return *entry, "loaded", loader.load(source, day).read().count()
         except UnknownFileType:
-            return outcome("unknown_type")
+            return *entry, "unknown_type", None
         except MissingSource:
-            return outcome("missing")
+            return *entry, "missing", None
         except Exception:
             log.exception("%s could not be loaded", source.target_table)
-            return outcome("failed")
+            return *entry, "failed", None
 
-    return in_parallel(lake.spark, *[partial(attempt, source) for source in sources])
+    outcomes = in_parallel(lake.spark, *[partial(attempt, source) for source in sources])
+    schema = "target_table string, file_type string, outcome string, row_count bigint"
+    return lake.spark.createDataFrame(outcomes, schema)

@@ -101,5 +101,8 @@ def segment_moves(history: DataFrame) -> DataFrame:
             before.alias("from_segment"),
             after.alias("to_segment"),
         )
-        .agg(F.count("*").alias("move_count"), F.count_distinct("customer_id").alias("customer_count"))
+        .agg(
+            F.count("*").alias("move_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+        )
     )

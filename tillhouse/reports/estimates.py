@@ -3,60 +3,63 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.calendar import fill_calendar
+from tillhouse.operators.calendar import over_trailing_days
+from tillhouse.operators.merge import days_of
 from tillhouse.reports.revenue import order_amounts, order_month
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 
-# 2^14 registers: about 16 KB per sketch, for a standard error of 0.8%.
-SKETCH_BITS = 14
+# 2^13 registers: at most 8 KB per sketch, for a standard error of about 1%.
+SKETCH_BITS = 13
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50_azn": 0.5, "p90_azn": 0.9, "p99_azn": 0.99}
 
 # A frequent value's count is off by at most 3.5 / TRACKED_VALUES of the rows.
 TRACKED_VALUES = 10_000
 
+# Each scan task makes a sketch. This many tasks merge them before a single one merges theirs.
+MERGING_TASKS = 1000
+
 
 def store_daily_reach(summaries: Table, lines: DataFrame) -> None:
-    """Replace the lines' days in a table of mergeable summaries per day and ``category``."""
-    summaries.replace_partitions(
-        lines.groupBy("order_date", "category").agg(
-            F.count("*").alias("line_count"),
-            _distinct_sketch("order_id").alias("orders"),
-            _distinct_sketch("customer_id").alias("customers"),
-        )
+    """Replace the lines' days in a table of mergeable summaries per day and ``category``.
+
+    Summaries are small, so the table is partitioned by ``order_month``.
+    """
+    days = lines.groupBy(order_month(), "order_date", "category").agg(
+        F.count("*").alias("line_count"),
+        _distinct_sketch("order_id").alias("orders"),
+        _distinct_sketch("customer_id").alias("customers"),
     )
+    if summaries.exists():
+        days = materialize(days, "daily-reach")
+        stored = summaries.read(days_of(days, "order_month"))
+        days = days.unionByName(stored.join(days, "order_date", "left_anti"))
+    summaries.replace_partitions(days)
 
 
 def monthly_reach(summaries: DataFrame) -> DataFrame:
     """Lines, orders and buyers per category and month, and over all months with a null month."""
-    return (
-        summaries.select("*", order_month())
-        .groupingSets([["category", "order_month"], ["category"]], "category", "order_month")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            _merged_count(F.col("orders")).alias("approx_orders"),
-            _merged_count(F.col("customers")).alias("approx_customers"),
-        )
+    levels = [["category", "order_month"], ["category"]]
+    return summaries.groupingSets(levels, "category", "order_month").agg(
+        F.sum("line_count").alias("line_count"),
+        _merged_count(F.col("orders")).alias("approx_orders"),
+        _merged_count(F.col("customers")).alias("approx_customers"),
     )
 
 
 def rolling_customers(lines: DataFrame) -> DataFrame:
     """For each calendar day, the distinct buyers of the last 7 and the last 30 days."""
     daily = lines.groupBy("order_date").agg(_distinct_sketch("customer_id").alias("customers"))
-    age, customers = F.col("age"), F.col("customers")
-    return (
-        fill_calendar(daily, "order_date")
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(29))))
-        .groupBy(F.date_add("order_date", age).alias("order_date"))
-        .agg(
-            F.bool_or(age == 0).alias("in_range"),
-            _merged_count(F.when(age < 7, customers)).alias("approx_week_customers"),
-            _merged_count(customers).alias("approx_month_customers"),
-        )
-        .where("in_range")
-        .drop("in_range")
+    customers = F.col("customers")
+    return over_trailing_days(
+        daily,
+        "order_date",
+        29,
+        _merged_count(F.when(F.col("age") < 7, customers)).alias("approx_week_customers"),
+        _merged_count(customers).alias("approx_month_customers"),
     )
 
 
@@ -68,7 +71,7 @@ def order_value_quantiles(fact: DataFrame) -> DataFrame:
         .groupBy("order_month")
         .agg(
             F.count("*").alias("order_count"),
-            F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("found"),
+            F.percentile_approx("amount", [*QUANTILES.values()], QUANTILE_ACCURACY).alias("found"),
             F.min("amount").alias("least"),
             F.max("amount").alias("greatest"),
         )
@@ -82,23 +85,28 @@ def order_value_quantiles(fact: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, columns: list[str], share: float = 0.005) -> DataFrame:
-    """The trimmed values that hold at least ``share`` of all rows, from one pass without a key shuffle.
+    """The trimmed values that hold at least ``share`` of all rows. Only sketches are shuffled.
 
     None is missed: the cut lies below ``share`` by the sketch's greatest error.
     """
-    error = 3.5 / TRACKED_VALUES
+    error, tracked = 3.5 / TRACKED_VALUES, F.lit(TRACKED_VALUES)
     if share <= 3 * error:
         raise ValueError(f"shares up to {3 * error:.2%} are too small for the sketch to tell")
     most_possible = F.lit(int(1 / (share - 2 * error)) + 1)
-    leaders = [
-        F.call_function("approx_top_k", F.trim(name), most_possible, F.lit(TRACKED_VALUES)).alias(name)
-        for name in columns
-    ]
+
+    def each(function: str, size: Column) -> list[Column]:
+        return [F.call_function(function, name, size).alias(name) for name in columns]
+
     return (
-        rows.agg(F.count("*").alias("_rows"), *leaders)
+        rows.select([F.trim(name).alias(name) for name in columns])
+        .groupBy(F.spark_partition_id() % MERGING_TASKS)
+        .agg(F.count("*").alias("_rows"), *each("approx_top_k_accumulate", tracked))
+        .agg(F.sum("_rows").alias("_rows"), *each("approx_top_k_combine", tracked))
+        .select("_rows", *each("approx_top_k_estimate", most_possible))
         .unpivot("_rows", columns, "column_name", "leaders")
         .select("column_name", "_rows", F.inline("leaders").alias("key_value", "approx_rows"))
-        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("_rows") * (share - error)))
+        .where(F.isnotnull("key_value"))
+        .where(F.col("approx_rows") >= F.col("_rows") * (share - error))
         .drop("_rows")
     )
 

@@ -61,9 +61,10 @@ def revenue_classes(fact: DataFrame) -> DataFrame:
 def price_changes(history: DataFrame, lines: DataFrame, days: int = 14) -> DataFrame:
     """Each list-price change within one currency, with the units sold in the days around it."""
     versions = Window.partitionBy("product_id").orderBy("valid_from")
+    previous = F.lag(F.struct("unit_price", "currency_code")).over(versions)
     old, new = F.col("previous.unit_price"), F.col("unit_price")
     changes = materialize(
-        history.withColumn("previous", F.lag(F.struct("unit_price", "currency_code")).over(versions))
+        history.withColumn("previous", previous)
         .where((old != new) & F.col("currency_code").eqNullSafe(F.col("previous.currency_code")))
         .select(
             "product_id",
@@ -92,7 +93,7 @@ def price_changes(history: DataFrame, lines: DataFrame, days: int = 14) -> DataF
 
 def price_variance(fact: DataFrame, dim_product: DataFrame, rates: DataFrame) -> DataFrame:
     """Charged against list prices valid at order time, over the lines that have both."""
-    listed = convert(dim_product, rates, "unit_price", "currency_code", "list_price")
+    listed = convert(dim_product, rates, "unit_price", "list_price")
     discounted = F.col("unit_price_azn") * 100 < F.col("list_price") * DISCOUNT_BELOW_PERCENT
     at_list, charged = sum_amounts(line_amount("list_price")), sum_amounts(line_amount())
     return (

@@ -1,40 +1,42 @@
-"""Each report as a ready-made query over the archived loads."""
+"""Each report as a ready-made query.
+
+``data_dir`` is a folder of input tables. For the reports that need only the star schema, it may
+also be a lake.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports import baskets, customers, estimates, products, revenue, statuses
 from tillhouse.sources.inputs import read_input
 from tillhouse.storage.lake import Lake
-from tillhouse.warehouse.archive import Archive
 from tillhouse.warehouse.fact import daily_rates, fact_lines
-from tillhouse.warehouse.master_data import CUSTOMERS, PRODUCTS
+from tillhouse.warehouse.labels import with_category, with_current_labels, with_labels_as_of
 from tillhouse.warehouse.orders import latest_lines
+from tillhouse.warehouse.star import Archive, open_star
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and distinct orders by month, current category and current country."""
-    archive = Archive(spark, data_dir)
-    lines = revenue.with_current_labels(archive.fact, archive.customers, archive.products)
-    return revenue.revenue_by_month(lines)
+    star = open_star(spark, data_dir)
+    return revenue.revenue_by_month(with_current_labels(star.fact, star.customers, star.products))
 
 
 def monthly_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the category and country that were valid at order time."""
-    archive = Archive(spark, data_dir)
-    lines = revenue.with_labels_as_of(archive.fact, archive.dim_customer, archive.dim_product)
+    star = open_star(spark, data_dir)
+    lines = with_labels_as_of(star.fact, star.dim_customer, star.dim_product)
     return revenue.revenue_by_month(lines)
 
 
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and buyers by month, category and country, with every subtotal."""
-    archive = Archive(spark, data_dir)
-    lines = revenue.with_current_labels(archive.fact, archive.customers, archive.products)
-    return revenue.revenue_cube(lines)
+    star = open_star(spark, data_dir)
+    return revenue.revenue_cube(with_current_labels(star.fact, star.customers, star.products))
 
 
 def monthly_aov_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average order value and revenue per month."""
-    return revenue.average_order_value(Archive(spark, data_dir).fact)
+    return revenue.average_order_value(open_star(spark, data_dir).fact)
 
 
 def net_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +47,8 @@ def net_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per country, with trailing week, month to date and the week before."""
-    archive = Archive(spark, data_dir)
-    return revenue.daily_trend(archive.fact, archive.customers)
+    star = open_star(spark, data_dir)
+    return revenue.daily_trend(star.fact, star.customers)
 
 
 def currency_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def currency_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders seen in each status, and their share of all orders."""
-    return statuses.status_funnel(Archive(spark, data_dir).silver_orders)
+    return statuses.status_funnel(open_star(spark, data_dir).lines_with_repeats)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,74 +69,74 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest spend, with their current name and country."""
-    archive = Archive(spark, data_dir)
-    return customers.top_spenders(archive.fact, archive.customers)
+    star = open_star(spark, data_dir)
+    return customers.top_spenders(star.fact, star.customers)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-order month buy in each later month, and for how much."""
-    return customers.cohort_retention(Archive(spark, data_dir).fact)
+    return customers.cohort_retention(open_star(spark, data_dir).fact)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_scores(customers.customer_activity(Archive(spark, data_dir).fact))
+    return customers.rfm_scores(customers.customer_activity(open_star(spark, data_dir).fact))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers moving between segments each month."""
-    return customers.segment_moves(CUSTOMERS.history(read_input(spark, data_dir, "customer_loads")))
+    return customers.segment_moves(open_star(spark, data_dir).dim_customer)
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category and month."""
-    archive = Archive(spark, data_dir)
-    return products.best_sellers(archive.fact, archive.products)
+    star = open_star(spark, data_dir)
+    return products.best_sellers(star.fact, star.products)
 
 
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue ranked by revenue and cut into A, B and C classes."""
-    return products.revenue_classes(Archive(spark, data_dir).fact)
+    return products.revenue_classes(open_star(spark, data_dir).fact)
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list-price change, with the units sold in the two weeks before and after."""
-    archive = Archive(spark, data_dir)
-    return products.price_changes(PRODUCTS.history(archive.product_loads), archive.silver_orders)
+    star = open_star(spark, data_dir)
+    return products.price_changes(star.dim_product, star.silver_orders)
 
 
 def list_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices charged against the list prices valid at order time, by month and category."""
-    archive = Archive(spark, data_dir)
-    return products.price_variance(archive.fact, archive.dim_product, archive.rates)
+    star = open_star(spark, data_dir)
+    return products.price_variance(star.fact, star.dim_product, star.rates)
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are bought together, with support and lift."""
-    return baskets.pair_affinity(Archive(spark, data_dir).silver_orders)
+    return baskets.pair_affinity(open_star(spark, data_dir).lines_with_repeats)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products of any size that are often ordered together."""
-    return baskets.bundle_candidates(Archive(spark, data_dir).silver_orders)
+    return baskets.bundle_candidates(open_star(spark, data_dir).lines_with_repeats)
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated orders and buyers by category and month, merged from stored daily summaries."""
-    archive = Archive(spark, data_dir)
-    summaries = Lake.scratch(spark).table("gold", "daily_reach", "order_date")
-    estimates.store_daily_reach(summaries, revenue.with_category(archive.silver_orders, archive.products))
+    star = open_star(spark, data_dir)
+    summaries = Lake.scratch(spark).table("gold", "daily_reach", "order_month")
+    estimates.store_daily_reach(summaries, with_category(star.silver_orders, star.products))
     return estimates.monthly_reach(summaries.read())
 
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers of the last 7 and 30 days, for each day."""
-    return estimates.rolling_customers(Archive(spark, data_dir).silver_orders)
+    return estimates.rolling_customers(open_star(spark, data_dir).lines_with_repeats)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of order value per month."""
-    return estimates.order_value_quantiles(Archive(spark, data_dir).fact)
+    return estimates.order_value_quantiles(open_star(spark, data_dir).fact)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,35 +6,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import AMOUNT, line_amount, or_zero, rounded_ratio, sum_amounts
 from tillhouse.operators.calendar import fill_calendar
-from tillhouse.operators.joins import look_up, look_up_as_of
+from tillhouse.operators.cube import distinct_cube
 from tillhouse.warehouse.fact import with_daily_rate
+from tillhouse.warehouse.labels import with_country
 
 
 def order_month() -> Column:
+    """The first day of the month in which a line was ordered."""
     return month_of("order_date").alias("order_month")
 
 
-def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the category of each line's current product, null if the product is unknown."""
-    return look_up(lines, products.select("product_id", "category"), ["product_id"])
-
-
-def with_country(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the country of each line's current customer, null if the customer is unknown."""
-    return look_up(lines, customers.select("customer_id", "country_code"), ["customer_id"])
-
-
-def with_current_labels(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add today's ``country_code`` and ``category``."""
-    return with_category(with_country(lines, customers), products)
-
-
-def with_labels_as_of(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Add the ``country_code`` and ``category`` that were valid at order time."""
-    lines = look_up_as_of(lines, dim_customer, "customer_id", "order_ts", ["country_code"])
-    return look_up_as_of(lines, dim_product, "product_id", "order_ts", ["category"])
-
-
 def revenue_by_month(labelled_fact: DataFrame) -> DataFrame:
     """Revenue and distinct orders by month, category and country; newest and largest first."""
     return (
@@ -53,17 +34,9 @@ def revenue_cube(labelled_fact: DataFrame) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for those left out, which tells subtotals from null groups.
     """
     levels = ("order_month", "category", "country_code")
-    return (
-        labelled_fact.select("*", order_month(), line_amount().alias("amount"))
-        .cube(*levels)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            sum_amounts("amount").alias("total_revenue_azn"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("total_customers"),
-        )
-        .select("rolled_up", *levels, "total_revenue_azn", "total_orders", "total_customers")
-    )
+    lines = labelled_fact.select("*", order_month(), line_amount().alias("total_revenue_azn"))
+    counted = {"total_orders": "order_id", "total_customers": "customer_id"}
+    return distinct_cube(lines, levels, counted, summed="total_revenue_azn")
 
 
 def order_amounts(fact: DataFrame) -> DataFrame:
@@ -90,7 +63,8 @@ def net_revenue(latest_fact: DataFrame) -> DataFrame:
     def total_with(status: str) -> Column:
         return or_zero(F.sum(F.when(F.col("order_status") == status, line_amount())))
 
-    gross, cancelled, refunded = or_zero(F.sum(line_amount())), *map(total_with, ("CANCELLED", "REFUNDED"))
+    gross = or_zero(F.sum(line_amount()))
+    cancelled, refunded = total_with("CANCELLED"), total_with("REFUNDED")
     return latest_fact.groupBy(order_month()).agg(
         gross.alias("gross_azn"),
         cancelled.alias("cancelled_azn"),

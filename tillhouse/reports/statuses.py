@@ -1,11 +1,12 @@
 """How orders pass through their statuses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import percent
 from tillhouse.functions.text import clean_code
 from tillhouse.operators.running import with_previous
+from tillhouse.operators.skew import MAX_ROWS_PER_GROUP, Route, by_group_size
 from tillhouse.sources.topic import MESSAGE_ORDER, parse_messages
 from tillhouse.storage.scratch import materialize
 
@@ -19,9 +20,8 @@ def orders_per_status(lines: DataFrame) -> DataFrame:
 
 
 def funnel_of(counts: DataFrame) -> DataFrame:
-    """Put the total of ``orders_per_status`` beside each status, with the status's share of it."""
-    counts = materialize(counts, "status-counts")
-    total = counts.where("is_total").agg(F.max("unique_orders")).scalar()
+    """Put the total of stored ``orders_per_status`` beside each status, with its share of it."""
+    total = counts.where("is_total").select("unique_orders").scalar()
     return (
         counts.where(~F.col("is_total"))
         .select("order_status", "unique_orders", total.alias("grand_total"))
@@ -31,38 +31,48 @@ def funnel_of(counts: DataFrame) -> DataFrame:
 
 def status_funnel(lines: DataFrame) -> DataFrame:
     """Orders seen in each status, largest first. An order counts in every status it was seen in."""
-    return funnel_of(orders_per_status(lines)).orderBy(F.desc("unique_orders"), "order_status")
+    counts = materialize(orders_per_status(lines), "status-counts")
+    return funnel_of(counts).orderBy(F.desc("unique_orders"), "order_status")
 
 
-def status_transitions(messages: DataFrame) -> DataFrame:
+def status_transitions(messages: DataFrame, max_per_task: int = MAX_ROWS_PER_GROUP) -> DataFrame:
     """How often orders move from one status to another, and how many seconds that takes.
 
-    A status lasts from its first message to the first message of the next, by producer time.
+    A status lasts from its first message to the first message of the next, by producer time. A key
+    with more than ``max_per_task`` messages is spread over many tasks.
     """
     reported = (
         parse_messages(messages.where(F.isnotnull("message_key")))
         .select("message_key", *MESSAGE_ORDER, clean_code("order.status").alias("status"))
         .where(F.isnotnull("status"))
-        .distinct()
+    )
+    moves = by_group_size(
+        materialize(reported, "statuses"),
+        ["message_key"],
+        lambda rows: _moves(rows, _previous_by_window),
+        lambda rows: _moves(rows.distinct(), _previous_by_slices),
+        max_per_task,
+    )
+    micros = F.timestamp_diff("MICROSECOND", "previous.produced_at", "produced_at")
+    step = (F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
+    return moves.groupBy(*step).agg(
+        F.count("*").alias("transition_count"),
+        (F.sum(micros.cast("decimal(20,0)")) / (F.count("*") * 1e6)).alias("mean_seconds"),
+        (F.max(micros) / 1e6).alias("max_seconds"),
     )
 
-    def with_previous_status(rows: DataFrame) -> DataFrame:
-        return with_previous(rows, ["message_key"], MESSAGE_ORDER, ["status"])
 
+def _moves(reported: DataFrame, add_previous: Route) -> DataFrame:
+    """The first message of each run of one status, beside that of the ``previous`` run."""
     is_new = ~F.col("status").eqNullSafe(F.col("previous.status"))
-    entered = with_previous_status(reported).where(is_new).drop("previous")
-    micros = _micros_between(F.col("previous.produced_at"), F.col("produced_at"))
-    return (
-        with_previous_status(entered)
-        .where(F.isnotnull("previous"))
-        .groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
-        .agg(
-            F.count("*").alias("transition_count"),
-            (F.sum(micros).cast("double") / F.count("*") / 1e6).alias("mean_seconds"),
-            (F.max(micros).cast("double") / 1e6).alias("max_seconds"),
-        )
-    )
+    entered = add_previous(reported).where(is_new).drop("previous")
+    return add_previous(entered).where(F.isnotnull("previous"))
+
+
+def _previous_by_window(rows: DataFrame) -> DataFrame:
+    messages = Window.partitionBy("message_key").orderBy(*MESSAGE_ORDER)
+    return rows.withColumn("previous", F.lag(F.struct(*MESSAGE_ORDER, "status")).over(messages))
 
 
-def _micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end).cast("decimal(20,0)")
+def _previous_by_slices(rows: DataFrame) -> DataFrame:
+    return with_previous(rows, ["message_key"], MESSAGE_ORDER, ["status"])

@@ -15,7 +15,7 @@ from tillhouse.sources.extracts import FIELD_PATTERN, Extract, raw_fields, unles
 from tillhouse.sources.inputs import MissingSource
 
 # A record starts anywhere but on a byte-order mark, on a line break or at the end of the text.
-_RECORD_PATTERN = rf"(?!\A﻿|\r?\n|\z){FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
+_RECORD_PATTERN = rf"(?!\A\uFEFF|\r?\n|\z){FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
 
 
 def newest_delivery(csv_files: DataFrame, file_name: str, day: date) -> DataFrame:

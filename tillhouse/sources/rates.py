@@ -11,6 +11,7 @@ from tillhouse.sources.json_shapes import RATE_DOCUMENT, with_parsed
 
 
 def fetch_day() -> Column:
+    """The day on which a document was fetched. Any date inside it is ignored."""
     return F.col("fetched_at").cast("date")
 
 

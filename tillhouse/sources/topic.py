@@ -1,9 +1,11 @@
 """The order topic: each message holds a whole order as JSON, or null for a deletion."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import BUSINESS_ZONE
+from tillhouse.functions.dates import BUSINESS_ZONE, wall_time
 from tillhouse.sources.json_shapes import ORDER, order_lines, with_parsed
 
 MESSAGE_ID = ("topic_partition", "topic_offset")
@@ -12,9 +14,8 @@ MESSAGE_ORDER = ("produced_at", *MESSAGE_ID)
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source, batch or streaming, in the schema of ``order_messages``."""
-    utc_time = F.make_timestamp_ntz(*map(F.lit, (1970, 1, 1, 0, 0, 0))) + F.make_dt_interval(
-        secs=F.unix_micros("timestamp").cast("decimal(18,0)") / 1_000_000
-    )
+    epoch = wall_time(datetime(1970, 1, 1))
+    utc_time = F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), epoch)
     return records.select(
         F.col("offset").alias("topic_offset"),
         F.col("partition").cast("long").alias("topic_partition"),
@@ -30,6 +31,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def is_deletion() -> Column:
+    """Whether a message says that its order was deleted."""
     return F.isnull("message_value")
 
 

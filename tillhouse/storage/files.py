@@ -39,6 +39,10 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))

@@ -1,12 +1,13 @@
 """The layout of a lake: which tables it has, in which layer, partitioned by what."""
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import scratch_path
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import MissingTable, Table
 
 
 class Lake:
@@ -27,6 +28,8 @@ class Lake:
         self.dim_customer = self.table("gold", "gold_dim_customer")
         self.dim_product = self.table("gold", "gold_dim_product")
         self.fact = self.table("gold", "gold_fct_order_items", "order_date")
+        self.published_fact = self.table("gold", "published_order_items", "order_date")
+        self.held_fact = self.table("quarantine", "held_order_items", "order_date")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -65,6 +68,15 @@ class Lake:
         tables = (*self.bronze_tables(), *self.modelled_tables())
         return [table for table in tables if table.exists()]
 
+    def row_counts(self) -> DataFrame:
+        """The ``table_name`` and ``row_count`` of each of the written tables."""
+        counts = [
+            table.read().select(F.lit(table.name), F.count("*")) for table in self.written_tables()
+        ]
+        if not counts:
+            raise MissingTable(f"{self.root} holds no tables yet")
+        return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
+
     def create_views(self) -> None:
         """Let SQL read the tables as they are now, by name alone or in the global view schema."""
         for table in self.written_tables():

@@ -13,6 +13,7 @@ a change doesn't hold keep their files. Nothing is deleted: see ``Table.unused_f
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 from uuid import uuid4
@@ -33,6 +34,47 @@ class MissingTable(LookupError):
     """A table was read before its first write."""
 
 
+@dataclass(frozen=True)
+class Files:
+    """Some files of a table: for each partition folder, the writes that hold them.
+
+    ``version`` is that of the pointer from which they were taken, or on which they were staged.
+    """
+
+    table: "Table"
+    version: int
+    schema: StructType
+    partitions: dict[str, list[str]]
+
+    def only(self, partitions: Iterable[Partition] | None) -> "Files":
+        """The files of some partitions; None stands for all."""
+        if partitions is None:
+            return self
+        wanted = {
+            f"{self.table.partition_by[0]}={_NULL_PARTITION if value is None else value}"
+            for value in partitions
+        }
+        chosen = [folder for folder in self.partitions if folder.split("/")[0] in wanted]
+        return replace(self, partitions={folder: self.partitions[folder] for folder in chosen})
+
+    def folders(self) -> list[str]:
+        """The paths of the folders that hold the files."""
+        return [
+            f"{self.table.path}/{write}/{folder}".rstrip("/")
+            for folder, writes in sorted(self.partitions.items())
+            for write in writes
+        ]
+
+    def read(self) -> DataFrame:
+        """The rows of the files."""
+        spark, schema = self.table.spark, self.schema
+        if not self.partitions:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return spark.range(1).select(nulls).limit(0)
+        reader = spark.read.schema(schema).option("basePath", self.table.path)
+        return reader.parquet(*self.folders()).select([quoted(name) for name in schema.names])
+
+
 class Table:
     """A table at ``path``. Partitions are named by the value of the first partition column.
 
@@ -55,25 +97,25 @@ class Table:
         """What writers recorded together with their rows, such as the last batch applied."""
         return self._pointer.latest()[1].get("notes", {})
 
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows as they are now; later writes don't affect the returned frame."""
+        stored = self._stored()
+        if not stored.version:
+            raise MissingTable(f"{self.path} has not been written yet")
+        return stored.only(partitions).read()
+
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold the rows of the whole table or of some partitions."""
-        return self._folders(self._state(), partitions)
+        return self._stored().only(partitions).folders()
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The rows as they are now; later writes don't affect the returned frame."""
-        state = self._state()
-        schema = StructType.fromJson(state["schema"])
-        folders = self._folders(state, partitions)
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.select([quoted(name) for name in schema.names])
+    def size(self, partitions: Iterable[Partition] | None = None) -> int:
+        """The bytes that the whole table or some partitions take."""
+        return sum(Folder(self.spark, folder).size() for folder in self.folders(partitions))
 
     def replace(self, rows: DataFrame, notes: dict | None = None, rebalance: bool = True) -> None:
         """Make ``rows`` the table's whole content."""
-        version, _ = self._pointer.latest()
-        self._publish(rows, self._write(rows, rebalance), notes or {}, version)
+        staged = self.stage(rows, rebalance)
+        self._point_at(staged, staged.partitions, notes or {})
 
     def replace_partitions(
         self,
@@ -83,80 +125,69 @@ class Table:
         rebalance: bool = True,
     ) -> None:
         """Replace the partitions that ``rows`` hold; those in ``clear`` go even without rows."""
-        version, state = self._state_to_extend(rows)
-        stored = state.get("partitions", {})
-        cleared = self._matching(stored, clear)
-        kept = {folder: writes for folder, writes in stored.items() if folder not in cleared}
-        all_notes = state.get("notes", {}) | (notes or {})
-        self._publish(rows, kept | self._write(rows, rebalance), all_notes, version)
+        self.publish(self.stage(rows, rebalance), clear, notes)
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add ``rows`` to what is stored."""
-        version, state = self._state_to_extend(rows)
-        partitions = dict(state.get("partitions", {}))
-        for folder, writes in self._write(rows, rebalance).items():
+        staged = self.stage(rows, rebalance)
+        partitions = dict(self._stored_beside(staged).partitions)
+        for folder, writes in staged.partitions.items():
             partitions[folder] = partitions.get(folder, []) + writes
-        self._publish(rows, partitions, state.get("notes", {}), version)
+        self._point_at(staged, partitions, self.notes)
+
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> Files:
+        """Write rows that the table's readers won't see unless they are published."""
+        version, write = self._pointer.latest()[0], f"{_WRITE}=w{uuid4().hex}"
+        if self.partition_by and rebalance:
+            # A small partition gets one file, and a large one is split over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        target = f"{self.path}/{write}"
+        rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*self.partition_by).parquet(target)
+        folders = _find_folders(self.spark, target, self.partition_by)
+        return Files(self, version, rows.schema, {folder: [write] for folder in folders})
+
+    def publish(
+        self, staged: Files, clear: Iterable[Partition] = (), notes: dict | None = None
+    ) -> None:
+        """Put staged partitions in the place of the stored ones, and drop those in ``clear``."""
+        stored = self._stored_beside(staged)
+        gone = stored.only(clear).partitions
+        kept = {folder: files for folder, files in stored.partitions.items() if folder not in gone}
+        self._point_at(staged, kept | staged.partitions, self.notes | (notes or {}))
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which retention may drop while no job is running."""
-        pattern = "/".join(f"{column}=*" for column in (_WRITE, *self.partition_by))
-        present = {f"{self.path}/{found}" for found in Folder(self.spark, self.path).find(pattern)}
-        return sorted(present - set(self.folders()))
+        present = _find_folders(self.spark, self.path, (_WRITE, *self.partition_by))
+        return sorted({f"{self.path}/{folder}" for folder in present} - set(self.folders()))
 
     @cached_property
     def _pointer(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_pointer")
 
-    def _state(self) -> dict:
-        version, state = self._pointer.latest()
-        if not version:
-            raise MissingTable(f"{self.path} has not been written yet")
-        return state
-
-    def _state_to_extend(self, rows: DataFrame) -> tuple[int, dict]:
-        """The pointer, provided that ``rows`` fit the stored files. New columns may be added."""
-        version, state = self._pointer.latest()
-        types = dict(rows.dtypes)
-        for field in StructType.fromJson(state["schema"]) if version else ():
-            if types.get(field.name) != field.dataType.simpleString():
+    def _stored(self) -> Files:
+        version, record = self._pointer.latest()
+        schema = StructType.fromJson(record["schema"]) if version else StructType()
+        return Files(self, version, schema, record.get("partitions", {}))
+
+    def _stored_beside(self, staged: Files) -> Files:
+        """The stored files, provided that the staged ones have their columns. They may add more."""
+        stored = self._stored()
+        columns = {field.simpleString() for field in staged.schema}
+        for field in stored.schema:
+            if field.simpleString() not in columns:
                 raise ValueError(f"rows for {self.name} lack its column {field.simpleString()}")
-        return version, state
+        return stored
 
-    def _matching(self, folders: Iterable[str], partitions: Iterable[Partition]) -> set[str]:
-        wanted = {
-            f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
-            for value in partitions
-        }
-        return {folder for folder in folders if folder.split("/")[0] in wanted}
-
-    def _folders(self, state: dict, partitions: Iterable[Partition] | None) -> list[str]:
-        stored = state["partitions"]
-        chosen = stored if partitions is None else self._matching(stored, partitions)
-        return [
-            f"{self.path}/{write}/{folder}".rstrip("/")
-            for folder in sorted(chosen)
-            for write in stored[folder]
-        ]
-
-    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, list[str]]:
-        write = f"{_WRITE}=w{uuid4().hex}"
-        target = f"{self.path}/{write}"
-        if not self.partition_by:
-            rows.write.options(**NO_SUCCESS_MARKER).parquet(target)
-            return {"": [write]}
-        if rebalance:
-            # A small partition gets one file, and a large one is split over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*self.partition_by).parquet(target)
-        pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        return {folder: [write] for folder in Folder(self.spark, target).find(pattern)}
-
-    def _publish(self, rows: DataFrame, partitions: dict, notes: dict, version: int) -> None:
-        record = {"schema": rows.schema.jsonValue(), "partitions": partitions, "notes": notes}
-        self._pointer.add(record, after=version)
+    def _point_at(self, staged: Files, partitions: dict, notes: dict) -> None:
+        record = {"schema": staged.schema.jsonValue(), "partitions": partitions, "notes": notes}
+        self._pointer.add(record, after=staged.version)
 
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def _find_folders(spark: SparkSession, path: str, columns: Sequence[str]) -> list[str]:
+    """The partition folders under ``path``. Without partition columns, that is the path itself."""
+    return Folder(spark, path).find("/".join(f"{name}=*" for name in columns)) if columns else [""]

@@ -1,5 +1,7 @@
 """A dimension kept current while bronze rows arrive, instead of once a day."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,29 +22,40 @@ class LiveDimension(StreamJob):
     to the oldest extract that the batch touched and replayed from there.
     """
 
+    time_column = "_ingested_at"
+
     def __init__(self, lake: Lake, entity: Entity):
         self.lake = lake
         self.entity = entity
+        self.source = f"{entity.name}_loads"
         self.winners = lake.table("state", f"{entity.name}_extracts", "loaded_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entity, history = self.entity, self.entity.tables(self.lake).history
-        rows = entity.clean(batch).withColumn("loaded_on", F.col(_LOADED_AT).cast("date"))
         starts = batch.groupBy(F.col("_ingested_at").cast("date")).agg(F.min("_ingested_at"))
-        first_loads = dict(starts.collect())
-        if not first_loads and history.exists():
+        first_load_of_day = dict(starts.collect())
+        if not first_load_of_day and history.exists():
             return
-        keys = [entity.key, _LOADED_AT]
-        merge_within_days(self.winners, rows, keys, entity.preference(), list(first_loads))
+        rows = entity.clean(batch).withColumn("loaded_on", F.col(_LOADED_AT).cast("date"))
+        keys, days = [entity.key, _LOADED_AT], list(first_load_of_day)
+        merge_within_days(self.winners, rows, keys, entity.preference(), days)
 
-        seen = self.winners.read().where(entity.is_acceptable()).withColumnRenamed(_LOADED_AT, "seen_at")
         if history.exists():
-            since = min(first_loads.values())
-            seen = seen.where((F.col("loaded_on") >= since.date()) & (F.col("seen_at") >= wall_time(since)))
+            since = min(first_load_of_day.values())
+            seen = self._sightings(since)
             history.replace(extend_history(history.read(), seen, entity.key, entity.tracked, since))
         else:
-            history.replace(build_history(seen, entity.key, entity.tracked))
+            history.replace(build_history(self._sightings(), entity.key, entity.tracked))
         entity.store_dimension(self.lake)
 
     def result(self) -> DataFrame:
         return self.entity.tables(self.lake).dimension.read()
+
+    def _sightings(self, since: datetime = datetime.min) -> DataFrame:
+        start = wall_time(since)
+        return (
+            self.winners.read()
+            .where((F.col("loaded_on") >= start.cast("date")) & (F.col(_LOADED_AT) >= start))
+            .where(self.entity.is_acceptable())
+            .withColumnRenamed(_LOADED_AT, "seen_at")
+        )

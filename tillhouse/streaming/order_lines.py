@@ -1,33 +1,27 @@
 """The order topic landed in bronze, silver and fact tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import in_parallel
 from tillhouse.functions.dates import leading_day, load_time
-from tillhouse.operators.merge import append_unseen, days_of, merge_within_days
-from tillhouse.reports.revenue import with_current_labels
+from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.merge import append_unseen, days_of, merge_small_batch
 from tillhouse.sources import topic
-from tillhouse.sources.json_shapes import ITEM, ORDER_FIELDS
+from tillhouse.sources.json_shapes import ITEM, ORDER_FIELDS, order_lines
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import cached, materialize
 from tillhouse.storage.table import Table
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.warehouse import orders
 from tillhouse.warehouse.bronze import with_audit
-from tillhouse.warehouse.fact import fact_lines
+from tillhouse.warehouse.fact import stamped_fact
+from tillhouse.warehouse.labels import with_current_labels
+from tillhouse.warehouse.orders import KEY, clean_lines, precedence, rejected_lines
+from tillhouse.warehouse.star import Star
 
 SOURCE_NAME = "order-topic"
 
 
-def clean_batch(messages: DataFrame) -> tuple[DataFrame, list[date]]:
-    """A batch's valid lines in their silver form, parsed once, and their order days."""
-    lines = materialize(orders.clean_lines(topic.message_lines(messages)), "batch")
-    return lines, days_of(lines, "order_date")
-
-
 class BronzeOrders(StreamJob):
     """Appends each message's lines once, and unreadable messages to a dead-letter table.
 
@@ -40,18 +34,21 @@ class BronzeOrders(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         produced_on = F.col("produced_at").cast("date").alias("produced_on")
-        days = days_of(batch.select(produced_on), "produced_on")
+        days = days_of(batch, produced_on)
 
         def append(table: Table, rows: DataFrame) -> None:
-            stamped = with_audit(rows.distinct().select("*", produced_on), F.lit(SOURCE_NAME))
+            stamped = with_audit(rows.select("*", produced_on), F.lit(SOURCE_NAME))
             append_unseen(table, stamped, topic.MESSAGE_ID, days)
 
-        unreadable = topic.parse_messages(batch).where(topic.is_unreadable()).drop("order")
-        in_parallel(
-            batch.sparkSession,
-            lambda: append(self.lines, topic.message_lines(batch)),
-            lambda: append(self.dead_letters, unreadable),
-        )
+        distinct = first_per_key(batch, topic.MESSAGE_ID[::-1], [F.asc("produced_at")])
+        bad_text = F.when(topic.is_unreadable(), F.col("message_value"))
+        with cached(topic.parse_messages(distinct).withColumn("message_value", bad_text)) as parsed:
+            unreadable = parsed.where(F.isnotnull("message_value")).drop("order")
+            in_parallel(
+                batch.sparkSession,
+                lambda: append(self.lines, order_lines(parsed, *topic.MESSAGE_ORDER)),
+                lambda: append(self.dead_letters, unreadable),
+            )
 
     def result(self) -> DataFrame:
         columns = (*topic.MESSAGE_ID, "item_pos", "produced_at", *ORDER_FIELDS, *ITEM.names)
@@ -62,35 +59,40 @@ class SilverOrders(StreamJob):
     """Merges the topic's lines into silver orders, by the same rules as the daily run."""
 
     def __init__(self, lake: Lake):
-        self.lake = lake
+        self.silver = lake.silver_orders
+        self.quarantine = lake.quarantine(self.silver.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(topic.message_lines(batch), "batch")
-        lines = with_audit(lines.drop(*topic.MESSAGE_ORDER, "item_pos"), F.lit(SOURCE_NAME))
-        days = days_of(lines.select(leading_day("order_ts").alias("day")), "day")
-        orders.merge_into_silver(self.lake, lines, run=f"batch-{batch_id}", days=days)
+        with cached(topic.message_lines(batch).select(*ORDER_FIELDS, *ITEM.names)) as lines:
+            days = days_of(lines, leading_day("order_ts"))
+            valid = clean_lines(lines, load_time().alias("_ingested_silver"))
+            rejected = rejected_lines(with_audit(lines, F.lit(SOURCE_NAME)))
+            in_parallel(
+                batch.sparkSession,
+                lambda: merge_small_batch(self.silver, valid, KEY, precedence(), days),
+                lambda: self.quarantine.record(f"batch-{batch_id}", rejected),
+            )
 
     def result(self) -> DataFrame:
-        return self.lake.silver_orders.read().drop("_ingested_silver")
+        return self.silver.read().drop("_ingested_silver")
 
 
 class LiveFact(StreamJob):
-    """Keeps a fact of the topic's lines, priced and labelled from fixed rates and dimensions."""
+    """Keeps a fact of the topic's lines, priced and labelled as ``star`` was at the start."""
 
-    def __init__(self, lake: Lake, rates: DataFrame, customers: DataFrame, products: DataFrame):
+    def __init__(self, lake: Lake, star: Star):
         self.fact = lake.table("gold", "live_order_items", "order_date")
         self.rates, self.customers, self.products = in_parallel(
             lake.spark,
-            lambda: materialize(rates, "rates"),
-            lambda: materialize(customers.select("customer_id", "country_code"), "customers"),
-            lambda: materialize(products.select("product_id", "category"), "products"),
+            lambda: materialize(star.rates, "rates"),
+            lambda: materialize(star.customers.select("customer_id", "country_code"), "customers"),
+            lambda: materialize(star.products.select("product_id", "category"), "products"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines, days = clean_batch(batch)
-        labelled = with_current_labels(fact_lines(lines, self.rates), self.customers, self.products)
-        stamped = labelled.withColumn("_ingested_gold", load_time())
-        merge_within_days(self.fact, stamped, [orders.KEY], orders.preference(), days)
+        priced = stamped_fact(clean_lines(topic.message_lines(batch)), self.rates)
+        with cached(with_current_labels(priced, self.customers, self.products)) as lines:
+            merge_small_batch(self.fact, lines, KEY, precedence(), days_of(lines, "order_date"))
 
     def result(self) -> DataFrame:
         return self.fact.read().drop("_ingested_gold")

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import in_parallel
 from tillhouse.functions.money import line_amount, sum_amounts
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.merge import merge_within_days
+from tillhouse.operators.merge import days_of, merge_small_batch, stored_with_keys
 from tillhouse.reports.statuses import funnel_of, orders_per_status
+from tillhouse.sources.topic import message_lines
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
-from tillhouse.streaming.order_lines import clean_batch
+from tillhouse.storage.scratch import cached, materialize
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.warehouse.fact import fact_lines
-from tillhouse.warehouse.orders import KEY, preference
+from tillhouse.warehouse.orders import KEY, clean_lines, precedence
+
+_RANK = "precedence"
 
 
 class HourlyRevenue(StreamJob):
-    """Paid revenue per hour and currency. A late line has its day's hours computed again."""
+    """Paid revenue per hour and currency. A late line has its day's hours added up again."""
 
     def __init__(self, lake: Lake, rates: DataFrame):
         self.paid = lake.table("state", "paid_lines", "order_date")
@@ -24,56 +27,80 @@ class HourlyRevenue(StreamJob):
         self.rates = materialize(rates, "rates")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines, days = clean_batch(batch)
-        merge_within_days(self.paid, lines.where(F.col("order_status") == "PAID"), [KEY], preference(), days)
-        hour = F.col("order_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("order_ts"))
+        with cached(self._paid_lines(batch)) as lines:
+            days = days_of(lines, "order_date")
+            merge_small_batch(self.paid, lines, KEY, F.col(_RANK), days)
         self.hours.replace_partitions(
-            fact_lines(self.paid.read(days), self.rates)
-            .groupBy("order_date", hour.alias("hour_start"), "currency_code")
+            self.paid.read(days)
+            .groupBy("order_date", "hour_start", "currency_code")
             .agg(
                 F.count("*").alias("line_count"),
                 F.sum("quantity").alias("units"),
                 sum_amounts(line_amount()).alias("revenue_azn"),
-            )
+            ),
+            rebalance=False,
         )
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("order_date")
 
+    def _paid_lines(self, messages: DataFrame) -> DataFrame:
+        paid = clean_lines(message_lines(messages)).where(F.col("order_status") == "PAID")
+        midnight = F.col("order_date").cast("timestamp_ntz")
+        return fact_lines(paid, self.rates).select(
+            KEY,
+            precedence().alias(_RANK),
+            "order_date",
+            (midnight + F.make_dt_interval(hours=F.hour("order_ts"))).alias("hour_start"),
+            "currency_code",
+            "quantity",
+            "unit_price_azn",
+        )
+
 
 class StatusFunnel(StreamJob):
     """The exact status funnel, adjusted by what each batch changes for its own orders.
 
-    The funnel is stored before the lines it was derived from, together with the batch's id. So a
-    batch that comes again either finds both unchanged or knows that it has been counted.
+    The counts are stored before the lines they were derived from, together with the batch's id.
+    So a batch that comes again either finds both unchanged or knows that it has been counted.
     """
 
     def __init__(self, lake: Lake):
         self.seen = lake.table("state", "funnel_lines", "order_date")
+        self.counts = lake.table("state", "funnel_counts")
         self.funnel = lake.table("gold", "live_status_funnel")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines, days = clean_batch(batch)
-        lines = lines.select(KEY, "order_id", "product_id", "order_status", "order_date")
-        if self.funnel.notes.get("batch_id") != batch_id:
-            self.funnel.replace(funnel_of(self._counts_with(lines)), notes={"batch_id": batch_id})
-        merge_within_days(self.seen, lines, [KEY], preference(), days)
+        columns = (KEY, precedence().alias(_RANK), "order_id", "order_status", "order_date")
+        with cached(clean_lines(message_lines(batch)).select(*columns)) as lines:
+            days = days_of(lines, "order_date")
+            if self.counts.notes.get("batch_id") != batch_id:
+                self._count(lines, notes={"batch_id": batch_id})
+            in_parallel(
+                batch.sparkSession,
+                lambda: merge_small_batch(self.seen, lines, KEY, F.col(_RANK), days),
+                lambda: self.funnel.replace(funnel_of(self.counts.read())),
+            )
 
     def result(self) -> DataFrame:
         return self.funnel.read()
 
-    def _counts_with(self, lines: DataFrame) -> DataFrame:
+    def _count(self, lines: DataFrame, notes: dict) -> None:
+        """Take the batch's orders out of the counts as they were, and put them in as they are."""
         if not self.seen.exists():
-            return orders_per_status(first_per_key(lines, [KEY], preference()))
-        before = self.seen.read().join(lines.select("order_id").distinct(), "order_id", "left_semi")
-        after = first_per_key(lines.unionByName(before), [KEY], preference())
-        stored = self.funnel.read()
-        return (
-            orders_per_status(after)
-            .union(orders_per_status(before).withColumn("unique_orders", -F.col("unique_orders")))
-            .union(stored.select("order_status", F.lit(False), "unique_orders"))
-            .union(stored.select(F.lit(None), F.lit(True), F.max("grand_total")))
-            .groupBy("order_status", "is_total")
-            .agg(F.sum("unique_orders").alias("unique_orders"))
-            .where(F.col("unique_orders") > 0)
-        )
+            self.counts.replace(_counts_of(lines), notes)
+            return
+        orders = F.col("unique_orders")
+        with cached(stored_with_keys(self.seen, lines, ["order_id"])) as before:
+            counts = (
+                _counts_of(lines.unionByName(before))
+                .union(orders_per_status(before).withColumn("unique_orders", -orders))
+                .union(self.counts.read())
+                .groupBy("order_status", "is_total")
+                .agg(F.sum(orders).alias("unique_orders"))
+            )
+            self.counts.replace(counts.where(orders > 0), notes)
+
+
+def _counts_of(lines: DataFrame) -> DataFrame:
+    return orders_per_status(first_per_key(lines, [KEY], [F.desc(_RANK)]))

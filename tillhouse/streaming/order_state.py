@@ -1,6 +1,6 @@
 """Per-order state from the order topic, decided by producer time and never by arrival."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tillhouse.operators.merge import upsert, with_stored_rivals
 from tillhouse.periods import day_range
 from tillhouse.sources import topic
 from tillhouse.storage.lake import Lake
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import cached
 from tillhouse.streaming.runner import StreamJob
 
 KEY = "message_key"
@@ -64,18 +64,17 @@ class UnpaidOrders(StreamJob):
         self.term = term
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self._stored_clock()
         newest = batch.agg(F.max("produced_at")).first()[0]
-        clock = max(filter(None, (previous, newest)), default=None)
-
-        rivals, days = with_stored_rivals(self.times, _order_times(_status_times(batch)), [KEY])
-        times = materialize(_order_times(rivals), "order-times")
-        watched = times
-        if previous:
-            passed = day_range((previous - self.term).date(), clock.date())
-            watched = times.unionByName(self.times.read(set(passed) - set(days)))
-        self.alerts.replace_partitions(watched.where(self._is_overdue(clock)), clear=days)
-        self.times.replace_partitions(times, clear=days, notes={"clock": clock and clock.isoformat()})
+        clock = max(filter(None, (self._stored_clock(), newest)), default=None)
+        with cached(_status_times(batch)) as news:
+            rivals, days = with_stored_rivals(self.times, news, [KEY])
+            staged = self.times.stage(_order_times(rivals))
+        watched = staged.read()
+        if pending := self._days_with_open_deadlines() - set(days):
+            watched = watched.unionByName(self.times.read(pending))
+        overdue = watched.where(self._is_overdue(clock))
+        self.alerts.replace_partitions(overdue, clear=days, rebalance=False)
+        self.times.publish(staged, clear=days, notes={"clock": clock and clock.isoformat()})
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("first_day")
@@ -84,11 +83,17 @@ class UnpaidOrders(StreamJob):
         text = self.times.notes.get("clock")
         return datetime.fromisoformat(text) if text else None
 
+    def _days_with_open_deadlines(self) -> set[date]:
+        """The stored days that may hold a deadline which the stored clock hasn't passed."""
+        clock = self._stored_clock()
+        return set(day_range((clock - self.term).date(), clock.date())) if clock else set()
+
     def _is_overdue(self, clock: datetime | None) -> Column:
         if clock is None:
             return F.lit(False)
         deadline = F.col("created_at") + F.lit(self.term)
-        return (deadline < wall_time(clock)) & (F.isnull("settled_at") | (F.col("settled_at") > deadline))
+        unsettled = F.isnull("settled_at") | (F.col("settled_at") > deadline)
+        return (deadline < wall_time(clock)) & unsettled
 
 
 def _status_times(messages: DataFrame) -> DataFrame:
@@ -100,6 +105,7 @@ def _status_times(messages: DataFrame) -> DataFrame:
             KEY,
             F.when(status == "CREATED", produced_at).alias("created_at"),
             F.when(status != "CREATED", produced_at).alias("settled_at"),
+            produced_at.cast("date").alias("first_day"),
         )
     )
 

@@ -1,61 +1,53 @@
-"""Each streaming job as a ready-made replay of its archived input, with a restart half-way."""
+"""Each streaming job as a ready-made replay of its archived input, with a restart on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.inputs import read_input
 from tillhouse.storage.lake import Lake
 from tillhouse.streaming.dimensions import LiveDimension
 from tillhouse.streaming.order_lines import BronzeOrders, LiveFact, SilverOrders
 from tillhouse.streaming.order_metrics import HourlyRevenue, StatusFunnel
 from tillhouse.streaming.order_state import OrderState, UnpaidOrders
-from tillhouse.streaming.runner import StreamJob, replay
-from tillhouse.warehouse.archive import Archive
+from tillhouse.streaming.runner import replay
 from tillhouse.warehouse.master_data import CUSTOMERS
+from tillhouse.warehouse.star import Archive
 
 
 def stream_bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order topic landed exactly once, with unreadable messages kept aside."""
-    return _replay_topic(spark, data_dir, BronzeOrders(Lake.scratch(spark)))
+    return replay(spark, BronzeOrders(Lake.scratch(spark)), data_dir)
 
 
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's lines cleaned and merged into silver orders."""
-    return _replay_topic(spark, data_dir, SilverOrders(Lake.scratch(spark)))
+    return replay(spark, SilverOrders(Lake.scratch(spark)), data_dir)
 
 
 def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's lines with converted prices, current country and current category."""
-    archive = Archive(spark, data_dir)
-    job = LiveFact(Lake.scratch(spark), archive.rates, archive.customers, archive.products)
-    return _replay_topic(spark, data_dir, job)
+    return replay(spark, LiveFact(Lake.scratch(spark), Archive(spark, data_dir)), data_dir)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid revenue per hour and currency, corrected by late lines."""
-    job = HourlyRevenue(Lake.scratch(spark), Archive(spark, data_dir).rates)
-    return _replay_topic(spark, data_dir, job)
+    rates = Archive(spark, data_dir).rates
+    return replay(spark, HourlyRevenue(Lake.scratch(spark), rates), data_dir)
 
 
 def stream_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact order status funnel of the topic."""
-    return _replay_topic(spark, data_dir, StatusFunnel(Lake.scratch(spark)))
+    return replay(spark, StatusFunnel(Lake.scratch(spark)), data_dir)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current state after all of the topic's changes and deletions."""
-    return _replay_topic(spark, data_dir, OrderState(Lake.scratch(spark)))
+    return replay(spark, OrderState(Lake.scratch(spark)), data_dir)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were neither paid nor cancelled within an hour of their creation."""
-    return _replay_topic(spark, data_dir, UnpaidOrders(Lake.scratch(spark)))
+    return replay(spark, UnpaidOrders(Lake.scratch(spark)), data_dir)
 
 
 def stream_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, updated after each batch of bronze customer rows."""
-    job = LiveDimension(Lake.scratch(spark), CUSTOMERS)
-    return replay(job, read_input(spark, data_dir, "customer_loads"), "_ingested_at")
-
-
-def _replay_topic(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
-    return replay(job, read_input(spark, data_dir, "order_messages"), "produced_at")
+    return replay(spark, LiveDimension(Lake.scratch(spark), CUSTOMERS), data_dir)

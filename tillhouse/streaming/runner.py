@@ -3,27 +3,39 @@
 import math
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import wall_time
+from tillhouse.sources.inputs import SCHEMAS, read_input
+from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_path
 
-BATCHES_PER_SESSION = 2
+BATCHES_BEFORE_RESTART = 2
+BATCHES_AFTER_RESTART = 1
+MIN_ROWS_PER_FILE = 2_000
 
 
 class StreamJob(ABC):
-    """Tables that are kept current from a stream."""
+    """Tables that are kept current from a stream of rows like those of the input ``source``."""
+
+    source = "order_messages"
+    time_column = "produced_at"
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch. A failed batch comes again with the same id."""
+        """Bring the tables up to date with one batch. A failed batch comes again with its id."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as it is stored now."""
 
+    def read_inbox(self, spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
+        """The stream of the Parquet files that are dropped into a folder."""
+        reader = spark.readStream.schema(SCHEMAS[self.source])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+
     def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that feeds this job; choose a trigger and start it."""
         return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.apply)
@@ -33,23 +45,27 @@ class StreamJob(ABC):
         self.writer(stream, checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(job: StreamJob, archive: DataFrame, time_column: str) -> DataFrame:
-    """Stream archived rows through a new job, and return its result.
+def replay(spark: SparkSession, job: StreamJob, data_dir: str) -> DataFrame:
+    """Stream a new job's whole archived input through it, and return its result.
 
-    The earlier and the later half of the time span are delivered to an inbox in turn. After each,
-    the job catches up in a few batches and stops, so the second session resumes from the checkpoint.
+    The earlier and the later part of the archive's time span are delivered to an inbox in turn.
+    After each, the job catches up and stops, so the second session resumes from the checkpoint.
     """
-    spark, time = archive.sparkSession, F.col(time_column)
+    archive, time = read_input(spark, data_dir, job.source), F.col(job.time_column)
     inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "stream-checkpoint")
+    batch_count = BATCHES_BEFORE_RESTART + BATCHES_AFTER_RESTART
     first, last, row_count = archive.agg(F.min(time), F.max(time), F.count("*")).first()
-    is_early = time <= wall_time(first + (last - first) / 2) if row_count else F.lit(True)
-    rows_per_file = math.ceil(row_count / (2 * BATCHES_PER_SESSION))
+    is_early = F.lit(True)
+    if row_count:
+        is_early = time <= wall_time(first + (last - first) * BATCHES_BEFORE_RESTART / batch_count)
+    task_count = batch_count * spark.sparkContext.defaultParallelism
+    rows_per_file = max(MIN_ROWS_PER_FILE, row_count // task_count)
 
     delivered = 0
-    for half in (archive.where(is_early), archive.where(~is_early)):
-        half.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(inbox)
-        waiting = len(spark.read.schema(archive.schema).parquet(inbox).inputFiles()) - delivered
+    for is_due, batches in ((is_early, BATCHES_BEFORE_RESTART), (~is_early, BATCHES_AFTER_RESTART)):
+        writer = archive.where(is_due).write.option("maxRecordsPerFile", rows_per_file)
+        writer.mode("append").parquet(inbox)
+        waiting = len(Folder(spark, inbox).find("*.parquet")) - delivered
         delivered += waiting
-        reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(waiting / BATCHES_PER_SESSION))
-        job.catch_up(reader.schema(archive.schema).parquet(inbox), checkpoint)
+        job.catch_up(job.read_inbox(spark, inbox, math.ceil(waiting / batches)), checkpoint)
     return job.result()

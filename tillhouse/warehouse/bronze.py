@@ -78,7 +78,12 @@ def load_rates(lake: Lake, rate_documents: DataFrame, day: date) -> None:
     target = lake.bronze_currency
     lake.quarantine(target.name).record(str(day), refused.drop("rates"))
     if chosen or not target.exists():
-        target.replace(with_audit(rates.rates_on(rate_documents, day), F.lit(RATE_SOURCE)))
+        store_rates(lake, rates.rates_on(rate_documents, day))
+
+
+def store_rates(lake: Lake, current_rates: DataFrame) -> None:
+    """Replace the currency table with the rates of one document."""
+    lake.bronze_currency.replace(with_audit(current_rates, F.lit(RATE_SOURCE)))
 
 
 def with_order_date(order_loads: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def with_order_date(order_loads: DataFrame) -> DataFrame:
 
 
 def newest_loads(order_loads: DataFrame) -> DataFrame:
-    """Per ``order_date``, the ``_ingested_at`` of its last load and whether it was ``reloaded``."""
+    """Per ``order_date``, its last load's ``_ingested_at`` and whether it was ``reloaded``."""
     first, last = F.min("_ingested_at"), F.max("_ingested_at")
     days = with_order_date(order_loads).groupBy("order_date")
     newest = days.agg(last.alias("_ingested_at"), (last > first).alias("reloaded"))

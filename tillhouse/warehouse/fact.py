@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import load_time
 from tillhouse.functions.money import RATE, REPORTING_CURRENCY, to_reporting_currency
 from tillhouse.operators.joins import broadcast_if_small, look_up
-from tillhouse.operators.merge import merge_within_days
+from tillhouse.operators.merge import delete_insert
 from tillhouse.sources.rates import all_rates, fetch_day
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
@@ -49,15 +49,15 @@ def fact_lines(silver: DataFrame, rates: DataFrame, *keep: str) -> DataFrame:
     return priced.select(*COLUMNS, *keep)
 
 
-def merge_into_fact(
-    lake: Lake, silver: DataFrame, rates: DataFrame, days: Sequence[date] | None = None
-) -> None:
-    """Price silver lines and merge them into their days of the fact, replacing equal keys."""
-    batch = fact_lines(silver, rates).withColumn("_ingested_gold", load_time())
-    if lake.fact.exists():
-        merge_within_days(lake.fact, batch, [KEY], days=days)
-    else:
-        lake.fact.replace(batch)
+def stamped_fact(silver: DataFrame, rates: DataFrame) -> DataFrame:
+    """The fact rows as they are stored, with their load time."""
+    return fact_lines(silver, rates).withColumn("_ingested_gold", load_time())
+
+
+def merge_into_fact(lake: Lake, silver: DataFrame, rates: DataFrame, days: Sequence[date]) -> None:
+    """Price the silver lines of some days and put them into the fact, replacing equal keys."""
+    # One day of silver comes in even parts already, so pricing it needs no shuffle at all.
+    delete_insert(lake.fact, stamped_fact(silver, rates), KEY, days, rebalance=len(days) > 1)
 
 
 def daily_rates(rate_documents: DataFrame) -> DataFrame:

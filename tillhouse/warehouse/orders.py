@@ -6,7 +6,7 @@ whose status has changed is a new row. The status funnel depends on that.
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import in_parallel
 from tillhouse.functions.dates import is_real_time, load_time
 from tillhouse.functions.money import PRICE
-from tillhouse.functions.text import clean_code, clean_id, plain_decimal, surrogate_key
+from tillhouse.functions.text import clean_code, clean_id, key_text, plain_decimal, surrogate_key
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.merge import merge_within_days, upsert
 from tillhouse.storage.lake import Lake
@@ -27,9 +27,7 @@ NATURAL_KEY = ("order_id", "product_id")
 # The text columns that go into the key, in order; quantity and unit price follow them.
 KEY_TEXTS = ("order_id", "customer_id", "order_ts", "status", "currency", "product_id")
 
-# Lines with one key can differ only by a null against an empty status, or by where a "-" inside
-# their texts falls. The greatest by these columns wins, however the loads are grouped.
-RANKED_BY = ("order_status", "order_id", "product_id")
+FINGERPRINT = ("_hash_a", "_hash_b")
 
 MAX_QUANTITY = 2**31 - 1
 PRICE_LIMIT = 1e16
@@ -49,6 +47,7 @@ def requirements() -> dict[str, Column]:
     }
 
 
+@cache
 def is_valid() -> Column:
     """True for a bronze line that silver accepts, otherwise false or null."""
     return reduce(and_, requirements().values())
@@ -60,9 +59,27 @@ def content_key() -> Column:
     return surrogate_key(*map(F.trim, KEY_TEXTS), *numbers)
 
 
-def preference() -> list[Column]:
-    """The order among cleaned lines with one key."""
-    return [F.desc_nulls_last(name) for name in RANKED_BY]
+@cache
+def fingerprint() -> tuple[Column, Column]:
+    """The ``FINGERPRINT`` of a valid bronze line: 128 bits that are equal where the keys are.
+
+    They are half as wide as the hex key and far cheaper, so jobs that only have to recognise
+    repeats shuffle these instead. Unlike the key, they are never stored.
+    """
+    text, numbers = key_text(*map(F.trim, KEY_TEXTS)), ("quantity", "unit_price")
+    first, second = FINGERPRINT
+    return F.xxhash64(text, *numbers).alias(first), F.xxhash64(*numbers, text).alias(second)
+
+
+@cache
+def precedence() -> Column:
+    """A number that decides among cleaned lines with one key: the greatest stays.
+
+    Such lines can differ only by a null against an empty status, or by where a "-" inside their
+    texts falls. Lengths tell them apart, and do so alike however the loads are grouped.
+    """
+    status = F.coalesce(F.octet_length("order_status").cast("long"), F.lit(-1))
+    return (status * 1000 + F.octet_length("order_id")) * 1000 + F.octet_length("product_id")
 
 
 def is_contested() -> Column:
@@ -73,29 +90,20 @@ def is_contested() -> Column:
 
 def clean_lines(bronze: DataFrame, *keep: Column) -> DataFrame:
     """Every valid bronze line in its silver form, repeats included."""
-    order_ts = F.col("order_ts").try_cast("timestamp_ntz")
-    return bronze.where(is_valid()).select(
-        content_key().alias(KEY),
-        *[clean_id(name).alias(name) for name in ("order_id", "customer_id", "product_id")],
-        order_ts.cast("date").alias("order_date"),
-        order_ts.alias("order_ts"),
-        clean_code("status").alias("order_status"),
-        clean_code("currency").alias("currency_code"),
-        F.col("quantity").try_cast("int").alias("quantity"),
-        F.col("unit_price").try_cast(PRICE).alias("unit_price"),
-        *keep,
-    )
+    return bronze.where(is_valid()).select(*_silver_columns(), *keep)
 
 
-def loaded_lines(bronze: DataFrame) -> DataFrame:
+def loaded_lines(bronze: DataFrame, *keep: Column) -> DataFrame:
     """The cleaned lines with the time of their load as ``loaded_at``."""
-    return clean_lines(bronze, F.col("_ingested_at").alias("loaded_at"))
+    return clean_lines(bronze, F.col("_ingested_at").alias("loaded_at"), *keep)
 
 
 def silver_lines(bronze: DataFrame) -> DataFrame:
     """One cleaned line per key."""
-    # The key implies the day; naming it lets filters on the day move below the shuffle.
-    return first_per_key(clean_lines(bronze), [KEY, "order_date"], preference())
+    lines = clean_lines(bronze, *fingerprint())
+    # The content implies the day; naming it lets filters on the day move below the shuffle.
+    winners = first_per_key(lines, [*FINGERPRINT, "order_date"], [precedence().desc()])
+    return winners.drop(*FINGERPRINT)
 
 
 def lines_with_repeats(bronze: DataFrame) -> DataFrame:
@@ -110,8 +118,12 @@ def lines_with_repeats(bronze: DataFrame) -> DataFrame:
 
 def rejected_lines(bronze: DataFrame) -> DataFrame:
     """The lines that aren't valid, unchanged, with the first ``reason`` that applies."""
-    failed = [F.when(~met.eqNullSafe(True), reason) for reason, met in requirements().items()]
-    return bronze.withColumn("reason", F.coalesce(*failed)).where(F.isnotnull("reason"))
+    return bronze.withColumn("reason", _first_unmet()).where(F.isnotnull("reason"))
+
+
+def replace_silver(lake: Lake, bronze: DataFrame) -> None:
+    """Make the silver table hold exactly the lines of ``bronze``."""
+    lake.silver_orders.replace(silver_lines(bronze).withColumn("_ingested_silver", load_time()))
 
 
 def merge_into_silver(
@@ -122,7 +134,7 @@ def merge_into_silver(
     batch = clean_lines(bronze, load_time().alias("_ingested_silver"))
     in_parallel(
         lake.spark,
-        lambda: merge_within_days(target, batch, [KEY], preference(), days),
+        lambda: merge_within_days(target, batch, [KEY], [precedence().desc()], days),
         lambda: lake.quarantine(target.name).record(run, rejected_lines(bronze)),
     )
 
@@ -137,5 +149,26 @@ def upsert_latest_lines(target: Table, bronze: DataFrame) -> None:
     upsert(target, loaded_lines(bronze), NATURAL_KEY, _newest_first())
 
 
+@cache
+def _silver_columns() -> tuple[Column, ...]:
+    order_ts = F.col("order_ts").try_cast("timestamp_ntz")
+    return (
+        content_key().alias(KEY),
+        *[clean_id(name).alias(name) for name in ("order_id", "customer_id", "product_id")],
+        order_ts.cast("date").alias("order_date"),
+        order_ts.alias("order_ts"),
+        clean_code("status").alias("order_status"),
+        clean_code("currency").alias("currency_code"),
+        F.col("quantity").try_cast("int").alias("quantity"),
+        F.col("unit_price").try_cast(PRICE).alias("unit_price"),
+    )
+
+
+@cache
+def _first_unmet() -> Column:
+    failed = [F.when(~met.eqNullSafe(True), reason) for reason, met in requirements().items()]
+    return F.coalesce(*failed)
+
+
 def _newest_first() -> list[Column]:
     return [*map(F.desc_nulls_last, ("loaded_at", "order_ts", KEY, "order_status"))]

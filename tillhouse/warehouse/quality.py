@@ -16,6 +16,7 @@ from tillhouse.operators.checks import (
     offending_values,
 )
 from tillhouse.storage.lake import Lake
+from tillhouse.warehouse.master_data import COUNTRY_CODES
 from tillhouse.warehouse.orders import KEY
 
 # The order statuses that the shops are expected to send, in their spelling.
@@ -23,6 +24,8 @@ ACCEPTED_STATUSES = ("CREATED", "PAID", "SHIPPED", "DELIVERED", "CANCELLED", "RE
 
 FACT = "gold_fct_order_items"
 DIM_CUSTOMER = "gold_dim_customer"
+DIM_PRODUCT = "gold_dim_product"
+RATES = "bronze_currency"
 
 FACT_CHECKS = (
     Unique(FACT, KEY),
@@ -33,6 +36,18 @@ FACT_CHECKS = (
     AcceptedValues(FACT, "order_status", ACCEPTED_STATUSES),
 )
 
+# What reports rely on. A second current row would double revenue, and an unknown country, a
+# missing category or a currency without a rate puts it under no usable label.
+DIMENSION_CHECKS = (
+    Unique(DIM_CUSTOMER, "customer_sk"),
+    Unique(DIM_CUSTOMER, "customer_id", where="is_current"),
+    AcceptedValues(DIM_CUSTOMER, "country_code", (*COUNTRY_CODES.values(),), where="is_current"),
+    Unique(DIM_PRODUCT, "product_sk"),
+    Unique(DIM_PRODUCT, "product_id", where="is_current"),
+    NotNull(DIM_PRODUCT, "category", where="is_current"),
+    Relationship(DIM_PRODUCT, "currency_code", RATES, "currency_code", where="is_current"),
+)
+
 # The audit tables that hold each test's outcome, and the values behind its failures.
 TEST_RESULTS = "test_results"
 TEST_FAILURES = "test_failures"
@@ -51,6 +66,14 @@ def check_fact(lake: Lake, fact: DataFrame, dim_customer: DataFrame, run: str) -
     return run_checks(lake, FACT_CHECKS, {FACT: fact, DIM_CUSTOMER: dim_customer}, run)
 
 
+def check_dimensions(
+    lake: Lake, dim_customer: DataFrame, dim_product: DataFrame, rates: DataFrame, run: str
+) -> bool:
+    """Run the dimensions' tests. They are for stewards of master data, and fail no daily run."""
+    tables = {DIM_CUSTOMER: dim_customer, DIM_PRODUCT: dim_product, RATES: rates}
+    return run_checks(lake, DIMENSION_CHECKS, tables, run)
+
+
 def check_lake(lake: Lake, run: str) -> bool:
     """Run the fact's tests on the whole of a lake's stored tables."""
     return check_fact(lake, lake.fact.read(), lake.dim_customer.read(), run)

@@ -160,7 +160,7 @@ def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = archive.order_loads
     last_day = loads.agg(F.max(leading_day("order_ts"))).first()[0] or LAST_DAY
     is_last = F.col("order_ts") >= last_day.isoformat()
-    fact.merge_into_fact(lake, orders.silver_lines(loads.where(~is_last)), archive.rates)
+    lake.fact.replace(fact.stamped_fact(orders.silver_lines(loads.where(~is_last)), archive.rates))
     fact.merge_into_fact(lake, orders.silver_lines(loads.where(is_last)), archive.rates, [last_day])
     return lake.fact.read().select(*fact.COLUMNS)
 
@@ -175,6 +175,13 @@ def fact_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_test_records(spark, data_dir, quality.TEST_FAILURES)
 
 
+def dimension_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each declared data test of the two dimensions."""
+    lake, star = Lake.scratch(spark), open_star(spark, data_dir)
+    quality.check_dimensions(lake, star.dim_customer, star.dim_product, star.rates, run="archive")
+    return lake.audit(quality.TEST_RESULTS).read("archive")
+
+
 def fact_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with the customer and product versions valid when it was ordered."""
     star = open_star(spark, data_dir)

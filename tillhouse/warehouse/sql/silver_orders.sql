@@ -2,4 +2,7 @@
 -- uses: valid_order_lines
 SELECT * EXCLUDE (loaded_at)
 FROM valid_order_lines
-QUALIFY row_number() OVER (PARTITION BY order_item_key ORDER BY order_status NULLS LAST) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY order_item_key
+    ORDER BY order_status DESC NULLS LAST, order_id DESC, strlen(product_id) DESC
+)
