@@ -4,14 +4,20 @@ Spark's CSV reader applies one column order to all its input and reads files, no
 may order their columns differently, so they are split with two patterns and matched by name.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.columns import MAX_COLUMNS, free_names
-from tillhouse.sources.extracts import FIELD_PATTERN, Extract, raw_fields, unless_null_marker
+from tillhouse.sources.extracts import (
+    FIELD_PATTERN,
+    Extract,
+    header_layout,
+    name_columns,
+    record_values,
+    split_fields,
+)
 from tillhouse.sources.inputs import MissingSource
 
 # A record starts anywhere but on a byte-order mark, on a line break or at the end of the text.
@@ -29,63 +35,30 @@ def newest_delivery(csv_files: DataFrame, file_name: str, day: date) -> DataFram
 
 def read_pieces(pieces: DataFrame, columns: Sequence[str] | None = None) -> Extract:
     """The records of the pieces, with the given ``columns`` or all that any header names."""
-    names = _header_columns(pieces) if columns is None else {name: name for name in columns}
-    return Extract(_fitting_rows(pieces, names), _overlong_records(pieces))
-
-
-def header_names(body: Column | str) -> Column:
-    """The fields of a piece's first record; null if it has none."""
-    header = F.nullif(F.regexp_extract(body, _RECORD_PATTERN, 0), F.lit(""))
-    return F.transform(raw_fields(header), _unquote)
-
-
-def _header_columns(pieces: DataFrame) -> dict[str, str]:
-    """Every header name of the pieces, in header order, with the column name to store it under."""
-    names = pieces.select(F.posexplode(header_names("body")).alias("position", "name"))
-    ordered = names.groupBy("name").agg(F.min("position").alias("first")).orderBy("first", "name")
-    # One name more than a table can hold is enough for ``free_names`` to refuse the source.
-    found = [row.name for row in ordered.take(MAX_COLUMNS + 1)]
-    return dict(zip(found, free_names(found), strict=True))
-
-
-def _fitting_rows(pieces: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    header = F.col("header")
-    positions = F.array(*[F.array_position(header, name).cast("int") - 1 for name in columns])
+    pieces = pieces.withColumn("header", header_names("body"))
+    names = name_columns(pieces, columns)
+    texts = F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD_PATTERN), 0))
+    records = (
+        pieces.withColumn("piece", F.col("piece_id").cast("string"))
+        .select("piece", "body", *header_layout(names))
+        .select("piece", "width", "positions", texts.alias("record_number", "record"))
+        .where(F.col("record_number") > 0)
+    )
+    fits = F.size("fields") <= F.col("width")
     # Pieces differ widely in size, so their records are spread evenly before they are split.
-    records = _records(pieces, positions.alias("positions")).drop("piece_id").hint("rebalance")
-    values = [
-        unless_null_marker(_unquote(F.get("fields", F.col("positions")[index]))).alias(name)
-        for index, name in enumerate(columns.values())
-    ]
-    return _with_fields(records).where(F.size("fields") <= F.col("width")).select(values)
-
-
-def _overlong_records(pieces: DataFrame) -> DataFrame:
-    enough_commas = F.regexp_count("record", F.lit(",")) >= F.col("width")
-    return (
-        _with_fields(_records(pieces).where(enough_commas))
-        .where(F.size("fields") > F.col("width"))
-        .select(F.col("piece_id").cast("string").alias("piece"), "record")
+    spread = records.select("width", "positions", "record").hint("rebalance")
+    suspects = records.where(F.regexp_count("record", F.lit(",")) >= F.col("width"))
+    return Extract(
+        _with_fields(spread).where(fits).select(record_values(names)),
+        _with_fields(suspects).where(~fits).select("piece", "record"),
     )
 
 
-def _records(pieces: DataFrame, *per_piece: Column) -> DataFrame:
-    """One row per ``record`` after the header, with the header's ``width`` in fields."""
-    records = F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD_PATTERN), 0))
-    return (
-        pieces.withColumn("header", header_names("body"))
-        .select("piece_id", "body", F.size("header").alias("width"), *per_piece)
-        .select("*", records.alias("record_number", "record"))
-        .where(F.col("record_number") > 0)
-        .drop("body", "record_number")
-    )
+def header_names(body: Column | str) -> Column:
+    """The fields of a piece's first record; null if it has none."""
+    return split_fields(F.nullif(F.regexp_extract(body, _RECORD_PATTERN, 0), F.lit("")))
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
     # Exploding a single element keeps a later filter from repeating the split.
-    return records.withColumn("fields", F.explode(F.array(raw_fields(F.col("record")))))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))

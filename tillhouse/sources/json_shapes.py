@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -49,16 +48,17 @@ def with_parsed(rows: DataFrame, text: str, shape: StructType, name: str) -> Dat
 
     Fields may be null or absent, and unknown ones are ignored.
     """
-    # Spark stops reading after the first value. The envelope's last field shows whether it
-    # got to the end of the text.
-    envelope = F.concat(F.lit('{"value":'), F.col(text), F.lit(',"complete":true}'))
-    schema = _object(value=shape, complete=BooleanType(), corrupt=StringType())
-    parsed = F.col("_parsed")
-    readable = parsed["complete"] & parsed["corrupt"].isNull() & _strings_are_strings(text, shape)
+    # Spark stops reading after the first value. Inside an envelope, anything that follows that
+    # value shows up as a surplus or missing key.
+    envelope = F.concat(F.lit('{"envelope":{"text":'), F.col(text), F.lit(',"end of text":null}}'))
+    schema = _object(envelope=MapType(StringType(), shape), corrupt=StringType())
+    content = F.col("_parsed.envelope")
+    is_whole = F.map_keys(content) == F.lit(["text", "end of text"])
+    readable = is_whole & F.isnull("_parsed.corrupt") & _strings_are_strings(text, shape)
     # Exploding a single element keeps later filters from repeating the parse.
     return (
         rows.withColumn("_parsed", F.explode(F.array(F.from_json(envelope, schema, _STRICT))))
-        .withColumn(name, F.explode(F.array(F.when(readable, parsed["value"]))))
+        .withColumn(name, F.explode(F.array(F.when(readable, content["text"]))))
         .drop("_parsed")
     )
 
