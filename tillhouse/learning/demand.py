@@ -32,13 +32,13 @@ def forecast_units(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     span = F.sequence(F.lit(first), F.lit(last))
     grid = history.select("category").distinct().withColumn("order_date", F.explode(span))
     series = look_up(grid, sold, ["category", "order_date"])
-    in_baseline = day >= cutoff - timedelta(BASELINE_DAYS)
+    recent_units = F.when(day >= cutoff - timedelta(BASELINE_DAYS), units).otherwise(0)
     trading = day >= history.agg(F.min("order_date")).scalar()
     levels = (
         series.where((day < cutoff) & trading)
         .groupBy("category")
         .agg(
-            (F.sum(F.when(in_baseline, units).otherwise(0)) / BASELINE_DAYS).alias("baseline_units"),
+            (F.sum(recent_units) / BASELINE_DAYS).alias("baseline_units"),
             F.median(F.try_divide(units, shape(day))).alias("level"),
         )
     )

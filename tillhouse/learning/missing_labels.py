@@ -20,7 +20,7 @@ from tillhouse.storage.scratch import materialize
 
 
 def predict_segments(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """A segment for every customer, from how often, how broadly and in what quantities they order."""
+    """A segment for every customer, from how often, how broadly and how much they order."""
     orders = F.count_distinct("order_id")
     habits = lines.groupBy("customer_id").agg(
         F.lit(1.0).alias("has_orders"),

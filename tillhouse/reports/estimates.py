@@ -101,6 +101,8 @@ def hot_keys(rows: DataFrame, columns: list[str], share: float = 0.005) -> DataF
         rows.select([F.trim(name).alias(name) for name in columns])
         .groupBy(F.spark_partition_id() % MERGING_TASKS)
         .agg(F.count("*").alias("_rows"), *each("approx_top_k_accumulate", tracked))
+        # Without a key, a task that gets no sketch would emit an empty one, and Spark would fail.
+        .groupBy(F.lit(True))
         .agg(F.sum("_rows").alias("_rows"), *each("approx_top_k_combine", tracked))
         .select("_rows", *each("approx_top_k_estimate", most_possible))
         .unpivot("_rows", columns, "column_name", "leaders")
