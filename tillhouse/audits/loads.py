@@ -90,7 +90,7 @@ def reconcile(order_loads: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def arrival_delays(order_loads: DataFrame) -> DataFrame:
-    """Per order day, the orders first loaded so many days later, and how complete it was by then."""
+    """Per order day, the orders first loaded so many days later, and the share loaded by then."""
     day = Window.partitionBy("order_date")
     so_far = F.sum("order_count").over(day.orderBy("delay_days"))
     delay = F.datediff(F.col("first_loaded").cast("date"), "order_date")

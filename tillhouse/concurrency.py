@@ -1,7 +1,7 @@
 """Submitting independent Spark jobs side by side, so that small ones don't leave a cluster idle."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,4 +16,6 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run all jobs to their end, then return their results or raise the first one's error."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        # If this is interrupted, leaving the pool still waits for the jobs.
+        wait(running)
     return [job.result() for job in running]

@@ -43,6 +43,11 @@ def wall_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def business_now() -> datetime:
+    """The time on the business's clock, without a zone."""
+    return datetime.now(BUSINESS_ZONE).replace(tzinfo=None)
+
+
 def load_time() -> Column:
-    """Now on the business's clock, as one literal for a whole load and all its task retries."""
-    return wall_time(datetime.now(BUSINESS_ZONE).replace(tzinfo=None))
+    """Now, as one literal for a whole load and all its task retries."""
+    return wall_time(business_now())

@@ -3,10 +3,14 @@
 from datetime import date, timedelta
 
 
+class EmptyRange(ValueError):
+    """A range of days ends before it starts."""
+
+
 def day_range(first: date, last: date) -> list[date]:
     """All days from ``first`` to ``last``, both included."""
     if last < first:
-        raise ValueError(f"the range ends on {last}, before its start on {first}")
+        raise EmptyRange(f"the range ends on {last}, before its start on {first}")
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 

@@ -25,6 +25,12 @@ def append_loads(table: Table, order_loads: DataFrame) -> None:
     table.append(_one_task_per_file(dated, plan, "_ingested_at"), rebalance=False)
 
 
+def is_stored_by_day(table: Table) -> bool:
+    """Whether a written table has one partition column, a date, and so can be compacted."""
+    types = dict(table.read([]).dtypes)
+    return [types[name] for name in table.partition_by] == ["date"]
+
+
 def file_sizes(table: Table) -> DataFrame:
     """The day and ``bytes`` of each data file of a table partitioned by day. No file is opened."""
     (day,) = table.partition_by

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
+from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Table
 from tillhouse.warehouse.quality import ACCEPTED_STATUSES
 
 MAX_FAILING_PERCENT = 10
@@ -25,17 +25,17 @@ def judge_days(fact: DataFrame, dim_customer: DataFrame, max_failing_percent: in
 
 
 def publish_passing_days(
+    lake: Lake,
     fact: DataFrame,
     dim_customer: DataFrame,
-    published: Table,
-    held: Table,
     max_failing_percent: int = MAX_FAILING_PERCENT,
 ) -> DataFrame:
-    """Put each day of ``fact`` whole into one of two tables, and return the ``judge_days`` rows.
+    """Put each day of ``fact`` whole into the published or the held table; return ``judge_days``.
 
     The very files that were tested are published, without being copied. A day that was in the
     other table before leaves it.
     """
+    published, held = lake.published_fact, lake.held_fact
     staged = published.stage(fact)
     outcomes = materialize(judge_days(staged.read(), dim_customer, max_failing_percent), "days")
     passed = dict(outcomes.select("order_date", "published").collect())

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import in_parallel
 from tillhouse.functions.dates import wall_time
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.merge import days_of
 from tillhouse.periods import FIRST_DAY, LAST_DAY, LOAD_DAYS
-from tillhouse.plans import compaction, daily, export, registry, summaries
+from tillhouse.plans import compaction, daily, export, registry
 from tillhouse.plans.publishing import publish_passing_days
 from tillhouse.plans.purge import purge_withdrawn
-from tillhouse.plans.rebuild import rebuild
+from tillhouse.plans.rebuild import rebuild_lake
+from tillhouse.plans.summaries import RevenueSummary
 from tillhouse.reports.revenue import revenue_by_month
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.landing import open_landing
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.lake import Lake, row_counts
 from tillhouse.warehouse import bronze, fact, orders
 from tillhouse.warehouse.labels import with_current_labels
 from tillhouse.warehouse.master_data import ENTITIES
@@ -45,21 +45,21 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     daily.backfill(lake, landing, FIRST_DAY, LAST_DAY, stop_after=(LOAD_DAYS[2], "snap_customers"))
     reopened = Lake(spark, lake.root)
     daily.backfill(reopened, landing, FIRST_DAY, LAST_DAY)
-    return reopened.row_counts()
+    return row_counts([*reopened.bronze_tables(), *reopened.modelled_tables()])
 
 
 def rerun_past_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of five days after the second has been run again at the last day's rates."""
     lake, landing = Lake.scratch(spark), open_landing(spark, data_dir)
     daily.load_order_days(lake, landing, LOAD_DAYS)
-    daily.load_order_days(lake, landing, [LOAD_DAYS[1]], rates_day=LAST_DAY)
+    daily.load_order_days(lake, landing, [LOAD_DAYS[1]], daily.RunOptions(rates_day=LAST_DAY))
     return lake.fact.read().select(*fact.COLUMNS)
 
 
 def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's rows and distinct ids after a full refresh from the archive."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
-    rebuild(lake, archive.order_loads, *map(archive.loads, ENTITIES), archive.rates)
+    rebuild_lake(lake, archive.order_loads, *map(archive.loads, ENTITIES), archive.rates)
     sizes = [
         table.read().select(
             F.lit(table.name).alias("table_name"),
@@ -76,7 +76,7 @@ def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
     earlier = F.col("_ingested_at") < wall_time(datetime.combine(FIRST_DAY, time.min))
     extracts = [archive.loads(entity).where(earlier) for entity in ENTITIES]
-    rebuild(lake, archive.order_loads, *extracts, archive.rates)
+    rebuild_lake(lake, archive.order_loads, *extracts, archive.rates)
     daily.run_day(lake, open_landing(spark, data_dir), FIRST_DAY)
     star = StoredStar(lake)
     return revenue_by_month(with_current_labels(star.fact, star.customers, star.products))
@@ -102,7 +102,7 @@ def purge_withdrawn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_tested_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact day's failing rows, whether it was published, and how many rows readers find."""
     lake, star = Lake.scratch(spark), open_star(spark, data_dir)
-    outcomes = publish_passing_days(star.fact, star.customers, lake.published_fact, lake.held_fact)
+    outcomes = publish_passing_days(lake, star.fact, star.customers)
     found = lake.published_fact.read().groupBy("order_date").count()
     found = found.withColumnRenamed("count", "published_rows")
     return outcomes.join(found, "order_date", "left").fillna({"published_rows": 0})
@@ -110,13 +110,10 @@ def publish_tested_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly refresh wrote to the revenue summary, showing how late loads restate it."""
-    lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
-    arrivals = lake.table("gold", "fact_arrivals", "order_month", "arrival_month")
-    arrivals.replace(summaries.fact_arrivals(archive.order_loads, archive.rates))
-    summary = lake.table("gold", "monthly_revenue_summary", "order_month")
-    months = sorted(days_of(arrivals.read(), "arrival_month")) or [FIRST_DAY]
-    refreshed = [summaries.refresh_revenue_summary(summary, arrivals, month) for month in months]
-    return reduce(DataFrame.union, refreshed)
+    summary, archive = RevenueSummary(Lake.scratch(spark)), Archive(spark, data_dir)
+    summary.store_arrivals(archive.order_loads, archive.rates)
+    months = summary.arrival_months() or [FIRST_DAY]
+    return reduce(DataFrame.union, [summary.refresh(month) for month in months])
 
 
 def compact_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.warehouse.master_data import CUSTOMERS, PRODUCTS, Entity
 RUN = "rebuild"
 
 
-def rebuild(
+def rebuild_lake(
     lake: Lake,
     order_loads: DataFrame,
     customer_loads: DataFrame,

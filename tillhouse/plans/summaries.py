@@ -8,43 +8,61 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import line_amount, or_zero
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.merge import days_of
-from tillhouse.storage.table import Table
+from tillhouse.storage.lake import Lake
 from tillhouse.warehouse import orders
 from tillhouse.warehouse.fact import fact_lines
 
 
-def fact_arrivals(order_loads: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each fact line's order, month and amount, with the month in which it was first loaded."""
-    loaded = orders.loaded_lines(order_loads, *orders.fingerprint())
-    first_loaded = [F.asc("loaded_at"), orders.precedence().desc()]
-    lines = first_per_key(loaded, orders.FINGERPRINT, first_loaded)
-    return fact_lines(lines, rates, "loaded_at").select(
-        month_of("order_date").alias("order_month"),
-        month_of("loaded_at").alias("arrival_month"),
-        "order_id",
-        line_amount().alias("amount"),
-    )
+class RevenueSummary:
+    """One row per order month, and the arrivals from which it is refreshed.
 
+    Both tables are partitioned by order month, so a refresh neither reads nor rewrites the months
+    that have gained nothing.
+    """
 
-def refresh_revenue_summary(summary: Table, arrivals: Table, refresh_month: date) -> DataFrame:
-    """Bring the order months that gained lines in ``refresh_month`` up to date; return their rows.
+    def __init__(self, lake: Lake):
+        self.table = lake.table("gold", "monthly_revenue_summary", "order_month")
+        self.arrivals = lake.table("state", "order_arrivals", "order_month", "arrival_month")
 
-    Both tables are partitioned by ``order_month``, so other months are neither aggregated nor
-    rewritten. A refresh older than the last one is ignored.
-    """
-    arriving = F.col("arrival_month") == refresh_month
-    touched = days_of(arrivals.read().where(arriving), "order_month")
-    if str(refresh_month) >= summary.notes.get("refreshed", ""):
-        rows = (
-            arrivals.read(touched)
-            .where(F.col("arrival_month") <= refresh_month)
-            .groupBy(F.lit(refresh_month).alias("refresh_month"), "order_month")
-            .agg(
-                or_zero(F.sum("amount")).alias("total_revenue_azn"),
-                F.count_distinct("order_id").alias("total_orders"),
-                or_zero(F.sum(F.when(arriving, F.col("amount")))).alias("added_revenue_azn"),
+    def store_arrivals(self, order_loads: DataFrame, rates: DataFrame) -> None:
+        """Store what each order gained in each month. A line arrives with its first load."""
+        loaded = orders.loaded_lines(order_loads, *orders.fingerprint())
+        first_loaded = [F.asc("loaded_at"), orders.precedence().desc()]
+        lines = first_per_key(loaded, orders.FINGERPRINT, first_loaded)
+        self.arrivals.replace(
+            fact_lines(lines, rates, "loaded_at")
+            .groupBy(
+                month_of("order_date").alias("order_month"),
+                month_of("loaded_at").alias("arrival_month"),
+                "order_id",
             )
+            .agg(F.sum(line_amount()).alias("amount"))
         )
-        summary.replace_partitions(rows, notes={"refreshed": str(refresh_month)}, rebalance=False)
-    return summary.read(touched)
+
+    def arrival_months(self) -> list[date]:
+        """The months in which lines have arrived, in order."""
+        return sorted({arrived for _, arrived in self._month_pairs()})
+
+    def refresh(self, month: date) -> DataFrame:
+        """Bring the order months that gained lines in ``month`` up to date, and return their rows.
+
+        A refresh older than the last one is ignored.
+        """
+        touched = [ordered for ordered, arrived in self._month_pairs() if arrived == month]
+        if str(month) >= self.table.notes.get("refreshed", ""):
+            added = F.when(F.col("arrival_month") == month, F.col("amount"))
+            rows = (
+                self.arrivals.read(touched)
+                .where(F.col("arrival_month") <= month)
+                .groupBy(F.lit(month).alias("refresh_month"), "order_month")
+                .agg(
+                    or_zero(F.sum("amount")).alias("total_revenue_azn"),
+                    F.count_distinct("order_id").alias("total_orders"),
+                    or_zero(F.sum(added)).alias("added_revenue_azn"),
+                )
+            )
+            self.table.replace_partitions(rows, notes={"refreshed": str(month)}, rebalance=False)
+        return self.table.read(touched)
+
+    def _month_pairs(self) -> list[tuple[date, ...]]:
+        return [tuple(map(date.fromisoformat, pair)) for pair in self.arrivals.partitions()]

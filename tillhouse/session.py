@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream runs in a session of its own, which would otherwise compile all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The schema under which SQL finds the lake's tables.
+    "spark.sql.globalTempDatabase": "datalake",
     "spark.ui.enabled": "false",
 }
 

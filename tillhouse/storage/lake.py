@@ -1,13 +1,17 @@
 """The layout of a lake: which tables it has, in which layer, partitioned by what."""
 
 import re
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_path
-from tillhouse.storage.table import MissingTable, Table
+from tillhouse.storage.table import Table, quoted
+
+LAYERS = ("bronze", "silver", "history", "gold", "export", "state", "quarantine", "audit")
 
 
 class Lake:
@@ -63,30 +67,22 @@ class Lake:
             self.fact: "order_id",
         }
 
-    def written_tables(self) -> list[Table]:
-        """Those of the bronze and modelled tables that exist."""
-        tables = (*self.bronze_tables(), *self.modelled_tables())
-        return [table for table in tables if table.exists()]
-
-    def row_counts(self) -> DataFrame:
-        """The ``table_name`` and ``row_count`` of each of the written tables."""
-        counts = [
-            table.read().select(F.lit(table.name), F.count("*")) for table in self.written_tables()
-        ]
-        if not counts:
-            raise MissingTable(f"{self.root} holds no tables yet")
-        return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that any job has written to the lake, by name."""
+        folders = sorted(Folder(self.spark, self.root).find(f"{{{','.join(LAYERS)}}}/*"))
+        tables = [Table.open(self.spark, f"{self.root}/{folder}") for folder in folders]
+        return {table.name: table for table in tables if table.exists()}
 
     def create_views(self) -> None:
         """Let SQL read the tables as they are now, by name alone or in the global view schema."""
-        for table in self.written_tables():
+        for name, table in self.stored_tables().items():
             rows = table.read()
-            rows.createOrReplaceTempView(table.name)
-            rows.createOrReplaceGlobalTempView(table.name)
+            rows.createOrReplaceTempView(quoted(name))
+            rows.createOrReplaceGlobalTempView(quoted(name))
 
     def quarantine(self, name: str) -> "RunRecords":
         """The rows that were kept out of the table ``name``."""
-        return RunRecords(self.table("quarantine", name, "run"))
+        return RunRecords(self.table("quarantine", f"rejected_{name}", "run"))
 
     def audit(self, name: str) -> "RunRecords":
         """Findings that jobs leave for operators, such as test outcomes and broken feeds."""
@@ -111,5 +107,11 @@ class RunRecords:
         return self.table.read() if run is None else self.table.read([run]).drop("run")
 
 
+def row_counts(tables: Iterable[Table]) -> DataFrame:
+    """The ``table_name`` and ``row_count`` of one or more tables."""
+    counts = [table.read().select(F.lit(table.name), F.count("*")) for table in tables]
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
+
+
 def _escape(match: re.Match) -> str:
     return f"-{match.group().encode().hex()}-"

@@ -24,7 +24,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.storage.files import NO_SUCCESS_MARKER, Folder, Journal
 
-Partition = date | str | None
+# The value of the first partition column, or a tuple of those of the first few.
+Partition = date | str | None | tuple
 
 _WRITE = "_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -50,11 +51,8 @@ class Files:
         """The files of some partitions; None stands for all."""
         if partitions is None:
             return self
-        wanted = {
-            f"{self.table.partition_by[0]}={_NULL_PARTITION if value is None else value}"
-            for value in partitions
-        }
-        chosen = [folder for folder in self.partitions if folder.split("/")[0] in wanted]
+        wanted = tuple(_folder_of(partition, self.table.partition_by) for partition in partitions)
+        chosen = [folder for folder in self.partitions if f"{folder}/".startswith(wanted)]
         return replace(self, partitions={folder: self.partitions[folder] for folder in chosen})
 
     def folders(self) -> list[str]:
@@ -72,11 +70,11 @@ class Files:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return spark.range(1).select(nulls).limit(0)
         reader = spark.read.schema(schema).option("basePath", self.table.path)
-        return reader.parquet(*self.folders()).select([quoted(name) for name in schema.names])
+        return reader.parquet(*self.folders()).selectExpr(*map(quoted, schema.names))
 
 
 class Table:
-    """A table at ``path``. Partitions are named by the value of the first partition column.
+    """A table at ``path``, whose partition columns hold dates or plain words.
 
     Writes to a partitioned table first shuffle the rows into well-sized files. Callers whose rows
     are few, or already laid out by partition, turn that off with ``rebalance=False``.
@@ -88,6 +86,12 @@ class Table:
         self.name = self.path.rsplit("/", 1)[-1]
         self.partition_by = tuple(partition_by)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """The table at ``path``, with the partition columns that it was written with."""
+        _, record = cls(spark, path)._pointer.latest()
+        return cls(spark, path, record.get("partition_by", ()))
+
     def exists(self) -> bool:
         """Whether any write has been completed, even one without rows."""
         return self._pointer.latest()[0] > 0
@@ -104,6 +108,11 @@ class Table:
             raise MissingTable(f"{self.path} has not been written yet")
         return stored.only(partitions).read()
 
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values of each stored partition, as its folder spells them."""
+        folders = self._stored().partitions
+        return [tuple(part.partition("=")[2] for part in folder.split("/")) for folder in folders]
+
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold the rows of the whole table or of some partitions."""
         return self._stored().only(partitions).folders()
@@ -179,7 +188,12 @@ class Table:
         return stored
 
     def _point_at(self, staged: Files, partitions: dict, notes: dict) -> None:
-        record = {"schema": staged.schema.jsonValue(), "partitions": partitions, "notes": notes}
+        record = {
+            "schema": staged.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "partitions": partitions,
+            "notes": notes,
+        }
         self._pointer.add(record, after=staged.version)
 
 
@@ -188,6 +202,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _folder_of(partition: Partition, columns: Sequence[str]) -> str:
+    values = partition if isinstance(partition, tuple) else (partition,)
+    texts = [_NULL_PARTITION if value is None else value for value in values]
+    return "".join(f"{column}={text}/" for column, text in zip(columns, texts))
+
+
 def _find_folders(spark: SparkSession, path: str, columns: Sequence[str]) -> list[str]:
     """The partition folders under ``path``. Without partition columns, that is the path itself."""
     return Folder(spark, path).find("/".join(f"{name}=*" for name in columns)) if columns else [""]

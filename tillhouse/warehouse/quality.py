@@ -1,6 +1,7 @@
 """The data tests that end every run, and where their outcome is stored."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tillhouse.operators.checks import (
 from tillhouse.storage.lake import Lake
 from tillhouse.warehouse.master_data import COUNTRY_CODES
 from tillhouse.warehouse.orders import KEY
+from tillhouse.warehouse.star import Star
 
 # The order statuses that the shops are expected to send, in their spelling.
 ACCEPTED_STATUSES = ("CREATED", "PAID", "SHIPPED", "DELIVERED", "CANCELLED", "REFUNDED", "RETRYED")
@@ -66,14 +68,12 @@ def check_fact(lake: Lake, fact: DataFrame, dim_customer: DataFrame, run: str) -
     return run_checks(lake, FACT_CHECKS, {FACT: fact, DIM_CUSTOMER: dim_customer}, run)
 
 
-def check_dimensions(
-    lake: Lake, dim_customer: DataFrame, dim_product: DataFrame, rates: DataFrame, run: str
-) -> bool:
+def check_dimensions(lake: Lake, star: Star, run: str) -> bool:
     """Run the dimensions' tests. They are for stewards of master data, and fail no daily run."""
-    tables = {DIM_CUSTOMER: dim_customer, DIM_PRODUCT: dim_product, RATES: rates}
+    tables = {DIM_CUSTOMER: star.dim_customer, DIM_PRODUCT: star.dim_product, RATES: star.rates}
     return run_checks(lake, DIMENSION_CHECKS, tables, run)
 
 
-def check_lake(lake: Lake, run: str) -> bool:
-    """Run the fact's tests on the whole of a lake's stored tables."""
-    return check_fact(lake, lake.fact.read(), lake.dim_customer.read(), run)
+def check_lake(lake: Lake, run: str, days: Sequence[date] | None = None) -> bool:
+    """Run the fact's tests on a lake's whole stored fact, or on some ``days`` of it."""
+    return check_fact(lake, lake.fact.read(days), lake.dim_customer.read(), run)

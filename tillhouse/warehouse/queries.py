@@ -177,8 +177,8 @@ def fact_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each declared data test of the two dimensions."""
-    lake, star = Lake.scratch(spark), open_star(spark, data_dir)
-    quality.check_dimensions(lake, star.dim_customer, star.dim_product, star.rates, run="archive")
+    lake = Lake.scratch(spark)
+    quality.check_dimensions(lake, open_star(spark, data_dir), run="archive")
     return lake.audit(quality.TEST_RESULTS).read("archive")
 
 
