@@ -2,34 +2,48 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
+from tests.small_shop import write_deliveries
+from tillhouse.session import start_session
 from tillhouse.storage.lake import Lake
 
-pytest.register_assert_rewrite("tests.helpers")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
-        # A zone with daylight saving time shows up any result that depends on the session's zone.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
+    session = start_session(
+        {
+            # Like on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.log.level": "ERROR",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            # Daylight saving time shows up any result that depends on the session's zone.
+            "spark.sql.session.timeZone": "America/New_York",
+        }
     )
-    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> Path:
+    """A folder of realistic input tables."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    """A folder of small input tables in which most rows have something wrong."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def shop_dir(tmp_path_factory) -> Path:
+    """A folder of two days' plain CSV and JSON deliveries."""
+    return write_deliveries(tmp_path_factory.mktemp("landing"))
 
 
 @pytest.fixture

@@ -1,12 +1,12 @@
-"""Building small frames and comparing results."""
+"""Building small inputs and comparing results."""
 
-import inspect
 from collections import Counter
-from importlib import import_module
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,16 +14,45 @@ from pyspark.sql.types import StructType
 from tillhouse.crosscheck import crosscheck_sql
 from tillhouse.sources.inputs import SCHEMAS
 
+LOADED_AT = datetime(2025, 11, 2, 4)
+
+
+def order_row(at: datetime = LOADED_AT, **values) -> dict:
+    """A valid row of ``order_loads``, except for the given values."""
+    return _stamps(at) | {
+        "order_id": "O1",
+        "customer_id": "C1",
+        "order_ts": "2025-11-01T10:00:00",
+        "status": "PAID",
+        "currency": "AZN",
+        "product_id": "P1",
+        "quantity": 1,
+        "unit_price": 5.0,
+        **values,
+    }
+
+
+def customer_row(at: datetime = LOADED_AT, **values) -> dict:
+    """A valid row of ``customer_loads``, except for the given values. The person is made up."""
+    return _stamps(at) | {
+        "customer_id": "C1",
+        "full_name": "Ada Test",
+        "country": "AZ",
+        "segment": "premium",
+        "signup_date": "2024-01-31",
+        **values,
+    }
+
 
-def ready_made_queries() -> dict:
-    """Every function of a session and a data folder, by name."""
-    packages = ("warehouse", "plans", "reports", "audits", "streaming", "learning")
-    modules = [import_module(f"tillhouse.{package}.queries") for package in packages]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+def product_row(at: datetime = LOADED_AT, **values) -> dict:
+    """A valid row of ``product_loads``, except for the given values."""
+    return _stamps(at) | {
+        "product_id": "P1",
+        "product_name": "Kettle",
+        "category": "Kitchen",
+        "unit_price": "5.00",
+        "currency": "AZN",
+        **values,
     }
 
 
@@ -35,7 +64,14 @@ def arrow_table(schema: str, rows) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
+
+
+def write_inputs(folder: Path, **tables) -> Path:
+    """Write all input tables; those that aren't given are empty."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return folder
 
 
 def bag(rows) -> Counter:
@@ -52,24 +88,28 @@ def bag(rows) -> Counter:
 def assert_rows(actual, expected) -> None:
     actual, expected = bag(actual), bag(expected)
     surplus, missing = list((actual - expected).items()), list((expected - actual).items())
-    assert not surplus and not missing, (
-        f"{len(surplus)} unexpected, such as {surplus[:3]}\n{len(missing)} missing, such as {missing[:3]}"
-    )
+    assert (len(surplus), len(missing)) == (0, 0), f"got {surplus[:3]}\nwanted {missing[:3]}"
 
 
 def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(str(data_dir / f"{name}.parquet")).create_view(name)
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir / name}.parquet'")
     return connection
 
 
 def expected_rows(data_dir: Path, name: str) -> list[tuple]:
-    return duck(data_dir).execute(crosscheck_sql(name)).fetchall()
+    with duck(data_dir) as connection:
+        return connection.execute(crosscheck_sql(name)).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: Path, name: str) -> None:
-    cursor = duck(data_dir).execute(crosscheck_sql(name))
-    assert result.columns == [column[0] for column in cursor.description]
-    assert_rows(result, cursor.fetchall())
+    with duck(data_dir) as connection:
+        cursor = connection.execute(crosscheck_sql(name))
+        assert result.columns == [column[0] for column in cursor.description]
+        assert_rows(result, cursor.fetchall())
+
+
+def _stamps(at: datetime) -> dict:
+    return {"_batch_id": at.isoformat(), "_ingested_at": at, "_source_name": "test"}
