@@ -59,10 +59,10 @@ def entries_of(spark, baskets):
     return frame(spark, "basket int, item int", entries)
 
 
-@pytest.mark.parametrize("min_baskets", [1, 3])
+@pytest.mark.parametrize("min_baskets", [1, 3, 12])
 def test_pairs_are_exact_for_narrow_wide_and_giant_baskets(spark, min_baskets):
     random = Random(5)
-    baskets = [random.sample(range(30), random.choice([1, 2, 4, 5, 9])) for _ in range(60)]
+    baskets = [random.sample(range(30), random.choice([1, 2, 4, 5, 19])) for _ in range(120)]
     baskets += [range(100), range(20, 90)]
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     pairs = frequent_pairs(entries_of(spark, baskets), min_baskets, tile_items=4)

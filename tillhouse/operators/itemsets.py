@@ -13,22 +13,26 @@ from tillhouse.storage.scratch import materialize
 
 TILE_ITEMS = 32
 
+# Every held basket costs a probe per candidate pair. Any number gives the same, exact counts.
+MAX_HELD_BASKETS = 8
+
 
 def frequent_pairs(entries: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """``item_a`` < ``item_b`` and their number of common ``baskets``, if at least ``min_baskets``.
 
     Baskets of up to ``tile_items`` items are paired up within their row. Wider ones get a prefix
-    filter: each item's ``min_baskets - 1`` widest baskets are held back, since they alone can't
-    make a pair frequent. So a giant basket proposes no pair. It is only probed for the pairs that
-    other baskets propose, which completes their counts.
+    filter: each item's widest baskets are held back, too few of them to make a pair frequent on
+    their own. So a giant basket proposes no pair. It is only probed for the pairs that other
+    baskets propose, which completes their counts.
     """
     widths = entries.groupBy("basket").agg(F.count("*").alias("width"))
     widths = materialize(widths.where(F.col("width") > tile_items), "wide-baskets")
     narrow = look_up(entries, widths, ["basket"]).where(F.isnull("width"))
     wide = materialize(look_up(entries, widths, ["basket"], "inner"), "wide-entries")
 
+    held_count = min(min_baskets - 1, MAX_HELD_BASKETS)
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("width"), "basket"))
-    held = wide.withColumn("rank", rank).where(F.col("rank") < min_baskets)
+    held = wide.withColumn("rank", rank).where(F.col("rank") <= held_count)
     proposing = wide.join(held, ["basket", "item"], "left_anti")
     proposed = _pairs_in_rows(narrow).union(_pairs_by_tiles(proposing, tile_items))
     candidates = proposed.groupBy("item_a", "item_b").agg(F.count("*").alias("seen"))

@@ -17,15 +17,19 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 MAX_BROADCAST_FILES = 256
 
 
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows come from a few files that together take at most ``max_bytes``."""
+    files = rows.inputFiles()
+    few = 0 < len(files) <= MAX_BROADCAST_FILES
+    return few and total_bytes(rows.sparkSession, files) <= max_bytes
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Ask for a broadcast if the files behind ``lookup`` are small; otherwise it is shuffled.
 
     This is for lookups on few distinct keys, such as currencies or days, which shuffle badly.
     """
-    files = lookup.inputFiles()
-    few = 0 < len(files) <= MAX_BROADCAST_FILES
-    small = few and total_bytes(lookup.sparkSession, files) <= max_bytes
-    return F.broadcast(lookup) if small else lookup
+    return F.broadcast(lookup) if is_small(lookup, max_bytes) else lookup
 
 
 def look_up(
@@ -43,6 +47,11 @@ def look_up(
     return rows.join(lookup.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``batch``. If that is small, they are scanned and not moved."""
+    return look_up(rows, batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def look_up_as_of(
     rows: DataFrame, dimension: DataFrame, key: str, at: str, columns: Sequence[str]
 ) -> DataFrame:

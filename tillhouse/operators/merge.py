@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.joins import with_keys_of
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import Table
 
@@ -78,7 +79,7 @@ def append_unseen(
     """Append the rows whose key isn't stored yet. If given, only the batch's ``days`` are read."""
     if table.folders(days):
         # Looking for the batch's keys first lets Spark scan the stored rows without moving them.
-        seen = table.read(days).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+        seen = with_keys_of(table.read(days), batch, keys)
         batch = batch.join(seen, list(keys), "left_anti").select(batch.columns)
     table.append(batch)
 
@@ -91,7 +92,7 @@ def stored_with_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> Dat
     """
     least, greatest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
     in_range = table.read().where(F.col(keys[0]).between(least, greatest))
-    return in_range.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return with_keys_of(in_range, batch, keys)
 
 
 def with_stored_rivals(
