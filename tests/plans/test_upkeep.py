@@ -20,6 +20,7 @@ from tillhouse.plans.queries import compact_order_files
 from tillhouse.plans.rebuild import rebuild_lake
 from tillhouse.sources.inputs import read_input
 from tillhouse.warehouse import bronze, orders
+from tillhouse.warehouse.fact import stamped_fact
 from tillhouse.warehouse.master_data import ENTITIES
 from tillhouse.warehouse.star import Archive
 
@@ -55,6 +56,8 @@ def test_a_purge_records_what_it_deletes_and_a_second_one_finds_nothing(spark, l
     loads = frame(spark, "order_loads", first_load + reload)
     orders.replace_silver(lake, loads)
     bronze.replace_order_days(lake, loads, "run")
+    no_rates = frame(spark, "currency_code string, rate_to_azn decimal(18,6)", [])
+    lake.fact.replace(stamped_fact(lake.silver_orders.read(), no_rates))
     untouched = lake.silver_orders.folders([SECOND])
 
     assert purge_withdrawn(lake, lake.bronze_orders.read()).count() == 2
@@ -63,7 +66,8 @@ def test_a_purge_records_what_it_deletes_and_a_second_one_finds_nothing(spark, l
         purged_lines(lake).read().select("order_id", "reason"),
         [("O1", "line_superseded"), ("O2", "order_withdrawn")],
     )
-    assert_rows(lake.silver_orders.read([FIRST]).select("order_status"), [("SHIPPED",)])
+    for table in (lake.silver_orders, lake.fact):
+        assert_rows(table.read([FIRST]).select("order_status"), [("SHIPPED",)])
     assert lake.silver_orders.folders([SECOND]) == untouched
 
 

@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, frame
+from tests.helpers import arrow_table, assert_matches_sql, assert_rows, customer_row, frame
 from tests.odd_tables import UNREADABLE_JSON
-from tillhouse.operators import merge
+from tillhouse.operators import joins, merge
 from tillhouse.storage.files import Journal
 from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.dimensions import LiveDimension
@@ -59,8 +59,9 @@ def crash_after_commits(patch: pytest.MonkeyPatch, allowed: int) -> None:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_that_crash_and_come_again(spark, lake, odd_dir, monkeypatch, name):
-    # Every stored day counts as large, as it would in production.
+    # Every stored day and every lookup counts as large, as it would in production.
     monkeypatch.setattr(merge, "MAX_REWRITE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILES", 0)
     job = JOBS[name](lake, Archive(spark, str(odd_dir)))
     for batch_id, rows in enumerate(shuffled_batches(odd_dir, job.source, 3)):
         batch = materialize(frame(spark, job.source, rows).coalesce(1), "batch")
@@ -105,3 +106,17 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_message(spark,
     assert receive(1, 60, None, "SHIPPED") == []
     assert receive(2, 61, None, "SHIPPED") == ["O1"]
     assert receive(3, 60, "O1", " paid") == []
+
+
+def test_a_stream_continues_a_stored_history_but_never_winds_it_back(spark, lake):
+    def extract(month: int, segment: str):
+        row = customer_row(datetime(2025, month, 1), segment=segment)
+        return frame(spark, "customer_loads", [row])
+
+    CUSTOMERS.store_history(lake.snap_customers, extract(2, "household"))
+    job = LiveDimension(lake, CUSTOMERS)
+    job.apply(extract(3, "premium"), 0)
+    with pytest.raises(ValueError, match="batch job"):
+        job.apply(extract(1, "business"), 1)
+    versions = job.result().select("customer_segment", "is_current")
+    assert_rows(versions, [("HOUSEHOLD", False), ("PREMIUM", True)])

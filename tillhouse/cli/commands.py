@@ -117,7 +117,7 @@ def publish(spark: SparkSession, args: Namespace) -> bool:
 
 
 def purge(spark: SparkSession, args: Namespace) -> None:
-    """Delete the silver lines that their day's latest bronze load no longer holds."""
+    """Delete the order lines that their day's latest bronze load no longer holds."""
     lake = Lake(spark, args.lake)
     with RunLog(lake):
         deleted = purge_withdrawn(lake, lake.bronze_orders.read(args.days or None))

@@ -1,4 +1,4 @@
-"""Removing silver lines that the source has withdrawn. Merging alone never deletes anything."""
+"""Removing order lines that the source has withdrawn. Merging alone never deletes anything."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +17,28 @@ def purged_lines(lake: Lake) -> Table:
 
 
 def purge_withdrawn(lake: Lake, bronze_days: DataFrame) -> DataFrame:
-    """Delete the silver lines that their day's latest delivery lacks, and return them.
+    """Delete from silver and the fact what a day's latest delivery lacks, and return those lines.
 
     ``bronze_days`` holds the latest delivery of some days, with ``order_date``; other days aren't
     looked at. A line's ``reason`` is 'line_superseded' if its order is still there that day, and
-    otherwise 'order_withdrawn'. The audit table is written first, so no deletion goes unrecorded.
+    otherwise 'order_withdrawn'. The audit table is written first and silver last, so no deletion
+    goes unrecorded and a purge that was interrupted finds the same lines again.
     """
     silver = lake.silver_orders
-    delivered = bronze_days.where(is_valid()).select(content_key().alias(KEY))
+    delivered = bronze_days.where(is_valid()).select(content_key().alias(KEY)).distinct()
     stored = silver.read(days_of(bronze_days, "order_date"))
     gone = materialize(stored.join(delivered, KEY, "left_anti"), "withdrawn")
     days = days_of(gone, "order_date")
-    survivors = silver.read(days).join(gone, KEY, "left_anti")
+    survivors = silver.stage(silver.read(days).join(gone, KEY, "left_anti"))
+    deleted = materialize(_with_reason(gone, survivors.read()), "purged")
+    append_unseen(purged_lines(lake), deleted, [KEY, "_ingested_silver"])
+    if lake.fact.folders(days):
+        lake.fact.replace_partitions(lake.fact.read(days).join(gone, KEY, "left_anti"), clear=days)
+    silver.publish(survivors, clear=days)
+    return deleted
+
 
+def _with_reason(gone: DataFrame, survivors: DataFrame) -> DataFrame:
     order = ["order_id", "order_date"]
     still_there = survivors.select(*order, F.lit("line_superseded").alias("reason")).distinct()
-    deleted = look_up(gone, still_there, order).fillna({"reason": "order_withdrawn"})
-    deleted = materialize(deleted, "purged")
-    append_unseen(purged_lines(lake), deleted, [KEY, "_ingested_silver"])
-    silver.replace_partitions(survivors, clear=days)
-    return deleted
+    return look_up(gone, still_there, order).fillna({"reason": "order_withdrawn"})

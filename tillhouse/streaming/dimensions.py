@@ -10,7 +10,7 @@ from tillhouse.operators.history import build_history, extend_history
 from tillhouse.operators.merge import merge_within_days
 from tillhouse.storage.lake import Lake
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.warehouse.master_data import Entity
+from tillhouse.warehouse.master_data import Entity, applied_through
 
 _LOADED_AT = "bronze_ingested_at"
 
@@ -19,7 +19,8 @@ class LiveDimension(StreamJob):
     """An entity's history and dimension from a stream of its bronze rows, in any order.
 
     The best row so far of each id and extract is stored. After a batch, the history is wound back
-    to the oldest extract that the batch touched and replayed from there.
+    to the oldest extract that the batch touched and replayed from there. The stream may continue
+    a history that batch jobs began, but can't correct their extracts, whose rows it doesn't have.
     """
 
     time_column = "_ingested_at"
@@ -36,22 +37,25 @@ class LiveDimension(StreamJob):
         first_load_of_day = dict(starts.collect())
         if not first_load_of_day and history.exists():
             return
+        since = min(first_load_of_day.values(), default=datetime.max)
+        if since <= applied_through(history):
+            raise ValueError(f"a batch job has taken {history.name} past the rows of {since}")
+
         rows = entity.clean(batch).withColumn("loaded_on", F.col(_LOADED_AT).cast("date"))
         keys, days = [entity.key, _LOADED_AT], list(first_load_of_day)
         merge_within_days(self.winners, rows, keys, entity.preference(), days)
-
+        seen = self._sightings(since)
         if history.exists():
-            since = min(first_load_of_day.values())
-            seen = self._sightings(since)
-            history.replace(extend_history(history.read(), seen, entity.key, entity.tracked, since))
+            versions = extend_history(history.read(), seen, entity.key, entity.tracked, since)
         else:
-            history.replace(build_history(self._sightings(), entity.key, entity.tracked))
+            versions = build_history(seen, entity.key, entity.tracked)
+        history.replace(versions, history.notes)
         entity.store_dimension(self.lake)
 
     def result(self) -> DataFrame:
         return self.entity.tables(self.lake).dimension.read()
 
-    def _sightings(self, since: datetime = datetime.min) -> DataFrame:
+    def _sightings(self, since: datetime) -> DataFrame:
         start = wall_time(since)
         return (
             self.winners.read()

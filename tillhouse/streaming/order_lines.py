@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import in_parallel
 from tillhouse.functions.dates import leading_day, load_time
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.joins import is_small, with_keys_of
 from tillhouse.operators.merge import append_unseen, days_of, merge_small_batch
 from tillhouse.sources import topic
 from tillhouse.sources.json_shapes import ITEM, ORDER_FIELDS, order_lines
@@ -90,9 +91,17 @@ class LiveFact(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        priced = stamped_fact(clean_lines(topic.message_lines(batch)), self.rates)
-        with cached(with_current_labels(priced, self.customers, self.products)) as lines:
-            merge_small_batch(self.fact, lines, KEY, precedence(), days_of(lines, "order_date"))
+        with cached(stamped_fact(clean_lines(topic.message_lines(batch)), self.rates)) as lines:
+            days = days_of(lines, "order_date")
+            customers = _part_for(lines, self.customers, "customer_id")
+            products = _part_for(lines, self.products, "product_id")
+            labelled = with_current_labels(lines, customers, products)
+            merge_small_batch(self.fact, labelled, KEY, precedence(), days)
 
     def result(self) -> DataFrame:
         return self.fact.read().drop("_ingested_gold")
+
+
+def _part_for(lines: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Cut a large dimension down to a batch's ids, so that it isn't shuffled for every batch."""
+    return dimension if is_small(dimension) else with_keys_of(dimension, lines, [key])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import in_parallel
 from tillhouse.functions.money import line_amount, sum_amounts
+from tillhouse.functions.text import surrogate_key
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.merge import days_of, merge_small_batch, stored_with_keys
 from tillhouse.reports.statuses import funnel_of, orders_per_status
@@ -13,7 +14,7 @@ from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import cached, materialize
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.warehouse.fact import fact_lines
-from tillhouse.warehouse.orders import KEY, clean_lines, precedence
+from tillhouse.warehouse.orders import KEY, clean_lines, content_key, is_contested, precedence
 
 _RANK = "precedence"
 
@@ -71,8 +72,7 @@ class StatusFunnel(StreamJob):
         self.funnel = lake.table("gold", "live_status_funnel")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        columns = (KEY, precedence().alias(_RANK), "order_id", "order_status", "order_date")
-        with cached(clean_lines(message_lines(batch)).select(*columns)) as lines:
+        with cached(_telling_lines(batch)) as lines:
             days = days_of(lines, "order_date")
             if self.counts.notes.get("batch_id") != batch_id:
                 self._count(lines, notes={"batch_id": batch_id})
@@ -102,5 +102,17 @@ class StatusFunnel(StreamJob):
             self.counts.replace(counts.where(orders > 0), notes)
 
 
+def _telling_lines(messages: DataFrame) -> DataFrame:
+    """One line per order, status and day. Only lines that another may displace keep their key."""
+    step = ("order_id", "order_status", "order_date")
+    shared_key = surrogate_key(*map(F.col, step))
+    return (
+        clean_lines(message_lines(messages), F.when(is_contested(), content_key()).alias("own_key"))
+        .groupBy("own_key", *step)
+        .agg(F.max(F.when(F.isnotnull("own_key"), precedence()).otherwise(0)).alias(_RANK))
+        .select(F.coalesce("own_key", shared_key).alias(KEY), _RANK, *step)
+    )
+
+
 def _counts_of(lines: DataFrame) -> DataFrame:
     return orders_per_status(first_per_key(lines, [KEY], [F.desc(_RANK)]))

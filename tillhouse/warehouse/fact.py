@@ -60,18 +60,23 @@ def merge_into_fact(lake: Lake, silver: DataFrame, rates: DataFrame, days: Seque
     delete_insert(lake.fact, stamped_fact(silver, rates), KEY, days, rebalance=len(days) > 1)
 
 
-def daily_rates(rate_documents: DataFrame) -> DataFrame:
-    """A rate per currency and day, carried over days on which no usable document gave one."""
-    quotes = (
+def daily_quotes(rate_documents: DataFrame) -> DataFrame:
+    """Each currency's last rate of every day it was ``quoted_on``, and when it was next quoted."""
+    next_quote = F.lead("quoted_on").over(Window.partitionBy("currency_code").orderBy("quoted_on"))
+    return (
         all_rates(rate_documents)
         .groupBy("currency_code", fetch_day().alias("quoted_on"))
         .agg(F.max_by("rate_to_azn", "fetched_at").alias("rate_to_azn"))
+        .withColumn("next_quote", next_quote)
     )
+
+
+def daily_rates(rate_documents: DataFrame) -> DataFrame:
+    """A rate per currency and day, carried over days on which no usable document gave one."""
     last_day = all_rates(rate_documents).agg(F.max(fetch_day())).scalar()
-    next_quote = F.lead("quoted_on").over(Window.partitionBy("currency_code").orderBy("quoted_on"))
     days = F.sequence("quoted_on", F.coalesce(F.date_sub("next_quote", 1), last_day))
     return (
-        quotes.withColumn("next_quote", next_quote)
+        daily_quotes(rate_documents)
         .withColumn("days", days)
         .withColumn("rate_date", F.explode("days"))
         .select(

@@ -129,7 +129,7 @@ class Entity(ABC):
         """Replace a history table with the history of all ``loads``."""
         times = load_times(loads) if close_missing else None
         history = build_history(self.sightings(loads), self.key, self.tracked, times)
-        target.replace(history, _applied_through(loads.agg(F.max("_ingested_at")).first()[0]))
+        target.replace(history, _note(loads.agg(F.max("_ingested_at")).first()[0]))
 
     def apply_loads(self, target: Table, loads: DataFrame, close_missing: bool = False) -> None:
         """Apply further loads to a stored history.
@@ -139,18 +139,18 @@ class Entity(ABC):
         since, until = loads.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
         if since is None:
             return
-        if _is_past(target, until):
+        if applied_through(target) > until:
             raise ValueError(f"{target.name} is past {until}: pass the later loads as well")
         times = load_times(loads) if close_missing else None
         history = extend_history(
             target.read(), self.sightings(loads), self.key, self.tracked, since, times
         )
-        target.replace(history, _applied_through(until))
+        target.replace(history, _note(until))
 
     def snapshot_silver(self, lake: Lake, at: datetime) -> None:
         """Take one history step from the stored silver table, unless there are later steps."""
         tables = self.tables(lake)
-        if _is_past(tables.history, at):
+        if applied_through(tables.history) > at:
             log.warning("%s is past %s and stays as it is", tables.history.name, at)
             return
         seen = tables.silver.read().withColumn("seen_at", wall_time(at))
@@ -158,7 +158,7 @@ class Entity(ABC):
             history = extend_history(tables.history.read(), seen, self.key, self.tracked, at)
         else:
             history = build_history(seen, self.key, self.tracked)
-        tables.history.replace(history, _applied_through(at))
+        tables.history.replace(history, _note(at))
 
     def store_dimension(self, lake: Lake) -> None:
         """Replace the dimension with the stored history's versions."""
@@ -257,10 +257,11 @@ def load_times(loads: DataFrame) -> DataFrame:
     return loads.select(F.col("_ingested_at").alias("seen_at"))
 
 
-def _applied_through(moment: datetime | None) -> dict:
-    return {"applied_through": moment.isoformat()} if moment else {}
+def applied_through(history: Table) -> datetime:
+    """The time of the newest load that a batch job has applied to a history."""
+    noted = history.notes.get("applied_through")
+    return datetime.fromisoformat(noted) if noted else datetime.min
 
 
-def _is_past(history: Table, moment: datetime) -> bool:
-    applied = history.notes.get("applied_through")
-    return applied is not None and datetime.fromisoformat(applied) > moment
+def _note(moment: datetime | None) -> dict:
+    return {"applied_through": moment.isoformat()} if moment else {}

@@ -98,8 +98,13 @@ def loaded_lines(bronze: DataFrame, *keep: Column) -> DataFrame:
     return clean_lines(bronze, F.col("_ingested_at").alias("loaded_at"), *keep)
 
 
-def silver_lines(bronze: DataFrame) -> DataFrame:
+def keyed_lines(bronze: DataFrame) -> DataFrame:
     """One cleaned line per key."""
+    return first_per_key(clean_lines(bronze), [KEY], [precedence().desc()])
+
+
+def silver_lines(bronze: DataFrame) -> DataFrame:
+    """The rows of ``keyed_lines``, in a plan that computes the key only if someone reads it."""
     lines = clean_lines(bronze, *fingerprint())
     # The content implies the day; naming it lets filters on the day move below the shuffle.
     winners = first_per_key(lines, [*FINGERPRINT, "order_date"], [precedence().desc()])
@@ -123,7 +128,7 @@ def rejected_lines(bronze: DataFrame) -> DataFrame:
 
 def replace_silver(lake: Lake, bronze: DataFrame) -> None:
     """Make the silver table hold exactly the lines of ``bronze``."""
-    lake.silver_orders.replace(silver_lines(bronze).withColumn("_ingested_silver", load_time()))
+    lake.silver_orders.replace(keyed_lines(bronze).withColumn("_ingested_silver", load_time()))
 
 
 def merge_into_silver(

@@ -160,8 +160,8 @@ def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = archive.order_loads
     last_day = loads.agg(F.max(leading_day("order_ts"))).first()[0] or LAST_DAY
     is_last = F.col("order_ts") >= last_day.isoformat()
-    lake.fact.replace(fact.stamped_fact(orders.silver_lines(loads.where(~is_last)), archive.rates))
-    fact.merge_into_fact(lake, orders.silver_lines(loads.where(is_last)), archive.rates, [last_day])
+    lake.fact.replace(fact.stamped_fact(orders.keyed_lines(loads.where(~is_last)), archive.rates))
+    fact.merge_into_fact(lake, orders.keyed_lines(loads.where(is_last)), archive.rates, [last_day])
     return lake.fact.read().select(*fact.COLUMNS)
 
 
