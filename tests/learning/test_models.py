@@ -108,10 +108,11 @@ def test_someone_who_owns_almost_everything_is_offered_the_rest(spark, tmp_path)
 
 @pytest.mark.parametrize(
     ("query", "lead"),
-    [(queries.missing_segment_prediction, 0.08), (queries.missing_category_prediction, 0.25)],
+    [(queries.missing_segment_prediction, 0.08), (queries.missing_category_prediction, 0.3)],
 )
 def test_proposed_labels_beat_the_commonest_one(spark, sample_dir, query, lead):
-    rows = query(spark, str(sample_dir)).collect()
+    # Only the larger sample holds out enough rows to tell.
+    rows = query(spark, str(sample_dir.with_name("sf0.1"))).collect()
     learned = Counter(label for _, label, split, _ in rows if split == "train")
     assert {row[3] for row in rows} <= learned.keys()
     labels, proposals = np.array([(row[1], row[3]) for row in rows if row.split_name == "test"]).T

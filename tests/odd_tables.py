@@ -12,7 +12,7 @@ from tests.helpers import customer_row, order_row, product_row, write_inputs
 
 def _ids(prefix: str, count: int) -> list[str | None]:
     overlong = [prefix * 50 + "a", prefix * 50 + "b"]
-    odd = [None, "", "  ", f" {prefix}1 ", f"{prefix}1\t", *overlong, "Ö😀", "ｚ"]
+    odd = [None, "", "  ", f" {prefix}1 ", f"{prefix}1\t", f"{prefix}-1", *overlong, "😀", "ｚ"]
     return [f"{prefix}{number}" for number in range(count)] * 3 + odd
 
 
@@ -26,8 +26,8 @@ ORDER = {
 ITEM = {
     "product_id": _ids("P", 6),
     "quantity": [1, 2, 5] * 6 + [0, -1, None, 2**31 - 1, 2**31],
-    "unit_price": [5.0, 19.9, 100.0] * 6
-    + [0.005, 1.005, 0.0004, 12345678.9, 9e15, 1e16, 0.0, -1.0, None],
+    "unit_price": [5.0, 19.9, 100.0] * 7
+    + [0.005, 1.005, 0.0004, 1e-7, 0.1 + 0.2, 12345678.9, 9e15, 1e16, 0.0, -1.0, None],
 }
 CUSTOMER = {
     "customer_id": _ids("C", 10),
@@ -35,14 +35,14 @@ CUSTOMER = {
     "country": ["Azerbaijan", " usa", "UNITED STATES", "de", "Georgia\t", "a/b=c%", "NA", "", None],
     "segment": ["premium", " Business ", "household", "", None],
     "signup_date": ["2024-01-31", "31.01.2024", " 2024-02-29 ", None] * 3
-    + ["2023-02-29", "31.04.2024", "2024-1-5", ""],
+    + ["10.10.1582", "9999-12-31", "2023-02-29", "31.04.2024", "2024-1-5", ""],
 }
 PRODUCT = {
     "product_id": _ids("P", 5),
     "product_name": ["Kettle", " kettle", "Rake, 3 m", "DUPLICATE ROW", " duplicate row", "", None],
     "category": ["Kitchen", "kitchen ", "Garden", "", None],
     "unit_price": ["5", "5.00", " 19.905 ", "+7.5"] * 3
-    + ["0.004", "-3", "1e3", ".5", "5.", "free", "", "9" * 17, None],
+    + ["0.004", "-3", "1e3", ".5", "5.", "free", "", "9" * 16, "9" * 17, None],
     "currency": ["AZN", "AZN", " usd", "XXX", None],
 }
 

@@ -1,6 +1,6 @@
 """What is doubtful in the fact, and how much of it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import REPORTING_CURRENCY, line_amount, sum_amounts
@@ -9,6 +9,9 @@ from tillhouse.warehouse.fact import with_rate
 from tillhouse.warehouse.orders import KEY
 from tillhouse.warehouse.quality import ACCEPTED_STATUSES
 
+# What all lines of one order should agree on.
+ORDER_HEADER = ("customer_id", "currency_code", "order_date")
+
 
 def repeated_pairs(lines: DataFrame) -> DataFrame:
     """The order and product pairs that have more than one row, mostly through status changes."""
@@ -25,6 +28,25 @@ def repeated_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_conflicts(lines: DataFrame) -> DataFrame:
+    """Each order and header column in which its lines disagree, with two of the values.
+
+    Such an order is counted under several customers, countries or months.
+    """
+    extremes = [
+        F.array(F.min(name), F.max(name)).cast("array<string>").alias(name) for name in ORDER_HEADER
+    ]
+    least, greatest = F.col("extremes")[0], F.col("extremes")[1]
+    return (
+        lines.groupBy("order_id")
+        .agg(*extremes)
+        .unpivot("order_id", None, "column_name", "extremes")
+        .where(least != greatest)
+        .withColumns({"least_value": least, "greatest_value": greatest})
+        .drop("extremes")
+    )
+
+
 def orphan_keys(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The customer and product ids that no dimension row has, with the revenue at stake."""
     ids = [F.col("customer_id").alias("customer"), F.col("product_id").alias("product")]
@@ -74,6 +96,30 @@ def unaccepted_values(lines: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def rate_alerts(
+    quotes: DataFrame, lines: DataFrame, max_percent: int = 25, compared: int = 7
+) -> DataFrame:
+    """Each daily quote as 'no_rate', 'jump' or 'ok', with the number of lines that it prices.
+
+    A jump is further than ``max_percent`` from the median of the ``compared`` quotes before it.
+    """
+    series = Window.partitionBy("currency_code").orderBy("quoted_on")
+    earlier = F.sort_array(F.collect_list("rate_to_azn").over(series.rowsBetween(-compared, -1)))
+    rate, usual = F.zeroifnull("rate_to_azn"), F.col("usual_rate")
+    alert = (
+        F.when(rate == 0, "no_rate")
+        .when(F.abs(rate - usual) * 100 > usual * max_percent, "jump")
+        .otherwise("ok")
+    )
+    quote = ["currency_code", "quoted_on"]
+    return (
+        quotes.withColumn("earlier", earlier)
+        .withColumn("usual_rate", F.get("earlier", F.floor(F.size("earlier") / 2).cast("int")))
+        .select(*quote, "rate_to_azn", usual, alert.alias("alert"))
+        .join(_lines_per_quote(quotes.select(quote), lines), quote)
+    )
+
+
 def volume_alerts(lines: DataFrame, days: int = 14) -> DataFrame:
     """Each day as 'missing', 'low', 'high' or 'ok' against the median of the ``days`` before it."""
     daily = lines.groupBy("order_date").agg(F.count_distinct("order_id").alias("orders"))
@@ -95,6 +141,18 @@ def volume_alerts(lines: DataFrame, days: int = 14) -> DataFrame:
     )
 
 
+def _lines_per_quote(quotes: DataFrame, lines: DataFrame) -> DataFrame:
+    """A quote prices its currency's lines from its own day until the next quote."""
+    sold = lines.groupBy("currency_code", "order_date").count()
+    timeline = Window.partitionBy("currency_code").orderBy(F.coalesce("quoted_on", "order_date"))
+    return (
+        quotes.unionByName(sold, allowMissingColumns=True)
+        .select("currency_code", F.max("quoted_on").over(timeline).alias("quoted_on"), "count")
+        .groupBy("currency_code", "quoted_on")
+        .agg(F.zeroifnull(F.sum("count")).alias("line_count"))
+    )
+
+
 def _date_range() -> list[Column]:
     day = F.col("order_date")
     return [F.min(day).alias("first_order_date"), F.max(day).alias("last_order_date")]

@@ -7,6 +7,7 @@ from tillhouse.periods import LOAD_DAYS
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.page_chains import PageChains
 from tillhouse.storage.lake import Lake
+from tillhouse.warehouse.fact import daily_quotes
 from tillhouse.warehouse.master_data import CUSTOMERS, PRODUCTS
 from tillhouse.warehouse.orders import rejected_lines
 from tillhouse.warehouse.star import Archive, open_star
@@ -81,6 +82,11 @@ def repeated_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.repeated_pairs(open_star(spark, data_dir).silver_orders)
 
 
+def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose lines disagree on customer, currency or day, and so count twice."""
+    return facts.header_conflicts(open_star(spark, data_dir).lines_with_repeats)
+
+
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids that order lines use but the dimensions lack."""
     star = open_star(spark, data_dir)
@@ -93,6 +99,12 @@ def unaccepted_fact_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.unaccepted_values(star.lines_with_repeats, star.rates)
 
 
+def exchange_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetched rate judged against recent ones, with how many order lines it prices."""
+    archive = Archive(spark, data_dir)
+    return facts.rate_alerts(daily_quotes(archive.rate_documents), archive.silver_orders)
+
+
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose order volume is missing or unusual, as candidates for a reload."""
     return facts.volume_alerts(open_star(spark, data_dir).lines_with_repeats)

@@ -27,6 +27,8 @@ PRIOR_CUSTOMERS = 10
 # Rankings are joined in blocks of this many places, so a heavy buyer's many blocks spread out.
 BLOCK_PLACES = 32
 
+PURCHASES_PER_TASK = 1_000_000
+
 SEED = 1
 
 
@@ -67,8 +69,8 @@ def _taste_groups(bought: DataFrame, buyers: DataFrame) -> DataFrame:
         bought.join(F.broadcast(leading), "product_id", "left")
         .groupBy("customer_id")
         .agg(F.count("*").alias("owned"), F.collect_list(telling).alias("telling"))
-        # K-means samples its start by position, so a fixed order makes the groups repeatable.
-        .repartitionByRange("customer_id")
+        # K-means samples its start by position, so a fixed layout makes the groups repeatable.
+        .repartition(bought.count() // PURCHASES_PER_TASK + 1, "customer_id")
         .sortWithinPartitions("customer_id"),
         "tastes",
     )

@@ -6,15 +6,16 @@ WITH daily AS (
         FROM (SELECT DISTINCT country_code FROM labelled_fact)
     ) AS grid
     LEFT JOIN labelled_fact AS line
-        ON line.order_date = grid.order_date AND line.country_code IS NOT DISTINCT FROM grid.country_code
+        ON line.order_date = grid.order_date
+        AND line.country_code IS NOT DISTINCT FROM grid.country_code
     GROUP BY ALL
 )
-SELECT today.country_code, today.order_date, today.revenue_azn,
-    sum(past.revenue_azn) FILTER (past.order_date > today.order_date - 7) AS trailing_week_azn,
-    sum(past.revenue_azn) FILTER (past.order_date >= date_trunc('month', today.order_date))
+SELECT *,
+    sum(revenue_azn) OVER (series RANGE INTERVAL 6 DAYS PRECEDING) AS trailing_week_azn,
+    sum(revenue_azn) OVER (PARTITION BY country_code, last_day(order_date) ORDER BY order_date)
         AS month_to_date_azn,
-    sum(past.revenue_azn) FILTER (past.order_date = today.order_date - 7) AS week_before_azn
-FROM daily AS today
-JOIN daily AS past
-    ON past.country_code IS NOT DISTINCT FROM today.country_code AND past.order_date <= today.order_date
-GROUP BY 1, 2, 3
+    sum(revenue_azn) OVER (
+        series RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING
+    ) AS week_before_azn
+FROM daily
+WINDOW series AS (PARTITION BY country_code ORDER BY order_date)
