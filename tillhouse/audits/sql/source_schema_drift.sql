@@ -6,7 +6,8 @@ WITH readable AS MATERIALIZED (
     UNION ALL
     SELECT file_name, 'order', json_keys(unnest(json_extract(body, '$.data[*]'))) FROM readable
     UNION ALL
-    SELECT file_name, 'item', json_keys(unnest(json_extract(body, '$.data[*].items[*]'))) FROM readable
+    SELECT file_name, 'item', json_keys(unnest(json_extract(body, '$.data[*].items[*]')))
+        FROM readable
 )
 SELECT file_name, field_level, field_name, count(*) AS present_count, object_count
 FROM (

@@ -9,6 +9,7 @@ FROM (
     SELECT 'currency_code', currency_code, order_id, order_date
     FROM fact_order_items
     WHERE currency_code <> 'AZN'
-        AND currency_code NOT IN (SELECT currency_code FROM ingest_currency_rates WHERE rate_to_azn > 0)
+        AND currency_code NOT IN (SELECT currency_code FROM ingest_currency_rates
+            WHERE rate_to_azn > 0)
 )
 GROUP BY ALL

@@ -13,4 +13,5 @@ WITH RECURSIVE standing AS MATERIALIZED (
     FROM walk JOIN standing ON standing.feed_id = walk.feed_id AND standing.page = walk.next_page
     WHERE hop < pages
 )
-SELECT * FROM standing LEFT JOIN (SELECT page_id, min(hop) AS hop FROM walk GROUP BY ALL) USING (page_id)
+SELECT * FROM standing LEFT JOIN (SELECT page_id, min(hop) AS hop FROM walk GROUP BY ALL)
+    USING (page_id)

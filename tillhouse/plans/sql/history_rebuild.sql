@@ -1,5 +1,6 @@
 -- uses: silver_customers silver_products dim_customer dim_product fact_order_items
-SELECT 'silver_customers' AS table_name, count(*) AS row_count, count(DISTINCT customer_id) AS id_count
+SELECT 'silver_customers' AS table_name, count(*) AS row_count,
+    count(DISTINCT customer_id) AS id_count
 FROM silver_customers
 UNION ALL SELECT 'silver_products', count(*), count(DISTINCT product_id) FROM silver_products
 UNION ALL SELECT 'silver_orders', count(*), count(DISTINCT order_id) FROM silver_orders

@@ -11,6 +11,7 @@ SELECT refresh_month, order_month,
     coalesce(sum(amount), 0) AS total_revenue_azn,
     count(DISTINCT order_id) AS total_orders,
     coalesce(sum(amount) FILTER (arrival = refresh_month), 0) AS added_revenue_azn
-FROM arrived JOIN (SELECT DISTINCT arrival AS refresh_month, order_month FROM arrived) USING (order_month)
+FROM arrived JOIN (SELECT DISTINCT arrival AS refresh_month, order_month FROM arrived)
+    USING (order_month)
 WHERE arrival <= refresh_month
 GROUP BY ALL

@@ -11,7 +11,8 @@ FROM (
         QUALIFY order_status IS DISTINCT FROM lag(order_status)
             OVER (PARTITION BY message_key ORDER BY produced_at, topic_partition, topic_offset)
     )
-    WINDOW produced AS (PARTITION BY message_key ORDER BY produced_at, topic_partition, topic_offset)
+    WINDOW produced AS (PARTITION BY message_key ORDER BY produced_at, topic_partition,
+        topic_offset)
 )
 WHERE from_status IS NOT NULL
 GROUP BY ALL

@@ -1,5 +1,6 @@
 -- uses: fact_amounts
-SELECT *, row_number() OVER ranking AS revenue_rank, sum(revenue_azn) OVER ranking AS cumulative_azn,
+SELECT *, row_number() OVER ranking AS revenue_rank,
+    sum(revenue_azn) OVER ranking AS cumulative_azn,
     CASE
         WHEN (cumulative_azn - revenue_azn) * 100 < sum(revenue_azn) OVER () * 80 THEN 'A'
         WHEN (cumulative_azn - revenue_azn) * 100 < sum(revenue_azn) OVER () * 95 THEN 'B'

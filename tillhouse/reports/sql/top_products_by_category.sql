@@ -1,6 +1,7 @@
 -- uses: labelled_fact
 SELECT order_month, category,
-    row_number() OVER (PARTITION BY order_month, category ORDER BY sum(amount) DESC, product_id)::INTEGER
+    row_number() OVER (PARTITION BY order_month, category ORDER BY sum(amount) DESC,
+        product_id)::INTEGER
         AS product_rank,
     product_id, product_name, sum(amount) AS revenue_azn, sum(quantity)::BIGINT AS units
 FROM labelled_fact

@@ -4,4 +4,5 @@ SELECT message_key, produced_at AS updated_at, trim(customer_id, ' ') AS custome
 FROM topic_messages
 WHERE message_key IS NOT NULL AND (readable OR message_value IS NULL)
 QUALIFY readable AND 1 = row_number()
-    OVER (PARTITION BY message_key ORDER BY produced_at DESC, topic_partition DESC, topic_offset DESC)
+    OVER (PARTITION BY message_key ORDER BY produced_at DESC, topic_partition DESC,
+        topic_offset DESC)

@@ -5,4 +5,5 @@ SELECT message_key,
 FROM topic_messages
 WHERE message_key IS NOT NULL
 GROUP BY message_key
-HAVING created_at + INTERVAL 60 MINUTE < least(settled_at, (SELECT max(produced_at) FROM order_messages))
+HAVING created_at + INTERVAL 60 MINUTE
+    < least(settled_at, (SELECT max(produced_at) FROM order_messages))

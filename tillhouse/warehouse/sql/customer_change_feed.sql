@@ -12,8 +12,10 @@ WITH carried AS (
 SELECT customer_id, seen_at AS changed_at,
     CASE WHEN was IS NULL THEN 'insert' WHEN stays IS NULL THEN 'delete' ELSE 'update' END
         AS change_type,
-    o.customer_name AS old_name, o.country_code AS old_country_code, o.customer_segment AS old_segment,
-    n.customer_name AS new_name, n.country_code AS new_country_code, n.customer_segment AS new_segment
+    o.customer_name AS old_name, o.country_code AS old_country_code,
+        o.customer_segment AS old_segment,
+    n.customer_name AS new_name, n.country_code AS new_country_code,
+        n.customer_segment AS new_segment
 FROM carried AS o
 FULL JOIN (SELECT *, true AS stays FROM customer_extracts) AS n USING (customer_id, seen_at)
 WHERE change_type <> 'update'

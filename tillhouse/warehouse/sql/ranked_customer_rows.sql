@@ -1,6 +1,7 @@
 -- Every customer row cleaned, with its rank among its id's readable rows overall and in its load.
 SELECT *,
-    row_number() OVER (PARTITION BY customer_id, unreadable, bronze_ingested_at ORDER BY overall_rank)
+    row_number() OVER (PARTITION BY customer_id, unreadable, bronze_ingested_at
+        ORDER BY overall_rank)
         AS load_rank
 FROM (
     SELECT *,

@@ -9,7 +9,8 @@ SELECT * RENAME (seen_at AS valid_from),
 FROM (
     SELECT product_id, product_name, category, unit_price, currency_code, seen_at
     FROM (
-        SELECT product_id, unnest((SELECT list(DISTINCT _ingested_at) FROM product_loads)) AS seen_at
+        SELECT product_id, unnest((SELECT list(DISTINCT _ingested_at) FROM product_loads))
+            AS seen_at
         FROM (SELECT DISTINCT product_id FROM product_extracts)
     )
     LEFT JOIN product_extracts USING (product_id, seen_at)

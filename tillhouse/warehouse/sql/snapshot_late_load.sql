@@ -12,7 +12,8 @@ WITH earlier AS (
                 OVER (PARTITION BY customer_id ORDER BY seen_at)
     )
 )
-SELECT *, 'added' AS repair FROM snapshot_customers ANTI JOIN earlier USING (customer_id, valid_from)
+SELECT *, 'added' AS repair FROM snapshot_customers ANTI JOIN earlier
+    USING (customer_id, valid_from)
 UNION ALL
 SELECT *, 'removed' FROM earlier ANTI JOIN snapshot_customers USING (customer_id, valid_from)
 UNION ALL
