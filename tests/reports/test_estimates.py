@@ -76,6 +76,13 @@ def test_hot_keys_among_far_more_values_than_the_sketch_holds(spark):
     assert found.key_value == "hot" and abs(found.approx_rows - 2000) <= 400
 
 
+def test_hot_keys_with_null_columns_and_idle_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    values = ("IF(id < 5, 'a', NULL) AS rare", "IF(id < 0, 'a', NULL) AS never")
+    rows = spark.range(100, numPartitions=4).selectExpr(*values)
+    assert_rows(estimates.hot_keys(rows, ["rare", "never"]), [("rare", "a", 5)])
+
+
 def test_storing_a_day_again_replaces_only_its_summary(spark, lake):
     first, second = date(2026, 1, 1), date(2026, 1, 2)
     summaries = lake.table("gold", "daily_reach", "order_month")

@@ -57,6 +57,13 @@ def test_each_part_is_read_by_its_own_header(read):
     assert_rows(extract.rows, [("1", "2"), ("10", "20")])
 
 
+def test_a_file_without_line_breaks_in_fields_is_read_in_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    records = [(str(number), "x") for number in range(500)] + [("a", "b")] * 500
+    (tmp_path / "large.csv").write_text("\n".join(map(",".join, [("a", "b"), *records])))
+    assert_rows(read_csv_files(spark, str(tmp_path), line_breaks=False).rows, records)
+
+
 def test_the_newest_delivery_up_to_the_day_counts(spark):
     pieces = [(day, date(2026, 1, day), "a.csv", "") for day in (1, 2, 4)]
     files = frame(spark, "csv_files", [*pieces, (9, date(2026, 1, 3), "b.csv", "")])
