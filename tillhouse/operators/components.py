@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Workspace
 
 
 def edges_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -30,9 +30,11 @@ def connected_groups(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
 
     ``nodes`` has one row per node; ``edges`` has columns ``high`` and ``low`` with high > low.
     """
-    edges = materialize(edges.distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+    with Workspace(nodes.sparkSession) as work:
+        edges = work.store(edges.distinct(), "edges")
+        while not _only_stars(edges):
+            edges = work.replace(edges, _small_star(_large_star(edges)), "edges")
+        work.keep(edges)
     sizes = edges.groupBy("low").agg(F.count("*") + 1).toDF("group_id", "group_size")
     labelled = (
         nodes.join(edges.withColumnRenamed("high", node), node, "left")

@@ -29,6 +29,10 @@ class Folder:
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, under which executors find the same folder."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this relative path exists."""
         return self._fs.exists(self._child(name))
@@ -65,6 +69,17 @@ class Folder:
         return self._path_class(self._root, name)
 
 
+class OwnFolder(Folder):
+    """A new folder with a random name. Nothing else can be in it, so it may be removed again."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
+
 class Journal:
     """A small durable state, kept as numbered JSON files of which the newest counts."""
 

@@ -1,26 +1,22 @@
-"""Intermediate results that are used more than once. Both kinds survive the loss of executors."""
+"""Intermediate results that are used more than once. All kinds survive the loss of executors."""
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_local
-from tillhouse.storage.files import NO_SUCCESS_MARKER
+from tillhouse.storage.files import NO_SUCCESS_MARKER, OwnFolder
+
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{label}-{uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -29,9 +25,53 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage like a checkpoint, and also lets later steps prune columns and choose
     their joins by the result's real size.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+class Workspace:
+    """Scratch tables of one ``with`` block, which are removed when it ends.
+
+    The shuffle files behind a table are freed as soon as it is written, so a job of many steps
+    needs only the disk space of its largest one.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.free(*self._folders)
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like ``materialize``, for rows that nothing reads after the block."""
+        folder = OwnFolder(self._spark, _scratch_root(self._spark), label)
+        before = self._spark.conf.get(FREE_SHUFFLE_FILES)
+        self._spark.conf.set(FREE_SHUFFLE_FILES, "true")
+        try:
+            table = _written(rows, folder.path)
+        finally:
+            self._spark.conf.set(FREE_SHUFFLE_FILES, before)
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+        """Store the next pass of a loop and remove the table of the pass before."""
+        successor = self.store(rows, label)
+        self.free(table)
+        return successor
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, as a result must."""
+        del self._folders[table]
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove stored tables before the block ends."""
+        for table in tables:
+            self._folders.pop(table).remove()
 
 
 @contextmanager
@@ -44,3 +84,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/tillhouse-{context.applicationId}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
