@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructType
@@ -87,19 +87,29 @@ def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 16 * 2**20)
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Set ``text`` to what ``ids`` stand for, special tokens included. Other columns are kept.
 
-    Null and unknown ids stand for nothing, and bytes that are no UTF-8 become U+FFFD. The ids are
-    joined to the broadcast vocabulary, which keeps their order, so nothing is shuffled.
+    A null list, and null and unknown ids, stand for nothing. Bytes that are no UTF-8 become U+FFFD.
+    The id-to-piece table is as small as the vocabulary, so it is broadcast, and each task joins its
+    ids to it a block at a time. A Spark row for every token would cost more than the encoding.
     """
-    pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer_file))
-    rows = encoded.drop("text").select(F.struct("*").alias("row"))
-    tokens = rows.select("row", F.posexplode_outer("row.ids").alias("position", "id"))
-    opening_row = F.when(F.zeroifnull("position") == 0, F.array("row"))
-    spelled = tokens.join(pieces, "id", "left").select(opening_row.alias("opens"), "piece")
+    table = encoded.sparkSession.sparkContext.broadcast(_piece_table(_load(tokenizer_file)))
+
+    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.in_blocks(batches):
+            ids = block["row"].field("ids")
+            pieces = table.value["piece"].take(pc.index_in(ids.flatten(), table.value["id"]))
+            lengths, data = arrays.bytes_of(pieces)
+            ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+            parts = np.split(data, arrays.offsets_of(lengths)[ends[:-1]])
+            texts = [bytes(part).decode(errors="replace") for part in parts]
+            yield pa.record_batch({"row": block["row"], "text": texts})
+
+    size = (F.array_size("ids") * 4).alias("bytes")
+    rows = encoded.drop("text").select(F.struct("*").alias("row"), size)
     schema = StructType([rows.schema["row"]]).add("text", StringType())
-    return spelled.mapInArrow(_concatenate, schema).select("row.*", "text")
+    return rows.mapInArrow(join_pieces, schema).select("row.*", "text")
 
 
-def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
+def _piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
     """Each ``id`` of the vocabulary with the bytes of its ``piece``."""
     # The vocabulary writes a visible Latin-1 byte as itself and the others as U+0100 and up.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -110,9 +120,8 @@ def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
     def piece(token: str) -> bytes:
         return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
 
-    ids = _load(tokenizer_file).get_vocab(with_added_tokens=True)
-    table = pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": list(map(piece, ids))})
-    return spark.createDataFrame(table)
+    ids = tokenizer.get_vocab(with_added_tokens=True)
+    return pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": [*map(piece, ids)]})
 
 
 def _load(tokenizer_file: str) -> Tokenizer:
@@ -195,29 +204,6 @@ def _assemble(messages: pa.Table) -> pa.Table:
     return pa.table({"doc_id": messages["doc_ids"][0].values, "ids": by_document})
 
 
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each row's opening token up to that of the next row."""
-    open_row, open_pieces = None, []
-
-    def finished(rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch({"row": rows, "text": decoded})
-
-    for batch in batches:
-        lengths, data = arrays.bytes_of(batch["piece"].cast(pa.binary()))
-        openings = pc.indices_nonzero(batch["opens"].is_valid()).to_numpy()
-        rest, *texts = map(bytes, np.split(data, arrays.offsets_of(lengths)[openings]))
-        open_pieces.append(rest)
-        if texts:
-            rows = batch["opens"].flatten()
-            if open_row is not None:
-                rows, texts = pa.concat_arrays([open_row, rows]), [b"".join(open_pieces), *texts]
-            yield finished(rows[:-1], texts[:-1])
-            open_row, open_pieces = rows[-1:], texts[-1:]
-    if open_row is not None:
-        yield finished(open_row, [b"".join(open_pieces)])
-
-
 def _packed(*numbers: np.ndarray) -> list[bytes]:
     """Compress arrays of 32-bit numbers, each with its low bytes first and its high ones last."""
     packed = []
