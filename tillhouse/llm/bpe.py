@@ -37,10 +37,11 @@ from tillhouse.llm import arrays
 # so a word encodes the same alone as in its text.
 WORD = r"(?U)\s*+\S+|\s+"
 WORDS_PER_CALL = 4096
+# Messages go between buckets, numbered from 0 up, and blocks, numbered from -1 down.
 MESSAGE = pa.schema(
     {
-        "block": pa.int64(),
-        "bucket": pa.int64(),
+        "sender": pa.int64(),
+        "to": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "arrays": pa.list_(pa.binary()),
     }
@@ -75,13 +76,11 @@ def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 16 * 2**20)
     def answer(questions: pa.Table) -> pa.Table:
         return _answer(questions, tokenizer)
 
-    return (
-        words.mapInArrow(partial(_ask, buckets=buckets, block_bytes=block_bytes), message)
-        .groupBy("bucket")
-        .applyInArrow(answer, message)
-        .groupBy("block")
-        .applyInArrow(_assemble, "doc_id long, ids array<int>")
-    )
+    # Both uses of the messages read the same shuffle, so the layouts are moved only once.
+    sent = words.mapInArrow(partial(_ask, buckets=buckets, block_bytes=block_bytes), message)
+    answers = sent.groupBy("to").applyInArrow(answer, message)
+    blocks = sent.groupBy("to").cogroup(answers.groupBy("to"))
+    return blocks.applyInArrow(_assemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -144,11 +143,8 @@ def _load(tokenizer_file: str) -> Tokenizer:
 def _ask(
     batches: Iterable[pa.RecordBatch], buckets: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each block, its layout and the distinct words that it asks of each bucket.
-
-    A layout's bucket is a negative number of its own, so it passes the word table untouched.
-    """
-    numbers = count(TaskContext.get().partitionId() << 32)
+    """Each block sends its layout to itself, and each of its distinct words to a bucket."""
+    numbers = count(-1 - (TaskContext.get().partitionId() << 32), -1)
     for number, block in zip(numbers, arrays.in_blocks(batches, block_bytes)):
         words = block["words"].flatten().cast(pa.string()).dictionary_encode()
         places = words.indices.to_numpy()
@@ -161,7 +157,7 @@ def _ask(
             np.argsort(by_frequency).astype(np.uint32)[places],
             homes,
         )
-        messages = [(number, -1 - number, block["doc_id"].to_pylist(), layout)]
+        messages = [(number, number, block["doc_id"].to_pylist(), layout)]
         asked = arrays.parcels(homes, places=np.arange(len(distinct)))
         for bucket, own in zip(asked["bucket"].to_pylist(), asked["places"]):
             question = _packed(*arrays.bytes_of(distinct.take(own.values)))
@@ -171,8 +167,8 @@ def _ask(
 
 def _answer(questions: pa.Table, tokenizer: Broadcast) -> pa.Table:
     """Encode each distinct word of a bucket once, and replace the words asked by their ids."""
-    if questions["bucket"][0].as_py() < 0:
-        return questions
+    if questions["to"][0].as_py() < 0:
+        return MESSAGE.empty_table()
     # Spark runs a task on each core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     asked = [arrays.as_strings(*_unpacked(packed)) for packed in questions["arrays"]]
@@ -189,19 +185,21 @@ def _answer(questions: pa.Table, tokenizer: Broadcast) -> pa.Table:
         ids = word_table.take(words.indices[start : start + len(question)])
         answers.append(_packed(ids.value_lengths().to_numpy(), ids.flatten().to_numpy()))
         start += len(question)
-    return pa.table([*questions.columns[:-1], answers], schema=MESSAGE)
+    return pa.table([*questions.select(["to", "sender", "doc_ids"]), answers], schema=MESSAGE)
 
 
-def _assemble(messages: pa.Table) -> pa.Table:
+def _assemble(layout: pa.Table, replies: pa.Table) -> pa.Table:
     """Put the ids of a block's distinct words at the positions where the words stand."""
-    messages = messages.sort_by("bucket")
-    (word_counts, places, homes), *answers = map(_unpacked, messages["arrays"])
+    if layout["to"][0].as_py() >= 0:
+        return pa.table({})
+    word_counts, places, homes = _unpacked(layout["arrays"][0])
+    answers = map(_unpacked, replies.sort_by("sender")["arrays"])
     lengths, ids = map(np.concatenate, zip((homes[:0], homes[:0]), *answers))
     answered = arrays.as_lists(lengths, ids.view(np.int32))
     by_position = answered.take(np.argsort(np.argsort(homes, kind="stable"))).take(places)
     offsets = by_position.offsets.take(arrays.offsets_of(word_counts))
     by_document = pa.ListArray.from_arrays(offsets, by_position.values)
-    return pa.table({"doc_id": messages["doc_ids"][0].values, "ids": by_document})
+    return pa.table({"doc_id": layout["doc_ids"][0].values, "ids": by_document})
 
 
 def _packed(*numbers: np.ndarray) -> list[bytes]:
