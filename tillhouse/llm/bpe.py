@@ -25,10 +25,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
 from tillhouse.llm import arrays
@@ -87,29 +86,19 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Set ``text`` to what ``ids`` stand for, special tokens included. Other columns are kept.
 
     A null list, and null and unknown ids, stand for nothing. Bytes that are no UTF-8 become U+FFFD.
-    The id-to-piece table is as small as the vocabulary, so it is broadcast, and each task joins its
-    ids to it a block at a time. A Spark row for every token would cost more than the encoding.
+    The piece table is as small as the vocabulary, so it goes to every task as an array and is
+    joined to the ids by index, inside their row. Nothing is exploded or shuffled.
     """
-    table = encoded.sparkSession.sparkContext.broadcast(_piece_table(_load(tokenizer_file)))
-
-    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.in_blocks(batches):
-            ids = block["row"].field("ids")
-            pieces = table.value["piece"].take(pc.index_in(ids.flatten(), table.value["id"]))
-            lengths, data = arrays.bytes_of(pieces)
-            ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
-            parts = np.split(data, arrays.offsets_of(lengths)[ends[:-1]])
-            texts = [bytes(part).decode(errors="replace") for part in parts]
-            yield pa.record_batch({"row": block["row"], "text": texts})
-
-    size = (F.array_size("ids") * 4).alias("bytes")
-    rows = encoded.drop("text").select(F.struct("*").alias("row"), size)
-    schema = StructType([rows.schema["row"]]).add("text", StringType())
-    return rows.mapInArrow(join_pieces, schema).select("row.*", "text")
-
-
-def _piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
-    """Each ``id`` of the vocabulary with the bytes of its ``piece``."""
+    pieces = piece_table(encoded.sparkSession, tokenizer_file)
+    by_id = F.sort_array(F.collect_list(F.struct("id", "piece")))["piece"].cast("array<string>")
+    rows = encoded.select(F.struct("*").alias("row"), pieces.agg(by_id).scalar().alias("pieces"))
+    spelled = F.transform(F.coalesce("row.ids", F.array()), lambda token: F.get("pieces", token))
+    text = F.make_valid_utf8(F.array_join(spelled, ""))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
+    """Each ``id`` from 0 to the vocabulary's last, with the bytes of its ``piece``."""
     # The vocabulary writes a visible Latin-1 byte as itself and the others as U+0100 and up.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(256)).difference(visible))
@@ -119,8 +108,10 @@ def _piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
     def piece(token: str) -> bytes:
         return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
 
-    ids = tokenizer.get_vocab(with_added_tokens=True)
-    return pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": [*map(piece, ids)]})
+    tokenizer = _load(tokenizer_file)
+    ids = range(max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1)
+    pieces = [piece(tokenizer.id_to_token(token) or "") for token in ids]
+    return spark.createDataFrame(pa.table({"id": ids, "piece": pieces}))
 
 
 def _load(tokenizer_file: str) -> Tokenizer:
