@@ -76,11 +76,11 @@ def test_prefixes_are_lengthened_only_where_that_is_cheap(spark):
     crowd = list(range(100, 197))
     sets = [(0, [-1, -2, -3, *crowd]), (1, [-1, -2, -3, *crowd]), (2, list(range(100)))]
     sets += [(3, list(range(100))), *[(i, crowd) for i in range(4, 200)]]
-    postings = prefixes.adaptive_prefixes(
+    chosen = prefixes.adaptive_prefixes(
         frame(spark, "doc_id long, shingles array<long>", sets), Fraction("0.98")
     )
-    chosen = postings.where("one.id IN (0, 2)").groupBy("one.id", "one.matches").count()
-    assert_rows(chosen, [(0, 1, 3), (2, 7, 9)])
+    lengths = chosen.where("id IN (0, 2)").select("id", "prefix.matches", F.size("prefix.tokens"))
+    assert_rows(lengths, [(0, 1, 3), (2, 8, 10)])
 
 
 def test_odd_rows(spark):

@@ -17,7 +17,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.prefixes import adaptive_prefixes, all_candidates, hub_candidates, suffices
+from tillhouse.llm.prefixes import (
+    adaptive_prefixes,
+    hub_pairs,
+    list_pairs,
+    overlap_needed,
+    postings_of,
+    prefixes_match,
+)
 from tillhouse.llm.shingles import private_counts, set_digests, shingle_sets
 from tillhouse.llm.tables import identified, one_row_per_id
 from tillhouse.operators.components import connected_groups
@@ -58,11 +65,9 @@ def jaccard_join(
         hopeful = work.store(_hopeful_ids(docs, members, shingle_words, exact), "hopeful-sets")
         texts = docs.join(broadcast_if_small(hopeful), "doc_id", "left_semi")
         sets = work.store(shingle_sets(texts, shingle_words), "sets")
-        postings = work.store(adaptive_prefixes(sets, exact), "prefixes")
-
-        to_hubs = _links_to_hubs(postings, sets, exact, work) if spanning else []
-        pairs = work.store(all_candidates(_labelled(postings, to_hubs), exact, work), "candidates")
-        links = reduce(DataFrame.union, to_hubs, _verified(pairs, sets, exact)).select(
+        search = _Search(sets, exact, work)
+        to_hubs = search.links_to_hubs() if spanning else []
+        links = reduce(DataFrame.union, to_hubs, search.other_links(to_hubs)).select(
             F.greatest("id", "other_id").alias("high"),
             F.least("id", "other_id").alias("low"),
             "jaccard",
@@ -111,55 +116,63 @@ def _hopeful_ids(
     shared = F.col("n_shingles") - F.zeroifnull("n_private")
     return (
         sets.join(private_counts(docs, shingle_words, total), "doc_id", "left")
-        .where(suffices(shared, shared + F.col("n_shingles"), threshold))
+        .where(shared >= overlap_needed(F.col("n_shingles"), shared, threshold))
         .select("doc_id")
     )
 
 
-def _links_to_hubs(
-    postings: DataFrame, sets: DataFrame, threshold: Fraction, work: Workspace
-) -> list[DataFrame]:
-    """Try the sets of each crowded list against its most central one, its hub.
-
-    Sets that stay unlinked elect new hubs, for as long as that halves the pairs left in the lists.
-    """
-    found, loose, pairs_before = [], postings, float("inf")
-    central = F.max_by("one", F.struct("one.crowding", "one.id")).alias("other")
-    while True:
-        lists = loose.groupBy("token").agg(F.count("*").alias("sets"), central)
-        hubs = work.store(lists.where(F.col("sets") > CROWDED_LIST), "hubs")
-        pairs_left = hubs.agg(F.sum(F.pow("sets", 2))).first()[0]
-        if not pairs_left or pairs_left > pairs_before / 2:
-            return found
-        pairs_before = pairs_left
-        pairs = work.store(hub_candidates(loose, broadcast_if_small(hubs), threshold), "hub-pairs")
-        links = work.store(_verified(pairs, sets, threshold), "hub-links")
-        found.append(links)
-        settled = broadcast_if_small(links.select("id").union(hubs.select("other.id")))
-        loose = loose.join(settled, F.col("one.id") == F.col("id"), "left_anti")
-
-
-def _labelled(postings: DataFrame, to_hubs: list[DataFrame]) -> DataFrame:
-    """Add ``label``: the set's hub, or else its own id. Sets with one label are connected."""
-    if not to_hubs:
-        return postings.withColumn("label", F.col("one.id"))
-    hub_of = broadcast_if_small(reduce(DataFrame.union, to_hubs).select("id", "other_id"))
-    return postings.join(hub_of, F.col("one.id") == F.col("id"), "left").select(
-        "token", "one", F.coalesce("other_id", "one.id").alias("label")
-    )
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The stored pairs ``id``, ``other_id`` that are similar, with their ``jaccard``."""
-
-    def sets_of(side: str, name: str) -> DataFrame:
-        wanted = broadcast_if_small(pairs.select(side))
-        return sets.toDF(side, name).join(wanted, side, "left_semi")
+class _Search:
+    """Finds links ``id``, ``other_id``, ``jaccard`` among stored sets."""
+
+    def __init__(self, sets: DataFrame, threshold: Fraction, work: Workspace):
+        self.sets, self.threshold, self.work = sets, threshold, work
+        self.prefixes = work.store(adaptive_prefixes(sets, threshold), "prefixes")
+
+    def links_to_hubs(self) -> list[DataFrame]:
+        """Try the sets of each crowded list against its most central one, its hub.
+
+        Sets that stay unlinked elect new hubs, for as long as that halves the pairs in the lists.
+        """
+        found, loose, pairs_before = [], postings_of(self.prefixes), float("inf")
+        central = F.max(F.struct("crowding", "id", "size", "remaining")).alias("other")
+        while True:
+            lists = loose.groupBy("token").agg(F.count("*").alias("sets"), central)
+            hubs = self.work.store(lists.where(F.col("sets") > CROWDED_LIST), "hubs")
+            pairs_left = hubs.agg(F.sum(F.pow("sets", 2))).first()[0]
+            if not pairs_left or pairs_left > pairs_before / 2:
+                return found
+            pairs_before = pairs_left
+            links = self._similar(hub_pairs(loose, broadcast_if_small(hubs), self.threshold))
+            found.append(self.work.store(links, "hub-links"))
+            settled = found[-1].select("id").union(hubs.select("other.id"))
+            loose = loose.join(broadcast_if_small(settled), "id", "left_anti")
+
+    def other_links(self, to_hubs: list[DataFrame]) -> DataFrame:
+        """All links, except among the sets that ``to_hubs`` connects to one hub."""
+        postings = postings_of(self.prefixes).withColumn("label", F.col("id"))
+        if to_hubs:
+            hub_of = broadcast_if_small(reduce(DataFrame.union, to_hubs))
+            postings = postings.join(hub_of, "id", "left")
+            postings = postings.withColumn("label", F.coalesce("other_id", "id"))
+        return self._similar(list_pairs(postings, self.threshold, self.work))
+
+    def _similar(self, pairs: DataFrame) -> DataFrame:
+        """Verify the pairs whose prefixes match."""
+        one, other = F.col("one"), F.col("other")
+        candidates = self._with_both(pairs, self.prefixes)
+        candidates = candidates.where(prefixes_match(one, other, self.threshold))
+        overlap = F.size(F.array_intersect(one, other))
+        jaccard = overlap / (F.size(one) + F.size(other) - overlap)
+        return (
+            self._with_both(candidates, self.sets)
+            .where(overlap >= overlap_needed(F.size(one), F.size(other), self.threshold))
+            .select("id", "other_id", jaccard.alias("jaccard"))
+        )
 
-    both = look_up(pairs, sets_of("id", "own"), ["id"], "inner")
-    both = look_up(both, sets_of("other_id", "others"), ["other_id"], "inner")
-    overlap = F.size(F.array_intersect("own", "others")).cast("long")
-    sizes = F.size("own").cast("long") + F.size("others")
-    return both.where(suffices(overlap, sizes, threshold)).select(
-        "id", "other_id", (overlap / (sizes - overlap)).alias("jaccard")
-    )
+    def _with_both(self, pairs: DataFrame, values: DataFrame) -> DataFrame:
+        """Add ``one`` and ``other`` from a table of ids and values."""
+        both = pairs = self.work.store(pairs.select("id", "other_id"), "pairs")
+        for key, name in (("id", "one"), ("other_id", "other")):
+            wanted = values.toDF(key, name).join(broadcast_if_small(pairs), key, "left_semi")
+            both = look_up(both, wanted, [key], "inner")
+        return both

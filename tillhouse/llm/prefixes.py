@@ -2,16 +2,11 @@
 
 Wang, Li and Feng, "Can We Beat the Prefix Filtering?" (SIGMOD 2012). With all sets in one order,
 two similar sets share a token of their shortest prefixes, and one more for each token by which
-both prefixes are lengthened. Longer prefixes cost more list entries and leave fewer candidates,
+both prefixes are lengthened. Longer prefixes cost more to compare and leave fewer pairs to verify,
 so each set picks the length that it estimates to be cheapest.
 
-A posting is a ``token`` of a prefix and a struct ``one`` that describes its set:
-
-- ``id`` and ``size``;
-- ``shared``: its tokens that some other set has too;
-- ``remaining``: its tokens from this one on;
-- ``matches``: the common prefix tokens that its prefix is long enough to demand;
-- ``crowding``: the mean length of its lists, which is greatest for the centre of a group.
+A pair's first common token is in both shortest prefixes, so only these go into the inverted lists.
+The further matches are counted for the pairs that meet there.
 """
 
 from fractions import Fraction
@@ -24,15 +19,19 @@ from tillhouse.operators.joins import look_up
 from tillhouse.storage.scratch import Workspace
 
 MAX_MATCHES = 8
-# Verifying a pair costs about as much as one list entry for every so many tokens of a set.
-TOKENS_VERIFIED_PER_ENTRY = 4
 POSTINGS_PER_TILE = 512
 
 
 def adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The postings of ``doc_id``, ``shingles``, in the order from rare to frequent tokens.
+    """The ``id`` and ``prefix`` of each ``doc_id``, ``shingles`` that can have a link.
+
+    Tokens are ordered from rare to frequent. Those of a single set come first, so they fill its
+    prefix but needn't be listed. A ``prefix`` has:
 
-    Tokens of a single set come first in that order. They fill its prefix but get no posting.
+    - ``size`` and ``shared``: all tokens of the set, and those that another set has too;
+    - ``tokens``: the shared tokens of the prefix, in order;
+    - ``matches``: the common tokens that it is long enough to demand;
+    - ``crowding``: the mean length of its lists, which is greatest for the centre of a group.
     """
     tokens = sets.select(
         F.col("doc_id").alias("id"),
@@ -45,43 +44,56 @@ def adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     least_overlap = ceil_div(F.col("size") * threshold.numerator, threshold.denominator)
     # A prefix that ends with a token of level n can demand n matches.
     level = least_overlap - F.col("remaining") + 1
-    longest_prefixes = (
+    longest = (
         look_up(tokens, others, ["token"], "inner")
         .withColumn("remaining", F.row_number().over(from_the_end).cast("long"))
         .where(level <= MAX_MATCHES)
         .withColumn("entries", F.sum("others").over(in_set.orderBy(F.desc("remaining"))))
         .withColumn("shared", F.max("remaining").over(in_set))
-        .withColumn("least_entries", F.max(F.when(level == 1, F.col("entries"))).over(in_set))
+        .withColumn("met", F.max(F.when(level == 1, F.col("entries"))).over(in_set))
         .where(F.col("shared") >= least_overlap)
     )
-    # A candidate needs one entry in the shortest prefix and ``level`` entries in all.
-    candidates = F.least("least_entries", F.col("entries") / level)
-    cost = F.col("entries") + candidates * F.col("size") / TOKENS_VERIFIED_PER_ENTRY
-    crowding = (F.col("least_entries") / (F.col("size") - least_overlap + 1)).alias("crowding")
-    one = F.struct("id", "size", "shared", "remaining", "matches", crowding)
+    # Each set that is met costs a pass over the prefix, and each that matches a pass over the set.
+    # To match, it must account for ``level`` of the other occurrences of the prefix's tokens.
+    matching = F.least("met", F.col("entries") / level)
+    cost = F.col("met") * level + matching * F.col("size")
+    in_order = F.sort_array(F.collect_list(F.struct(level, "token")))["token"].alias("tokens")
+    crowding = (F.col("met") / (F.col("size") - least_overlap + 1)).alias("crowding")
     return (
-        longest_prefixes.withColumn("cost", F.when(level >= 1, F.struct(cost, level)))
+        longest.withColumn("cost", F.when(level >= 1, F.struct(cost, level)))
         .withColumn("matches", F.min_by(level, "cost").over(in_set))
         .where(level <= F.col("matches"))
-        .select("token", one.alias("one"))
+        .groupBy("id", "size", "shared", "matches", "met")
+        .agg(in_order)
+        .select("id", F.struct("size", "shared", "tokens", "matches", crowding).alias("prefix"))
     )
 
 
-def hub_candidates(postings: DataFrame, hubs: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each set, the likeliest of the hubs (``token``, ``other``) of its lists."""
-    meetings = look_up(postings, hubs, ["token"], "inner", F.col("one.id") != F.col("other.id"))
-    likeliest = F.max_by("other_id", F.struct("common", "other_id"))
-    return _enough_matches(meetings, threshold).groupBy("id").agg(likeliest.alias("other_id"))
+def postings_of(prefixes: DataFrame) -> DataFrame:
+    """Each ``token`` of the shortest prefixes, and how many tokens are ``remaining`` from it on."""
+    shortest = F.slice("tokens", 1, (F.size("tokens") - F.col("matches") + 1).cast("int"))
+    listed = prefixes.select("id", "prefix.*").select("*", F.posexplode(shortest))
+    remaining = (F.col("shared") - F.col("pos")).alias("remaining")
+    return listed.select(F.col("col").alias("token"), "id", "size", remaining, "crowding")
+
 
+def hub_pairs(postings: DataFrame, hubs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``id``, with that of the hub (``token``, ``other``) which it meets most often."""
+    useful = (F.col("id") != F.col("other.id")) & _could_be_first_match(threshold)
+    meetings = look_up(postings, hubs, ["token"], "inner", useful)
+    counts = meetings.groupBy("id", F.col("other.id").alias("other_id")).count()
+    commonest = F.max_by("other_id", F.struct("count", "other_id"))
+    return counts.groupBy("id").agg(commonest.alias("other_id"))
 
-def all_candidates(postings: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """Every pair ``id``, ``other_id`` that may be similar and differs in the column ``label``.
+
+def list_pairs(postings: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
+    """Every pair ``id``, ``other_id`` that meets in a list and differs in the column ``label``.
 
     The sets with a list's commonest label are looked up but don't look themselves, so they never
     meet. Long lists are cut into tiles, which different tasks take.
     """
     by_label = postings.groupBy("token", "label").agg(
-        F.count("*").alias("sets"), F.min("one.size").alias("least_size")
+        F.count("*").alias("sets"), F.min("size").alias("least_size")
     )
     lists = by_label.groupBy("token").agg(
         F.count("*").alias("labels"),
@@ -89,46 +101,41 @@ def all_candidates(postings: DataFrame, threshold: Fraction, work: Workspace) ->
         F.min("least_size").alias("least_size"),
         ceil_div(F.sum("sets"), POSTINGS_PER_TILE).alias("tiles"),
     )
-    reach = F.least("one.shared", F.col("one.remaining") + F.col("one.matches") - 1)
-    hopeful = suffices(reach, F.col("one.size") + F.col("least_size"), threshold)
+    hopeful = F.col("remaining") >= overlap_needed(F.col("size"), F.col("least_size"), threshold)
     looks = (F.col("label") != F.col("commonest")).alias("looks")
     listed = look_up(postings, lists.where("labels > 1"), ["token"], "inner", hopeful)
-    listed = work.store(listed.select("token", "one", "label", "tiles", looks), "lists")
+    posting = ["id", "size", "remaining", "label"]
+    listed = work.store(listed.select("token", "tiles", *posting, looks), "lists")
 
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    looking = listed.where("looks").select("token", every_tile.alias("tile"), "one", "label")
-    own_tile = F.pmod(F.xxhash64("one.id"), F.col("tiles"))
-    found = listed.select("token", own_tile, "one", "label", "looks").toDF(
-        "token", "tile", "other", "other_label", "other_looks"
-    )
-    once = ~F.col("other_looks") | (F.col("other_label") < F.col("label"))
-    meetings = look_up(looking, found, ["token", "tile"], "inner", once)
-    # Either set of a pair may be the one that looks, depending on the list.
-    in_order = F.col("one.id") > F.col("other.id")
-    ordered = meetings.select(
-        F.when(in_order, F.col("one")).otherwise(F.col("other")).alias("one"),
-        F.when(in_order, F.col("other")).otherwise(F.col("one")).alias("other"),
-    )
-    return _enough_matches(ordered, threshold).drop("common")
+    looking = listed.where("looks").select("token", every_tile.alias("tile"), *posting)
+    own_tile = F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile")
+    found = listed.select("token", own_tile, F.struct(*posting, "looks").alias("other"))
+    once = ~F.col("other.looks") | (F.col("other.label") < F.col("label"))
+    useful = once & _could_be_first_match(threshold)
+    meetings = look_up(looking, found, ["token", "tile"], "inner", useful)
+    ids = ["id", "other.id"]
+    return meetings.select(F.greatest(*ids), F.least(*ids)).toDF("id", "other_id").distinct()
 
 
-def suffices(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
-    """Whether two sets with this overlap reach the threshold, in exact arithmetic."""
-    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
+def prefixes_match(one: Column, other: Column, threshold: Fraction) -> Column:
+    """Whether two prefixes share as many tokens as the less lengthened one demands."""
+    demanded = F.least(one.matches, other.matches)
+    needed = overlap_needed(one["size"], other["size"], threshold)
 
+    def for_this_pair(prefix: Column) -> Column:
+        length = F.greatest(prefix.shared - needed + demanded, F.lit(0))
+        return F.slice(prefix.tokens, 1, length.cast("int"))
 
-def _enough_matches(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that meet in as many lists as the shorter lengthening demands.
+    return F.size(F.array_intersect(for_this_pair(one), for_this_pair(other))) >= demanded
 
-    A meeting counts only if enough tokens remain behind it, in both sets, to reach the threshold.
-    """
-    demanded = F.least("one.matches", "other.matches")
-    remaining = F.least("one.remaining", "other.remaining")
-    reach = F.least("one.shared", "other.shared", remaining + demanded - 1)
-    return (
-        meetings.where(suffices(reach, F.col("one.size") + F.col("other.size"), threshold))
-        .groupBy(F.col("one.id").alias("id"), F.col("other.id").alias("other_id"))
-        .agg(F.count("*").alias("common"), F.min(demanded).alias("demanded"))
-        .where(F.col("common") >= F.col("demanded"))
-        .drop("demanded")
-    )
+
+def overlap_needed(size: Column, other_size: Column, threshold: Fraction) -> Column:
+    """The least overlap with which sets of these sizes reach the threshold."""
+    above, below = threshold.as_integer_ratio()
+    return ceil_div((size.cast("long") + other_size) * above, above + below)
+
+
+def _could_be_first_match(threshold: Fraction) -> Column:
+    needed = overlap_needed(F.col("size"), F.col("other.size"), threshold)
+    return F.least("remaining", "other.remaining") >= needed
