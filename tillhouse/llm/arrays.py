@@ -35,6 +35,8 @@ def in_blocks(
             if filled >= block_bytes:
                 yield pa.concat_batches(held)
                 held, filled = [], 0
+                # Arrow's allocator would otherwise keep the worker at its greatest size.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 
