@@ -1,15 +1,18 @@
 """Helpers for the Arrow and numpy arrays inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Texts are worked on in blocks of this size, which bounds the memory of a Python worker.
 TEXT_BLOCK_BYTES = 4 * 2**20
 ROW_OVERHEAD_BYTES = 16
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -20,10 +23,23 @@ class Words(NamedTuple):
     distinct: pa.StringArray
 
 
-def in_blocks(
-    batches: Iterable[pa.RecordBatch], block_bytes: int = TEXT_BLOCK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Regroup rows by their ``bytes`` column. A block ends with the row that fills it."""
+def map_blocks(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    block_bytes: int = TEXT_BLOCK_BYTES,
+) -> DataFrame:
+    """Like ``mapInArrow``, on blocks that are sized by the rows' ``bytes`` column.
+
+    This sets the session's limit on Arrow batches to ``TEXT_BLOCK_BYTES``. A batch is held several
+    times outside the heap, so the default of 64 MB takes much of an executor's memory overhead.
+    """
+    rows.sparkSession.conf.set(BATCH_BYTES_SETTING, str(TEXT_BLOCK_BYTES))
+    return rows.mapInArrow(lambda batches: work(_in_blocks(batches, block_bytes)), schema)
+
+
+def _in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A block ends with the row that fills it, wherever the batches end."""
     held, filled = [], 0
     for batch in batches:
         ends = np.cumsum(batch["bytes"].fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES)

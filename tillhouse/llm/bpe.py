@@ -52,7 +52,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 16 * 2**20) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 8 * 2**20) -> DataFrame:
     """``doc_id`` and the token ``ids`` of ``text``, for every row.
 
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or
@@ -63,7 +63,7 @@ def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 16 * 2**20)
     tokenizer = spark.sparkContext.broadcast(_load(tokenizer_file))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(spark.sparkContext.defaultParallelism, total_bytes // block_bytes)
+    buckets = max(spark.sparkContext.defaultParallelism, total_bytes // (2 * block_bytes))
     # Sorting lets a task that is run again cut the same blocks, whatever order its rows come in.
     words = texts.sortWithinPartitions("doc_id", "text").select(
         "doc_id",
@@ -76,7 +76,7 @@ def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 16 * 2**20)
         return _answer(questions, tokenizer)
 
     # Both uses of the messages read the same shuffle, so the layouts are moved only once.
-    sent = words.mapInArrow(partial(_ask, buckets=buckets, block_bytes=block_bytes), message)
+    sent = arrays.map_blocks(words, partial(_ask, buckets=buckets), message, block_bytes)
     answers = sent.groupBy("to").applyInArrow(answer, message)
     blocks = sent.groupBy("to").cogroup(answers.groupBy("to"))
     return blocks.applyInArrow(_assemble, "doc_id long, ids array<int>")
@@ -131,12 +131,10 @@ def _load(tokenizer_file: str) -> Tokenizer:
     return tokenizer
 
 
-def _ask(
-    batches: Iterable[pa.RecordBatch], buckets: int, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _ask(blocks: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Each block sends its layout to itself, and each of its distinct words to a bucket."""
     numbers = count(-1 - (TaskContext.get().partitionId() << 32), -1)
-    for number, block in zip(numbers, arrays.in_blocks(batches, block_bytes)):
+    for number, block in zip(numbers, blocks):
         words = block["words"].flatten().cast(pa.string()).dictionary_encode()
         places = words.indices.to_numpy()
         # Frequent words get small numbers, which compress best.

@@ -27,6 +27,8 @@ CLASSES = 2
 # Every example moves the whole output layer but each vector only by its share, so it learns slower.
 OUTPUT_RATE = 0.0005
 CHARACTER_GRAMS = (1, 2, 3)
+# Features take some forty times the memory of their text.
+BLOCK_BYTES = 2 * 2**20
 # Two rows of the table are reserved. Every text ends once, which tells the model how short it is,
 # and all pairs of equal words are one feature, so that stuttering is recognised in unseen words.
 END_OF_TEXT, REPEATED_WORD, RESERVED = 0, 1, 2
@@ -105,8 +107,8 @@ def _scored(docs: DataFrame, model: QualityModel) -> DataFrame:
     projected = model.embeddings @ model.weights + model.biases
     table = docs.sparkSession.sparkContext.broadcast(projected)
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.in_blocks(batches):
+    def score(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
             features = _features(block["row"].field("text"), len(table.value))
             logits = np.stack([_sums(features, column) for column in table.value.T], axis=-1)
             counts = _sums(features, np.ones(len(table.value)))
@@ -114,7 +116,8 @@ def _scored(docs: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.record_batch({"row": block["row"], "score": scores})
 
     rows = docs.select(F.struct("*").alias("row"), F.octet_length("text").alias("bytes"))
-    return rows.mapInArrow(score, StructType([rows.schema["row"]]).add("score", DoubleType()))
+    schema = StructType([rows.schema["row"]]).add("score", DoubleType())
+    return arrays.map_blocks(rows, score, schema, BLOCK_BYTES)
 
 
 def _features(texts: pa.Array, buckets: int) -> Features:

@@ -86,12 +86,12 @@ def _map_sets(
     result: Callable[[pa.Array, list[np.ndarray]], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.in_blocks(batches):
+    def each_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
             yield result(block["doc_id"], _sets_of(block["text"], shingle_words))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.octet_length("text").alias("bytes"))
-    return texts.mapInArrow(each_block, schema)
+    return arrays.map_blocks(texts, each_block, schema)
 
 
 def _sets_of(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm import warc_records
-from tillhouse.llm.arrays import TEXT_BLOCK_BYTES, in_blocks
+from tillhouse.llm.arrays import TEXT_BLOCK_BYTES, map_blocks
 from tillhouse.llm.ranges import range_of, range_starts
 from tillhouse.llm.tables import identified
 from tillhouse.operators.joins import broadcast_if_small, look_up
@@ -87,9 +87,9 @@ def write_archives(
         digests = work.store(digests, "page-digests")
         starts = range_starts(digests, "page_id", F.col("bytes") + 1, shard_bytes, min_shards)
         revisits = work.store(_revisits(digests, min_revisit_bytes), "revisits")
+        pages = pages.join(broadcast_if_small(revisits), "page_id", "left")
         entries = (
-            pages.join(broadcast_if_small(revisits), "page_id", "left")
-            .mapInArrow(partial(_compress, date=date), "page_id long, member binary")
+            map_blocks(pages, partial(_compress, date=date), "page_id long, member binary")
             .withColumn("shard", range_of(F.col("page_id"), starts))
             .repartitionById(len(starts) + 1, "shard")
             .sortWithinPartitions("page_id")
@@ -137,8 +137,8 @@ def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _compress(batches: Iterable[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches):
+def _compress(blocks: Iterable[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
+    for block in blocks:
         members = [warc_records.page_record(page, date) for page in block.to_pylist()]
         yield pa.record_batch({"page_id": block["page_id"], "member": members})
 
