@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_rows, customer_row, expected_rows, order_row, write_inputs
+from tests.helpers import assert_rows, customer_row, expected_rows, frame, order_row, write_inputs
 from tillhouse.learning import queries
+from tillhouse.learning.recommendations import taste_groups
 
 DECEMBER = date(2025, 12, 1)
 
@@ -99,6 +100,14 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     assert len(recommendations(spark, sample_dir) & after) >= 1.1 * len(naive & after)
 
 
+def test_buyers_of_only_rare_products_get_tastes_of_their_own(spark):
+    bought = [(f"heavy{n}", f"P{product}") for n in range(4) for product in range(2500)]
+    bought += [(f"{n} {kind}", f"{kind}{i}") for kind in "ab" for n in range(2) for i in range(9)]
+    groups = taste_groups(frame(spark, "customer_id string, product_id string", bought))
+    group = dict(groups.select("customer_id", "group").collect())
+    assert group["0 a"] == group["1 a"] != group["0 b"] == group["1 b"]
+
+
 def test_someone_who_owns_almost_everything_is_offered_the_rest(spark, tmp_path):
     owners = {"everything": range(90), "almost": range(87), "": [89]}
     rows = [order_row(customer_id=key, product_id=f"P{n}") for key in owners for n in owners[key]]

@@ -1,6 +1,8 @@
 """A daily forecast of units per category."""
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, timedelta
 from statistics import fmean
 
@@ -11,12 +13,30 @@ from tillhouse.operators.joins import look_up
 from tillhouse.storage.scratch import materialize
 
 BASELINE_DAYS = 28
-LEVEL_DAYS = 56
-MIN_TREND_DAYS = 28
-MAX_DAILY_GROWTH = 0.01
 
 
-def forecast_units(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+@dataclass(frozen=True)
+class Smoothing:
+    """How cautious a forecast is.
+
+    A category's level is its median over the last ``level_days``. The trend counts half with
+    ``trend_days`` of history, and more with every further day. Daily growth levels off smoothly
+    towards ``max_growth``.
+    """
+
+    level_days: int = 56
+    trend_days: int = 28
+    max_growth: float = 0.01
+
+    def growth(self, slope: float, days: int) -> float:
+        # The variance of a fitted slope falls with the cube of the series' length.
+        trusted = slope * days**3 / (days**3 + self.trend_days**3)
+        return round(self.max_growth * math.tanh(trusted / self.max_growth), 6)
+
+
+def forecast_units(
+    lines: DataFrame, cutoff: date, horizon_days: int, smoothing: Smoothing = Smoothing()
+) -> DataFrame:
     """Each ``category``'s forecast for the days from ``cutoff``, beside its sales and a baseline.
 
     A forecast is the category's recent level times a trend and a weekday factor. Those two are
@@ -26,9 +46,9 @@ def forecast_units(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     day, units = F.col("order_date"), F.zeroifnull("units")
     sold = materialize(lines.groupBy("category", day).agg(F.sum("quantity").alias("units")), "sold")
     history = sold.where(day < cutoff)
-    shape = _fit_shape(history, cutoff)
+    shape = _fit_shape(history, cutoff, smoothing)
 
-    first, last = cutoff - timedelta(LEVEL_DAYS), cutoff + timedelta(horizon_days - 1)
+    first, last = cutoff - timedelta(smoothing.level_days), cutoff + timedelta(horizon_days - 1)
     span = F.sequence(F.lit(first), F.lit(last))
     grid = history.select("category").distinct().withColumn("order_date", F.explode(span))
     series = look_up(grid, sold, ["category", "order_date"])
@@ -51,7 +71,7 @@ def forecast_units(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     )
 
 
-def _fit_shape(history: DataFrame, cutoff: date) -> Callable[[Column], Column]:
+def _fit_shape(history: DataFrame, cutoff: date, smoothing: Smoothing) -> Callable[[Column], Column]:
     """The expected total of a day: exponential growth times the weekday's median."""
 
     def elapsed(day: Column) -> Column:
@@ -60,9 +80,7 @@ def _fit_shape(history: DataFrame, cutoff: date) -> Callable[[Column], Column]:
     day = F.col("order_date")
     totals = history.groupBy(day).agg(F.sum("units").alias("total"))
     slope, day_count = totals.agg(F.regr_slope(F.log("total"), elapsed(day)), F.count("*")).first()
-    growth = 0.0
-    if day_count >= MIN_TREND_DAYS:
-        growth = round(max(-MAX_DAILY_GROWTH, min(MAX_DAILY_GROWTH, slope)), 6)
+    growth = smoothing.growth(slope or 0.0, day_count)
 
     detrended = F.exp(F.log("total") - elapsed(day) * growth)
     medians = dict(totals.groupBy(F.weekday(day)).agg(F.median(detrended)).collect())

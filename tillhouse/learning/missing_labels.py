@@ -7,7 +7,7 @@ predictions with their labels shows how far to trust the proposals.
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizer,
+    HashingTF,
     IndexToString,
     RegexTokenizer,
     StringIndexer,
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import materialize
 
+# Every word is hashed to one of these, so the model has a fixed size and leaves no word out.
+WORD_FEATURES = 2**16
+
 
 def predict_segments(customers: DataFrame, lines: DataFrame) -> DataFrame:
     """A segment for every customer, from how often, how broadly and how much they order."""
@@ -44,11 +47,11 @@ def predict_categories(products: DataFrame) -> DataFrame:
     """A category for every product, by naive Bayes on the words of its name."""
     stages = [
         RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[\p{L}\p{M}]+", gaps=False),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(),
+        HashingTF(numFeatures=WORD_FEATURES, inputCol="words", outputCol="features", binary=True),
+        # Most features are never seen, so the usual smoothing would drown those that are.
+        NaiveBayes(smoothing=1000 / WORD_FEATURES),
     ]
-    # Every name gets one common word, so that there is a vocabulary even if all names are empty.
-    name = F.concat_ws(" ", F.lit("product"), "product_name")
+    name = F.coalesce("product_name", F.lit(""))
     rows = products.select("product_id", "category", name.alias("name"))
     return _predict(rows, "product_id", "category", "predicted_category", stages)
 

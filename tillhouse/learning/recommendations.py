@@ -7,9 +7,10 @@ customer reads down their group's ranking until enough products are new to them.
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
@@ -18,8 +19,8 @@ from tillhouse.storage.scratch import materialize
 
 TASTE_GROUPS = 16
 
-# Taste is judged by the most widely bought products, which fixes the size of the model.
-TASTE_FEATURES = 2000
+# All purchases are hashed into this many features, which fixes the size of the model.
+TASTE_FEATURES = 2**15
 
 # Every group is blended with this many average customers, which steadies small groups.
 PRIOR_CUSTOMERS = 10
@@ -39,7 +40,7 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     """
     bought = materialize(lines.select("customer_id", "product_id").distinct(), "bought")
     buyers = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "buyers")
-    members = materialize(_taste_groups(bought, buyers), "taste-groups")
+    members = materialize(taste_groups(bought), "taste-groups")
 
     blocks = (
         _group_rankings(bought, buyers, members)
@@ -60,46 +61,46 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def _taste_groups(bought: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Each customer's ``group`` and number of ``owned`` products. Group 0 has no known taste."""
-    leading = buyers.orderBy(F.desc("buyers"), "product_id").limit(TASTE_FEATURES)
-    features = leading.collect()
-    telling = F.when(F.isnotnull("buyers"), F.col("product_id"))
+def taste_groups(bought: DataFrame) -> DataFrame:
+    """Each customer's number of ``owned`` products and ``group``, from their distinct purchases."""
+    purchases = bought.count()
     customers = materialize(
-        bought.join(F.broadcast(leading), "product_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("owned"), F.collect_list(telling).alias("telling"))
+        bought.groupBy("customer_id")
+        .agg(F.count("*").alias("owned"), F.collect_set(_feature()).alias("telling"))
         # K-means samples its start by position, so a fixed layout makes the groups repeatable.
-        .repartition(bought.count() // PURCHASES_PER_TASK + 1, "customer_id")
+        .repartition(purchases // PURCHASES_PER_TASK + 1, "customer_id")
         .sortWithinPartitions("customer_id"),
         "tastes",
     )
-    has_taste = F.size("telling") > 0
-    unknown = customers.where(~has_taste).select("customer_id", "owned", F.lit(0).alias("group"))
-    if not features:
-        return unknown
+    if not purchases:
+        return customers.select("customer_id", "owned", F.lit(0).alias("group"))
 
-    vocabulary = [row.product_id for row in features]
-    rarity = Vectors.dense([(row.buyers + PRIOR_CUSTOMERS) ** -0.25 for row in features])
+    hashing = HashingTF(numFeatures=TASTE_FEATURES, inputCol="telling", outputCol="counts")
+    hashed = hashing.transform(customers)
+    buyers = hashed.select(Summarizer.numNonZeros(F.col("counts"))).first()[0].toArray()
+    rarity = Vectors.dense((buyers + PRIOR_CUSTOMERS) ** -0.25)
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "telling", "counts"),
         ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features"),
         KMeans(k=TASTE_GROUPS, distanceMeasure="cosine", maxIter=10, seed=SEED),
     ]
-    known = customers.where(has_taste)
-    grouped = Pipeline(stages=stages).fit(known).transform(known)
-    return unknown.union(grouped.select("customer_id", "owned", F.col("prediction") + 1))
+    grouped = Pipeline(stages=stages).fit(hashed).transform(hashed)
+    return grouped.select("customer_id", "owned", F.col("prediction").alias("group"))
+
+
+def _feature() -> Column:
+    """Hashing before the purchases are gathered bounds the row of one who buys everything."""
+    return F.pmod(F.xxhash64("product_id"), F.lit(8 * TASTE_FEATURES))
 
 
 def _group_rankings(bought: DataFrame, buyers: DataFrame, members: DataFrame) -> DataFrame:
     """Each product's ``score`` and ``place``, counting from 0, in each group."""
     sizes = dict(members.groupBy("group").count().collect())
-    size = F.lit([sizes.get(group, 0) for group in range(TASTE_GROUPS + 1)])[F.col("group")]
+    size = F.lit([sizes.get(group, 0) for group in range(TASTE_GROUPS)])[F.col("group")]
     prior = F.col("buyers") * (PRIOR_CUSTOMERS / max(sum(sizes.values()), 1))
     score = (F.zeroifnull("count") + prior) / (size + PRIOR_CUSTOMERS)
     fans = look_up(bought, members, ["customer_id"], "inner").groupBy("group", "product_id").count()
     scores = (
-        buyers.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS))))
+        buyers.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS - 1))))
         .join(fans, ["group", "product_id"], "left")
         .select("group", "product_id", score.alias("score"))
     )
