@@ -2,6 +2,8 @@
 
 from datetime import datetime
 from itertools import combinations
+from random import Random
+from string import ascii_lowercase
 
 from tests.helpers import assert_rows, customer_row, frame
 from tillhouse.learning import identity
@@ -61,6 +63,44 @@ def test_spellings_of_one_name_get_the_oldest_id_as_master(spark):
     assert_rows(masters.drop("customer_id"), [(name, *master) for name in ["Leyla Testova", *same]])
 
 
+def masters_of(spark, people) -> dict[int, int]:
+    rows = [
+        customer_row(customer_id=f"{number:04}", full_name=name, signup_date=day, country=country)
+        for number, (name, day, country) in enumerate(people)
+    ]
+    masters = identity.master_records(frame(spark, "customer_loads", rows)).collect()
+    return {int(row.customer_id): int(row.master_id) for row in masters}
+
+
+def test_dates_and_countries_are_evidence_for_a_match(spark):
+    people = [
+        ("Leyla Testova", "2024-01-31", "AZ"),
+        ("Leyla Tesstova", "2024-02-01", "AZ"),
+        ("Testova, Leyla", None, "AZ"),
+        ("abcde" * 20, "2024-01-31", "AZ"),
+        ("abcde" * 20 + "f", "2024-01-31", "AZ"),
+        *[("Ali Sample", day, "AZ") for day in ("2020-01-01", None, "2024-01-01")],
+    ]
+    apart = [("John Smith Jr", "John Smith Sr"), ("Baku Supply", "Baku Trading")]
+    for names in (*apart, ("Maria Klein", "Arian Klein")):
+        people += [(name, "2024-01-31", "AZ") for name in names]
+    people.append(("Marta Klein", "2024-01-31", "DE"))
+    assert masters_of(spark, people) == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3}
+
+
+def test_seeded_typos_are_all_found_and_a_common_name_does_not_chain(spark):
+    random, people = Random(2), []
+    for _ in range(200):
+        first, last = ("".join(random.choices(ascii_lowercase, k=size)) for size in (5, 8))
+        at = random.randrange(7)
+        pair = last[at : at + 2]
+        typo = last[:at] + random.choice([pair[::-1], pair[0], pair + "x", "x" + pair[1]])
+        people += [(f"{first} {last}", "2024-03-01", "AZ")]
+        people += [(f"{typo}{last[at + 2 :]}, {first}", random.choice([None, "2024-03-04"]), "AZ")]
+    people += [("Ali Common", f"2024-01-{day:02}", "AZ") for day in range(1, 31)]
+    assert masters_of(spark, people) == {number: number - number % 2 for number in range(400)}
+
+
 def test_no_customers_give_no_groups(spark):
     nobody = frame(spark, "customer_loads", [])
     assert identity.exact_groups(nobody).isEmpty() and identity.master_records(nobody).isEmpty()

@@ -1,10 +1,13 @@
 """Customer ids that belong to one buyer.
 
-No two names are ever compared. Each record yields keys, ids that share a key are linked to the
-key's least id, and connected components follow such links through any number of renames.
+Each record yields keys and is compared only with the least id under each of them, so even the
+commonest name forms no pairs. Connected components follow the links through any number of renames.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_groups, edges_by_shared_key
@@ -17,11 +20,27 @@ ACCENTED, UNACCENTED = "àáâäçèéêëəğìíîïıñòóôöşùúûü", "
 CYRILLIC, LATIN = "абвгдеёзийклмнопрстуфыэ", "abvgdeeziyklmnoprstufye"
 DIGRAPHS = dict(zip("жхцчшщюя", ("zh", "kh", "ts", "ch", "sh", "shch", "yu", "ya"), strict=True))
 
-# Titles, generations and company forms, which don't tell two buyers apart.
-NOISE_WORDS = ["mr", "mrs", "ms", "dr", "jr", "sr", "ii", "iii", "llc", "ltd", "supply", "trading"]
+# Titles and company forms, which don't tell two buyers apart.
+NOISE_WORDS = ("mr", "mrs", "ms", "dr", "llc", "ltd")
 
 # Words that may hold a typo. In shorter ones, and in numbers, one character makes another name.
-TYPO_WORD = r"\A\p{L}{4,40}\z"
+TYPO_WORD = r"\A\p{L}{4,}+\z"
+
+
+@dataclass(frozen=True)
+class Matching:
+    """What it takes for two records with like names to be one buyer.
+
+    Names are alike if they differ only by case, accents, script, punctuation, word order,
+    ``noise_words`` and one typo. Equal names match if their signup dates are equal, and with a typo
+    the countries must be equal too. A name with at most ``max_namesakes`` records in a country says
+    more by itself: there, signups may be ``max_days`` apart, and a record without a date joins the
+    others unless they are several buyers.
+    """
+
+    noise_words: Sequence[str] = NOISE_WORDS
+    max_days: int = 7
+    max_namesakes: int = 20
 
 
 def exact_groups(customer_loads: DataFrame) -> DataFrame:
@@ -32,24 +51,14 @@ def exact_groups(customer_loads: DataFrame) -> DataFrame:
     return groups.select("customer_id", "group_id", "group_size")
 
 
-def master_records(customer_loads: DataFrame) -> DataFrame:
+def master_records(customer_loads: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each id that shares its buyer with another id, and the master record proposed for them.
 
-    Records match if they have the same signup date and their names differ by no more than case,
-    accents, script, punctuation, word order, noise words and one typo. The master is the id that
-    was loaded first; values that it lacks are taken from the next oldest id that has them.
+    The master is the id that was loaded first; values that it lacks are taken from the next oldest
+    id that has them.
     """
     records = _records(customer_loads)
-    keyed = (
-        _linkable(records)
-        .withColumn("words", F.explode(F.array(name_words(F.col("name")))))
-        .where(F.size("words") > 0)
-        .withColumn("digest", F.explode(F.array(_digest(F.col("words")))))
-        .withColumn("word", F.explode("words"))
-        .select("customer_id", "signup_date_ts", F.explode(_typo_keys()).alias("key"))
-    )
-    keyed = materialize(keyed, "name-keys")
-    edges = edges_by_shared_key(keyed, "customer_id", ["signup_date_ts", "key"])
+    edges = _verified_edges(_blocks(_shared_name_keys(records, matching.noise_words), matching))
     ids = records.groupBy("customer_id").agg(F.min("first_loaded").alias("first_loaded"))
     grouped = connected_groups(ids, "customer_id", edges).where(F.col("group_size") > 1)
     members = materialize(grouped.join(CUSTOMERS.current(customer_loads), "customer_id"), "members")
@@ -68,20 +77,21 @@ def master_records(customer_loads: DataFrame) -> DataFrame:
     return proposed.select("customer_id", "customer_name", *masters.columns[1:], "group_size")
 
 
-def name_words(lower_name: Column) -> Column:
+def name_words(lower_name: Column, noise_words: Sequence[str] = NOISE_WORDS) -> Column:
     """The distinct words of a lower-cased name in plain letters, without noise words."""
     plain = F.regexp_replace(lower_name, r"[\p{M}'’ъь]", "")
     plain = F.translate(plain, ACCENTED + CYRILLIC, UNACCENTED + LATIN)
     for letter, spelling in DIGRAPHS.items():
         plain = F.replace(plain, F.lit(letter), F.lit(spelling))
     words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_except(words, F.lit(NOISE_WORDS))
+    return F.array_except(words, F.lit(list(noise_words)).cast("array<string>"))
 
 
 def _records(customer_loads: DataFrame) -> DataFrame:
-    """The distinct names and signup dates that each id has had."""
+    """The distinct names, signup dates and countries that each id has had."""
     rows = CUSTOMERS.clean(customer_loads).where(F.col("customer_id") != "")
-    distinct = rows.groupBy("customer_id", F.lower("customer_name").alias("name"), "signup_date_ts")
+    name = F.lower("customer_name").alias("name")
+    distinct = rows.groupBy("customer_id", name, "signup_date_ts", "country_code")
     return materialize(distinct.agg(F.min("bronze_ingested_at").alias("first_loaded")), "records")
 
 
@@ -95,14 +105,73 @@ def _digest(words: Column) -> Column:
     return F.aggregate(words, empty, lambda so_far, word: so_far.bitwiseXOR(F.xxhash64(word)))
 
 
+def _shared_name_keys(records: DataFrame, noise_words: Sequence[str]) -> DataFrame:
+    """The ``key``s that several ids have. ``word`` holds the typo, and is empty without one."""
+    names = (
+        records.withColumn("words", F.explode(F.array(name_words(F.col("name"), noise_words))))
+        .where(F.size("words") > 0)
+        .withColumn("digest", F.explode(F.array(_digest(F.col("words")))))
+    )
+    record = ("customer_id", "country_code", F.col("signup_date_ts").cast("date").alias("signup"))
+    exact = names.select(*record, F.lit("").alias("word"), F.col("digest").alias("key"))
+    misspelt = (
+        names.withColumn("word", F.explode("words"))
+        .where(F.col("word").rlike(TYPO_WORD))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("word") + 1)))
+        .select(*record, "word", F.explode(_typo_keys()))
+    )
+    keyed = materialize(exact.union(misspelt), "name-keys")
+    holder = F.xxhash64("customer_id")
+    shared = keyed.groupBy("key").agg((F.min(holder) < F.max(holder)).alias("shared"))
+    return materialize(look_up(keyed, shared.where("shared"), ["key"], "left_semi"), "shared-keys")
+
+
 def _typo_keys() -> Column:
-    """The name's ``digest`` with ``word`` as it is, and with each one of its letters left out.
+    """The name's ``digest`` with a wildcard in ``word``: for a letter, for none, or for a swap.
 
-    Two names that differ by a missing, added, wrong or swapped letter have one of these in common.
+    The wildcard's place is part of the key, so any two words with one key are one typo apart.
     """
-    word = F.col("word")
+    word, at = F.col("word"), F.col("at")
+    pair = [F.substring(word, at + step, 1) for step in (0, 1)]
+    wildcards = [F.lit("?"), F.lit("?"), F.concat(F.lit("?"), F.least(*pair), F.greatest(*pair))]
+    variants = [F.overlay(word, wildcard, at, width) for width, wildcard in enumerate(wildcards)]
+    hashes = [F.xxhash64(variant, F.lit(width == 2)) for width, variant in enumerate(variants)]
     others = F.col("digest").bitwiseXOR(F.xxhash64(word))
-    end = F.length(word) + 1
-    positions = F.sequence(F.when(word.rlike(TYPO_WORD), 1).otherwise(end), end)
-    variants = F.transform(positions, lambda at: F.overlay(word, F.lit(""), at, 1))
-    return F.transform(variants, lambda variant: others.bitwiseXOR(F.xxhash64(variant)))
+    return F.array(*map(others.bitwiseXOR, hashes))
+
+
+def _blocks(keyed: DataFrame, matching: Matching) -> DataFrame:
+    """Put the records of a ``key`` whose dates and countries speak for one buyer in a ``block``."""
+    country_if_misspelt = F.when(F.col("word") != "", F.col("country_code"))
+    same_day = keyed.where(F.isnotnull("signup")).withColumn(
+        "block", F.xxhash64("key", country_if_misspelt, "signup")
+    )
+
+    name = ["key", "country_code"]
+    rare = keyed.groupBy(name).count().where(F.col("count") <= matching.max_namesakes)
+    namesakes = Window.partitionBy(name)
+    by_signup = namesakes.orderBy("signup")
+    follows = F.datediff("signup", F.lag("signup").over(by_signup)) <= matching.max_days
+    first_run, last_run = F.min("run").over(namesakes), F.max("run").over(namesakes)
+    close = (
+        look_up(keyed.where(F.col("country_code") != ""), rare, name, "left_semi")
+        .withColumn("run", F.when(follows, None).otherwise(F.col("signup")))
+        .withColumn("run", F.max("run").over(by_signup))
+        .withColumns({"is_one_buyer": first_run.eqNullSafe(last_run), "first_run": first_run})
+        .where(F.isnotnull("run") | F.col("is_one_buyer"))
+        .withColumn("block", F.xxhash64(*name, F.coalesce("run", "first_run")))
+    )
+    return same_day.unionByName(close.select(same_day.columns))
+
+
+def _verified_edges(blocks: DataFrame) -> DataFrame:
+    """Link each record to its block's least id, if their words are at most a swap apart."""
+    least = blocks.groupBy("block").agg(F.min(F.struct("customer_id", "word")).alias("least"))
+    is_later = F.col("customer_id") > F.col("least.customer_id")
+    pairs = look_up(blocks, least, ["block"], "inner", is_later)
+    return (
+        pairs.select("customer_id", "word", "least")
+        .distinct()
+        .where(F.levenshtein("word", "least.word", 2) >= 0)
+        .select(F.col("customer_id").alias("high"), F.col("least.customer_id").alias("low"))
+    )
