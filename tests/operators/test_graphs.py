@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import assert_rows, frame
 from tillhouse.operators.chains import follow_chains
 from tillhouse.operators.components import connected_groups
-from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
+from tillhouse.operators.itemsets import frequent_pairs, frequent_sets, split_by_width
 
 
 def random_chains() -> list[dict[int, int | None]]:
@@ -77,3 +77,17 @@ def test_sets_of_every_size_are_found(spark):
     counts = {items: sum(basket.issuperset(items) for basket in baskets) for items in candidates}
     found = frequent_sets(entries_of(spark, baskets), min_baskets=3)
     assert_rows(found, [(items, count) for items, count in counts.items() if count >= 3])
+
+
+@pytest.mark.parametrize("count", [12, 40])
+def test_fewer_wide_baskets_than_the_support_propose_no_pair(spark, count):
+    entries = entries_of(spark, [range(1000)] * count)
+    narrow, wide = split_by_width(entries, min_baskets=50)
+    assert narrow.isEmpty() and wide.where("NOT held").isEmpty()
+
+
+def test_a_wide_basket_completes_the_sets_that_it_holds(spark):
+    triples = [tuple(range(start, start + 3)) for start in range(0, 60, 3)]
+    found = frequent_sets(entries_of(spark, [*triples, range(70)]), min_baskets=2)
+    subsets = [items for triple in triples for items in (triple, *combinations(triple, 2))]
+    assert_rows(found, [(items, 2) for items in subsets])

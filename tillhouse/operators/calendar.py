@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import look_up
 from tillhouse.storage.scratch import materialize
 
+DAYS_PER_RUN = 100
+
 
 def fill_calendar(daily: DataFrame, day: str, groups: Sequence[str] = ()) -> DataFrame:
     """Give every group a row for each day of the whole table's range; added rows hold nulls."""
     daily = materialize(daily, "daily")
-    span = daily.agg(F.sequence(F.min(day), F.max(day)).alias("_days"))
+    # The range is dealt out in runs, since one mistyped year can make it millions of days long.
+    starts = F.sequence(F.min(day), F.max(day), F.make_dt_interval(F.lit(DAYS_PER_RUN)))
+    span = daily.agg(F.struct(starts.alias("starts"), F.max(day).alias("last")).alias("_span"))
     if groups:
-        span = daily.select(*groups).distinct().withColumn("_days", span.scalar())
-    return look_up(span.select(*groups, F.explode("_days").alias(day)), daily, [*groups, day])
+        span = daily.select(*groups).distinct().withColumn("_span", span.scalar())
+    last = F.col("_span.last").alias("_last")
+    runs = span.select(*groups, last, F.explode("_span.starts").alias("_start"))
+    runs = runs.repartition(daily.sparkSession.sparkContext.defaultParallelism)
+    days = F.sequence("_start", F.least(F.date_add("_start", DAYS_PER_RUN - 1), "_last"))
+    return look_up(runs.select(*groups, F.explode(days).alias(day)), daily, [*groups, day])
 
 
 def over_trailing_days(daily: DataFrame, day: str, max_age: int, *figures: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import MAX_ROWS_PER_GROUP, by_group_size
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Workspace, materialize
 
 
 def follow_chains(
@@ -70,12 +70,15 @@ def _walk_by_joins(links: DataFrame, start: int) -> DataFrame:
     linked = jumps.select(*node, F.lit(True).alias("next_exists"))
     reached = links.where(F.col("node") == start).select(*node, F.lit(1).cast("long").alias("hop"))
     stride = 1
-    while not reached.where(F.col("hop") == stride).isEmpty():
-        ahead = reached.join(jumps, node).select("chain", "next", F.col("hop") + stride)
-        reached = reached.union(ahead).groupBy(*node).agg(F.min("hop").alias("hop"))
-        reached = materialize(reached, "reached")
-        onward = jumps.toDF("chain", "via", "next")
-        jumps = jumps.withColumnRenamed("next", "via").join(onward, ["chain", "via"])
-        jumps = materialize(jumps.select(*node, "next"), "jumps")
-        stride *= 2
+    with Workspace(links.sparkSession) as work:
+        reached, jumps = work.store(reached, "reached"), work.store(jumps, "jumps")
+        while not reached.where(F.col("hop") == stride).isEmpty():
+            ahead = reached.join(jumps, node).select("chain", "next", F.col("hop") + stride)
+            further = reached.union(ahead).groupBy(*node).agg(F.min("hop").alias("hop"))
+            reached = work.replace(reached, further, "reached")
+            onward = jumps.toDF("chain", "via", "next")
+            doubled = jumps.withColumnRenamed("next", "via").join(onward, ["chain", "via"])
+            jumps = work.replace(jumps, doubled.select(*node, "next"), "jumps")
+            stride *= 2
+        work.keep(reached)
     return links.join(reached, node).join(linked, node, "left").fillna({"next_exists": False})

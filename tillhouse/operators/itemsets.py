@@ -9,13 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Workspace, materialize
 
 TILE_ITEMS = 32
 
-# Every held basket costs a probe per candidate pair. Any number gives the same, exact counts.
-MAX_HELD_BASKETS = 8
-
 
 def frequent_pairs(entries: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """``item_a`` < ``item_b`` and their number of common ``baskets``, if at least ``min_baskets``.
@@ -25,18 +22,22 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, tile_items: int = TILE_
     their own. So a giant basket proposes no pair. It is only probed for the pairs that other
     baskets propose, which completes their counts.
     """
+    narrow, wide = split_by_width(entries, min_baskets, tile_items)
+    proposed = _pairs_in_rows(narrow).union(_pairs_by_tiles(wide.where("NOT held"), tile_items))
+    candidates = proposed.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    return _complete_counts(candidates, wide, min_baskets)
+
+
+def split_by_width(
+    entries: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of narrow baskets, and those of wide ones with ``width`` and ``held``."""
     widths = entries.groupBy("basket").agg(F.count("*").alias("width"))
     widths = materialize(widths.where(F.col("width") > tile_items), "wide-baskets")
-    narrow = look_up(entries, widths, ["basket"]).where(F.isnull("width"))
-    wide = materialize(look_up(entries, widths, ["basket"], "inner"), "wide-entries")
-
-    held_count = min(min_baskets - 1, MAX_HELD_BASKETS)
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("width"), "basket"))
-    held = wide.withColumn("rank", rank).where(F.col("rank") <= held_count)
-    proposing = wide.join(held, ["basket", "item"], "left_anti")
-    proposed = _pairs_in_rows(narrow).union(_pairs_by_tiles(proposing, tile_items))
-    candidates = proposed.groupBy("item_a", "item_b").agg(F.count("*").alias("seen"))
-    return _complete_counts(candidates, held, wide, min_baskets)
+    wide = look_up(entries, widths, ["basket"], "inner").withColumn("held", rank < min_baskets)
+    narrow = look_up(entries, widths, ["basket"]).where(F.isnull("width"))
+    return narrow, materialize(wide, "wide-entries")
 
 
 def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
@@ -60,25 +61,27 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
         .select(F.slice("rest", 1, 0).alias("prefix"), "rest", F.lit(1).alias("weight"))
     )
     levels = [level]
-    while not level.isEmpty():
-        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        holders = materialize(
-            look_up(_grow_prefix(holders), extensions, ["prefix"], "inner")
-            .withColumn("rest", F.array_intersect("rest", "extensions"))
-            .where(F.size("rest") > 1)
-            .groupBy("prefix", "rest")
-            .agg(F.sum("weight").alias("weight")),
-            "holders",
-        )
-        level = materialize(
-            look_up(_grow_prefix(holders), partners, ["last"], "inner")
-            .withColumn("item", F.explode(F.array_intersect("rest", "partners")))
-            .groupBy("prefix", "item")
-            .agg(F.sum("weight").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets),
-            "sets",
-        )
-        levels.append(level)
+    with Workspace(entries.sparkSession) as work:
+        holders = work.store(holders, "holders")
+        while not level.isEmpty():
+            extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
+            narrowed = (
+                look_up(_grow_prefix(holders), extensions, ["prefix"], "inner")
+                .withColumn("rest", F.array_intersect("rest", "extensions"))
+                .where(F.size("rest") > 1)
+                .groupBy("prefix", "rest")
+                .agg(F.sum("weight").alias("weight"))
+            )
+            holders = work.replace(holders, narrowed, "holders")
+            level = materialize(
+                look_up(_grow_prefix(holders), partners, ["last"], "inner")
+                .withColumn("item", F.explode(F.array_intersect("rest", "partners")))
+                .groupBy("prefix", "item")
+                .agg(F.sum("weight").alias("baskets"))
+                .where(F.col("baskets") >= min_baskets),
+                "sets",
+            )
+            levels.append(level)
     found = reduce(DataFrame.union, levels)
     return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
@@ -89,7 +92,18 @@ def _after(items: str, index: str) -> Column:
 
 def _grow_prefix(holders: DataFrame) -> DataFrame:
     """Move each item of ``rest`` in turn to the end of ``prefix``, keeping the items after it."""
-    return holders.select("*", F.posexplode("rest").alias("index", "last")).select(
+    width = F.size("rest")
+    narrow = holders.where(width <= TILE_ITEMS).withColumn("run", F.sequence(F.lit(0), width - 1))
+    # A wide row makes far more than its own size, so different tasks take runs of its items.
+    step = F.ceil(F.sqrt(width)).cast("int")
+    runs = F.transform(
+        F.sequence(F.lit(0), width - 1, step),
+        lambda start: F.sequence(start, F.least(start + step, width) - 1),
+    )
+    wide = holders.where(width > TILE_ITEMS).withColumn("run", F.explode(runs))
+    spread = narrow.union(wide.repartition(holders.sparkSession.sparkContext.defaultParallelism))
+    moved = spread.withColumn("index", F.explode("run"))
+    return moved.withColumn("last", F.col("rest")[F.col("index")]).select(
         F.array_append("prefix", F.col("last")).alias("prefix"),
         _after("rest", "index").alias("rest"),
         "last",
@@ -120,28 +134,30 @@ def _pairs_by_tiles(wide: DataFrame, tile_items: int) -> DataFrame:
     )
 
 
-def _complete_counts(
-    candidates: DataFrame, held: DataFrame, wide: DataFrame, min_baskets: int
-) -> DataFrame:
-    """Add the baskets that were held back for one item of a pair and contain the other."""
+def _complete_counts(candidates: DataFrame, wide: DataFrame, min_baskets: int) -> DataFrame:
+    """Add the baskets that were held back for one item of a pair and contain the other.
 
-    def probes(baskets: Column, item: str) -> Column:
-        other = F.col(item).alias("item")
-        return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), other))
+    Pairs that would stay rare even with every basket that they could have missed are dropped first.
+    """
+    held, pair = wide.where("held"), ["item_a", "item_b"]
+    held_counts = held.groupBy("item").count()
+    for item in pair:
+        candidates = look_up(candidates, held_counts.toDF(item, f"held_{item}"), [item])
+    most_missed = F.least(*[F.zeroifnull(f"held_{item}") for item in pair]).alias("most_missed")
+    hopeful = candidates.select(*pair, "baskets", most_missed)
+    hopeful = materialize(hopeful.where(f"baskets + most_missed >= {min_baskets}"), "hopeful-pairs")
+
+    def missed(held_item: str, other_item: str, among: DataFrame) -> DataFrame:
+        baskets = held.select("basket", F.col("item").alias(held_item))
+        probes = look_up(hopeful.where("most_missed > 0"), baskets, [held_item], "inner")
+        present = among.select("basket", F.col("item").alias(other_item))
+        return probes.join(present, ["basket", other_item]).select(*pair, F.lit(1))
 
-    held_baskets = held.groupBy("item").agg(F.collect_list("basket"))
-    candidates = look_up(candidates, held_baskets.toDF("item_a", "held_a"), ["item_a"])
-    candidates = look_up(candidates, held_baskets.toDF("item_b", "held_b"), ["item_b"])
-    # This is null unless both items are in a wide basket, and only then can they share one.
-    to_probe = F.concat(
-        probes(F.col("held_a"), "item_b"), probes(F.array_except("held_b", "held_a"), "item_a")
-    )
-    most_missed = F.least(*[F.zeroifnull(F.array_size(side)) for side in ("held_a", "held_b")])
     return (
-        candidates.where(F.col("seen") + most_missed >= min_baskets)
-        .select("item_a", "item_b", "seen", F.inline_outer(to_probe))
-        .join(wide, ["basket", "item"], "left")
-        .groupBy("item_a", "item_b")
-        .agg((F.max("seen") + F.count("width")).alias("baskets"))
+        hopeful.drop("most_missed")
+        .union(missed("item_a", "item_b", wide))
+        .union(missed("item_b", "item_a", wide.where("NOT held")))
+        .groupBy(pair)
+        .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
