@@ -4,15 +4,23 @@ import json
 from contextlib import suppress
 from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, customer_row, frame
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    customer_row,
+    frame,
+    order_row,
+)
 from tests.odd_tables import UNREADABLE_JSON
-from tillhouse.operators import joins, merge
+from tillhouse.operators import joins, keyed_log, merge
 from tillhouse.storage.files import Journal
 from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.dimensions import LiveDimension
@@ -62,6 +70,7 @@ def test_shuffled_batches_that_crash_and_come_again(spark, lake, odd_dir, monkey
     # Every stored day and every lookup counts as large, as it would in production.
     monkeypatch.setattr(merge, "MAX_REWRITE_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(keyed_log, "MAX_WRITES", 3)
     job = JOBS[name](lake, Archive(spark, str(odd_dir)))
     for batch_id, rows in enumerate(shuffled_batches(odd_dir, job.source, 3)):
         batch = materialize(frame(spark, job.source, rows).coalesce(1), "batch")
@@ -73,6 +82,37 @@ def test_shuffled_batches_that_crash_and_come_again(spark, lake, odd_dir, monkey
     assert_matches_sql(job.result(), odd_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_status_funnel", "stream_order_state", "stream_unpaid_orders", "dim_customer"]
+)
+def test_a_batch_of_one_row_writes_a_few_rows_however_large_the_state(spark, lake, name):
+    job = JOBS[name](lake, None)
+
+    def row(number: int, hours: int, word: str):
+        at = datetime(2026, 1, 1) + timedelta(hours=hours)
+        if job.source == "customer_loads":
+            return customer_row(at, customer_id=f"C{number}", segment=word)
+        line = order_row(order_id=f"O{number}", status=word, _ingested_at=None)
+        return number, hours, at, f"O{number}", json.dumps(line | {"items": [line]})
+
+    def stored_rows() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(lake.root).rglob("*.parquet"))
+
+    state = [row(number, 0, "CREATED") for number in range(2000)] + [row(-1, 5, "CREATED")]
+    job.apply(frame(spark, job.source, state), 0)
+    before = stored_rows()
+    job.apply(frame(spark, job.source, [row(7, 6, "PAID")]), 1)
+    assert before > 2000 and 0 < stored_rows() - before < 10
+
+
+def test_a_redelivered_message_is_quarantined_once_with_its_id(spark, lake):
+    job, message = SilverOrders(lake), (5, 2, datetime(2026, 1, 1), "O1", '{"items": [{}, {}]}')
+    for batch_id in range(2):
+        job.apply(frame(spark, "order_messages", [message] * 2), batch_id)
+    rejected = job.quarantine.read().select("topic_offset", "topic_partition", "item_pos")
+    assert_rows(rejected, [(5, 2, 1), (5, 2, 2)])
+
+
 def test_a_stream_that_dies_inside_a_batch_resumes_from_its_checkpoint(
     spark, lake, odd_dir, tmp_path, monkeypatch
 ):

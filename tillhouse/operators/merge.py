@@ -84,7 +84,7 @@ def append_unseen(
     table.append(batch)
 
 
-def stored_with_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _stored_with_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows, of any day, that share their key with a row of the batch.
 
     Ids tend to rise with time, so the range of the batch's first key column is pushed into the
@@ -95,7 +95,7 @@ def stored_with_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> Dat
     return with_keys_of(in_range, batch, keys)
 
 
-def with_stored_rivals(
+def _with_stored_rivals(
     table: Table, batch: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, list[date]]:
     """A cached batch plus all stored rows of the days it affects, and those days.
@@ -106,7 +106,7 @@ def with_stored_rivals(
     (day,) = table.partition_by
     if not table.exists():
         return batch, []
-    days = days_of(stored_with_keys(table, batch, keys).select(day).union(batch.select(day)), day)
+    days = days_of(_stored_with_keys(table, batch, keys).select(day).union(batch.select(day)), day)
     return batch.unionByName(table.read(days)), days
 
 
@@ -116,5 +116,5 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str], prefer: Sequence
         table.replace(first_per_key(batch, keys, prefer))
         return
     with cached(batch):
-        rivals, days = with_stored_rivals(table, batch, keys)
+        rivals, days = _with_stored_rivals(table, batch, keys)
         table.replace_partitions(first_per_key(rivals, keys, prefer), clear=days)

@@ -19,11 +19,10 @@ def top_spenders(fact: DataFrame, customers: DataFrame, count: int = 10) -> Data
         sum_amounts(line_amount()).alias("total_spent_azn"),
         F.count_distinct("order_id").alias("orders_count"),
     )
-    leaders = materialize(totals.orderBy(*ranking).limit(count), "top-spenders")
-    # An outer join would shuffle all customers. Picking out the leaders first only scans them.
-    known = customers.join(leaders, "customer_id", "left_semi")
     return (
-        leaders.join(known, "customer_id", "left")
+        totals.orderBy(*ranking)
+        .limit(count)
+        .join(customers, "customer_id", "left")
         .select("customer_id", "customer_name", "country_code", "total_spent_azn", "orders_count")
         .orderBy(*ranking)
     )

@@ -20,19 +20,19 @@ def orders_per_status(lines: DataFrame) -> DataFrame:
 
 
 def funnel_of(counts: DataFrame) -> DataFrame:
-    """Put the total of stored ``orders_per_status`` beside each status, with its share of it."""
-    total = counts.where("is_total").select("unique_orders").scalar()
+    """Put the total of ``orders_per_status`` beside each status, with its share of it."""
+    # The window holds one row per status, and the total is the greatest of them.
     return (
-        counts.where(~F.col("is_total"))
-        .select("order_status", "unique_orders", total.alias("grand_total"))
+        counts.withColumn("grand_total", F.max("unique_orders").over(Window.partitionBy()))
+        .where(~F.col("is_total"))
+        .select("order_status", "unique_orders", "grand_total")
         .withColumn("rate_pct", percent(F.col("unique_orders"), F.col("grand_total")))
     )
 
 
 def status_funnel(lines: DataFrame) -> DataFrame:
     """Orders seen in each status, largest first. An order counts in every status it was seen in."""
-    counts = materialize(orders_per_status(lines), "status-counts")
-    return funnel_of(counts).orderBy(F.desc("unique_orders"), "order_status")
+    return funnel_of(orders_per_status(lines)).orderBy(F.desc("unique_orders"), "order_status")
 
 
 def status_transitions(messages: DataFrame, max_per_task: int = MAX_ROWS_PER_GROUP) -> DataFrame:

@@ -65,6 +65,11 @@ class Folder:
             stream.close()
         return not self.has(name) and self._fs.rename(draft, self._child(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name inside this folder, which must not be taken."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise ConcurrentWrite(f"{name} could not be renamed to {new_name} in {self.uri()}")
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
@@ -76,8 +81,9 @@ class OwnFolder(Folder):
         self.path = f"{parent}/{label}-{uuid4().hex}"
         super().__init__(spark, self.path)
 
-    def remove(self) -> None:
-        self._fs.delete(self._root, True)
+    def remove(self, name: str | None = None) -> None:
+        """Remove the folder, or only something inside it."""
+        self._fs.delete(self._child(name) if name else self._root, True)
 
 
 class Journal:

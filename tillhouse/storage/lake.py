@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.storage.files import Folder
-from tillhouse.storage.scratch import scratch_path
+from tillhouse.storage.files import Folder, OwnFolder
+from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.table import Table, quoted
 
-LAYERS = ("bronze", "silver", "history", "gold", "export", "state", "quarantine", "audit")
+LAYERS = ("bronze", "silver", "history", "gold", "state", "quarantine", "audit")
 
 
 class Lake:
@@ -20,6 +20,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_folder: OwnFolder | None = None
         self.bronze_customers = self.table("bronze", "bronze_customers")
         self.bronze_products = self.table("bronze", "bronze_products")
         self.bronze_orders = self.table("bronze", "bronze_orders", "order_date")
@@ -38,7 +39,22 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the session's shared scratch folder."""
-        return cls(spark, scratch_path(spark, "lake"))
+        folder = scratch_folder(spark, "lake")
+        lake = cls(spark, folder.path)
+        lake._own_folder = folder
+        return lake
+
+    def retire(self, tables: Iterable[Table]) -> list[str]:
+        """The unused folders of some tables that are left for a retention job to delete.
+
+        Only a scratch lake, of which this run made every file, deletes them itself.
+        """
+        unused = [folder for table in tables for folder in table.unused_folders()]
+        if not self._own_folder:
+            return unused
+        for folder in unused:
+            self._own_folder.remove(folder.removeprefix(f"{self.root}/"))
+        return []
 
     def table(self, layer: str, name: str, *partition_by: str) -> Table:
         """Any table of a layer. Names can come from a registry, so they are made safe first."""

@@ -19,6 +19,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """Like ``scratch_path``, for a folder that its maker may remove again."""
+    return OwnFolder(spark, _scratch_root(spark), label)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and read them back from Parquet in the shared scratch folder.
 
@@ -47,13 +52,9 @@ class Workspace:
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         """Like ``materialize``, for rows that nothing reads after the block."""
-        folder = OwnFolder(self._spark, _scratch_root(self._spark), label)
-        before = self._spark.conf.get(FREE_SHUFFLE_FILES)
-        self._spark.conf.set(FREE_SHUFFLE_FILES, "true")
-        try:
+        folder = scratch_folder(self._spark, label)
+        with _freeing_shuffle_files(self._spark):
             table = _written(rows, folder.path)
-        finally:
-            self._spark.conf.set(FREE_SHUFFLE_FILES, before)
         self._folders[table] = folder
         return table
 
@@ -86,6 +87,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Of jobs that overlap, only the one that turned the setting on turns it off again."""
+    was_off = spark.conf.get(FREE_SHUFFLE_FILES) == "false"
+    if was_off:
+        spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(FREE_SHUFFLE_FILES, "false")
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

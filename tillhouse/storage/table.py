@@ -18,7 +18,7 @@ from datetime import date
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,10 @@ from tillhouse.storage.files import NO_SUCCESS_MARKER, Folder, Journal
 # The value of the first partition column, or a tuple of those of the first few.
 Partition = date | str | None | tuple
 
+# The columns that a ``KeyedLog`` adds to its table, and the note that names its key columns.
+LOG_COLUMNS = SERIAL, BUCKET, GONE = ("_serial", "_bucket", "_gone")
+LOG_KEYS = "log_keys"
+
 _WRITE = "_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -106,7 +110,20 @@ class Table:
         stored = self._stored()
         if not stored.version:
             raise MissingTable(f"{self.path} has not been written yet")
-        return stored.only(partitions).read()
+        rows = stored.only(partitions).read()
+        return newest_entries(rows, self.notes[LOG_KEYS]) if SERIAL in stored.schema.names else rows
+
+    def last_writes(self, count: int) -> DataFrame:
+        """The rows of an unpartitioned table's newest writes, just as they are in the files."""
+        stored = self._stored()
+        return replace(stored, partitions={"": stored.partitions[""][-count:]}).read()
+
+    def replace_last_writes(self, count: int, rows: DataFrame, notes: dict) -> None:
+        """Put ``rows`` in the place of the newest writes, if any, of an unpartitioned table."""
+        staged = self.stage(rows)
+        writes = self._stored_beside(staged).partitions.get("", [])
+        kept = writes[: len(writes) - count]
+        self._point_at(staged, {"": kept + staged.partitions[""]}, self.notes | notes)
 
     def partitions(self) -> list[tuple[str, ...]]:
         """The values of each stored partition, as its folder spells them."""
@@ -197,6 +214,13 @@ class Table:
         self._pointer.add(record, after=staged.version)
 
 
+def newest_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that the entries of a ``KeyedLog`` stand for."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(SERIAL)))
+    newest = entries.withColumn("_age", rank).where(F.col("_age") == 1)
+    return newest.where(F.isnull(GONE)).drop("_age", *LOG_COLUMNS)
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"

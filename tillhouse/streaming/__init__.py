@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep lake tables current.
 
 Their results must hold however late a message arrives, so no watermark could ever expire state.
-State therefore lives in tables partitioned by day, not in the executors' state stores, and a batch
-changes only the days it touches. Applying a batch twice changes nothing, which together with the
+State therefore lives in tables, not in the executors' state stores, and a batch changes only the
+keys or days that it touches. Applying a batch twice changes nothing, which together with the
 stream's checkpoint gives exactly-once results.
 """

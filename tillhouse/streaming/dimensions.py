@@ -5,10 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import in_parallel
 from tillhouse.functions.dates import wall_time
+from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.history import build_history, extend_history
-from tillhouse.operators.merge import merge_within_days
+from tillhouse.operators.keyed_log import KeyedLog
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.scratch import cached
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.warehouse.master_data import Entity, applied_through
 
@@ -18,9 +21,10 @@ _LOADED_AT = "bronze_ingested_at"
 class LiveDimension(StreamJob):
     """An entity's history and dimension from a stream of its bronze rows, in any order.
 
-    The best row so far of each id and extract is stored. After a batch, the history is wound back
-    to the oldest extract that the batch touched and replayed from there. The stream may continue
-    a history that batch jobs began, but can't correct their extracts, whose rows it doesn't have.
+    The best row so far of each id and extract is stored. The history of a batch's ids is wound back
+    to the oldest extract that the batch touched and replayed from there; no other id is rewritten.
+    The stream may continue a history that batch jobs began, but can't correct their extracts, whose
+    rows it doesn't have.
     """
 
     time_column = "_ingested_at"
@@ -29,37 +33,40 @@ class LiveDimension(StreamJob):
         self.lake = lake
         self.entity = entity
         self.source = f"{entity.name}_loads"
-        self.winners = lake.table("state", f"{entity.name}_extracts", "loaded_on")
+        extracts = lake.table("state", f"{entity.name}_extracts")
+        self.winners = KeyedLog(extracts, entity.key, _LOADED_AT)
+        self.history = KeyedLog(entity.tables(lake).history, entity.key)
+        self.dimension = KeyedLog(entity.tables(lake).dimension, entity.key)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        entity, history = self.entity, self.entity.tables(self.lake).history
-        starts = batch.groupBy(F.col("_ingested_at").cast("date")).agg(F.min("_ingested_at"))
-        first_load_of_day = dict(starts.collect())
-        if not first_load_of_day and history.exists():
-            return
-        since = min(first_load_of_day.values(), default=datetime.max)
+        entity, history = self.entity, self.history.table
+        since = batch.agg(F.min("_ingested_at")).first()[0] or datetime.max
         if since <= applied_through(history):
             raise ValueError(f"a batch job has taken {history.name} past the rows of {since}")
-
-        rows = entity.clean(batch).withColumn("loaded_on", F.col(_LOADED_AT).cast("date"))
-        keys, days = [entity.key, _LOADED_AT], list(first_load_of_day)
-        merge_within_days(self.winners, rows, keys, entity.preference(), days)
-        seen = self._sightings(since)
-        if history.exists():
-            versions = extend_history(history.read(), seen, entity.key, entity.tracked, since)
-        else:
-            versions = build_history(seen, entity.key, entity.tracked)
-        history.replace(versions, history.notes)
-        entity.store_dimension(self.lake)
+        if history.exists() and not self.dimension.table.exists():
+            entity.store_dimension(self.lake)
+        with (
+            cached(entity.clean(batch)) as rows,
+            cached(self._winners(rows, since)) as winners,
+            cached(self._versions(rows, winners, since)) as versions,
+        ):
+            self.history.put(versions, clear=rows)
+            in_parallel(
+                batch.sparkSession,
+                lambda: self.dimension.put(entity.dimension(versions), clear=rows),
+                lambda: self.winners.put(winners),
+            )
 
     def result(self) -> DataFrame:
-        return self.entity.tables(self.lake).dimension.read()
+        return self.dimension.table.read()
+
+    def _winners(self, rows: DataFrame, since: datetime) -> DataFrame:
+        rivals = self.winners.with_stored(rows).where(F.col(_LOADED_AT) >= wall_time(since))
+        return first_per_key(rivals, self.winners.keys, self.entity.preference())
 
-    def _sightings(self, since: datetime) -> DataFrame:
-        start = wall_time(since)
-        return (
-            self.winners.read()
-            .where((F.col("loaded_on") >= start.cast("date")) & (F.col(_LOADED_AT) >= start))
-            .where(self.entity.is_acceptable())
-            .withColumnRenamed(_LOADED_AT, "seen_at")
-        )
+    def _versions(self, rows: DataFrame, winners: DataFrame, since: datetime) -> DataFrame:
+        entity = self.entity
+        seen = winners.where(entity.is_acceptable()).withColumnRenamed(_LOADED_AT, "seen_at")
+        if not self.history.table.exists():
+            return build_history(seen, entity.key, entity.tracked)
+        return extend_history(self.history.rows_for(rows), seen, entity.key, entity.tracked, since)

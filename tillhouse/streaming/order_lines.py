@@ -57,26 +57,33 @@ class BronzeOrders(StreamJob):
 
 
 class SilverOrders(StreamJob):
-    """Merges the topic's lines into silver orders, by the same rules as the daily run."""
+    """Merges the topic's lines into silver orders, by the same rules as the daily run.
+
+    Rejected lines are kept with the id of their message, once however often it is delivered.
+    """
 
     def __init__(self, lake: Lake):
         self.silver = lake.silver_orders
-        self.quarantine = lake.quarantine(self.silver.name)
+        self.quarantine = lake.table("quarantine", "rejected_message_lines", "produced_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(topic.message_lines(batch).select(*ORDER_FIELDS, *ITEM.names)) as lines:
+        with cached(topic.message_lines(batch)) as lines:
             days = days_of(lines, leading_day("order_ts"))
             valid = clean_lines(lines, load_time().alias("_ingested_silver"))
-            rejected = rejected_lines(with_audit(lines, F.lit(SOURCE_NAME)))
             in_parallel(
                 batch.sparkSession,
                 lambda: merge_small_batch(self.silver, valid, KEY, precedence(), days),
-                lambda: self.quarantine.record(f"batch-{batch_id}", rejected),
+                lambda: self._set_aside(rejected_lines(lines)),
             )
 
     def result(self) -> DataFrame:
         return self.silver.read().drop("_ingested_silver")
 
+    def _set_aside(self, rejected: DataFrame) -> None:
+        dated = rejected.withColumn("produced_on", F.col("produced_at").cast("date"))
+        rows = with_audit(dated.distinct(), F.lit(SOURCE_NAME))
+        append_unseen(self.quarantine, rows, topic.MESSAGE_ID, days_of(dated, "produced_on"))
+
 
 class LiveFact(StreamJob):
     """Keeps a fact of the topic's lines, priced and labelled as ``star`` was at the start."""

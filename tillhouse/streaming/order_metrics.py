@@ -7,7 +7,8 @@ from tillhouse.concurrency import in_parallel
 from tillhouse.functions.money import line_amount, sum_amounts
 from tillhouse.functions.text import surrogate_key
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.merge import days_of, merge_small_batch, stored_with_keys
+from tillhouse.operators.keyed_log import KeyedLog
+from tillhouse.operators.merge import days_of, merge_small_batch
 from tillhouse.reports.statuses import funnel_of, orders_per_status
 from tillhouse.sources.topic import message_lines
 from tillhouse.storage.lake import Lake
@@ -67,39 +68,39 @@ class StatusFunnel(StreamJob):
     """
 
     def __init__(self, lake: Lake):
-        self.seen = lake.table("state", "funnel_lines", "order_date")
+        self.seen = KeyedLog(lake.table("state", "funnel_lines"), "order_id")
         self.counts = lake.table("state", "funnel_counts")
         self.funnel = lake.table("gold", "live_status_funnel")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_telling_lines(batch)) as lines:
-            days = days_of(lines, "order_date")
+        with (
+            cached(_telling_lines(batch)) as lines,
+            cached(self._seen_before(lines)) as before,
+        ):
+            after = first_per_key(lines.unionByName(before), [KEY], [F.desc(_RANK)])
             if self.counts.notes.get("batch_id") != batch_id:
-                self._count(lines, notes={"batch_id": batch_id})
+                self._count(before, after, notes={"batch_id": batch_id})
             in_parallel(
                 batch.sparkSession,
-                lambda: merge_small_batch(self.seen, lines, KEY, F.col(_RANK), days),
+                lambda: self.seen.put(after),
                 lambda: self.funnel.replace(funnel_of(self.counts.read())),
             )
 
     def result(self) -> DataFrame:
         return self.funnel.read()
 
-    def _count(self, lines: DataFrame, notes: dict) -> None:
+    def _seen_before(self, lines: DataFrame) -> DataFrame:
+        return self.seen.rows_for(lines) if self.seen.table.exists() else lines.limit(0)
+
+    def _count(self, before: DataFrame, after: DataFrame, notes: dict) -> None:
         """Take the batch's orders out of the counts as they were, and put them in as they are."""
-        if not self.seen.exists():
-            self.counts.replace(_counts_of(lines), notes)
-            return
         orders = F.col("unique_orders")
-        with cached(stored_with_keys(self.seen, lines, ["order_id"])) as before:
-            counts = (
-                _counts_of(lines.unionByName(before))
-                .union(orders_per_status(before).withColumn("unique_orders", -orders))
-                .union(self.counts.read())
-                .groupBy("order_status", "is_total")
-                .agg(F.sum(orders).alias("unique_orders"))
-            )
-            self.counts.replace(counts.where(orders > 0), notes)
+        taken_out = orders_per_status(before).withColumn("unique_orders", -orders)
+        parts = orders_per_status(after).union(taken_out)
+        if self.counts.exists():
+            parts = parts.union(self.counts.read())
+        counts = parts.groupBy("order_status", "is_total").agg(F.sum(orders).alias("unique_orders"))
+        self.counts.replace(counts.where(orders > 0), notes)
 
 
 def _telling_lines(messages: DataFrame) -> DataFrame:
@@ -112,7 +113,3 @@ def _telling_lines(messages: DataFrame) -> DataFrame:
         .agg(F.max(F.when(F.isnotnull("own_key"), precedence()).otherwise(0)).alias(_RANK))
         .select(F.coalesce("own_key", shared_key).alias(KEY), _RANK, *step)
     )
-
-
-def _counts_of(lines: DataFrame) -> DataFrame:
-    return orders_per_status(first_per_key(lines, [KEY], [F.desc(_RANK)]))

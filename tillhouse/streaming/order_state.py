@@ -1,14 +1,14 @@
 """Per-order state from the order topic, decided by producer time and never by arrival."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_time
 from tillhouse.functions.text import clean_code
-from tillhouse.operators.merge import upsert, with_stored_rivals
-from tillhouse.periods import day_range
+from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.keyed_log import KeyedLog
 from tillhouse.sources import topic
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.scratch import cached
@@ -24,7 +24,7 @@ class OrderState(StreamJob):
     """Each order's last message. Deletions stay as hidden rows, so nothing older revives them."""
 
     def __init__(self, lake: Lake):
-        self.state = lake.table("silver", "order_state", "updated_on")
+        self.state = KeyedLog(lake.table("silver", "order_state"), KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = (
@@ -38,62 +38,50 @@ class OrderState(StreamJob):
                 clean_code("order.currency").alias("currency_code"),
                 F.array_size("order.items").alias("item_count"),
                 topic.is_deletion().alias("deleted"),
-                F.col("produced_at").cast("date").alias("updated_on"),
             )
         )
-        upsert(self.state, changes, [KEY], [F.desc(name) for name in topic.MESSAGE_ORDER])
+        last_first = [F.desc(name) for name in topic.MESSAGE_ORDER]
+        with cached(changes):
+            self.state.put(first_per_key(self.state.with_stored(changes), [KEY], last_first))
 
     def result(self) -> DataFrame:
-        live = self.state.read().where(~F.col("deleted"))
-        hidden = (*topic.MESSAGE_ID, "deleted", "updated_on")
+        live = self.state.table.read().where(~F.col("deleted"))
+        hidden = (*topic.MESSAGE_ID, "deleted")
         return live.drop(*hidden).withColumnRenamed("produced_at", "updated_at")
 
 
 class UnpaidOrders(StreamJob):
     """An alert for each order that is neither paid nor cancelled within the payment term.
 
-    The clock is the greatest producer time seen. A batch refreshes the alerts of the days whose
-    orders it changes, which withdraws an alert if a timely payment turns up, and of the days in
-    which the clock has passed deadlines. Alerts are stored before the order times, so that a batch
-    that comes again finds the same days to refresh.
+    The clock is the greatest producer time seen. A batch judges the orders that it changes, which
+    withdraws an alert if a timely payment turns up, and those whose deadline was still open. The
+    open deadlines are stored last, so that a batch that comes again finds the same ones.
     """
 
     def __init__(self, lake: Lake, term: timedelta = PAYMENT_TERM):
-        self.times = lake.table("state", "order_times", "first_day")
-        self.alerts = lake.table("gold", "unpaid_orders", "first_day")
+        self.times = KeyedLog(lake.table("state", "order_times"), KEY)
+        self.alerts = KeyedLog(lake.table("gold", "unpaid_orders"), KEY)
+        self.waiting = lake.table("state", "open_deadlines")
         self.term = term
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("produced_at")).first()[0]
-        clock = max(filter(None, (self._stored_clock(), newest)), default=None)
-        with cached(_status_times(batch)) as news:
-            rivals, days = with_stored_rivals(self.times, news, [KEY])
-            staged = self.times.stage(_order_times(rivals))
-        watched = staged.read()
-        if pending := self._days_with_open_deadlines() - set(days):
-            watched = watched.unionByName(self.times.read(pending))
-        overdue = watched.where(self._is_overdue(clock))
-        self.alerts.replace_partitions(overdue, clear=days, rebalance=False)
-        self.times.publish(staged, clear=days, notes={"clock": clock and clock.isoformat()})
+        newest = batch.agg(F.max("produced_at")).first()[0] or datetime.min
+        clock = max(newest, datetime.fromisoformat(self.waiting.notes.get("clock", "0001-01-01")))
+        deadline = F.col("created_at") + F.lit(self.term)
+        is_unsettled = F.isnull("settled_at") | (F.col("settled_at") > deadline)
+        is_due = deadline < wall_time(clock)
+        with (
+            cached(_status_times(batch)) as news,
+            cached(_order_times(self.times.with_stored(news))) as changed,
+        ):
+            watched = changed.unionByName(self.waiting.read()) if self.waiting.exists() else changed
+            unsettled = _order_times(watched).where(is_unsettled)
+            self.alerts.put(unsettled.where(is_due), clear=news)
+            self.times.put(changed)
+            self.waiting.replace(unsettled.where(~is_due), notes={"clock": clock.isoformat()})
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("first_day")
-
-    def _stored_clock(self) -> datetime | None:
-        text = self.times.notes.get("clock")
-        return datetime.fromisoformat(text) if text else None
-
-    def _days_with_open_deadlines(self) -> set[date]:
-        """The stored days that may hold a deadline which the stored clock hasn't passed."""
-        clock = self._stored_clock()
-        return set(day_range((clock - self.term).date(), clock.date())) if clock else set()
-
-    def _is_overdue(self, clock: datetime | None) -> Column:
-        if clock is None:
-            return F.lit(False)
-        deadline = F.col("created_at") + F.lit(self.term)
-        unsettled = F.isnull("settled_at") | (F.col("settled_at") > deadline)
-        return (deadline < wall_time(clock)) & unsettled
+        return self.alerts.table.read()
 
 
 def _status_times(messages: DataFrame) -> DataFrame:
@@ -105,13 +93,11 @@ def _status_times(messages: DataFrame) -> DataFrame:
             KEY,
             F.when(status == "CREATED", produced_at).alias("created_at"),
             F.when(status != "CREATED", produced_at).alias("settled_at"),
-            produced_at.cast("date").alias("first_day"),
         )
     )
 
 
 def _order_times(times: DataFrame) -> DataFrame:
-    """Each order's first creation and settlement, filed under the day of the earlier."""
+    """Each order's first creation and settlement."""
     earliest = [F.min(name).alias(name) for name in ("created_at", "settled_at")]
-    first_day = F.least("created_at", "settled_at").cast("date")
-    return times.groupBy(KEY).agg(*earliest).withColumn("first_day", first_day)
+    return times.groupBy(KEY).agg(*earliest)
