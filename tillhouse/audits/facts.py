@@ -102,6 +102,7 @@ def rate_alerts(
     """Each daily quote as 'no_rate', 'jump' or 'ok', with the number of lines that it prices.
 
     A jump is further than ``max_percent`` from the median of the ``compared`` quotes before it.
+    Lines in the reporting currency need no rate, so its own quotes price nothing.
     """
     series = Window.partitionBy("currency_code").orderBy("quoted_on")
     earlier = F.sort_array(F.collect_list("rate_to_azn").over(series.rowsBetween(-compared, -1)))
@@ -111,12 +112,14 @@ def rate_alerts(
         .when(F.abs(rate - usual) * 100 > usual * max_percent, "jump")
         .otherwise("ok")
     )
+    middle = [F.get("earlier", F.shiftright(F.size("earlier") - back, 1)) for back in (0, 1)]
+    priced = lines.where(F.col("currency_code") != REPORTING_CURRENCY)
     quote = ["currency_code", "quoted_on"]
     return (
         quotes.withColumn("earlier", earlier)
-        .withColumn("usual_rate", F.get("earlier", F.floor(F.size("earlier") / 2).cast("int")))
+        .withColumn("usual_rate", ((middle[0] + middle[1]) / 2).cast("decimal(19,7)"))
         .select(*quote, "rate_to_azn", usual, alert.alias("alert"))
-        .join(_lines_per_quote(quotes.select(quote), lines), quote)
+        .join(_lines_per_quote(quotes.select(quote), priced), quote)
     )
 
 

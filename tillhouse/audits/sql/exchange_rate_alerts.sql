@@ -3,17 +3,21 @@ WITH quotes AS (
     SELECT currency_code, fetched_at::DATE AS quoted_on, rate_to_azn
     FROM document_rates
     QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY currency_code, fetched_at::DATE)
-), compared AS (
-    -- Of two middle rates, the greater counts as the median.
+), windows AS (
     SELECT *,
-        -quantile_disc(-rate_to_azn, 0.5) OVER (
+        list_sort(list(rate_to_azn::DECIMAL(24, 6)) FILTER (rate_to_azn IS NOT NULL) OVER (
             PARTITION BY currency_code ORDER BY quoted_on ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
-        ) AS usual_rate
+        )) AS earlier
     FROM quotes
+), compared AS (
+    SELECT *,
+        (earlier[(len(earlier) + 1) // 2] + earlier[len(earlier) // 2 + 1]) * 0.5 AS usual_rate
+    FROM windows
 ), priced AS (
     SELECT quotes.currency_code, quoted_on, count(*) AS line_count
     FROM silver_orders AS line
     ASOF JOIN quotes ON line.currency_code = quotes.currency_code AND order_date >= quoted_on
+    WHERE line.currency_code <> 'AZN'
     GROUP BY ALL
 )
 SELECT currency_code, quoted_on, rate_to_azn, usual_rate,

@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import REPORTING_CURRENCY
 from tillhouse.operators.checks import (
     AcceptedValues,
     Check,
+    NotBlank,
     NotNull,
     Relationship,
     Tables,
@@ -38,16 +40,27 @@ FACT_CHECKS = (
     AcceptedValues(FACT, "order_status", ACCEPTED_STATUSES),
 )
 
-# What reports rely on. A second current row would double revenue, and an unknown country, a
-# missing category or a currency without a rate puts it under no usable label.
+# What reports rely on. An id with two current rows doubles revenue. One with none, an unknown
+# country, a missing category or a currency without a rate puts it under no usable label.
 DIMENSION_CHECKS = (
     Unique(DIM_CUSTOMER, "customer_sk"),
     Unique(DIM_CUSTOMER, "customer_id", where="is_current"),
+    Relationship(DIM_CUSTOMER, "customer_id", DIM_CUSTOMER, "customer_id", "is_current"),
+    NotBlank(DIM_CUSTOMER, "country_code", where="is_current"),
     AcceptedValues(DIM_CUSTOMER, "country_code", (*COUNTRY_CODES.values(),), where="is_current"),
     Unique(DIM_PRODUCT, "product_sk"),
     Unique(DIM_PRODUCT, "product_id", where="is_current"),
-    NotNull(DIM_PRODUCT, "category", where="is_current"),
-    Relationship(DIM_PRODUCT, "currency_code", RATES, "currency_code", where="is_current"),
+    Relationship(DIM_PRODUCT, "product_id", DIM_PRODUCT, "product_id", "is_current"),
+    NotBlank(DIM_PRODUCT, "category", where="is_current"),
+    NotBlank(DIM_PRODUCT, "currency_code", where="is_current"),
+    Relationship(
+        DIM_PRODUCT,
+        "currency_code",
+        RATES,
+        "currency_code",
+        parent_where="rate_to_azn > 0",
+        where=f"is_current AND currency_code != '{REPORTING_CURRENCY}'",
+    ),
 )
 
 # The audit tables that hold each test's outcome, and the values behind its failures.

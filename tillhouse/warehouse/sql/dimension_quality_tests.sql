@@ -18,11 +18,23 @@ FROM (
     SELECT 'gold_dim_product', 'unique', 'product_id', count(*)
     FROM (SELECT 1 FROM dim_product WHERE is_current GROUP BY product_id HAVING count(*) > 1)
     UNION ALL
-    SELECT 'gold_dim_product', 'not_null', 'category', count(*) - count(category)
-    FROM dim_product
-    WHERE is_current
+    SELECT 'gold_dim_customer', 'relationships', 'customer_id', count(*)
+    FROM dim_customer ANTI JOIN (FROM dim_customer WHERE is_current) USING (customer_id)
+    UNION ALL
+    SELECT 'gold_dim_product', 'relationships', 'product_id', count(*)
+    FROM dim_product ANTI JOIN (FROM dim_product WHERE is_current) USING (product_id)
+    UNION ALL
+    SELECT 'gold_dim_customer', 'not_blank', 'country_code', count(*)
+    FROM dim_customer WHERE is_current AND coalesce(country_code, '') SIMILAR TO '\s*'
     UNION ALL
-    SELECT 'gold_dim_product', 'relationships', 'currency_code', count(currency_code)
-    FROM dim_product ANTI JOIN ingest_currency_rates USING (currency_code)
-    WHERE is_current
+    SELECT 'gold_dim_product', 'not_blank', 'category', count(*)
+    FROM dim_product WHERE is_current AND coalesce(category, '') SIMILAR TO '\s*'
+    UNION ALL
+    SELECT 'gold_dim_product', 'not_blank', 'currency_code', count(*)
+    FROM dim_product WHERE is_current AND coalesce(currency_code, '') SIMILAR TO '\s*'
+    UNION ALL
+    SELECT 'gold_dim_product', 'relationships', 'currency_code', count(*)
+    FROM dim_product
+    ANTI JOIN (FROM ingest_currency_rates WHERE rate_to_azn > 0) USING (currency_code)
+    WHERE is_current AND currency_code <> 'AZN'
 )
