@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.helpers import assert_rows, frame
-from tillhouse.sources.columns import MAX_COLUMNS, free_names
+from tillhouse.sources.columns import MAX_COLUMNS, SURPLUS
 from tillhouse.sources.csv_pieces import newest_delivery, read_pieces
 from tillhouse.sources.extracts import NULL_MARKERS
 from tillhouse.sources.inputs import MissingSource
@@ -72,6 +72,11 @@ def test_the_newest_delivery_up_to_the_day_counts(spark):
         newest_delivery(files, "b.csv", DAY)
 
 
-def test_a_source_with_too_many_fields_is_refused_and_not_cut():
-    with pytest.raises(ValueError, match="more fields"):
-        free_names([f"field{number}" for number in range(MAX_COLUMNS + 1)])
+def test_a_very_wide_source_lands_whole_beside_ordinary_rows(read):
+    wide = {f"field{number}": str(number) for number in range(2500)}
+    rows = read("\n".join(map(",".join, (wide, wide.values()))), "field0\nplain\n").rows
+    assert len(rows.columns) == MAX_COLUMNS + 1
+    landed = [row.asDict() for row in rows.collect()]
+    values = [{**record.pop(SURPLUS), **record} for record in landed]
+    values = [{name: value for name, value in record.items() if value} for record in values]
+    assert sorted(values, key=len) == [{"field0": "plain"}, wide]

@@ -23,6 +23,7 @@ def test_only_whole_objects_of_the_declared_shape_are_readable(spark):
     unreadable = ["", "null", "5", "[]", "[{}]", "{} {}", "{}}", '{"order_id": "O1"', "{'a': 1}"]
     unreadable += ['{"order_id": 5}', '{"status": {"a": 1}}', '{"items": {}}', '{"items": [5]}']
     unreadable += ['{}, "more": {}', '{}}, "more": {"a": {}']
+    unreadable += ['{},"end of text":null}} junk', '{"order\\u005fid": 5}']
     unreadable += [
         f'{{"items": [{{"{field}": {value}}}]}}'
         for field, value in [

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import in_parallel
+from tillhouse.sources.evolving_feed import OpenFeed
 from tillhouse.sources.inputs import MissingSource
 from tillhouse.sources.landing import Landing
 from tillhouse.storage.lake import Lake
@@ -26,11 +27,15 @@ class UnknownFileType(ValueError):
 
 
 class Source(NamedTuple):
-    """A registry entry: its bronze table, whether it is 'csv' or 'json', and the file to load."""
+    """A registry entry: its bronze table, whether it is 'csv' or 'json', and the file to load.
+
+    A JSON source has the fields of orders, or with ``own_fields`` whichever ones it sends.
+    """
 
     target_table: str
     file_type: str
     file_name: str | None
+    own_fields: bool = False
 
 
 # What the models need. The orders have no file name, which stands for the usual order source.
@@ -43,7 +48,8 @@ CORE_SOURCES = (
 
 def sources_from_table(registry: DataFrame) -> list[Source]:
     """The entries of a registry table, which is configuration: one row per bronze table."""
-    return [Source(*row) for row in registry.select(*Source._fields).collect()]
+    given = [name for name in Source._fields if name in registry.columns]
+    return [Source(**row.asDict()) for row in registry.select(given).collect()]
 
 
 def sources_from_json(text: str) -> list[Source]:
@@ -54,7 +60,12 @@ def sources_from_json(text: str) -> list[Source]:
     document = json.loads(text)
     lists = document.values() if isinstance(document, dict) else [document]
     return [
-        Source(entry["target_table"], entry["file_type"], PurePosixPath(entry["file_name"]).name)
+        Source(
+            entry["target_table"],
+            entry["file_type"],
+            PurePosixPath(entry["file_name"]).name,
+            entry.get("own_fields", False),
+        )
         for entries in lists
         for entry in entries
     ]
@@ -66,7 +77,8 @@ class SourceLoader:
     def __init__(self, lake: Lake, landing: Landing, days: Sequence[date]):
         self._lake = lake
         self._landing = landing
-        self._feed = cache(partial(landing.order_feed, days))
+        self._days = days
+        self._feed = cache(landing.order_feed)
 
     def load(self, source: Source, day: date, columns: Sequence[str] | None = None) -> Table:
         """Load one source and return its table. A CSV source keeps ``columns``, or else all."""
@@ -77,7 +89,12 @@ class SourceLoader:
             bronze.load_extract(lake, target, extract, source.file_name, day)
         elif source.file_type == "json":
             target = lake.table("bronze", source.target_table, "order_date")
-            bronze.load_orders(lake, target, self._feed(source.file_name), day)
+            days = self._landing.days_in_one_feed(self._days, day)
+            if source.own_fields:
+                feed = self._feed(days, source.file_name, OpenFeed)
+                bronze.load_evolving_orders(lake, target, feed, day)
+            else:
+                bronze.load_orders(lake, target, self._feed(days, source.file_name), day)
         else:
             raise UnknownFileType(f"{source.target_table} has the type {source.file_type!r}")
         return target

@@ -17,6 +17,8 @@ SCHEMAS = {
         message_key string, message_value string""",
     "rate_documents": "fetched_at timestamp_ntz, body string",
     "source_registry": "target_table string, file_type string, file_name string",
+    "landing_files": """file_id bigint, landed_on date, shop_id bigint, file_name string,
+        body string""",
 }
 
 

@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import and_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,17 @@ ORDER = _object(
     items=ArrayType(ITEM),
 )
 PAGE = _object(page=LongType(), next_page=LongType(), data=ArrayType(ORDER))
+# An object with any fields, a page of such records, and a document with the texts of its pages.
+ANY_OBJECT = MapType(StringType(), VariantType())
+ANY_PAGE = _object(page=LongType(), next_page=LongType(), data=ArrayType(ANY_OBJECT))
+PAGED_DOCUMENT = _object(pages=ArrayType(StringType()))
 RATE_DOCUMENT = _object(rates=MapType(StringType(), DoubleType()))
 
 ORDER_FIELDS = tuple(name for name in ORDER.names if name != "items")
 
+# No text can close its envelope early, because it can't know this key.
+_END_KEY = uuid4().hex
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,10 +58,11 @@ def with_parsed(rows: DataFrame, text: str, shape: StructType, name: str) -> Dat
     """
     # Spark stops reading after the first value. Inside an envelope, anything that follows that
     # value shows up as a surplus or missing key.
-    envelope = F.concat(F.lit('{"envelope":{"text":'), F.col(text), F.lit(',"end of text":null}}'))
+    opening, closing = '{"envelope":{"text":', ',"' + _END_KEY + '":null}}'
+    envelope = F.concat(F.lit(opening), F.col(text), F.lit(closing))
     schema = _object(envelope=MapType(StringType(), shape), corrupt=StringType())
     content = F.col("_parsed.envelope")
-    is_whole = F.map_keys(content) == F.lit(["text", "end of text"])
+    is_whole = F.map_keys(content) == F.lit(["text", _END_KEY])
     readable = is_whole & F.isnull("_parsed.corrupt") & _strings_are_strings(text, shape)
     # Exploding a single element keeps later filters from repeating the parse.
     return (
@@ -86,7 +95,8 @@ def _strings_are_strings(text: str, shape: StructType) -> Column:
     names = _string_fields(shape)
     if not names:
         return F.lit(True)
-    suspicious = F.col(text).rlike(rf'"(?:{"|".join(names)})"\s*+:\s*+[^"n]')
+    # A key may also hide its letters behind escapes.
+    suspicious = F.col(text).rlike(rf'"(?:{"|".join(names)})"\s*+:\s*+[^"n]|\\u00[5-7]')
     typed = F.from_json(text, _strings_as_variants(shape))
     return F.when(suspicious, _holds_strings(typed, shape)).otherwise(True)
 

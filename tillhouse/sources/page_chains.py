@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.chains import follow_chains
 from tillhouse.operators.dedup import first_per_key
@@ -15,9 +16,9 @@ _AS_LINKS = {"feed_id": "chain", "page": "node", "next_page": "next"}
 _AS_PAGES = {link: page for page, link in _AS_LINKS.items()}
 
 
-def parse_pages(order_pages: DataFrame) -> DataFrame:
+def parse_pages(order_pages: DataFrame, shape: StructType = PAGE) -> DataFrame:
     """Add ``page``, ``next_page`` and ``data``. A row is readable if ``page`` isn't null."""
-    return with_parsed(order_pages, "body", PAGE, "_page").select(*order_pages.columns, "_page.*")
+    return with_parsed(order_pages, "body", shape, "_page").select(*order_pages.columns, "_page.*")
 
 
 class PageChains:
@@ -27,10 +28,10 @@ class PageChains:
     ``data`` or ``body``, and is stored beside the links. The walk reads the links alone.
     """
 
-    def __init__(self, order_pages: DataFrame, *payload: Column):
+    def __init__(self, order_pages: DataFrame, *payload: Column, shape: StructType = PAGE):
         links = ("page_id", "feed_id", "page", "next_page", "order_count")
         order_count = F.zeroifnull(F.array_size("data"))
-        parsed = parse_pages(order_pages).withColumn("order_count", order_count)
+        parsed = parse_pages(order_pages, shape).withColumn("order_count", order_count)
         self.pages = materialize(parsed.select(*links, "file_name", *payload), "pages")
 
         readable = self.pages.select(*links).where(F.isnotnull("page"))

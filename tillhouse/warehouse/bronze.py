@@ -58,7 +58,7 @@ def load_evolving_orders(lake: Lake, target: Table, feed: EvolvingFeed, day: dat
     Days stored before a column appeared read as null there, without being rewritten.
     """
     lines = feed.lines(day)
-    fields = discover_fields(lines, known=target.notes.get("fields", {}))
+    fields = discover_fields(feed, lines, known=target.notes.get("fields", {}))
     rows = with_audit(flatten_extras(lines, fields), F.col("file_name")).drop("file_name")
     in_parallel(
         lake.spark,
