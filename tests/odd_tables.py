@@ -85,17 +85,31 @@ REGISTRY = [
 
 def write_odd_tables(folder: Path, seed: int = 7) -> Path:
     random = Random(seed)
-    return write_inputs(
-        folder,
-        order_loads=_order_loads(random),
-        customer_loads=_extracts(random, customer_row, CUSTOMER),
-        product_loads=_extracts(random, product_row, PRODUCT),
-        csv_files=_csv_files(random),
-        order_pages=_order_pages(random),
-        order_messages=_order_messages(random),
-        rate_documents=RATE_DOCUMENTS,
-        source_registry=REGISTRY,
-    )
+    tables = {
+        "order_loads": _order_loads(random),
+        "customer_loads": _extracts(random, customer_row, CUSTOMER),
+        "product_loads": _extracts(random, product_row, PRODUCT),
+        "csv_files": _csv_files(random),
+        "order_pages": _order_pages(random),
+        "order_messages": _order_messages(random),
+        "rate_documents": RATE_DOCUMENTS,
+        "source_registry": REGISTRY,
+    }
+    return write_inputs(folder, **tables, landing_files=_landing_files(random, tables["csv_files"]))
+
+
+def _landing_files(random: Random, pieces: list[tuple]) -> list[tuple]:
+    files = [piece[1:] for piece in pieces]
+    files += [(at.date(), "rates.json", body or "") for at, body in RATE_DOCUMENTS]
+    for day in (date(2025, 12, 31), date(2026, 1, 2), date(2026, 1, 3)):
+        pages = [page for page in _order_pages(random) if page[3] not in (None, *UNREADABLE_JSON)]
+        for feed_id in range(len(FEEDS)):
+            listed = ", ".join(body for _, _, feed, body in pages if feed == feed_id)
+            files.append((day, "orders.json", f'{{"pages": [{listed}]}}'))
+        whole = files[-len(FEEDS)][2]
+        files += [(day, "orders.json", text) for text in ("", whole[:-1], whole + "}", "{}")]
+        files += [(day, name, whole) for name in ("orders.json.tmp", "../orders.json", "..")]
+    return [(number, day, 1, *file) for number, (day, *file) in enumerate(files, -5)]
 
 
 def _draw(random: Random, pools: dict[str, list]) -> dict:

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from hashlib import md5
+from pathlib import Path
 
 from tests.helpers import (
     LOADED_AT,
@@ -84,35 +85,43 @@ def test_a_held_day_is_published_once_its_customers_are_known(spark, lake):
     assert publish("C1", "C2") == (19, 0)
 
 
-def test_the_export_keeps_unusual_countries_apart_and_replaces_itself(spark, lake, tmp_path):
-    codes = ["AZ", None, "", "A/B=%", "__HIVE_DEFAULT_PARTITION__"]
+def test_any_reader_finds_one_export_and_a_folder_per_country(spark, lake, tmp_path):
+    codes = ["AZ", "KAZAKHSTAN", "TÜRKIYE", None, "", "A/B=%", "__HIVE_DEFAULT_PARTITION__"]
+    codes += ["Ə" * 300]
     write_inputs(
         tmp_path,
-        customer_loads=[customer_row(customer_id=f"C{code}", country=code) for code in codes],
-        order_loads=[order_row(customer_id=f"C{code}") for code in codes],
+        customer_loads=[customer_row(customer_id=str(n), country=c) for n, c in enumerate(codes)],
+        order_loads=[order_row(customer_id=str(number)) for number in range(len(codes))],
     )
     for _ in range(2):
         export.export_wide(lake, Archive(spark, str(tmp_path)))
+    assert_rows(spark.read.parquet(export.export_path(lake)).select("country_code"), zip(codes))
+    assert len(export.unused_exports(lake)) == 1
     for code in codes:
-        assert_rows(export.read_export(lake, FIRST, code).select("customer_id"), [(f"C{code}",)])
-    (read,) = export.read_export(lake, FIRST, "AZ").inputFiles()
-    assert f"/order_month={FIRST}/country=AZ/" in read
+        rows = export.read_export(lake, FIRST, code)
+        assert [row.country_code for row in rows.collect()] == [code]
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numPartitions").value() == 1
 
 
-def test_a_refresh_restates_only_the_months_that_gained_rows(spark, lake, tmp_path):
+def test_a_refresh_adds_each_load_once_and_only_to_its_months(spark, lake):
     october, november, december = (date(2025, month, 1) for month in (10, 11, 12))
-    late = datetime(2025, 12, 9)
-    rows = [order_row(), order_row(late), order_row(late, product_id="P2", unit_price=2.0)]
-    write_inputs(tmp_path, order_loads=[*rows, order_row(order_ts=f"{october}T10:00:00")])
-    archive = Archive(spark, str(tmp_path))
-    summary = summaries.RevenueSummary(lake)
-    summary.store_arrivals(archive.order_loads, archive.rates)
-
+    late, summary = datetime(2025, 12, 9), summaries.RevenueSummary(lake)
+    no_rates = frame(spark, "currency_code string, rate_to_azn decimal(18,6)", [])
+    first_load = [order_row(), order_row(order_ts=f"{october}T10:00:00")]
+    late_load = [order_row(late), order_row(late, order_id="O2", unit_price=2.0)]
+    summary.add_loads(frame(spark, "order_loads", first_load), no_rates)
     summary.refresh(november)
     untouched = summary.table.folders([october])
+    # Made up for the test: damaged files, which would fail any read of October.
+    for folder in summary.arrivals.folders([october]):
+        for file in Path(folder).glob("*.parquet"):
+            file.write_text("damaged")
+
     for month in (december, december, november):
+        summary.add_loads(frame(spark, "order_loads", late_load), no_rates)
         summary.refresh(month)
-    assert_rows(summary.table.read(), [(november, october, 5, 1, 5), (december, november, 7, 1, 2)])
+    assert_rows(summary.table.read(), [(november, october, 5, 1, 5), (december, november, 7, 2, 2)])
     assert summary.table.folders([october]) == untouched
 
 

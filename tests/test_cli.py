@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import LOADED_AT, arrow_table, assert_matches_sql, assert_rows
 from tests.small_shop import MONDAY, TUESDAY
 from tillhouse.cli import DONE, DONE_WITH_FAILURES, STOPPED, run_command
-from tillhouse.plans.export import wide_orders
+from tillhouse.plans.export import export_path
 from tillhouse.plans.run_log import RunLog
 from tillhouse.reports.queries import monthly_revenue
 from tillhouse.storage.lake import Lake
@@ -30,7 +30,7 @@ def shop(spark, shop_dir, tmp_path_factory) -> Lake:
     registry = write_registry(folder / "sources.json", ("bronze_stores", "csv", "/in/stores.csv"))
     places = ("--lake", folder / "lake", "--landing", shop_dir)
     assert run("run-day", MONDAY, *places, "--registry", registry) == DONE
-    assert run("backfill", MONDAY, TUESDAY, *places) == DONE_WITH_FAILURES
+    assert run("backfill", MONDAY, TUESDAY, *places, "--split-csv") == DONE_WITH_FAILURES
     return Lake(spark, str(folder / "lake"))
 
 
@@ -62,6 +62,36 @@ def test_the_status_says_whether_days_pass(shop):
     assert_rows(shop.published_fact.read().select("order_date").distinct(), [(MONDAY,)])
 
 
+def test_one_layer_is_redone_without_the_sources(shop):
+    assert run("run-only", TUESDAY, "gold", "--lake", shop.root) == DONE
+    assert run("run-only", TUESDAY, "platinum", "--lake", shop.root) == STOPPED
+
+
+def test_tests_are_declared_in_a_file(shop, tmp_path):
+    def declare(*entries: dict) -> int:
+        (tmp_path / "tests.json").write_text(json.dumps(entries))
+        return run("check-declared", tmp_path / "tests.json", "--lake", shop.root)
+
+    unique = {"table": "bronze_stores", "column": "city", "test": "unique"}
+    assert declare(unique) == DONE
+    failing = unique | {"test": "accepted_values", "values": ["Ganja"]}
+    assert declare(failing, unique) == DONE_WITH_FAILURES
+    for wrong in ("table", "column", "test", "values"):
+        assert declare(unique | {wrong: "unknown"}) == STOPPED
+    results = shop.audit("test_results").read("declared").select("test_name", "failures")
+    assert_rows(results, [("accepted_values", 1), ("unique", 0)])
+
+
+def test_a_registry_entry_can_keep_a_sources_own_fields(lake, shop_dir, tmp_path):
+    entry = {"target_table": "raw", "file_type": "json", "file_name": "orders.json"}
+    (tmp_path / "sources.json").write_text(json.dumps([entry | {"own_fields": True}]))
+    places = ("--lake", lake.root, "--landing", shop_dir, "--registry", tmp_path / "sources.json")
+    for options in ([], ["--late-orders"]):
+        assert run("ingest", TUESDAY, *places, *options) == DONE
+    landed = lake.stored_tables()["raw"].read().select("order_id", "unit_price")
+    assert_rows(landed, [("O3", "10"), ("O4", "1")])
+
+
 def test_upkeep_loses_nothing_and_lists_only_folders_that_no_table_needs(shop, shop_dir, capsys):
     again = ("rerun-orders", TUESDAY, "--landing", shop_dir, "--rates-day", TUESDAY)
     for command in (again, ["purge"], ["export"], ["compact"], ["unused-folders"]):
@@ -70,7 +100,8 @@ def test_upkeep_loses_nothing_and_lists_only_folders_that_no_table_needs(shop, s
     unused = set(capsys.readouterr().out.split())
     needed = {folder for table in shop.stored_tables().values() for folder in table.folders()}
     assert unused and not unused & needed
-    assert shop.silver_orders.read().count() == wide_orders(shop).read().count() == 4
+    exported = shop.spark.read.parquet(export_path(shop))
+    assert shop.silver_orders.read().count() == exported.count() == 4
 
 
 def test_a_stream_picks_up_where_its_last_call_ended(shop, tmp_path):
@@ -87,6 +118,13 @@ def test_a_stream_picks_up_where_its_last_call_ended(shop, tmp_path):
     )
 
 
+def test_an_erasure_is_unfinished_while_old_folders_remain(shop, capsys):
+    assert run("erase-departed", "--lake", shop.root) == DONE_WITH_FAILURES
+    assert "snap_customers" in capsys.readouterr().out
+    names = shop.dim_customer.read().select("customer_id", "customer_name").distinct()
+    assert_rows(names, [("C1", "Ada Test"), ("C2", None)])
+
+
 def test_one_bad_registry_entry_does_not_keep_others_from_loading(lake, shop_dir, tmp_path):
     entries = [("carriers", "xml", "stores.csv"), ("stores", "csv", "stores.csv")]
     registry = write_registry(tmp_path / "sources.json", *entries)

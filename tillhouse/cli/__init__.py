@@ -9,12 +9,14 @@ from pyspark.errors import AnalysisException
 
 from tillhouse.cli.arguments import build_parser
 from tillhouse.periods import EmptyRange
+from tillhouse.plans.daily import UnknownSelection
 from tillhouse.plans.registry import UnknownFileType
 from tillhouse.plans.run_log import LakeBusy
 from tillhouse.session import start_session
 from tillhouse.sources.inputs import MissingSource
 from tillhouse.storage.files import ConcurrentWrite
 from tillhouse.storage.table import MissingTable
+from tillhouse.warehouse.declared_tests import BadDeclaration
 
 log = logging.getLogger("tillhouse")
 
@@ -26,12 +28,14 @@ STOPPED = 4
 # Errors that an operator can act on without a stack trace.
 _OBSTACLES = (
     AnalysisException,
+    BadDeclaration,
     ConcurrentWrite,
     EmptyRange,
     LakeBusy,
     MissingSource,
     MissingTable,
     UnknownFileType,
+    UnknownSelection,
 )
 
 

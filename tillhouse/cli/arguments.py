@@ -7,6 +7,7 @@ from pathlib import Path
 
 from tillhouse.catalog import ready_made_queries
 from tillhouse.cli import commands
+from tillhouse.plans.daily import LAYERS
 from tillhouse.plans.publishing import MAX_FAILING_PERCENT
 from tillhouse.plans.registry import Source, sources_from_json
 
@@ -36,6 +37,8 @@ ARGUMENTS = {
     "last": {"type": iso_date, "help": "the last day"},
     "days": {"type": iso_date, "nargs": "*", "help": "order days (default: all)"},
     "tables": {"nargs": "*", "help": "table names (default: all that are stored by day)"},
+    "selection": {"nargs": "+", "help": f"table names, or layers: {', '.join(LAYERS)}"},
+    "file": {"type": Path, "help": "a JSON file that declares data tests"},
     "job": {"choices": commands.STREAM_JOBS},
     "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "statement": {"help": "a Spark SQL statement, or - to read it from standard input"},
@@ -46,6 +49,8 @@ ARGUMENTS = {
     "--inbox": {"required": True, "help": "the folder in which the stream's Parquet files arrive"},
     "--registry": {"type": registry_file, "default": [], "help": "a JSON file that lists sources"},
     "--rates-day": {"type": iso_date, "help": "convert prices at the rates known on this day"},
+    "--split-csv": {"action": "store_true", "help": "no field spans lines, so split large files"},
+    "--late-orders": {"action": "store_true", "help": "take orders from later deliveries too"},
     "--test-day-only": {"action": "store_true", "help": "test the day's rows, not the whole fact"},
     "--max-failing-percent": {"type": int, "default": MAX_FAILING_PERCENT},
     "--files-per-batch": {"type": int, "default": 1000},
@@ -56,16 +61,20 @@ ARGUMENTS = {
 }
 
 _RUN = ("--lake", "--landing", "--registry", "--rates-day")
+_FILES = ("--split-csv", "--late-orders")
 _RESULT = ("--output", "--rows")
 
 COMMANDS: dict[Callable, tuple[str, ...]] = {
-    commands.run_day: ("day", *_RUN, "--test-day-only"),
-    commands.backfill: ("first", "last", *_RUN, "--test-day-only"),
+    commands.run_day: ("day", *_RUN, *_FILES, "--test-day-only"),
+    commands.backfill: ("first", "last", *_RUN, *_FILES, "--test-day-only"),
+    commands.run_only: ("day", "selection", *_RUN, *_FILES),
     commands.rerun_orders: ("day", *_RUN),
-    commands.ingest: ("day", "--lake", "--landing", "--registry"),
+    commands.ingest: ("day", "--lake", "--landing", "--registry", *_FILES),
     commands.rebuild: ("--lake", "--archive", "--rates-day"),
     commands.stream: ("job", "--lake", "--inbox", "--files-per-batch", "--every"),
     commands.check: ("days", "--lake"),
+    commands.check_declared: ("file", "--lake", "--rows"),
+    commands.erase_departed: ("--lake",),
     commands.publish: ("days", "--lake", "--max-failing-percent"),
     commands.purge: ("days", "--lake"),
     commands.export: ("--lake",),
@@ -76,6 +85,9 @@ COMMANDS: dict[Callable, tuple[str, ...]] = {
     commands.sql: ("statement", "--lake", *_RESULT),
 }
 
+# Options that one command can do without.
+OPTIONAL = {(commands.run_only, "--landing"): {"required": False}}
+
 
 def build_parser() -> ArgumentParser:
     """A parser whose result holds the chosen function as ``command``."""
@@ -87,5 +99,5 @@ def build_parser() -> ArgumentParser:
         own.description = summary
         own.set_defaults(command=command)
         for name in (*names, "--conf"):
-            own.add_argument(name, **ARGUMENTS[name])
+            own.add_argument(name, **ARGUMENTS[name] | OPTIONAL.get((command, name), {}))
     return parser

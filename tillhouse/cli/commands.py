@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import ready_made_queries
 from tillhouse.functions.dates import business_now
-from tillhouse.plans import compaction, daily, registry
-from tillhouse.plans.export import export_wide
+from tillhouse.plans import compaction, daily, erasure, registry
+from tillhouse.plans.export import export_wide, unused_exports
 from tillhouse.plans.publishing import publish_passing_days
 from tillhouse.plans.purge import purge_withdrawn
 from tillhouse.plans.rebuild import rebuild_lake
 from tillhouse.plans.run_log import RunLog
-from tillhouse.sources.landing import open_landing
+from tillhouse.sources.landing import Landing, open_landing
 from tillhouse.storage.lake import Lake, row_counts
 from tillhouse.storage.table import MissingTable, Table
 from tillhouse.streaming.dimensions import LiveDimension
@@ -24,7 +24,7 @@ from tillhouse.streaming.order_lines import BronzeOrders, LiveFact, SilverOrders
 from tillhouse.streaming.order_metrics import HourlyRevenue, StatusFunnel
 from tillhouse.streaming.order_state import OrderState, UnpaidOrders
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.warehouse import quality
+from tillhouse.warehouse import declared_tests, quality
 from tillhouse.warehouse.master_data import CUSTOMERS, ENTITIES, PRODUCTS
 from tillhouse.warehouse.star import Archive, StoredStar
 
@@ -45,26 +45,33 @@ STREAM_JOBS: dict[str, Callable[[Lake], StreamJob]] = {
 
 def run_day(spark: SparkSession, args: Namespace) -> bool:
     """Take one day from landed files to the tested star schema."""
-    lake, landing = Lake(spark, args.lake), open_landing(spark, args.landing)
+    lake, landing = Lake(spark, args.lake), _landing(spark, args)
     return _report({args.day: daily.run_day(lake, landing, args.day, _run_options(args))})
 
 
 def backfill(spark: SparkSession, args: Namespace) -> bool:
     """Run the unfinished days of a range in order, resuming where an earlier call stopped."""
-    lake, landing = Lake(spark, args.lake), open_landing(spark, args.landing)
+    lake, landing = Lake(spark, args.lake), _landing(spark, args)
     return _report(daily.backfill(lake, landing, args.first, args.last, _run_options(args)))
 
 
+def run_only(spark: SparkSession, args: Namespace) -> None:
+    """Run or redo some layers or tables for one day, from the other tables as they are stored."""
+    landing = _landing(spark, args) if args.landing else None
+    options = daily.RunOptions(args.registry, args.rates_day)
+    daily.run_selected(Lake(spark, args.lake), args.day, args.selection, landing, options)
+
+
 def rerun_orders(spark: SparkSession, args: Namespace) -> None:
     """Load one day's orders again, by default at today's rates."""
-    lake, landing = Lake(spark, args.lake), open_landing(spark, args.landing)
+    lake, landing = Lake(spark, args.lake), open_landing(spark, args.landing, late_orders=True)
     options = daily.RunOptions(args.registry, args.rates_day or business_now().date())
     daily.load_order_days(lake, landing, [args.day], options)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> bool:
     """Load a registry's sources, or else the core ones, into bronze and go no further."""
-    lake, landing = Lake(spark, args.lake), open_landing(spark, args.landing)
+    lake, landing = Lake(spark, args.lake), _landing(spark, args)
     sources = args.registry or registry.CORE_SOURCES
     with RunLog(lake) as run_log:
         run_log.begin(f"sources of {args.day}")
@@ -104,6 +111,23 @@ def check(spark: SparkSession, args: Namespace) -> bool:
     return passed
 
 
+def check_declared(spark: SparkSession, args: Namespace) -> bool:
+    """Run the data tests that a JSON file declares on any stored tables."""
+    lake = Lake(spark, args.lake)
+    with RunLog(lake):
+        passed = declared_tests.run_declared_tests(lake, args.file)
+    lake.audit(quality.TEST_RESULTS).read(declared_tests.RUN).show(args.rows, truncate=False)
+    return passed
+
+
+def erase_departed(spark: SparkSession, args: Namespace) -> bool:
+    """Erase the names of deleted customers, and list the old folders that must go to finish it."""
+    remaining = erasure.erase_departed(Lake(spark, args.lake))
+    for folder in remaining:
+        print(folder)
+    return not remaining
+
+
 def publish(spark: SparkSession, args: Namespace) -> bool:
     """Publish the days of the fact that have few enough failing rows, and hold back the others."""
     lake = Lake(spark, args.lake)
@@ -152,8 +176,8 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
     lake = Lake(spark, args.lake)
     stored = _tables(lake)
     with RunLog(lake):
-        for table in stored:
-            for folder in table.unused_folders():
+        for folders in (*map(Table.unused_folders, stored), unused_exports(lake)):
+            for folder in folders:
                 print(folder)
 
 
@@ -168,6 +192,11 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(sys.stdin.read() if args.statement == "-" else args.statement), args)
 
 
+def _landing(spark: SparkSession, args: Namespace) -> Landing:
+    options = {"line_breaks": not args.split_csv, "late_orders": args.late_orders}
+    return open_landing(spark, args.landing, **options)
+
+
 def _run_options(args: Namespace) -> daily.RunOptions:
     return daily.RunOptions(args.registry, args.rates_day, test_whole_fact=not args.test_day_only)
 

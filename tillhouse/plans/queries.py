@@ -7,23 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import in_parallel
-from tillhouse.functions.dates import wall_time
+from tillhouse.functions.dates import month_of, wall_time
 from tillhouse.operators.joins import look_up
+from tillhouse.operators.merge import days_of
 from tillhouse.periods import FIRST_DAY, LAST_DAY, LOAD_DAYS
-from tillhouse.plans import compaction, daily, export, registry
+from tillhouse.plans import compaction, daily, erasure, export, registry
 from tillhouse.plans.publishing import publish_passing_days
 from tillhouse.plans.purge import purge_withdrawn
 from tillhouse.plans.rebuild import rebuild_lake
 from tillhouse.plans.summaries import RevenueSummary
 from tillhouse.reports.revenue import revenue_by_month
+from tillhouse.sources.evolving_feed import field_values
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.landing import open_landing
+from tillhouse.sources.landed_files import unpack_files
+from tillhouse.sources.landing import FolderLanding, open_landing
 from tillhouse.storage.lake import Lake, row_counts
-from tillhouse.warehouse import bronze, fact, orders
+from tillhouse.storage.scratch import materialize, scratch_path
+from tillhouse.storage.table import Table
+from tillhouse.warehouse import bronze, declared_tests, fact, orders, quality
 from tillhouse.warehouse.labels import with_current_labels
-from tillhouse.warehouse.master_data import ENTITIES
+from tillhouse.warehouse.master_data import CUSTOMERS, ENTITIES
 from tillhouse.warehouse.star import Archive, StoredStar, open_star
 
+_LANDED_DAYS = LOAD_DAYS[:2]
+_SHIPMENTS = registry.Source("bronze_shipments", "json", "shipments.json", own_fields=True)
+_ORDERS_FIRST = ("bronze", "silver_orders", "gold", "silver", "snapshot", "gold")
+
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after one day has gone through every layer of an empty lake."""
@@ -111,9 +120,14 @@ def publish_tested_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly refresh wrote to the revenue summary, showing how late loads restate it."""
     summary, archive = RevenueSummary(Lake.scratch(spark)), Archive(spark, data_dir)
-    summary.store_arrivals(archive.order_loads, archive.rates)
-    months = summary.arrival_months() or [FIRST_DAY]
-    return reduce(DataFrame.union, [summary.refresh(month) for month in months])
+    loads, rates, written = archive.order_loads, materialize(archive.rates, "rates"), []
+    for month in sorted(days_of(loads, month_of("_ingested_at"))) or [FIRST_DAY]:
+        start = wall_time(datetime.combine(month, time.min))
+        end = start + F.make_ym_interval(months=F.lit(1))
+        loaded_at = F.col("_ingested_at")
+        summary.add_loads(loads.where((loaded_at >= start) & (loaded_at < end)), rates)
+        written.append(summary.refresh(month))
+    return reduce(DataFrame.union, written)
 
 
 def compact_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +157,80 @@ def compact_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with its current labels, as read back from an export by month and country."""
-    lake = Lake.scratch(spark)
-    export.export_wide(lake, open_star(spark, data_dir))
-    return export.wide_orders(lake).read().drop("country")
+    return export.export_wide(Lake.scratch(spark), open_star(spark, data_dir))
+
+
+def daily_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with its current labels after two daily runs on a folder of plain files."""
+    lake, landing = Lake.scratch(spark), _landing_folder(spark, data_dir)
+    for day in _LANDED_DAYS:
+        daily.run_day(lake, landing, day)
+    star = StoredStar(lake)
+    products = star.products.select("product_id", *export.PRODUCT_LABELS)
+    lines = look_up(star.fact.select(*fact.COLUMNS), star.customers, ["customer_id"])
+    return look_up(lines, products, ["product_id"])
+
+
+def ingest_new_json_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored value of the shipment notices, which are loaded from a registry entry alone."""
+    landing = _landing_folder(spark, data_dir)
+    loader = registry.SourceLoader(Lake.scratch(spark), landing, _LANDED_DAYS)
+    for day in _LANDED_DAYS:
+        table = loader.load(_SHIPMENTS, day)
+    fields = table.notes["fields"]
+    own_id = [name for name, key in fields.items() if key == "shipment_id"]
+    shipment_id = F.coalesce(*own_id, F.lit(None).cast("string")).alias("shipment_id")
+    return field_values(table.read(), fields, F.col("order_date").alias("load_day"), shipment_id)
+
+
+def run_selected_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's size after each of six calls that add a second day layer by layer."""
+    lake, landing, sizes = Lake.scratch(spark), open_landing(spark, data_dir), []
+    daily.run_day(lake, landing, FIRST_DAY)
+    for number, selection in enumerate(_ORDERS_FIRST, 1):
+        sources = landing if selection == "bronze" else None
+        daily.run_selected(lake, LOAD_DAYS[1], [selection], sources)
+        call = (F.lit(number).alias("call_number"), F.lit(selection).alias("selection"))
+        counts = row_counts([*lake.bronze_tables(), *lake.modelled_tables()])
+        sizes.append(materialize(counts.select(*call, "*"), "sizes"))
+    return reduce(DataFrame.union, sizes)
+
+
+def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each test that a file declares on the tables of a rebuilt warehouse."""
+    lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
+    rebuild_lake(lake, archive.order_loads, *map(archive.loads, ENTITIES), archive.rates)
+    declared_tests.run_declared_tests(lake, declared_tests.WAREHOUSE_TESTS)
+    outcomes = lake.audit(quality.TEST_RESULTS).read(declared_tests.RUN)
+    return outcomes.select("table_name", "column_name", "test_name", "failures", "passed")
+
+
+def erase_departed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's rows and remaining names in every layer, after erasing those who left."""
+    lake, loads = Lake.scratch(spark), read_input(spark, data_dir, "customer_loads")
+    in_parallel(
+        spark,
+        lambda: lake.bronze_customers.replace(loads),
+        lambda: CUSTOMERS.store_silver(lake, loads, run="archive"),
+        lambda: CUSTOMERS.store_history(lake.snap_customers, loads),
+    )
+    CUSTOMERS.store_dimension(lake)
+    erasure.erase_departed(lake)
+    present = erasure.present_ids(loads)
+
+    def remaining(table: Table) -> DataFrame:
+        rows = erasure.with_departed(table.read().dropna(subset="customer_id"), present)
+        customer = erasure.cleaned_id(rows).alias("customer_id")
+        return (
+            rows.withColumnRenamed("full_name", "customer_name")
+            .groupBy(F.lit(table.name).alias("table_name"), customer, "departed")
+            .agg(F.count("*").alias("row_count"), F.count("customer_name").alias("named_rows"))
+        )
+
+    return reduce(DataFrame.union, map(remaining, CUSTOMERS.tables(lake)))
+
+
+def _landing_folder(spark: SparkSession, data_dir: str) -> FolderLanding:
+    root = scratch_path(spark, "landing")
+    unpack_files(read_input(spark, data_dir, "landing_files"), root)
+    return FolderLanding(spark, root)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import line_amount, or_zero
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.merge import append_unseen
 from tillhouse.storage.lake import Lake
 from tillhouse.warehouse import orders
 from tillhouse.warehouse.fact import fact_lines
 
+_DAY = ("order_month", "order_date")
+
 
 class RevenueSummary:
     """One row per order month, and the arrivals from which it is refreshed.
@@ -22,33 +25,32 @@ class RevenueSummary:
 
     def __init__(self, lake: Lake):
         self.table = lake.table("gold", "monthly_revenue_summary", "order_month")
-        self.arrivals = lake.table("state", "order_arrivals", "order_month", "arrival_month")
+        self.arrivals = lake.table("state", "line_arrivals", *_DAY, "arrival_month")
+
+    def add_loads(self, order_loads: DataFrame, rates: DataFrame) -> None:
+        """Store the lines that are new, as arrived in the month of their first load.
 
-    def store_arrivals(self, order_loads: DataFrame, rates: DataFrame) -> None:
-        """Store what each order gained in each month. A line arrives with its first load."""
-        loaded = orders.loaded_lines(order_loads, *orders.fingerprint())
+        Only the keys of the loads' own days are read. Loads that come again add nothing.
+        """
         first_loaded = [F.asc("loaded_at"), orders.precedence().desc()]
-        lines = first_per_key(loaded, orders.FINGERPRINT, first_loaded)
-        self.arrivals.replace(
-            fact_lines(lines, rates, "loaded_at")
-            .groupBy(
-                month_of("order_date").alias("order_month"),
-                month_of("loaded_at").alias("arrival_month"),
-                "order_id",
-            )
-            .agg(F.sum(line_amount()).alias("amount"))
+        loaded = orders.loaded_lines(order_loads).withColumn("order_month", month_of("order_date"))
+        lines = first_per_key(loaded, [orders.KEY], first_loaded)
+        arrivals = fact_lines(lines, rates, "loaded_at", "order_month").select(
+            orders.KEY,
+            "order_id",
+            line_amount().alias("amount"),
+            *_DAY,
+            month_of("loaded_at").alias("arrival_month"),
         )
-
-    def arrival_months(self) -> list[date]:
-        """The months in which lines have arrived, in order."""
-        return sorted({arrived for _, arrived in self._month_pairs()})
+        days = [tuple(day) for day in loaded.select(*_DAY).distinct().collect()]
+        append_unseen(self.arrivals, arrivals, [orders.KEY], days)
 
     def refresh(self, month: date) -> DataFrame:
         """Bring the order months that gained lines in ``month`` up to date, and return their rows.
 
         A refresh older than the last one is ignored.
         """
-        touched = [ordered for ordered, arrived in self._month_pairs() if arrived == month]
+        touched = self._months_gaining_in(month)
         if str(month) >= self.table.notes.get("refreshed", ""):
             added = F.when(F.col("arrival_month") == month, F.col("amount"))
             rows = (
@@ -64,5 +66,6 @@ class RevenueSummary:
             self.table.replace_partitions(rows, notes={"refreshed": str(month)}, rebalance=False)
         return self.table.read(touched)
 
-    def _month_pairs(self) -> list[tuple[date, ...]]:
-        return [tuple(map(date.fromisoformat, pair)) for pair in self.arrivals.partitions()]
+    def _months_gaining_in(self, month: date) -> set[str]:
+        stored = self.arrivals.partitions()
+        return {order_month for order_month, _, arrived in stored if arrived == str(month)}

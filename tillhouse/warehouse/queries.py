@@ -155,12 +155,12 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact at current rates, with the last order day merged into the stored earlier ones."""
+    """The fact at current rates, with the last order day loaded again and merged by key."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
     loads = archive.order_loads
     last_day = loads.agg(F.max(leading_day("order_ts"))).first()[0] or LAST_DAY
     is_last = F.col("order_ts") >= last_day.isoformat()
-    lake.fact.replace(fact.stamped_fact(orders.keyed_lines(loads.where(~is_last)), archive.rates))
+    lake.fact.replace(fact.stamped_fact(orders.keyed_lines(loads), archive.rates))
     fact.merge_into_fact(lake, orders.keyed_lines(loads.where(is_last)), archive.rates, [last_day])
     return lake.fact.read().select(*fact.COLUMNS)
 
