@@ -42,6 +42,7 @@ def _in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[
     """A block ends with the row that fills it, wherever the batches end."""
     held, filled = [], 0
     for batch in batches:
+        give_back_memory()
         ends = np.cumsum(batch["bytes"].fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES)
         while len(batch):
             count = min(np.searchsorted(ends, block_bytes - filled) + 1, len(batch))
@@ -51,12 +52,16 @@ def _in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[
             if filled >= block_bytes:
                 yield pa.concat_batches(held)
                 held, filled = [], 0
-                # Arrow's allocator would otherwise keep the worker at its greatest size.
-                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 
 
+def give_back_memory() -> None:
+    """Shrink the worker. Arrow's own allocator would keep it at its greatest size for good."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space. A null text has none."""
     pieces = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))

@@ -36,6 +36,7 @@ from tillhouse.llm import arrays
 # so a word encodes the same alone as in its text.
 WORD = r"(?U)\s*+\S+|\s+"
 WORDS_PER_CALL = 4096
+BLOCKS_PER_BUCKET = 4
 # Messages go between buckets, numbered from 0 up, and blocks, numbered from -1 down.
 MESSAGE = pa.schema(
     {
@@ -52,7 +53,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 8 * 2**20) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 4 * 2**20) -> DataFrame:
     """``doc_id`` and the token ``ids`` of ``text``, for every row.
 
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or
@@ -63,7 +64,8 @@ def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 8 * 2**20) -
     tokenizer = spark.sparkContext.broadcast(_load(tokenizer_file))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(spark.sparkContext.defaultParallelism, total_bytes // (2 * block_bytes))
+    cores = spark.sparkContext.defaultParallelism
+    buckets = max(cores, total_bytes // (BLOCKS_PER_BUCKET * block_bytes))
     # Sorting lets a task that is run again cut the same blocks, whatever order its rows come in.
     words = texts.sortWithinPartitions("doc_id", "text").select(
         "doc_id",
@@ -181,6 +183,7 @@ def _assemble(layout: pa.Table, replies: pa.Table) -> pa.Table:
     """Put the ids of a block's distinct words at the positions where the words stand."""
     if layout["to"][0].as_py() >= 0:
         return pa.table({})
+    arrays.give_back_memory()
     word_counts, places, homes = _unpacked(layout["arrays"][0])
     answers = map(_unpacked, replies.sort_by("sender")["arrays"])
     lengths, ids = map(np.concatenate, zip((homes[:0], homes[:0]), *answers))

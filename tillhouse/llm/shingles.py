@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 
-SHINGLES_PER_BUCKET = 2**21
+SHINGLES_PER_BUCKET = 2**20
 
 
 def set_digests(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -58,6 +58,7 @@ def private_counts(docs: DataFrame, shingle_words: int, total_shingles: int) ->
         return arrays.parcels(homes, keys=shingles.astype(np.int32), owners=owners)
 
     def find_private(received: pa.Table) -> pa.Table:
+        arrays.give_back_memory()
         keys = arrays.unpacked(received, "keys")
         order = np.argsort(keys)
         differs = np.concatenate([[True], np.diff(keys[order]) != 0, [True]])
