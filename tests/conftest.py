@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.helpers import write_inputs
 from tests.odd_tables import write_odd_tables
 from tests.small_shop import write_deliveries
 from tillhouse.session import start_session
@@ -68,3 +69,9 @@ def configure(spark):
     yield set_options
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Runs a ready-made query on input tables of the given rows."""
+    return lambda query, **tables: query(spark, str(write_inputs(tmp_path, **tables)))
