@@ -71,7 +71,9 @@ def forecast_units(
     )
 
 
-def _fit_shape(history: DataFrame, cutoff: date, smoothing: Smoothing) -> Callable[[Column], Column]:
+def _fit_shape(
+    history: DataFrame, cutoff: date, smoothing: Smoothing
+) -> Callable[[Column], Column]:
     """The expected total of a day: exponential growth times the weekday's median."""
 
     def elapsed(day: Column) -> Column:

@@ -46,19 +46,18 @@ def with_departed(rows: DataFrame, present: DataFrame) -> DataFrame:
 def erase_departed(lake: Lake) -> list[str]:
     """Null the names of the ids that bronze's newest extract lacks, and renew any export.
 
-    An extract without any id is taken for a failed delivery and erases nobody. Returns the
+    An extract without any row is taken for a failed delivery and erases nobody. Returns the
     superseded folders that may still hold names: the erasure is complete once they are deleted.
     """
     with RunLog(lake):
-        present = present_ids(lake.bronze_customers.read())
-        if present.isEmpty():
+        if lake.bronze_customers.read().isEmpty():
             return []
-        affected = []
+        present, affected = present_ids(lake.bronze_customers.read()), []
         for table in lake.stored_tables().values():
             rows = table.read()
-            for name in set(NAME_COLUMNS).intersection(rows.columns):
-                if "customer_id" in rows.columns:
-                    _blank(table, with_departed(rows, present), name)
+            for name in NAME_COLUMNS:
+                if {"customer_id", name} <= set(rows.columns):
+                    _blank(table, with_departed(table.read(), present), name)
                     affected.append(table)
         overlong = lake.quarantine(lake.bronze_customers.name).table
         if overlong.exists():
