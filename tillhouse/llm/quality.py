@@ -85,7 +85,10 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     count = sum(total <= training.max_bytes for total in accumulate(drawn["bytes"].to_pylist()))
     sample = F.broadcast(docs.sparkSession.createDataFrame(drawn[:count], fitting.schema))
     examples = docs.join(sample, "doc_id").toArrow().sort_by("doc_id")
-    return _descend(examples["text"].combine_chunks(), examples["label"].to_pylist(), training)
+    model = _descend(examples["text"].combine_chunks(), examples["label"].to_pylist(), training)
+    # The examples' features were many small arrays, whose space the process would keep.
+    pa.system_memory_pool().release_unused()
+    return model
 
 
 def with_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
