@@ -125,7 +125,9 @@ class _Search:
     """Finds links ``id``, ``other_id``, ``jaccard`` among stored sets."""
 
     def __init__(self, sets: DataFrame, threshold: Fraction, work: Workspace):
-        self.sets, self.threshold, self.work = sets, threshold, work
+        self.threshold, self.work = threshold, work
+        self.sets = sets.select("doc_id", "shingles")
+        self.parities = sets.select(F.col("doc_id").alias("id"), "parity")
         self.prefixes = work.store(adaptive_prefixes(sets, threshold), "prefixes")
 
     def links_to_hubs(self) -> list[DataFrame]:
@@ -154,7 +156,7 @@ class _Search:
             hub_of = broadcast_if_small(reduce(DataFrame.union, to_hubs))
             postings = postings.join(hub_of, "id", "left")
             postings = postings.withColumn("label", F.coalesce("other_id", "id"))
-        return self._similar(list_pairs(postings, self.threshold, self.work))
+        return self._similar(list_pairs(postings, self.parities, self.threshold, self.work))
 
     def _similar(self, pairs: DataFrame) -> DataFrame:
         """Verify the pairs whose prefixes match."""

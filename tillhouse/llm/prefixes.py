@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arithmetic import ceil_div
+from tillhouse.llm.shingles import PARITY_WORDS
 from tillhouse.operators.joins import look_up
 from tillhouse.storage.scratch import Workspace
 
@@ -86,11 +87,14 @@ def hub_pairs(postings: DataFrame, hubs: DataFrame, threshold: Fraction) -> Data
     return counts.groupBy("id").agg(commonest.alias("other_id"))
 
 
-def list_pairs(postings: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
+def list_pairs(
+    postings: DataFrame, parities: DataFrame, threshold: Fraction, work: Workspace
+) -> DataFrame:
     """Every pair ``id``, ``other_id`` that meets in a list and differs in the column ``label``.
 
     The sets with a list's commonest label are looked up but don't look themselves, so they never
-    meet. Long lists are cut into tiles, which different tasks take.
+    meet. Long lists are cut into tiles, which different tasks take. Pairs whose ``parities`` differ
+    in too many bits are dropped inside the join: on the fringe of a large group, nearly all.
     """
     by_label = postings.groupBy("token", "label").agg(
         F.count("*").alias("sets"), F.min("size").alias("least_size")
@@ -104,7 +108,8 @@ def list_pairs(postings: DataFrame, threshold: Fraction, work: Workspace) -> Dat
     hopeful = F.col("remaining") >= overlap_needed(F.col("size"), F.col("least_size"), threshold)
     looks = (F.col("label") != F.col("commonest")).alias("looks")
     listed = look_up(postings, lists.where("labels > 1"), ["token"], "inner", hopeful)
-    posting = ["id", "size", "remaining", "label"]
+    listed = look_up(listed, parities, ["id"], "inner")
+    posting = ["id", "size", "remaining", "label", "parity"]
     listed = work.store(listed.select("token", "tiles", *posting, looks), "lists")
 
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
@@ -112,7 +117,7 @@ def list_pairs(postings: DataFrame, threshold: Fraction, work: Workspace) -> Dat
     own_tile = F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile")
     found = listed.select("token", own_tile, F.struct(*posting, "looks").alias("other"))
     once = ~F.col("other.looks") | (F.col("other.label") < F.col("label"))
-    useful = once & _could_be_first_match(threshold)
+    useful = once & _could_be_first_match(threshold) & _could_be_near(threshold)
     meetings = look_up(looking, found, ["token", "tile"], "inner", useful)
     ids = ["id", "other.id"]
     return meetings.select(F.greatest(*ids), F.least(*ids)).toDF("id", "other_id").distinct()
@@ -139,3 +144,10 @@ def overlap_needed(size: Column, other_size: Column, threshold: Fraction) -> Col
 def _could_be_first_match(threshold: Fraction) -> Column:
     needed = overlap_needed(F.col("size"), F.col("other.size"), threshold)
     return F.least("remaining", "other.remaining") >= needed
+
+
+def _could_be_near(threshold: Fraction) -> Column:
+    own, other = F.col("parity"), F.col("other.parity")
+    differing = sum(F.bit_count(own[at].bitwiseXOR(other[at])) for at in range(PARITY_WORDS))
+    size, other_size = F.col("size"), F.col("other.size")
+    return differing <= size + other_size - 2 * overlap_needed(size, other_size, threshold)

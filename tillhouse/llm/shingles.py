@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 
 SHINGLES_PER_BUCKET = 2**20
+PARITY_WORDS = 16
 
 
 def set_digests(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -30,13 +31,23 @@ def set_digests(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and its distinct ``shingles``."""
+    """``doc_id``, its distinct ``shingles``, and a bitmap ``parity`` in which each flips one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    """
+
+    def parity_of(shingles: np.ndarray) -> np.ndarray:
+        bits = 64 * PARITY_WORDS
+        flips = np.bincount((shingles % bits).astype(np.int64), minlength=bits)
+        return np.packbits(flips % 2).view(np.int64)
 
     def listed(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
         shingles = arrays.as_lists(_sizes(sets), np.concatenate(sets).view(np.int64))
-        return pa.record_batch({"doc_id": ids, "shingles": shingles})
+        parities = [parity_of(own) for own in sets]
+        return pa.record_batch({"doc_id": ids, "shingles": shingles, "parity": parities})
 
-    return _map_sets(docs, shingle_words, listed, "doc_id long, shingles array<long>")
+    schema = "doc_id long, shingles array<long>, parity array<long>"
+    return _map_sets(docs, shingle_words, listed, schema)
 
 
 def private_counts(docs: DataFrame, shingle_words: int, total_shingles: int) -> DataFrame:
