@@ -31,6 +31,14 @@ def test_copies_of_a_line_are_dropped_before_the_only_shuffle(spark, odd_dir, pl
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_the_whole_fact_is_keyed_priced_and_laid_out_in_one_shuffle(spark, odd_dir, plan_of):
+    archive = Archive(spark, str(odd_dir))
+    lines = orders.keyed_lines_by_day(archive.order_loads)
+    plan = plan_of(fact.stamped_fact(lines, materialize(archive.rates, "rates")))
+    (shuffle,) = re.findall(r" Exchange .*", plan)
+    assert "hashpartitioning(order_date" in shuffle
+
+
 def test_a_report_reads_and_computes_only_what_it_needs(spark, odd_dir, plan_of):
     plan = plan_of(queries.monthly_aov_trend(spark, str(odd_dir)), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThan\(unit_price,0", plan)

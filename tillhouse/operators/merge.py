@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.day_parts import DaySizes, first_per_key_by_day, measure_days
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import with_keys_of
 from tillhouse.storage.scratch import cached
@@ -39,16 +40,36 @@ def merge_within_days(
     """Merge rows whose key fixes their day, reading and rewriting only the batch's days.
 
     Of the rows with one key, the first by ``prefer`` stays, and a new row wins a tie. Stored rows
-    with other keys stay too. A caller that knows all of the batch's ``days`` saves a pass.
+    with other keys stay too. This suits a single day or a small batch; without its ``days`` the
+    batch is measured and goes to ``merge_in_bulk``.
     """
     (day,) = table.partition_by
-    rivals = batch.withColumn("_stored", F.lit(False))
-    if table.exists():
-        stored = table.read(days_of(batch, day) if days is None else days)
-        rivals = rivals.unionByName(stored.withColumn("_stored", F.lit(True)))
-    winners = first_per_key(rivals, [*keys, day], [*prefer, F.asc("_stored")])
+    if days is None:
+        merge_in_bulk(table, batch, keys, prefer, measure_days(batch, day, keys))
+        return
+    winners = first_per_key(_rivals(table, batch, days), [*keys, day], [*prefer, F.asc("_stored")])
     # The shuffle by key already spreads a single day evenly over its files.
-    table.replace_partitions(winners.drop("_stored"), rebalance=days is None or len(days) > 1)
+    table.replace_partitions(winners.drop("_stored"), rebalance=len(days) > 1)
+
+
+def merge_in_bulk(
+    table: Table, batch: DataFrame, keys: Sequence[str], prefer: Sequence[Column], sizes: DaySizes
+) -> None:
+    """Like ``merge_within_days``, in one shuffle for any number of days of known ``sizes``."""
+    (day,), days = table.partition_by, list(sizes.rows)
+    if table.folders(days):
+        sizes = sizes.plus(table.read(days), day)
+    order = [*prefer, F.asc("_stored")]
+    winners = first_per_key_by_day(_rivals(table, batch, days), day, keys, order, sizes)
+    table.replace_partitions(winners.drop("_stored"), rebalance=False)
+
+
+def _rivals(table: Table, batch: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The batch and the stored rows of its days, told apart by ``_stored``."""
+    new = batch.withColumn("_stored", F.lit(False))
+    if not table.folders(days):
+        return new
+    return new.unionByName(table.read(days).withColumn("_stored", F.lit(True)))
 
 
 def merge_small_batch(

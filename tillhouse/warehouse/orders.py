@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import in_parallel
-from tillhouse.functions.dates import is_real_time, load_time
+from tillhouse.functions.dates import is_real_time, leading_day, load_time
 from tillhouse.functions.money import PRICE
 from tillhouse.functions.text import clean_code, clean_id, key_text, plain_decimal, surrogate_key
+from tillhouse.operators import day_parts
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.merge import merge_within_days, upsert
+from tillhouse.operators.merge import merge_in_bulk, merge_within_days, upsert
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.table import Table
 
@@ -103,6 +104,13 @@ def keyed_lines(bronze: DataFrame) -> DataFrame:
     return first_per_key(clean_lines(bronze), [KEY], [precedence().desc()])
 
 
+def keyed_lines_by_day(bronze: DataFrame) -> DataFrame:
+    """The rows of ``keyed_lines``, laid out so that many days are written without a rebalance."""
+    lines, prefer = clean_lines(bronze), [precedence().desc()]
+    sizes = day_parts.DaySizes() if day_parts.fits_one_task(bronze) else _day_sizes(bronze)
+    return day_parts.first_per_key_by_day(lines, "order_date", [KEY], prefer, sizes)
+
+
 def silver_lines(bronze: DataFrame) -> DataFrame:
     """The rows of ``keyed_lines``, in a plan that computes the key only if someone reads it."""
     lines = clean_lines(bronze, *fingerprint())
@@ -128,20 +136,27 @@ def rejected_lines(bronze: DataFrame) -> DataFrame:
 
 def replace_silver(lake: Lake, bronze: DataFrame) -> None:
     """Make the silver table hold exactly the lines of ``bronze``."""
-    lake.silver_orders.replace(keyed_lines(bronze).withColumn("_ingested_silver", load_time()))
+    lines = keyed_lines_by_day(bronze).withColumn("_ingested_silver", load_time())
+    lake.silver_orders.replace(lines, rebalance=False)
 
 
 def merge_into_silver(
     lake: Lake, bronze: DataFrame, run: str, days: Sequence[date] | None = None
 ) -> None:
     """Merge bronze lines into the silver days they belong to, and quarantine the rejected."""
-    target = lake.silver_orders
+    target, prefer = lake.silver_orders, [precedence().desc()]
     batch = clean_lines(bronze, load_time().alias("_ingested_silver"))
-    in_parallel(
-        lake.spark,
-        lambda: merge_within_days(target, batch, [KEY], [precedence().desc()], days),
-        lambda: lake.quarantine(target.name).record(run, rejected_lines(bronze)),
-    )
+
+    def merge() -> None:
+        if days is not None:
+            merge_within_days(target, batch, [KEY], prefer, days)
+        elif target.exists():
+            merge_in_bulk(target, batch, [KEY], prefer, _day_sizes(bronze))
+        else:
+            replace_silver(lake, bronze)
+
+    quarantine = lake.quarantine(target.name)
+    in_parallel(lake.spark, merge, lambda: quarantine.record(run, rejected_lines(bronze)))
 
 
 def latest_lines(bronze: DataFrame) -> DataFrame:
@@ -154,6 +169,12 @@ def upsert_latest_lines(target: Table, bronze: DataFrame) -> None:
     upsert(target, loaded_lines(bronze), NATURAL_KEY, _newest_first())
 
 
+def _day_sizes(bronze: DataFrame) -> day_parts.DaySizes:
+    """Lines with one key have one time, so that is the only column to read."""
+    times = bronze.select(leading_day("order_ts").alias("day"), F.trim("order_ts").alias("time"))
+    return day_parts.measure_days(times, "day", ["time"])
+
+
 @cache
 def _silver_columns() -> tuple[Column, ...]:
     order_ts = F.col("order_ts").try_cast("timestamp_ntz")

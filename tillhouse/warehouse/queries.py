@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import leading_day
 from tillhouse.operators.history import change_records, history_differences
 from tillhouse.operators.joins import look_up_as_of
 from tillhouse.periods import FIRST_DAY, LAST_DAY, LOAD_DAYS
@@ -158,9 +157,10 @@ def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact at current rates, with the last order day loaded again and merged by key."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
     loads = archive.order_loads
-    last_day = loads.agg(F.max(leading_day("order_ts"))).first()[0] or LAST_DAY
+    priced = fact.stamped_fact(orders.keyed_lines_by_day(loads), archive.rates)
+    lake.fact.replace(priced, rebalance=False)
+    last_day = max((date.fromisoformat(day) for (day,) in lake.fact.partitions()), default=LAST_DAY)
     is_last = F.col("order_ts") >= last_day.isoformat()
-    lake.fact.replace(fact.stamped_fact(orders.keyed_lines(loads), archive.rates))
     fact.merge_into_fact(lake, orders.keyed_lines(loads.where(is_last)), archive.rates, [last_day])
     return lake.fact.read().select(*fact.COLUMNS)
 
