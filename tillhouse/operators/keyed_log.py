@@ -40,7 +40,7 @@ class KeyedLog:
     def put(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace the rows of these keys. Other ``rows_for`` the batch ``clear`` are deleted."""
         if self.table.exists():
-            if SERIAL not in self.table.last_writes(1).columns:
+            if not self.table.is_log():
                 self._write(self.table.read(), replacing=len(self.table.folders()))
             if clear is not None:
                 gone = self.rows_for(clear).select(*self.keys, F.lit(True).alias(GONE))
@@ -69,8 +69,9 @@ class KeyedLog:
         entries = rows.withColumns(stamps)
         if replacing:
             entries = entries.repartitionByRange(BUCKET, *self.keys)
-        notes = {LOG_KEYS: self.keys, "serial": serial}
-        self.table.replace_last_writes(replacing, entries.sortWithinPartitions(BUCKET), notes)
+        kept = len(self.table.folders()) - replacing
+        notes = self.table.notes | {LOG_KEYS: self.keys, "serial": serial}
+        self.table.replace_writes(kept, [entries.sortWithinPartitions(BUCKET)], notes)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(BUCKETS)).cast("int")

@@ -113,17 +113,25 @@ class Table:
         rows = stored.only(partitions).read()
         return newest_entries(rows, self.notes[LOG_KEYS]) if SERIAL in stored.schema.names else rows
 
-    def last_writes(self, count: int) -> DataFrame:
-        """The rows of an unpartitioned table's newest writes, just as they are in the files."""
+    def is_log(self) -> bool:
+        """Whether the files hold the entries of a ``KeyedLog`` instead of plain rows."""
+        return SERIAL in self._stored().schema.names
+
+    def writes(self, chosen: slice) -> DataFrame:
+        """The rows of some writes of an unpartitioned table, just as they are in the files."""
         stored = self._stored()
-        return replace(stored, partitions={"": stored.partitions[""][-count:]}).read()
-
-    def replace_last_writes(self, count: int, rows: DataFrame, notes: dict) -> None:
-        """Put ``rows`` in the place of the newest writes, if any, of an unpartitioned table."""
-        staged = self.stage(rows)
-        writes = self._stored_beside(staged).partitions.get("", [])
-        kept = writes[: len(writes) - count]
-        self._point_at(staged, {"": kept + staged.partitions[""]}, self.notes | notes)
+        return replace(stored, partitions={"": stored.partitions[""][chosen]}).read()
+
+    def last_writes(self, count: int) -> DataFrame:
+        """The rows of the newest ``writes``."""
+        return self.writes(slice(-count, None))
+
+    def replace_writes(self, kept: int, parts: Sequence[DataFrame], notes: dict) -> None:
+        """Keep the oldest ``kept`` writes of an unpartitioned table, and add one for each part."""
+        staged = [self.stage(rows) for rows in parts]
+        writes = self._stored_beside(staged[0]).partitions[""][:kept] if kept else []
+        writes += [write for files in staged for write in files.partitions[""]]
+        self._point_at(staged[0], {"": writes}, notes)
 
     def partitions(self) -> list[tuple[str, ...]]:
         """The values of each stored partition, as its folder spells them."""

@@ -12,6 +12,7 @@ from tillhouse.concurrency import in_parallel
 from tillhouse.functions.dates import iso_or_dotted_day, load_time, wall_time
 from tillhouse.functions.money import parse_price
 from tillhouse.functions.text import clean_code, clean_id, surrogate_key
+from tillhouse.operators import settled_rows
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.history import build_history, extend_history
 from tillhouse.storage.lake import Lake
@@ -148,22 +149,29 @@ class Entity(ABC):
         target.replace(history, _note(until))
 
     def snapshot_silver(self, lake: Lake, at: datetime) -> None:
-        """Take one history step from the stored silver table, unless there are later steps."""
+        """Take one history step from the stored silver table, unless there are later steps.
+
+        Versions that earlier steps closed are set aside, and later steps leave their files alone.
+        """
         tables = self.tables(lake)
         if applied_through(tables.history) > at:
             log.warning("%s is past %s and stays as it is", tables.history.name, at)
             return
         seen = tables.silver.read().withColumn("seen_at", wall_time(at))
-        if tables.history.exists():
-            history = extend_history(tables.history.read(), seen, self.key, self.tracked, at)
-        else:
-            history = build_history(seen, self.key, self.tracked)
-        tables.history.replace(history, _note(at))
+        if not tables.history.exists():
+            tables.history.replace(build_history(seen, self.key, self.tracked), _note(at))
+            return
+        settled_rows.advance(
+            tables.history,
+            settles=F.col("valid_to") < wall_time(at),
+            step=lambda versions: extend_history(versions, seen, self.key, self.tracked, at),
+            notes=_note(at),
+        )
 
     def store_dimension(self, lake: Lake) -> None:
-        """Replace the dimension with the stored history's versions."""
+        """Make the dimension hold the stored history's versions."""
         tables = self.tables(lake)
-        tables.dimension.replace(self.dimension(tables.history.read()))
+        settled_rows.derive(tables.dimension, tables.history, self.dimension)
 
 
 class Customers(Entity):
