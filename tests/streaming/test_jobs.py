@@ -105,6 +105,22 @@ def test_a_batch_of_one_row_writes_a_few_rows_however_large_the_state(spark, lak
     assert before > 2000 and 0 < stored_rows() - before < 10
 
 
+def test_a_late_line_corrects_its_own_hour_and_no_other_is_added_up(spark, lake):
+    job = HourlyRevenue(lake, frame(spark, "currency_code string, rate_to_azn decimal(18,6)", []))
+    nine, ten = datetime(2026, 1, 1, 9), datetime(2026, 1, 1, 10)
+
+    def paid(number: int, at: datetime):
+        values = {"order_id": f"O{number}", "order_ts": at.isoformat(), "status": "PAID"}
+        line = order_row(_ingested_at=None, **values)
+        return number, 0, at, f"O{number}", json.dumps(line | {"items": [line]})
+
+    job.apply(frame(spark, "order_messages", [paid(1, nine), paid(2, ten)]), 0)
+    # A count that is falsified for the test shows which hours are computed again.
+    job.hours.replace(job.hours.read().replace(1, 99, "line_count"))
+    job.apply(frame(spark, "order_messages", [paid(3, nine)]), 1)
+    assert_rows(job.result().select("hour_start", "line_count"), [(nine, 2), (ten, 99)])
+
+
 def test_a_redelivered_message_is_quarantined_once_with_its_id(spark, lake):
     job, message = SilverOrders(lake), (5, 2, datetime(2026, 1, 1), "O1", '{"items": [{}, {}]}')
     for batch_id in range(2):

@@ -8,7 +8,7 @@ from tillhouse.functions.money import line_amount, sum_amounts
 from tillhouse.functions.text import surrogate_key
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.keyed_log import KeyedLog
-from tillhouse.operators.merge import days_of, merge_small_batch
+from tillhouse.operators.merge import merge_small_batch
 from tillhouse.reports.statuses import funnel_of, orders_per_status
 from tillhouse.sources.topic import message_lines
 from tillhouse.storage.lake import Lake
@@ -21,7 +21,7 @@ _RANK = "precedence"
 
 
 class HourlyRevenue(StreamJob):
-    """Paid revenue per hour and currency. A late line has its day's hours added up again."""
+    """Paid revenue per hour and currency. Only the hours that a batch touches are added up."""
 
     def __init__(self, lake: Lake, rates: DataFrame):
         self.paid = lake.table("state", "paid_lines", "order_date")
@@ -30,18 +30,24 @@ class HourlyRevenue(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._paid_lines(batch)) as lines:
-            days = days_of(lines, "order_date")
+            hours = [row.hour_start for row in lines.select("hour_start").distinct().collect()]
+            days = sorted({hour.date() for hour in hours})
             merge_small_batch(self.paid, lines, KEY, F.col(_RANK), days)
-        self.hours.replace_partitions(
+        listed = ", ".join(f"TIMESTAMP_NTZ '{hour}'" for hour in hours)
+        is_touched = F.expr(f"hour_start IN ({listed or 'NULL'})")
+        sums = (
             self.paid.read(days)
+            .where(is_touched)
             .groupBy("order_date", "hour_start", "currency_code")
             .agg(
                 F.count("*").alias("line_count"),
                 F.sum("quantity").alias("units"),
                 sum_amounts(line_amount()).alias("revenue_azn"),
-            ),
-            rebalance=False,
+            )
         )
+        if self.hours.folders(days):
+            sums = sums.unionByName(self.hours.read(days).where(~is_touched))
+        self.hours.replace_partitions(sums)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("order_date")
