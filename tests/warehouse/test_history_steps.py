@@ -44,7 +44,7 @@ def test_a_step_and_its_correction_rewrite_no_settled_version(three_days):
     step(three_days, 4, "D")
     assert_versions(three_days, "ABCD")
     for table, folders in zip(tables, settled):
-        assert folders and table.folders()[: len(folders)] == folders
+        assert folders and table.folders()[:-2] == folders
         assert_rows(table.last_writes(1).select("customer_segment"), [("C",), ("D",)])
 
 
@@ -52,7 +52,8 @@ def test_a_dimension_catches_up_on_several_steps_and_on_a_merge(three_days, monk
     step(three_days, 4, "D", publish=False)
     step(three_days, 5, "E")
     assert_versions(three_days, "ABCDE")
-    monkeypatch.setattr(settled_rows, "MAX_SETTLED_WRITES", 4)
+    settled_writes = len(three_days.snap_customers.folders()) - 1
+    monkeypatch.setattr(settled_rows, "MAX_SETTLED_WRITES", settled_writes)
     step(three_days, 6, "F")
     assert_versions(three_days, "ABCDEF")
     assert len(three_days.snap_customers.folders()) == len(three_days.dim_customer.folders()) == 2

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from tillhouse.storage.table import Table
 
-# Every step adds a small settled write. Once there are this many, they are merged into one.
+# Most steps add a small settled write. Once there are this many, they are merged into one.
 MAX_SETTLED_WRITES = 64
 
 _DERIVED_FROM = "derived_from"
@@ -23,8 +23,9 @@ def advance(table: Table, settles: Column, step: Transform, notes: dict) -> None
     kept = len(_settled_writes(table))
     if kept >= MAX_SETTLED_WRITES:
         kept = 0
-    rows, settles = table.last_writes(1) if kept else table.read(), settles.eqNullSafe(True)
-    table.replace_writes(kept, [rows.where(settles), step(rows.where(~settles))], notes)
+    rows = table.last_writes(1) if kept else table.read()
+    settled, changed = rows.where(settles), step(rows.where(~settles.eqNullSafe(True)))
+    table.replace_writes(kept, [changed] if settled.isEmpty() else [settled, changed], notes)
 
 
 def derive(target: Table, source: Table, convert: Transform) -> None:
