@@ -52,6 +52,16 @@ def test_every_stretch_of_the_schedule_is_near_the_weights(spark):
         assert all(abs(seen[name] - count * share) < 6 for name, share in weights.items())
 
 
+def test_sources_that_are_spread_over_tasks_get_the_same_mix(spark, configure):
+    docs = [(i, text_of(i, 1 + i * i % 97), f"host-{i % 300}" if i else None) for i in range(500)]
+    rows = frame(spark, SOURCED, docs)
+    together = mix_sources(rows, repeating_weights(rows, (5, 2, 1)), block_words=8).usage()
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    spread = mix_sources(rows, repeating_weights(rows, (5, 2, 1)), block_words=8)
+    assert len(spread.sources.inputFiles()) > 1
+    assert_rows(spread.usage(), together.collect())
+
+
 def test_documents_are_repeated_by_epoch_and_unweighted_sources_left_out(spark):
     docs = [(1, "one two", "a"), (2, "three four", "b"), (3, "five", "c"), (4, None, "a")]
     rows = frame(spark, SOURCED, docs).withColumn("uses", F.lit("x"))

@@ -4,12 +4,14 @@ Each source's documents are shuffled, anew for each epoch, and cut into blocks o
 words. Slot i of the mix maps the i-th van der Corput point through the sources' cumulative shares,
 and a source's k-th slot gets its k-th block. Every stretch of the mix is therefore within a few
 blocks of the target proportions, not only the whole.
+
+Sources may be as many as the hosts of a crawl: no step gathers them in one task.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arithmetic import ceil_div, floor_div
@@ -55,9 +57,10 @@ class Mix:
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the pattern, repeated over the sorted sources with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(value) for value in pattern])[place % len(pattern)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct()
+    placed = with_running(sources, [], [F.asc_nulls_last("source")], place=sum_before(F.lit(1)))
+    weight = F.lit([float(value) for value in pattern])[F.col("place") % len(pattern)]
+    return placed.select("source", weight.alias("weight"))
 
 
 def mix_sources(
@@ -108,18 +111,19 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     given = weights.where("weight > 0").groupBy("source").agg(F.max("weight").alias("weight"))
     supply = F.when(F.isnotnull("weight"), F.col("source_size") * max_epochs).otherwise(0)
-    by_supply = Window.orderBy(supply / F.col("weight"), "source")
-    before = by_supply.rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    wanted = F.sum("source_size").over(everything) * share
-    words_left = wanted - F.zeroifnull(F.sum(supply).over(before))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(before))
-    target = F.least(supply, F.max("level").over(everything) * F.col("weight")).cast("double")
-    return (
-        look_up(totals, given, ["source"])
-        .withColumn("level", F.try_divide(words_left, weight_left))
-        .select("source", "source_size", target.alias("target"))
+    sources = with_running(
+        look_up(totals, given, ["source"]),
+        [],
+        [supply / F.col("weight"), "source"],
+        supply_before=sum_before(supply),
+        weight_before=sum_before(F.col("weight")),
     )
+    words, weight = sources.agg(F.sum("source_size") * share, F.sum("weight")).first()
+    words_left = F.lit(words) - F.col("supply_before")
+    weight_left = F.lit(weight) - F.col("weight_before")
+    level = sources.agg(F.max(F.try_divide(words_left, weight_left))).scalar()
+    target = F.least(supply, level * F.col("weight")).cast("double")
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _slots(quotas: DataFrame, block_words: int) -> DataFrame:
@@ -135,9 +139,10 @@ def _slots(quotas: DataFrame, block_words: int) -> DataFrame:
     def scaled(blocks: Column) -> Column:
         return floor_div(blocks.cast("decimal(18)") * F.lit(2**bits).cast("decimal(18)"), total)
 
-    cumulative = F.sum("blocks").over(Window.orderBy("source"))
-    intervals = quotas.withColumns(
-        {"low": scaled(cumulative - F.col("blocks")), "high": scaled(cumulative) - 1}
+    first = F.col("first_block")
+    intervals = with_running(quotas, [], ["source"], first_block=sum_before(F.col("blocks")))
+    intervals = intervals.withColumns(
+        {"low": scaled(first), "high": scaled(first + F.col("blocks")) - 1}
     )
     cells = F.sequence(*[floor_div(F.col(end), POINTS_PER_CELL) for end in ("low", "high")])
     intervals = materialize(intervals.withColumn("cell", F.explode(cells)), "source-intervals")
