@@ -55,28 +55,25 @@ def private_counts(docs: DataFrame, shingle_words: int, total_shingles: int) ->
 
     Every shingle of the corpus is counted, under its bucket and 32 further bits. Buckets multiply
     with the corpus, so collisions stay rare, and they can only lower the bound. A block of texts
-    sends no shingle more than twice, so frequent ones don't crowd a bucket.
+    sends no shingle more than twice, and a crowded bucket is thinned out as its parcels arrive.
     """
     buckets = 1 + total_shingles // SHINGLES_PER_BUCKET
 
     def send(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, owners = np.concatenate(sets), np.repeat(ids.to_numpy(), _sizes(sets))
-        order = np.argsort(shingles)
-        ordered = shingles[order]
-        surplus = order[2:][ordered[2:] == ordered[:-2]]
-        shingles, owners = np.delete(shingles, surplus), np.delete(owners, surplus)
+        owners = np.repeat(ids.to_numpy(), _sizes(sets))
+        shingles, owners = _at_most_twice(np.concatenate(sets), owners)
         homes = ((shingles >> 32) % buckets).astype(np.min_scalar_type(buckets))
         return arrays.parcels(homes, keys=shingles.astype(np.int32), owners=owners)
 
-    def find_private(received: pa.Table) -> pa.Table:
+    def find_private(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays.give_back_memory()
-        keys = arrays.unpacked(received, "keys")
+        keys, owners = _gathered(received)
         order = np.argsort(keys)
         differs = np.concatenate([[True], np.diff(keys[order]) != 0, [True]])
         alone = order[differs[:-1] & differs[1:]]
-        owners, counts = np.unique(arrays.unpacked(received, "owners")[alone], return_counts=True)
+        owners, counts = np.unique(owners[alone], return_counts=True)
         homes = arrays.mix(owners.view(np.uint64)) % buckets
-        return pa.table(arrays.parcels(homes, owners=owners, counts=counts.astype(np.int32)))
+        yield arrays.parcels(homes, owners=owners, counts=counts.astype(np.int32))
 
     def add_up(received: pa.Table) -> pa.Table:
         owners, places = np.unique(arrays.unpacked(received, "owners"), return_inverse=True)
@@ -92,6 +89,28 @@ def private_counts(docs: DataFrame, shingle_words: int, total_shingles: int) ->
     )
 
 
+def _at_most_twice(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two uses of a key are enough to show that it isn't private."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    surplus = order[2:][ordered[2:] == ordered[:-2]]
+    return np.delete(keys, surplus), np.delete(owners, surplus)
+
+
+def _gathered(
+    parcels: Iterator[pa.RecordBatch], thin_after: int = 2 * SHINGLES_PER_BUCKET
+) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket's keys and owners, in memory that doesn't grow with the uses of frequent keys."""
+    held, fresh = [], 0
+    for batch in parcels:
+        keys = arrays.unpacked(batch, "keys")
+        held.append((keys, arrays.unpacked(batch, "owners")))
+        fresh += len(keys)
+        if fresh > thin_after:
+            held, fresh = [_at_most_twice(*map(np.concatenate, zip(*held)))], 0
+    return tuple(map(np.concatenate, zip(*held)))
+
+
 def _map_sets(
     docs: DataFrame,
     shingle_words: int,
