@@ -30,6 +30,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, configure, vocabul
     assert_rows(decode(encode(rows, vocabulary, block_bytes=4000), vocabulary), expected)
 
 
+def test_a_bucket_answers_questions_that_come_in_many_batches(spark, configure, vocabulary):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    docs = [(i, f"everywhere {text_of(i, 12)} {text_of(i // 7, 5)}") for i in range(150)]
+    library = Tokenizer.from_file(vocabulary)
+    encoded = encode(frame(spark, DOCUMENTS, docs), vocabulary, block_bytes=50)
+    assert_rows(encoded, [(i, library.encode(text).ids) for i, text in docs])
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary):
     draw = random.Random(0)
     lists = [draw.choices(range(300), k=12) for _ in range(200)]

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 # Texts are worked on in blocks of this size, which bounds the memory of a Python worker.
 TEXT_BLOCK_BYTES = 4 * 2**20
 ROW_OVERHEAD_BYTES = 16
+WORDS_PER_SLICE = 4096
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -54,6 +55,7 @@ def _in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[
                 held, filled = [], 0
     if held:
         yield pa.concat_batches(held)
+    give_back_memory()
 
 
 def give_back_memory() -> None:
@@ -72,6 +74,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(counts, words.indices.to_numpy(), words.dictionary)
 
 
+def in_slices(words: pa.StringArray) -> Iterator[pa.StringArray]:
+    """One or more short slices, for work that takes many times the memory of its words."""
+    for start in range(0, max(1, len(words)), WORDS_PER_SLICE):
+        yield words[start : start + WORDS_PER_SLICE]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -102,11 +110,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_words(words: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each word: the sum of its bytes, each scrambled with its position."""
-    lengths, data = bytes_of(words)
-    offsets = offsets_of(lengths)
-    positions = np.arange(1, len(data) + 1) - np.repeat(offsets[:-1], lengths)
-    terms = mix(mix((positions << 8 | data).astype(np.uint64)))
-    return np.add.reduceat(terms, offsets[:-1])
+    hashes = []
+    for lengths, data in map(bytes_of, in_slices(words)):
+        starts = offsets_of(lengths)[:-1]
+        positions = np.arange(1, len(data) + 1) - np.repeat(starts, lengths)
+        terms = mix(mix((positions << 8 | data).astype(np.uint64)))
+        hashes.append(np.add.reduceat(terms, starts))
+    return np.concatenate(hashes)
 
 
 def parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -117,6 +127,6 @@ def parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": pa.array(names, pa.int64())} | lists)
 
 
-def unpacked(table: pa.Table, column: str) -> np.ndarray:
+def unpacked(table: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
     """The values of all parcels in one of their columns."""
     return pc.list_flatten(table[column]).to_numpy()

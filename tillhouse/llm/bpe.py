@@ -16,14 +16,13 @@ take several times the space of the corpus.
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +30,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from tillhouse.llm import arrays
+from tillhouse.llm.packing import Lists, pack_lists, pack_numbers, unpack_lists, unpack_numbers
 
 # A word takes the white space before it. No token reaches from other characters into white space,
 # so a word encodes the same alone as in its text.
 WORD = r"(?U)\s*+\S+|\s+"
-WORDS_PER_CALL = 4096
 BLOCKS_PER_BUCKET = 4
 # Messages go between buckets, numbered from 0 up, and blocks, numbered from -1 down.
 MESSAGE = pa.schema(
@@ -43,7 +42,8 @@ MESSAGE = pa.schema(
         "sender": pa.int64(),
         "to": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
-        "arrays": pa.list_(pa.binary()),
+        "layout": pa.list_(pa.binary()),
+        "parcel": pa.binary(),
     }
 )
 
@@ -61,7 +61,9 @@ def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 4 * 2**20) -
     long ones are encoded whole. Ids may be null or repeat, and other columns are ignored.
     """
     spark = docs.sparkSession
-    tokenizer = spark.sparkContext.broadcast(_load(tokenizer_file))
+    loaded = _load(tokenizer_file)
+    id_type = np.min_scalar_type(_id_count(loaded))
+    tokenizer = spark.sparkContext.broadcast(loaded)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = spark.sparkContext.defaultParallelism
@@ -74,14 +76,14 @@ def encode(docs: DataFrame, tokenizer_file: str, block_bytes: int = 4 * 2**20) -
     )
     message = from_arrow_schema(MESSAGE)
 
-    def answer(questions: pa.Table) -> pa.Table:
-        return _answer(questions, tokenizer)
+    def answer(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answer(questions, tokenizer, id_type)
 
     # Both uses of the messages read the same shuffle, so the layouts are moved only once.
     sent = arrays.map_blocks(words, partial(_ask, buckets=buckets), message, block_bytes)
     answers = sent.groupBy("to").applyInArrow(answer, message)
     blocks = sent.groupBy("to").cogroup(answers.groupBy("to"))
-    return blocks.applyInArrow(_assemble, "doc_id long, ids array<int>")
+    return blocks.applyInArrow(partial(_assemble, id_type=id_type), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -111,7 +113,7 @@ def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
         return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
 
     tokenizer = _load(tokenizer_file)
-    ids = range(max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1)
+    ids = range(_id_count(tokenizer))
     pieces = [piece(tokenizer.id_to_token(token) or "") for token in ids]
     return spark.createDataFrame(pa.table({"id": ids, "piece": pieces}))
 
@@ -133,6 +135,10 @@ def _load(tokenizer_file: str) -> Tokenizer:
     return tokenizer
 
 
+def _id_count(tokenizer: Tokenizer) -> int:
+    return max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+
+
 def _ask(blocks: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Each block sends its layout to itself, and each of its distinct words to a bucket."""
     numbers = count(-1 - (TaskContext.get().partitionId() << 32), -1)
@@ -143,70 +149,65 @@ def _ask(blocks: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBa
         by_frequency = np.argsort(-np.bincount(places), kind="stable")
         distinct = words.dictionary.take(by_frequency)
         homes = (arrays.hash_words(distinct) % buckets).astype(np.int64)
-        layout = _packed(
+        layout = pack_numbers(
             pc.list_value_length(block["words"]).to_numpy(),
             np.argsort(by_frequency).astype(np.uint32)[places],
             homes,
         )
-        messages = [(number, number, block["doc_id"].to_pylist(), layout)]
-        asked = arrays.parcels(homes, places=np.arange(len(distinct)))
-        for bucket, own in zip(asked["bucket"].to_pylist(), asked["places"]):
-            question = _packed(*arrays.bytes_of(distinct.take(own.values)))
-            messages.append((number, bucket, None, question))
-        yield pa.record_batch(list(zip(*messages)), schema=MESSAGE)
-
-
-def _answer(questions: pa.Table, tokenizer: Broadcast) -> pa.Table:
-    """Encode each distinct word of a bucket once, and replace the words asked by their ids."""
-    if questions["to"][0].as_py() < 0:
-        return MESSAGE.empty_table()
+        yield _messages([number], [number], doc_ids=[block["doc_id"].to_pylist()], layout=[layout])
+
+        asked, counts = np.unique(homes, return_counts=True)
+        lengths, data = arrays.bytes_of(distinct.take(np.argsort(homes, kind="stable")))
+        # UTF-8 never has the byte 255, so that can end the words.
+        parcels = pack_lists(Lists(lengths, data, counts))
+        yield _messages(np.full_like(asked, number), asked, parcel=parcels)
+
+
+def _answer(
+    questions: Iterable[pa.RecordBatch], tokenizer: Broadcast, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """Encode each distinct word of a bucket once, and replace the words asked by their ids.
+
+    The bucket of a frequent word hears from every block, so the questions stream past, and only
+    the bucket's part of the word table is held.
+    """
     # Spark runs a task on each core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    asked = [arrays.as_strings(*_unpacked(packed)) for packed in questions["arrays"]]
-    words = pa.concat_arrays(asked).dictionary_encode()
-    parts = []
-    for start in range(0, len(words.dictionary), WORDS_PER_CALL):
-        some = words.dictionary[start : start + WORDS_PER_CALL].to_pylist()
-        encoded = tokenizer.value.encode_batch_fast(some, add_special_tokens=False)
-        parts.append(pa.array([word.ids for word in encoded], pa.list_(pa.int32())))
-    word_table = pa.concat_arrays(parts)
-
-    answers, start = [], 0
-    for question in asked:
-        ids = word_table.take(words.indices[start : start + len(question)])
-        answers.append(_packed(ids.value_lengths().to_numpy(), ids.flatten().to_numpy()))
-        start += len(question)
-    return pa.table([*questions.select(["to", "sender", "doc_ids"]), answers], schema=MESSAGE)
-
-
-def _assemble(layout: pa.Table, replies: pa.Table) -> pa.Table:
+    id_lists = pa.list_(pa.from_numpy_dtype(id_type))
+
+    def ids_of(words: pa.StringArray) -> pa.ListArray:
+        encoded = tokenizer.value.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([word.ids for word in encoded], id_lists)
+
+    known, word_table = pa.array([], pa.string()), pa.array([], id_lists)
+    for batch in questions:
+        if batch["to"][0].as_py() < 0:
+            return
+        arrays.give_back_memory()
+        lengths, data, counts = unpack_lists(batch["parcel"], np.uint8)
+        # A dictionary is in the order of first appearance, so the known words keep their places.
+        words = pa.concat_arrays([known, arrays.as_strings(lengths, data)]).dictionary_encode()
+        new, places = words.dictionary[len(known) :], words.indices[len(known) :]
+        word_table = pa.concat_arrays([word_table, *map(ids_of, arrays.in_slices(new))])
+        known, ids = words.dictionary, word_table.take(places)
+        answers = Lists(ids.value_lengths().to_numpy(), ids.flatten().to_numpy(), counts)
+        yield _messages(batch["to"], batch["sender"], parcel=pack_lists(answers))
+
+
+def _assemble(own: pa.Table, replies: pa.Table, *, id_type: np.dtype) -> pa.Table:
     """Put the ids of a block's distinct words at the positions where the words stand."""
-    if layout["to"][0].as_py() >= 0:
+    if own["to"][0].as_py() >= 0:
         return pa.table({})
     arrays.give_back_memory()
-    word_counts, places, homes = _unpacked(layout["arrays"][0])
-    answers = map(_unpacked, replies.sort_by("sender")["arrays"])
-    lengths, ids = map(np.concatenate, zip((homes[:0], homes[:0]), *answers))
-    answered = arrays.as_lists(lengths, ids.view(np.int32))
+    word_counts, places, homes = unpack_numbers(own["layout"][0].as_py())
+    lengths, ids, _ = unpack_lists(replies.sort_by("sender")["parcel"], id_type)
+    answered = arrays.as_lists(lengths, ids.astype(np.int32))
     by_position = answered.take(np.argsort(np.argsort(homes, kind="stable"))).take(places)
     offsets = by_position.offsets.take(arrays.offsets_of(word_counts))
     by_document = pa.ListArray.from_arrays(offsets, by_position.values)
-    return pa.table({"doc_id": layout["doc_ids"][0].values, "ids": by_document})
-
-
-def _packed(*numbers: np.ndarray) -> list[bytes]:
-    """Compress arrays of 32-bit numbers, each with its low bytes first and its high ones last."""
-    packed = []
-    for values in numbers:
-        width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-        planes = values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].T
-        packed.append(bytes([width]) + zstandard.compress(planes.tobytes(), 1))
-    return packed
+    return pa.table({"doc_id": own["doc_ids"][0].values, "ids": by_document})
 
 
-def _unpacked(packed: pa.ListScalar) -> list[np.ndarray]:
-    numbers = []
-    for data in packed.as_py():
-        planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-        numbers.append(sum(plane.astype(np.uint32) << 8 * at for at, plane in enumerate(planes)))
-    return numbers
+def _messages(sender: Sequence[int], to: Sequence[int], **contents: Sequence) -> pa.RecordBatch:
+    blank = {field.name: pa.nulls(len(to), field.type) for field in MESSAGE}
+    return pa.record_batch(blank | contents | {"sender": sender, "to": to}, schema=MESSAGE)
