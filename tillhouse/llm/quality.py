@@ -27,7 +27,7 @@ CLASSES = 2
 # Every example moves the whole output layer but each vector only by its share, so it learns slower.
 OUTPUT_RATE = 0.0005
 CHARACTER_GRAMS = (1, 2, 3)
-# Features take some forty times the memory of their text.
+# Words and their pairs take some fifteen times the memory of their text.
 BLOCK_BYTES = 2 * 2**20
 # Two rows of the table are reserved. Every text ends once, which tells the model how short it is,
 # and all pairs of equal words are one feature, so that stuttering is recognised in unseen words.
@@ -60,13 +60,10 @@ class QualityModel:
 
 
 class Features(NamedTuple):
-    """The buckets of some texts. Those inside a word are listed once for each distinct word."""
+    """Uses of the ``rows`` of a table, and the word or text that each use belongs to."""
 
-    words: arrays.Words
-    inside: np.ndarray
-    inside_word: np.ndarray
-    between: np.ndarray
-    between_text: np.ndarray
+    rows: np.ndarray
+    owners: np.ndarray
 
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
@@ -108,14 +105,12 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float) -> DataFra
 def _scored(docs: DataFrame, model: QualityModel) -> DataFrame:
     # The output layer is linear, so it can be applied to the table once instead of to each mean.
     projected = model.embeddings @ model.weights + model.biases
-    table = docs.sparkSession.sparkContext.broadcast(projected)
+    counting = np.column_stack([projected, np.ones(len(projected), projected.dtype)])
+    table = docs.sparkSession.sparkContext.broadcast(np.asfortranarray(counting))
 
     def score(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            features = _features(block["row"].field("text"), len(table.value))
-            logits = np.stack([_sums(features, column) for column in table.value.T], axis=-1)
-            counts = _sums(features, np.ones(len(table.value)))
-            scores = _softmax(logits / counts[:, None])[:, 1]
+            scores = _softmax(_logits(block["row"].field("text"), table.value))[:, 1]
             yield pa.record_batch({"row": block["row"], "score": scores})
 
     rows = docs.select(F.struct("*").alias("row"), F.octet_length("text").alias("bytes"))
@@ -123,13 +118,22 @@ def _scored(docs: DataFrame, model: QualityModel) -> DataFrame:
     return arrays.map_blocks(rows, score, schema, BLOCK_BYTES)
 
 
-def _features(texts: pa.Array, buckets: int) -> Features:
-    words = arrays.split_words(texts)
-    word_hashes = arrays.hash_words(words.distinct)
-    hashes, owners = [word_hashes], [np.arange(len(word_hashes))]
+def _logits(texts: pa.Array, table: np.ndarray) -> np.ndarray:
+    """The mean of each text's rows of a table whose last column, all ones, counts them."""
+    words, buckets = arrays.split_words(texts), len(table)
+    slices = arrays.in_slices(words.distinct)
+    of_words = np.concatenate([_sums(_inside(some, buckets), table, len(some)) for some in slices])
+    uses = Features(words.places, np.repeat(np.arange(len(texts)), words.counts))
+    sums = _sums(_between(words, buckets), table, len(texts)) + _sums(uses, of_words, len(texts))
+    return sums[:, :-1] / sums[:, -1:]
+
+
+def _inside(words: pa.StringArray, buckets: int) -> Features:
+    """The buckets of each word and of its character n-grams."""
+    hashes, owners = [arrays.hash_words(words)], [np.arange(len(words))]
 
     # A space on either side marks the ends of a word.
-    marked = pc.binary_join_element_wise(" ", words.distinct, " ", "")
+    marked = pc.binary_join_element_wise(" ", words, " ", "")
     spelled = arrays.bytes_of(marked)[1].tobytes().decode().encode("utf-32-le")
     characters = np.frombuffer(spelled, "<u4")
     word_of = np.repeat(owners[0], pc.utf8_length(marked).to_numpy())
@@ -140,38 +144,40 @@ def _features(texts: pa.Array, buckets: int) -> Features:
             in_one_word = word_of[: len(grams)] == word_of[length - 1 :]
             hashes.append(grams[in_one_word])
             owners.append(word_of[: len(grams)][in_one_word])
+    return Features(_bucket_of(np.concatenate(hashes), buckets), np.concatenate(owners))
 
-    def bucket_of(values: np.ndarray) -> np.ndarray:
-        return (RESERVED + values % (buckets - RESERVED)).astype(np.int32)
 
-    text_of = np.repeat(np.arange(len(texts)), words.counts)
-    seconds = np.flatnonzero(text_of[1:] == text_of[:-1]) + 1
-    first, second = word_hashes[words.places[seconds - 1]], word_hashes[words.places[seconds]]
-    pairs = np.where(first == second, REPEATED_WORD, bucket_of(arrays.mix(first) + second))
+def _between(words: arrays.Words, buckets: int) -> Features:
+    """The buckets of each text's word pairs and of its end."""
+    hashes, texts = arrays.hash_words(words.distinct)[words.places], np.arange(len(words.counts))
+    first, second = hashes[:-1], hashes[1:]
+    pairs = _bucket_of(arrays.mix(first) + second, buckets)
+    pairs[first == second] = REPEATED_WORD
+    text_of = np.repeat(texts, words.counts)
+    in_one_text = text_of[:-1] == text_of[1:]
     return Features(
-        words,
-        bucket_of(np.concatenate(hashes)),
-        np.concatenate(owners),
-        np.concatenate([pairs, np.full(len(texts), END_OF_TEXT, np.int32)]),
-        np.concatenate([text_of[seconds], np.arange(len(texts))]),
+        np.append(pairs[in_one_text], np.full(len(texts), END_OF_TEXT, np.int32)),
+        np.append(text_of[1:][in_one_text], texts),
     )
 
 
-def _sums(features: Features, values: np.ndarray) -> np.ndarray:
-    """For each text, the sum of the values of its buckets."""
-    counts, places, _ = features.words
-    of_word = np.bincount(features.inside_word, values[features.inside])
-    text_of = np.repeat(np.arange(len(counts)), counts)
-    between = np.bincount(features.between_text, values[features.between])
-    return between + np.bincount(text_of, of_word[places], len(counts))
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (RESERVED + hashes % (buckets - RESERVED)).astype(np.int32)
+
+
+def _sums(features: Features, table: np.ndarray, owners: int) -> np.ndarray:
+    """For each owner, the sum of its rows of the table."""
+    sums = [np.bincount(features.owners, column[features.rows], owners) for column in table.T]
+    return np.stack(sums, axis=-1)
 
 
 def _bag(text: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of one text, and the share of its features in each."""
-    features = _features(text, buckets)
-    uses = np.bincount(features.words.places)[features.inside_word]
-    rows, places = np.unique(np.append(features.inside, features.between), return_inverse=True)
-    counts = np.bincount(places, np.append(uses, np.ones(len(features.between))))
+    words = arrays.split_words(text)
+    inside, between = _inside(words.distinct, buckets), _between(words, buckets)
+    uses = np.bincount(words.places)[inside.owners]
+    rows, places = np.unique(np.append(inside.rows, between.rows), return_inverse=True)
+    counts = np.bincount(places, np.append(uses, np.ones(len(between.rows))))
     return rows, (counts / counts.sum()).astype(np.float32)
 
 
