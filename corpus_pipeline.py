@@ -27,7 +27,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Of rows that share an id one stays. Rows without an id, or with no line to lose, pass through.
     """
-    cleaned = drop_repeated_lines(docs, keep_emptied=False)
+    cleaned = drop_repeated_lines(docs, keep_emptied=False, by_words=True)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))

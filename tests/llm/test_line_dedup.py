@@ -4,9 +4,11 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import DOCUMENTS, edited, is_native, text_of
 from tillhouse.llm.line_dedup import drop_repeated_lines, repeated_lines
+from tillhouse.llm.queries import deduplicated_lines
 
 
 @cache
@@ -74,3 +76,53 @@ def test_odd_rows(spark):
             (None, "the end", []),
         ],
     )
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_the_repeats_by_words_are_those_of_comparing_all_pairs(spark, max_edits):
+    draw, words = random.Random(max_edits), ["an", "and", "bé", "cido", "🙂"]
+    bases = [draw.choices(words, k=length) for length in (1, 4, 5, 6, 16, 17, 33, 150)]
+
+    def line() -> str:
+        spaced = " ".join(edited(draw.choice(bases), draw, draw.randint(0, 3), words))
+        return "".join(edited(spaced, draw, draw.choice([0, 0, 1]), "a \t"))
+
+    def near(one: str, other: str, edits: int) -> bool:
+        split = tuple(one.split()), tuple(other.split())
+        if min(map(len, split)) >= 5 and within(*split, edits):
+            return True
+        are_long = all(len(own.split()) >= 5 or len(own) >= 40 for own in (one, other))
+        return within(one, other, edits if are_long else 0)
+
+    docs = [(i, "\n".join(line() for _ in range(6))) for i in range(40)]
+    lines = {(i, at): own for i, text in docs for at, own in enumerate(text.split("\n"))}
+    expected = [
+        place
+        for place, own in lines.items()
+        if own.strip() and any(near(own, lines[at], max_edits) for at in lines if at < place)
+    ]
+    found = repeated_lines(frame(spark, DOCUMENTS, docs), max_edits, by_words=True).collect()
+    assert_rows([row[:2] for row in found], expected)
+    for row in found:
+        pair = lines[row[:2]], lines[row[2:4]]
+        assert row[2:4] < row[:2]
+        assert row.distance == min(edits for edits in range(3) if near(*pair, edits))
+
+
+def test_the_query_and_the_stage_cut_lines_a_word_apart_but_keep_short_ones(spark, tmp_path):
+    # The lines and their misspellings are made up for the test.
+    first = ["the old mill stands by the river", "It.", "see you soon", "河" * 50]
+    repeats = [
+        "the old bakery stands by the river",
+        "the old mill stands by the frozen river",
+        "old mill stands by the river",
+        "the oldmill stands by the river",
+        "河" * 49 + "山",
+        "It.",
+    ]
+    new = ["If.", "see you later", "a new mill stands by the river", "山" * 50]
+    docs = frame(spark, DOCUMENTS, [(1, "\n".join(first)), (2, "\n".join(repeats + new))])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, "\n".join(first)), (2, "\n".join(new))]
+    assert_rows(deduplicated_lines(spark, str(tmp_path)).drop("removed_lines"), expected)
+    assert_rows(corpus_pipeline.dedup_lines(spark, docs, str(tmp_path)), expected)

@@ -10,9 +10,12 @@ A line of n characters has about (2n)^k variants, and nearly all of them match n
 reached from coarse to fine: first a whole window around each slot is deleted, and only a window
 whose variant another line has too is split, until single characters are left. Lines that share a
 fine variant share all the coarser ones, so no match is lost.
+
+The same join runs over words, with a line's array of words in the place of its characters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, pairwise, product
 from typing import NamedTuple
 
@@ -28,6 +31,10 @@ PLACE = ["doc_id", "line_no"]
 EARLIER_PLACE = ["earlier_doc_id", "earlier_line_no"]
 # Ever fewer variants survive a level, so each level can split them more finely than the last.
 FIRST_FAN_OUT, FAN_OUT_GROWTH = 8, 4
+# In a line of fewer words, one edit makes another statement. Scripts without spaces have few words
+# even in a paragraph, so there the characters tell that a line is long.
+MIN_WORDS, MIN_CHARACTERS = 5, 40
+SPACES = " \t\n\v\f\r"
 
 
 class Slot(NamedTuple):
@@ -43,13 +50,25 @@ class Slot(NamedTuple):
         return Slot(start, stop, self.gap)
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+class Unit(NamedTuple):
+    """What an edit changes: how lines are read as such units, cut, and spelt a character each."""
+
+    read: Callable[[DataFrame], DataFrame]
+    cut: Callable[[str, Column, Column], Column]
+    spelt: Callable[[Column, Column], tuple[Column, Column]]
+
+
+def repeated_lines(docs: DataFrame, max_edits: int = 1, by_words: bool = False) -> DataFrame:
     """The lines that are within ``max_edits`` of an earlier one, by Levenshtein distance.
 
     Lines end at ``\\n``, count from 0 and are ordered by ``doc_id`` and ``line_no``. The result has
     these, ``earlier_doc_id`` and ``earlier_line_no`` of a match, and its ``distance`` in code
     points. It doesn't matter whether the earlier line is a repeat itself.
 
+    With ``by_words``, the distance is counted in words if that gives less, so a line also repeats
+    one with a whole word replaced, added or dropped. Lines of fewer than ``MIN_WORDS`` words then
+    match only when equal, or by code points if they have at least ``MIN_CHARACTERS``.
+
     Blank lines and null texts have no repeats, and lines of any length count whole. Rows that share
     an id are one document with the greatest of their texts; rows without an id take no part.
     """
@@ -57,26 +76,38 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
         raise ValueError("max_edits must not be negative")
     docs = identified(docs, "doc_id", "text")
     coarsest = _coarsest_slots(max_edits)
-    keys = F.array(*[_variant_key(slots) for slots in coarsest]).alias("keys")
+    units = {"character_keys": CHARACTERS} | ({"word_keys": WORDS} if by_words else {})
     digest = F.unhex(F.left(F.sha2("line", 256), F.lit(32))).alias("digest")
+    keyed = _with_keys(_lines(docs).select("*", digest), coarsest, by_words)
     with Workspace(docs.sparkSession) as work:
-        lines = work.store(_lines(docs).select(*PLACE, digest, keys), "line-keys")
+        lines = work.store(keyed.select(*PLACE, "digest", *units), "line-keys")
         lines = work.replace(lines, _with_earliest(lines, "digest").drop("digest"), "line-keys")
-        repeats = lines.where(_is_later()).drop("keys").withColumn("distance", F.lit(0))
+        repeats = lines.where(_is_later()).drop(*units).withColumn("distance", F.lit(0))
         if max_edits:
-            first = lines.where(~_is_later())
-            variants = first.select(*PLACE, F.posexplode("keys").alias("choice", "key"))
-            shared = work.store(_shared(variants, work), "shared-variants")
-            texts = work.store(_lines_at(docs, shared), "line-texts")
-            slots = F.array(*map(_as_column, coarsest))[F.col("choice")]
-            coarse = look_up(shared, texts, PLACE, "inner").withColumn("slots", slots)
-            finest = _narrowed(coarse, texts, max_edits, work)
-            repeats = repeats.union(_verified(finest, texts, max_edits))
+            first, shared = lines.where(~_is_later()), {}
+            for keys, unit in units.items():
+                variants = first.select(*PLACE, F.posexplode(keys).alias("choice", "key"))
+                shared[unit] = work.store(_shared(variants, work), "shared-variants")
+            places = reduce(DataFrame.union, shared.values()).select(*PLACE).distinct()
+            wanted = work.store(_lines_at(docs, work.store(places, "places")), "line-texts")
+            slots, matches = F.array(*map(_as_column, coarsest))[F.col("choice")], []
+            for unit, variants in shared.items():
+                coarse = look_up(variants, wanted, PLACE, "inner")
+                coarse = unit.read(coarse).withColumn("slots", slots)
+                finest = _narrowed(coarse, wanted, max_edits, unit, work)
+                matches.append(_verified(finest, unit.read(wanted), max_edits, unit))
+            match = F.min(F.struct(*EARLIER_PLACE, "distance")).alias("match")
+            near = reduce(DataFrame.union, matches).groupBy(*PLACE).agg(match)
+            repeats = repeats.union(near.select(*PLACE, "match.*"))
         return work.keep(work.store(repeats, "repeated-lines"))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, keep_emptied: bool = True, removed: str | None = None
+    docs: DataFrame,
+    max_edits: int = 1,
+    keep_emptied: bool = True,
+    removed: str | None = None,
+    by_words: bool = False,
 ) -> DataFrame:
     """The documents, one row per id, with their ``repeated_lines`` cut out of ``text``.
 
@@ -86,7 +117,7 @@ def drop_repeated_lines(
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     numbers = F.sort_array(F.collect_list("line_no")).alias("gone")
-    by_doc = repeated_lines(docs, max_edits).groupBy("doc_id").agg(numbers)
+    by_doc = repeated_lines(docs, max_edits, by_words).groupBy("doc_id").agg(numbers)
     by_doc = broadcast_if_small(materialize(by_doc, "removed-lines"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id").join(by_doc, "doc_id", "left")
 
@@ -105,7 +136,7 @@ def drop_repeated_lines(
 
 
 def _has_content(text: str) -> Column:
-    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
+    return F.ltrim(text, F.lit(SPACES)) != ""
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -129,30 +160,51 @@ def _coarsest_slots(edits: int) -> list[list[Slot]]:
     return choices
 
 
-def _variant_key(slots: Sequence[Slot]) -> Column:
+def _with_keys(lines: DataFrame, choices: list[list[Slot]], by_words: bool) -> DataFrame:
+    """Add the keys of the coarsest variants, which are null if only an equal line may match."""
+
+    def keys(unit: Unit) -> Column:
+        return F.array(*[_variant_key(slots, unit) for slots in choices])
+
+    lines = lines.withColumn("character_keys", keys(CHARACTERS))
+    if not by_words:
+        return lines
+    lines = WORDS.read(lines.withColumn("is_long", F.col("length") >= MIN_CHARACTERS))
+    has_words = F.col("length") >= MIN_WORDS
+    return lines.withColumns(
+        {
+            "character_keys": F.when(has_words | F.col("is_long"), F.col("character_keys")),
+            "word_keys": F.when(has_words, keys(WORDS)),
+        }
+    )
+
+
+def _variant_key(slots: Sequence[Slot], unit: Unit) -> Column:
     """A hash of where the windows are and of what is left of ``line`` without them."""
     parts, resume, gaps = [], F.lit(0), F.lit(0)
     for slot in slots:
-        parts += [_cut("line", resume - gaps, slot.start - resume), slot.start, slot.stop]
+        parts += [unit.cut("line", resume - gaps, slot.start - resume), slot.start, slot.stop]
         resume, gaps = slot.stop, gaps + slot.gap
-    rest = _cut("line", resume - gaps, F.col("length"))
+    rest = unit.cut("line", resume - gaps, F.col("length"))
     return F.xxhash64(*parts, rest, F.col("length") + gaps)
 
 
-def _narrowed(coarse: DataFrame, texts: DataFrame, edits: int, work: Workspace) -> DataFrame:
-    """Split shared windows level by level, down to the shared variants of single characters."""
+def _narrowed(
+    coarse: DataFrame, texts: DataFrame, edits: int, unit: Unit, work: Workspace
+) -> DataFrame:
+    """Split shared windows level by level, down to the shared variants of single units."""
     fan_out = FIRST_FAN_OUT
     while True:
-        finer = _split(coarse, edits, max(2, round(fan_out ** (1 / edits))))
+        finer = _split(coarse, edits, unit, max(2, round(fan_out ** (1 / edits))))
         variants = work.store(finer, "variants")
         shared = work.replace(variants, _shared(variants, work), "shared-variants")
         if shared.where(F.exists("slots", lambda slot: slot.stop - slot.start > 1)).isEmpty():
             return shared
-        coarse = texts.join(broadcast_if_small(shared.drop("key")), PLACE)
+        coarse = unit.read(texts).join(broadcast_if_small(shared.drop("key")), PLACE)
         fan_out *= FAN_OUT_GROWTH
 
 
-def _split(variants: DataFrame, edits: int, max_parts: int) -> DataFrame:
+def _split(variants: DataFrame, edits: int, unit: Unit, max_parts: int) -> DataFrame:
     """The variants with each window narrowed to one of its parts, in all orderly combinations."""
     finer = []
     for index, slot in enumerate(_slots(edits)):
@@ -163,7 +215,7 @@ def _split(variants: DataFrame, edits: int, max_parts: int) -> DataFrame:
     variants = variants.withColumn("slots", _as_column(finer))
     for left, right in pairwise(_slots(edits)):
         variants = variants.where((left.start <= right.start) & (left.start + 1 < right.stop))
-    return variants.select(*PLACE, "slots", _variant_key(_slots(edits)).alias("key"))
+    return variants.select(*PLACE, "slots", _variant_key(_slots(edits), unit).alias("key"))
 
 
 def _shared(variants: DataFrame, work: Workspace) -> DataFrame:
@@ -182,8 +234,8 @@ def _is_later() -> Column:
     return F.expr("doc_id != earlier_doc_id OR line_no != earlier_line_no")
 
 
-def _verified(variants: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """Compare each line with the earliest one of each of its variants, and name the first match."""
+def _verified(variants: DataFrame, texts: DataFrame, edits: int, unit: Unit) -> DataFrame:
+    """Compare each line with the earliest one of each of its variants, and keep the matches."""
     later = _with_earliest(variants, "key").where(_is_later())
     pairs = later.groupBy(*PLACE, *EARLIER_PLACE).agg(F.min("slots").alias("slots"))
     pairs = look_up(pairs, texts, PLACE, "inner")
@@ -196,15 +248,14 @@ def _verified(variants: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     tail = F.col("length") + sum(slot.gap for slot in slots) - slots[-1].stop
 
     def pieces(text: str, length: Column) -> tuple[Column, Column]:
-        ends = F.array(_cut(text, F.lit(0), head), _cut(text, length - tail, tail))
-        return ends, _cut(text, head, length - tail - head)
+        ends = F.array(unit.cut(text, F.lit(0), head), unit.cut(text, length - tail, tail))
+        return ends, unit.cut(text, head, length - tail - head)
 
     ends, middle = pieces("line", F.col("length"))
     other_ends, other_middle = pieces("other", F.col("other_length"))
-    distance = F.when(ends == other_ends, F.levenshtein(middle, other_middle, edits))
+    distance = F.when(ends == other_ends, F.levenshtein(*unit.spelt(middle, other_middle), edits))
     matches = pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
-    first = F.min(F.struct(*EARLIER_PLACE, "distance")).alias("match")
-    return matches.groupBy(*PLACE).agg(first).select(*PLACE, "match.*")
+    return matches.select(*PLACE, *EARLIER_PLACE, "distance")
 
 
 def _slots(edits: int) -> list[Slot]:
@@ -216,5 +267,29 @@ def _as_column(slots: Sequence[Slot]) -> Column:
     return F.array(*structs).cast("array<struct<start: long, stop: long, gap: int>>")
 
 
-def _cut(text: str, start: Column, length: Column) -> Column:
+def _cut_characters(text: str, start: Column, length: Column) -> Column:
     return F.substring(text, (start + 1).cast("int"), length.cast("int"))
+
+
+def _cut_words(words: str, start: Column, length: Column) -> Column:
+    start, length = (F.greatest(number, F.lit(0)).cast("int") for number in (start, length))
+    return F.slice(words, start + 1, length)
+
+
+def _read_words(lines: DataFrame) -> DataFrame:
+    words = F.split(F.btrim("line", F.lit(SPACES)), r"\s+")
+    return lines.withColumn("line", words).withColumn("length", F.size("line").cast("long"))
+
+
+def _spelt_words(one: Column, other: Column) -> tuple[Column, Column]:
+    """Two arrays of words as strings, with a code point of its own for each distinct word."""
+
+    def letter(word: Column) -> Column:
+        beyond_surrogates = F.array_position(F.concat(one, other), word) + 0xFFFF
+        return F.decode(F.unhex(F.lpad(F.hex(beyond_surrogates), 8, "0")), "UTF-32")
+
+    return F.array_join(F.transform(one, letter), ""), F.array_join(F.transform(other, letter), "")
+
+
+CHARACTERS = Unit(lambda lines: lines, _cut_characters, lambda one, other: (one, other))
+WORDS = Unit(_read_words, _cut_words, _spelt_words)

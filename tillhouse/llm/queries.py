@@ -26,9 +26,9 @@ def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each text without the lines within one edit of an earlier line, and their numbers."""
+    """Each text without the lines a word or character off an earlier one, and their numbers."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return drop_repeated_lines(docs, removed="removed_lines")
+    return drop_repeated_lines(docs, removed="removed_lines", by_words=True)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
