@@ -1,6 +1,6 @@
 """Groups of customer ids. All people are made up for the tests."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import combinations
 from random import Random
 from string import ascii_lowercase
@@ -101,6 +101,17 @@ def test_seeded_typos_are_all_found_and_a_common_name_does_not_chain(spark):
     assert masters_of(spark, people) == {number: number - number % 2 for number in range(400)}
 
 
+def test_close_signups_match_however_many_records_bear_the_name(spark):
+    pair = [("Leyla Testova", "2024-01-31", "AZ"), ("Leyla Tesstova", "2024-02-01", "AZ")]
+    burst = [("Ada Sample", f"2024-03-0{1 + n % 8}", "AZ") for n in range(24)]
+    burst.append(("Sample, Ada", None, "AZ"))
+    weekly = [("Omar Madeup", f"{EARLY + timedelta(weeks=n):%F}", "AZ") for n in range(21)]
+    years_away = [("Leyla Testova", f"{year}-06-01", "AZ") for year in range(2000, 2021)]
+    crowd = [("Leyla Testova", f"2023-01-{day:02}", "AZ") for day in range(1, 13)]
+    expected = {0: 0, 1: 0} | dict.fromkeys(range(2, 27), 2) | dict.fromkeys(range(27, 48), 27)
+    assert masters_of(spark, pair + burst + weekly + years_away + crowd) == expected
+
+
 def test_no_customers_give_no_groups(spark):
     nobody = frame(spark, "customer_loads", [])
     assert identity.exact_groups(nobody).isEmpty() and identity.master_records(nobody).isEmpty()

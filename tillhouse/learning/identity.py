@@ -7,11 +7,12 @@ commonest name forms no pairs. Connected components follow the links through any
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_groups, edges_by_shared_key
 from tillhouse.operators.joins import look_up
+from tillhouse.operators.running import max_before, with_previous, with_running
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.master_data import CUSTOMERS
 
@@ -26,6 +27,8 @@ NOISE_WORDS = ("mr", "mrs", "ms", "dr", "llc", "ltd")
 # Words that may hold a typo. In shorter ones, and in numbers, one character makes another name.
 TYPO_WORD = r"\A\p{L}{4,}+\z"
 
+NAMESAKES = ["key", "country_code"]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -33,14 +36,17 @@ class Matching:
 
     Names are alike if they differ only by case, accents, script, punctuation, word order,
     ``noise_words`` and one typo. Equal names match if their signup dates are equal, and with a typo
-    the countries must be equal too. A name with at most ``max_namesakes`` records in a country says
-    more by itself: there, signups may be ``max_days`` apart, and a record without a date joins the
-    others unless they are several buyers.
+    the countries must be equal too. Within a country, however many records bear the name, signups
+    may be ``max_days`` apart, and a record without a date joins the others unless they are several
+    buyers.
+
+    So that a common name doesn't chain, two signup days stay apart if more than ``max_rivals``
+    other ids signed up within ``max_days`` of them, and together they span more than ``max_days``.
     """
 
     noise_words: Sequence[str] = NOISE_WORDS
     max_days: int = 7
-    max_namesakes: int = 20
+    max_rivals: int = 2
 
 
 def exact_groups(customer_loads: DataFrame) -> DataFrame:
@@ -147,23 +153,51 @@ def _blocks(keyed: DataFrame, matching: Matching) -> DataFrame:
         "block", F.xxhash64("key", country_if_misspelt, "signup")
     )
 
-    name = ["key", "country_code"]
-    rare = keyed.groupBy(name).count().where(F.col("count") <= matching.max_namesakes)
-    namesakes = Window.partitionBy(name)
-    by_signup = namesakes.orderBy("signup")
-    follows = F.datediff("signup", F.lag("signup").over(by_signup)) <= matching.max_days
-    first_run, last_run = F.min("run").over(namesakes), F.max("run").over(namesakes)
+    located = keyed.where(F.col("country_code") != "")
+    dated = located.where(F.isnotnull("signup"))
+    runs = materialize(_signup_runs(dated, matching), "signup-runs")
+    buyers = runs.groupBy(NAMESAKES).agg(F.min("run").alias("run"), F.max("run").alias("last_run"))
+    dateless = look_up(located.where(F.isnull("signup")), buyers, NAMESAKES)
     close = (
-        look_up(keyed.where(F.col("country_code") != ""), rare, name, "left_semi")
-        .withColumn("run", F.when(follows, None).otherwise(F.col("signup")))
-        .withColumn("run", F.max("run").over(by_signup))
-        .withColumns({"is_one_buyer": first_run.eqNullSafe(last_run), "first_run": first_run})
-        .where(F.isnotnull("run") | F.col("is_one_buyer"))
-        .withColumn("block", F.xxhash64(*name, F.coalesce("run", "first_run")))
+        look_up(dated, runs, [*NAMESAKES, "signup"], "inner")
+        .unionByName(dateless.where(F.col("run").eqNullSafe(F.col("last_run"))).drop("last_run"))
+        .withColumn("block", F.xxhash64(*NAMESAKES, "run"))
     )
     return same_day.unionByName(close.select(same_day.columns))
 
 
+def _signup_runs(dated: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``signup`` day of a name, and as ``run`` the first of the days that are linked to it."""
+    day = [*NAMESAKES, "signup"]
+    days = with_previous(dated.select(day).distinct(), NAMESAKES, ["signup"], [])
+    days = materialize(days.select(*day, F.col("previous.signup").alias("before")), "signup-days")
+    neighbours = days.where(F.datediff("signup", "before") <= matching.max_days)
+    linked = _uncontested(neighbours, dated, matching).select(*day, F.lit(True).alias("follows"))
+    start = F.when(F.isnull("follows"), F.col("signup")).alias("start")
+    starts = materialize(look_up(days, linked, day).select(*day, start), "run-starts")
+    runs = with_running(starts, NAMESAKES, ["signup"], open_run=max_before(F.col("start")))
+    return runs.select(*day, F.coalesce("start", "open_run").alias("run"))
+
+
+def _uncontested(neighbours: DataFrame, dated: DataFrame, matching: Matching) -> DataFrame:
+    """The pairs of days, ``before`` and ``signup``, that the signups around them don't part.
+
+    A record is near the pairs of only a few days, so the work is linear however common its name.
+    """
+    reach = F.date_sub("before", matching.max_days), F.date_add("signup", matching.max_days)
+    around = neighbours.withColumn("day", F.explode(F.sequence(*map(F.unix_date, reach))))
+    signups = dated.select(*NAMESAKES, "customer_id", F.unix_date("signup").alias("day"))
+    in_pair = F.col("day").between(F.unix_date("before"), F.unix_date("signup"))
+    ids = F.col("customer_id")
+    rivals = F.count_distinct(ids) - F.count_distinct(F.when(in_pair, ids))
+    return (
+        look_up(signups, around, [*NAMESAKES, "day"], "inner")
+        .groupBy(*NAMESAKES, "signup")
+        .agg(rivals.alias("rivals"), (F.max("day") - F.min("day")).alias("span"))
+        .where((F.col("rivals") <= matching.max_rivals) | (F.col("span") <= matching.max_days))
+    )
+
+
 def _verified_edges(blocks: DataFrame) -> DataFrame:
     """Link each record to its block's least id, if their words are at most a swap apart."""
     least = blocks.groupBy("block").agg(F.min(F.struct("customer_id", "word")).alias("least"))
