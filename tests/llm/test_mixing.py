@@ -67,3 +67,18 @@ def test_documents_are_repeated_by_epoch_and_unweighted_sources_left_out(spark):
     rows = frame(spark, SOURCED, docs).withColumn("uses", F.lit("x"))
     mixed = mixed_documents(rows, frame(spark, WEIGHTS, [("a", 1.0), ("b", 0.0)]))
     assert_rows(mixed, [(1, "one two", "a", "x")] * 3)
+
+
+def test_documents_come_in_the_order_of_the_schedule(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = frame(spark, SOURCED, [(i, text_of(i, 12), "abc"[i // 100]) for i in range(300)])
+    weights = {"a": 0.6, "b": 0.3, "c": 0.1}
+    given = frame(spark, WEIGHTS, weights.items())
+    spans = sorted(mix_sources(rows, given, block_words=16).spans.collect())
+    uses = dict.fromkeys((span.doc_id, span.epoch) for span in spans)
+    mixed = mixed_documents(rows, given, block_words=16).collect()
+    assert [row.doc_id for row in mixed] == [doc_id for doc_id, _ in uses]
+    seen = Counter()
+    for count, row in enumerate(mixed, 1):
+        seen[row.source] += 1
+        assert all(abs(seen[name] - count * share) < 8 for name, share in weights.items())

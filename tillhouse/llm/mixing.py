@@ -93,13 +93,16 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """Each row of ``docs``, whole, once for every epoch in which ``mix_sources`` takes from it."""
+    """Each row of ``docs``, whole, once for every epoch in which ``mix_sources`` takes from it.
+
+    The rows are in the order of the schedule: each stands where its first word does.
+    """
     docs = one_row_per_id(docs, "doc_id", "text")
     spans = mix_sources(docs, weights, **options).spans
-    uses = spans.groupBy("doc_id").agg((F.max("epoch") + 1).cast("int").alias("uses"))
+    uses = spans.where(F.col("first_word") == 0).select("doc_id", "slot", "offset")
     uses = broadcast_if_small(materialize(uses, "document-uses"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id").join(uses, "doc_id")
-    return rows.select(F.inline(F.array_repeat("row", F.col("uses"))))
+    return rows.orderBy("slot", "offset").select("row.*")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
