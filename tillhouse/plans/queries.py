@@ -25,7 +25,7 @@ from tillhouse.storage.lake import Lake, row_counts
 from tillhouse.storage.scratch import materialize, scratch_path
 from tillhouse.storage.table import Table
 from tillhouse.warehouse import bronze, declared_tests, fact, orders, quality
-from tillhouse.warehouse.labels import with_current_labels
+from tillhouse.warehouse.labels import category_lookup, with_current_labels
 from tillhouse.warehouse.master_data import CUSTOMERS, ENTITIES
 from tillhouse.warehouse.star import Archive, StoredStar, open_star
 
@@ -88,7 +88,8 @@ def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild_lake(lake, archive.order_loads, *extracts, archive.rates)
     daily.run_day(lake, open_landing(spark, data_dir), FIRST_DAY)
     star = StoredStar(lake)
-    return revenue_by_month(with_current_labels(star.fact, star.customers, star.products))
+    categories = category_lookup(star.products)
+    return revenue_by_month(with_current_labels(star.fact, star.customers, categories))
 
 
 def ingest_registered_sources(spark: SparkSession, data_dir: str) -> DataFrame:

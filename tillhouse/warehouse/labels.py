@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import look_up, look_up_as_of
+from tillhouse.operators.joins import broadcast_if_small, look_up, look_up_as_of
+from tillhouse.storage.scratch import materialize
+
+
+def category_lookup(products: DataFrame) -> DataFrame:
+    """The products' categories alone, stored so that their own size decides on a broadcast."""
+    return broadcast_if_small(materialize(products.select("product_id", "category"), "categories"))
 
 
 def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
