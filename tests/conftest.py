@@ -71,6 +71,18 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def count_reads(spark):
+    """Gives a frame's rows, and an accumulator that grows by one whenever one of them is read."""
+
+    def counted(rows):
+        reads = spark.sparkContext.accumulator(0)
+        tallied = rows.rdd.map(lambda row: reads.add(1) or row)
+        return spark.createDataFrame(tallied, rows.schema), reads
+
+    return counted
+
+
 @pytest.fixture
 def run_on(spark, tmp_path):
     """Runs a ready-made query on input tables of the given rows."""

monthly_revenue_refresh: read each batch of loads once

Symptom: Adding loads to the revenue summary scanned them up to three times, and cleaned, keyed and ranked them twice.
Evidence: Six monthly batches scanned the 3.06M order rows 16 times: for their days, for their keys and for their lines. Whole batches went through the join with stored keys, although only a few of their days were stored.
Fix: A batch is written once to staged files, and its days are noted in the same pass. New days are published as they are; only days that may repeat a stored line are read back and compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1060 -> 816 s, shuffle 5.03 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 3.00 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4956 -> 3099 s, shuffle 31.52 -> 23.48 GB, spill 0.00 -> 0.00 GB, read 42.00 -> 19.17 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1164 -> 760 s, shuffle 5.18 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 3.08 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
@@ -30,10 +30,21 @@ class RevenueSummary:
     def add_loads(self, order_loads: DataFrame, rates: DataFrame) -> None:
         """Store the lines that are new, as arrived in the month of their first load.
 
-        Only the keys of the loads' own days are read. Loads that come again add nothing.
+        The loads are read once, into staged files. Days that can't repeat a stored line are
+        published as they are, and the others are compared with the keys of the loads' own days.
+        Loads that come again add nothing, so a call that failed in between is simply repeated.
         """
         first_loaded = [F.asc("loaded_at"), orders.precedence().desc()]
-        loaded = orders.loaded_lines(order_loads).withColumn("order_month", month_of("order_date"))
+        found = Observation()
+        loaded = (
+            orders.loaded_lines(order_loads, orders.holds_second_time().alias("ambiguous"))
+            .withColumn("order_month", month_of("order_date"))
+            .observe(
+                found,
+                _days_with(F.lit(True)).alias("days"),
+                _days_with(F.col("ambiguous")).alias("ambiguous_days"),
+            )
+        )
         lines = first_per_key(loaded, [orders.KEY], first_loaded)
         arrivals = fact_lines(lines, rates, "loaded_at", "order_month").select(
             orders.KEY,
@@ -42,8 +53,16 @@ class RevenueSummary:
             *_DAY,
             month_of("loaded_at").alias("arrival_month"),
         )
-        days = [tuple(day) for day in loaded.select(*_DAY).distinct().collect()]
-        append_unseen(self.arrivals, arrivals, [orders.KEY], days)
+        staged = self.arrivals.stage(arrivals)
+        if not staged.partitions:
+            # Spark may drop the observation from a plan that has no rows.
+            self.arrivals.publish(staged)
+            return
+        days = set(map(tuple, found.get["days"]))
+        known = days & {partition[: len(_DAY)] for partition in self.arrivals.partitions()}
+        may_repeat = known | set(map(tuple, found.get["ambiguous_days"]))
+        self.arrivals.publish(staged.only(days - may_repeat))
+        append_unseen(self.arrivals, staged.only(may_repeat).read(), [orders.KEY], list(known))
 
     def refresh(self, month: date) -> DataFrame:
         """Bring the order months that gained lines in ``month`` up to date, and return their rows.
@@ -69,3 +88,8 @@ class RevenueSummary:
     def _months_gaining_in(self, month: date) -> set[str]:
         stored = self.arrivals.partitions()
         return {order_month for order_month, _, arrived in stored if arrived == str(month)}
+
+
+def _days_with(condition: Column) -> Column:
+    """The distinct ``_DAY`` values of the lines that meet a condition, as folders spell them."""
+    return F.collect_set(F.when(condition, F.array(*_DAY))).cast("array<array<string>>")

@@ -91,6 +91,11 @@ def is_contested() -> Column:
     return F.isnull("status") | (F.trim("status") == "") | _free_texts().contains("-")
 
 
+def holds_second_time() -> Column:
+    """Whether a bronze line has a time in another text, as it must to share a key across days."""
+    return _free_texts().contains(":") & _free_texts().rlike(r"\d\d:\d\d:\d\d")
+
+
 def clean_lines(bronze: DataFrame, *keep: Column) -> DataFrame:
     """Every valid bronze line in its silver form, repeats included."""
     return bronze.where(is_valid()).select(*_silver_columns(), *keep)
