declared_data_tests: run the fact's six tests once for both runs

Symptom: The rebuild tested the fact, and the declared tests then computed the same six tests again on the unchanged table.
Evidence: With 3.06M order rows, the rebuild's tests read 5.31M rows in two scans. The declared tests read the fact once more and shuffled 127 MB, with every key in full.
Fix: rebuild_lake takes the declaration file and runs it first, with a large fact's keys compared by hash in that one scan. If the file includes the six tests, their failures are filed under the rebuild without another scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1183 -> 1223 s, shuffle 4.55 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 3.90 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5583 -> 4940 s, shuffle 29.90 -> 23.80 GB, spill 0.53 -> 0.53 GB, read 37.04 -> 24.90 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1324 -> 1247 s, shuffle 4.48 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.03 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -200,8 +200,8 @@ def run_selected_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each test that a file declares on the tables of a rebuilt warehouse."""
     lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
-    rebuild_lake(lake, archive.order_loads, *map(archive.loads, ENTITIES), archive.rates)
-    declared_tests.run_declared_tests(lake, declared_tests.WAREHOUSE_TESTS)
+    tests = declared_tests.WAREHOUSE_TESTS
+    rebuild_lake(lake, archive.order_loads, *map(archive.loads, ENTITIES), archive.rates, tests)
     outcomes = lake.audit(quality.TEST_RESULTS).read(declared_tests.RUN)
     return outcomes.select("table_name", "column_name", "test_name", "failures", "passed")
 

@@ -1,13 +1,14 @@
 """A full refresh of the warehouse from archived loads, in one pass instead of day by day."""
 
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import in_parallel
 from tillhouse.plans.run_log import RunLog
 from tillhouse.storage.lake import Lake
-from tillhouse.warehouse import bronze, fact, orders, quality
+from tillhouse.warehouse import bronze, declared_tests, fact, orders, quality
 from tillhouse.warehouse.master_data import CUSTOMERS, PRODUCTS, Entity
 
 RUN = "rebuild"
@@ -19,8 +20,12 @@ def rebuild_lake(
     customer_loads: DataFrame,
     product_loads: DataFrame,
     rates: DataFrame,
+    declarations: Path | str | None = None,
 ) -> bool:
-    """Replace all silver, history and gold tables. Returns whether the fact's tests passed."""
+    """Replace all silver, history and gold tables, test them, and say if all tests passed.
+
+    The fact's tests always run, and those of a file of ``declarations`` if it is given.
+    """
     rejected = orders.rejected_lines(order_loads)
     with RunLog(lake) as run_log:
         run_log.begin(RUN)
@@ -35,7 +40,20 @@ def rebuild_lake(
             partial(_rebuild_dimension, lake, CUSTOMERS, customer_loads),
             partial(_rebuild_dimension, lake, PRODUCTS, product_loads),
         )
-        return quality.check_lake(lake, RUN)
+        if declarations is None:
+            return quality.check_lake(lake, RUN)
+        return _check_with_declared(lake, declarations)
+
+
+def _check_with_declared(lake: Lake, declarations: Path | str) -> bool:
+    """Declared tests go first: if they include the fact's own, the fact isn't read again."""
+    try:
+        finished = quality.Finished(declared_tests.RUN, declared_tests.read_checks(declarations))
+        passed = declared_tests.run_declared_tests(lake, declarations)
+    except declared_tests.BadDeclaration:
+        quality.check_lake(lake, RUN)
+        raise
+    return quality.check_lake(lake, RUN, finished=finished) and passed
 
 
 def _rebuild_orders(lake: Lake, order_loads: DataFrame, rates: DataFrame) -> None:

@@ -18,7 +18,7 @@ from tillhouse.operators.checks import (
     Unique,
 )
 from tillhouse.storage.lake import Lake
-from tillhouse.warehouse.quality import run_checks
+from tillhouse.warehouse.quality import run_checks, worth_hashing
 
 RULES = {rule.name: rule for rule in (Unique, NotNull, NotBlank, AcceptedValues, Relationship)}
 
@@ -37,7 +37,7 @@ def run_declared_tests(lake: Lake, path: Path | str) -> bool:
 
     If any declaration is bad, none is run.
     """
-    checks = [_check_of(entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
+    checks = read_checks(path)
     labels = Counter((check.table, check.column, check.name) for check in checks)
     if not checks or max(labels.values()) > 1:
         raise BadDeclaration(f"{path} must declare some tests, and each of them once")
@@ -48,7 +48,12 @@ def run_declared_tests(lake: Lake, path: Path | str) -> bool:
     for table, column in columns:
         if table not in tables or column not in tables[table].columns:
             raise BadDeclaration(f"{lake.root} has no table {table} with a column {column}")
-    return run_checks(lake, checks, tables, RUN)
+    return run_checks(lake, checks, tables, RUN, worth_hashing(checks, tables))
+
+
+def read_checks(path: Path | str) -> list[Check]:
+    """The tests that a file declares."""
+    return [_check_of(entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
 
 
 def _check_of(entry: dict) -> Check:
@@ -58,6 +63,8 @@ def _check_of(entry: dict) -> Check:
         raise BadDeclaration(f"the test of {entry} is none of {', '.join(RULES)}")
     if rule is Relationship:
         options.setdefault("parent_column", options.get("column"))
+    if isinstance(options.get("values"), list):
+        options["values"] = tuple(options["values"])
     try:
         return rule(**options)
     except TypeError as error:

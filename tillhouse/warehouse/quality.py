@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import REPORTING_CURRENCY
 from tillhouse.operators.checks import (
+    NO_ROWS,
     AcceptedValues,
     Check,
     NotBlank,
@@ -20,7 +24,7 @@ from tillhouse.operators.checks import (
     offending_values,
 )
 from tillhouse.operators.day_parts import fits_one_task
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.lake import Lake, RunRecords
 from tillhouse.warehouse.master_data import COUNTRY_CODES
 from tillhouse.warehouse.orders import KEY
 from tillhouse.warehouse.star import Star
@@ -33,8 +37,9 @@ DIM_CUSTOMER = "gold_dim_customer"
 DIM_PRODUCT = "gold_dim_product"
 RATES = "bronze_currency"
 
+UNIQUE_KEY = Unique(FACT, KEY)
 FACT_CHECKS = (
-    Unique(FACT, KEY),
+    UNIQUE_KEY,
     NotNull(FACT, KEY),
     NotNull(FACT, "order_id"),
     NotNull(FACT, "customer_id"),
@@ -70,10 +75,35 @@ TEST_RESULTS = "test_results"
 TEST_FAILURES = "test_failures"
 
 
-def run_checks(lake: Lake, checks: Sequence[Check], tables: Tables, run: str) -> bool:
-    """Run all checks, store their failures and outcomes under ``run``, and say if all passed."""
+class Finished(NamedTuple):
+    """The ``checks`` that a ``run`` has just made, on rows that can't have changed since."""
+
+    run: str
+    checks: Sequence[Check]
+
+    def includes(self, checks: Sequence[Check]) -> bool:
+        """Whether the run made all of these checks."""
+        return all(check in self.checks for check in checks)
+
+
+def run_checks(
+    lake: Lake,
+    checks: Sequence[Check],
+    tables: Tables,
+    run: str,
+    hashed: Sequence[Unique] = (),
+    finished: Finished | None = None,
+) -> bool:
+    """Run all checks, store their failures and outcomes under ``run``, and say if all passed.
+
+    If all of them are ``finished``, their failures are taken from that run and no table is read.
+    """
     failures, results = lake.audit(TEST_FAILURES), lake.audit(TEST_RESULTS)
-    failures.record(run, offending_values(checks, tables))
+    if finished and finished.includes(checks):
+        wanted = reduce(or_, [check.is_reported() for check in checks])
+        failures.record(run, failures.read(finished.run).where(wanted))
+    else:
+        _find_failures(failures, checks, tables, run, hashed)
     results.record(run, check_outcomes(checks, failures.read(run)))
     return results.read(run).where(~F.col("passed")).isEmpty()
 
@@ -89,9 +119,40 @@ def check_dimensions(lake: Lake, star: Star, run: str) -> bool:
     return run_checks(lake, DIMENSION_CHECKS, tables, run)
 
 
-def check_lake(lake: Lake, run: str, days: Sequence[date] | None = None) -> bool:
+def check_lake(
+    lake: Lake, run: str, days: Sequence[date] | None = None, finished: Finished | None = None
+) -> bool:
     """Run the fact's tests on a lake's whole stored fact, or on some ``days`` of it."""
     fact, checks = lake.fact.read(days), FACT_CHECKS
-    if not fits_one_task(fact):
+    if not (fits_one_task(fact) or (finished and finished.includes(checks))):
+        # Hashes take less memory in a pass of their own than in the scan that all tests share.
         checks = [narrowed(check, fact) for check in checks]
-    return run_checks(lake, checks, {FACT: fact, DIM_CUSTOMER: lake.dim_customer.read()}, run)
+    tables = {FACT: fact, DIM_CUSTOMER: lake.dim_customer.read()}
+    return run_checks(lake, checks, tables, run, finished=finished)
+
+
+def worth_hashing(checks: Sequence[Check], stored: Tables) -> list[Unique]:
+    """The test of a large fact's key, which is wide and hardly ever repeats, if it is asked for."""
+    return [UNIQUE_KEY] if UNIQUE_KEY in checks and not fits_one_task(stored[FACT]) else []
+
+
+def _find_failures(
+    failures: RunRecords,
+    checks: Sequence[Check],
+    tables: Tables,
+    run: str,
+    hashed: Sequence[Unique],
+) -> None:
+    """Scan the tables and record the values that break a check.
+
+    Checks that are ``hashed`` compare hashes in the scan that all share. Only if a hash repeats is
+    the table read again, to put the values that really repeat in its place.
+    """
+    scanned = [check.by_hash() if check in hashed else check for check in checks]
+    failures.record(run, offending_values(scanned, tables))
+    for check in hashed:
+        found = failures.read(run)
+        exact = narrowed(check, tables[check.table], found)
+        if exact.where != NO_ROWS:
+            others = found.where(~check.by_hash().is_reported())
+            failures.record(run, others.union(offending_values([exact], tables)))
