@@ -1,6 +1,8 @@
 """A rebuild: how often it reads large tables, and what its tests store."""
 
 import json
+from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -8,7 +10,7 @@ from tests.helpers import assert_rows, bag, customer_row, frame, order_row, prod
 from tillhouse.operators import checks, day_parts
 from tillhouse.plans import rebuild
 from tillhouse.plans.queries import declared_data_tests
-from tillhouse.warehouse import declared_tests, quality
+from tillhouse.warehouse import declared_tests, orders, quality
 
 # Made up for the test: repeated rows, nulls, blanks, and ids and a status that nobody knows.
 LOADS = {
@@ -22,16 +24,34 @@ LOADS = {
 }
 
 
-def rebuild_with(lake, declarations) -> bool:
-    loads = [frame(lake.spark, name, rows) for name, rows in LOADS.items()]
+def rebuild_with(lake, *declarations, **given) -> bool:
+    loads = [given.get(name, frame(lake.spark, name, rows)) for name, rows in LOADS.items()]
     no_rates = frame(lake.spark, "currency_code string, rate_to_azn decimal(18,6)", [])
-    return rebuild.rebuild_lake(lake, *loads, no_rates, declarations)
+    return rebuild.rebuild_lake(lake, *loads, no_rates, *declarations)
 
 
 def records(lake) -> list:
     return [bag(lake.audit(name).read()) for name in (quality.TEST_FAILURES, quality.TEST_RESULTS)]
 
 
+def test_orders_are_read_once_for_silver_and_once_for_all_else(spark, lake, count_reads):
+    loads, reads = count_reads(frame(spark, "order_loads", LOADS["order_loads"]))
+    rebuild_with(lake, order_loads=loads)
+    assert reads.value == 2 * len(LOADS["order_loads"])
+    assert_rows(lake.silver_orders.read().drop("_ingested_silver"), orders.keyed_lines(loads))
+
+
+@pytest.mark.parametrize("copies", [0, 1, 5])
+def test_days_are_measured_while_odd_lines_are_quarantined(spark, lake, monkeypatch, copies):
+    monkeypatch.setattr(day_parts, "ROWS_PER_PART", 6)
+    # Made up for the test: a valid line, and lines without an id or a real time.
+    lines = [order_row(), order_row(order_id=None), *[order_row(order_ts=t) for t in (None, "")]]
+    loads = frame(spark, "order_loads", lines * copies)
+    sizes = orders.quarantine_and_measure(lake, loads, "run")
+    assert sizes == day_parts.DaySizes(Counter([date(2025, 11, 1), None] * 2 * copies), copies > 3)
+    assert_rows(lake.quarantine("silver_orders").read("run"), orders.rejected_lines(loads))
+
+
 def test_one_scan_by_hash_serves_the_declared_tests_and_the_rebuild(run_on, monkeypatch):
     scans = []
 

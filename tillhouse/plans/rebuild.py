@@ -26,14 +26,12 @@ def rebuild_lake(
 
     The fact's tests always run, and those of a file of ``declarations`` if it is given.
     """
-    rejected = orders.rejected_lines(order_loads)
     with RunLog(lake) as run_log:
         run_log.begin(RUN)
         run_log.forget_days()
         in_parallel(
             lake.spark,
             partial(_rebuild_orders, lake, order_loads, rates),
-            partial(lake.quarantine(lake.silver_orders.name).record, RUN, rejected),
             partial(bronze.store_rates, lake, rates),
             partial(CUSTOMERS.store_silver, lake, customer_loads, RUN),
             partial(PRODUCTS.store_silver, lake, product_loads, RUN),
@@ -57,7 +55,8 @@ def _check_with_declared(lake: Lake, declarations: Path | str) -> bool:
 
 
 def _rebuild_orders(lake: Lake, order_loads: DataFrame, rates: DataFrame) -> None:
-    orders.replace_silver(lake, order_loads)
+    sizes = orders.quarantine_and_measure(lake, order_loads, RUN)
+    orders.replace_silver(lake, order_loads, sizes)
     # Silver's files are already one day each and well sized, so the fact needs no shuffle.
     lake.fact.replace(fact.stamped_fact(lake.silver_orders.read(), rates), rebalance=False)
 
